@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -51,11 +51,14 @@ def shape_for(export: str, rows: DataFrame, loaded_at: datetime) -> DataFrame:
     return shaped.withColumn("LOADED_AT", to_zoneless_utc(F.lit(loaded_at)))
 
 
-def write_exports(sources: dict[str, DataFrame], target: Warehouse, run_ts: datetime) -> None:
-    """Replace each named export with the given rows, all stamped with the same load time."""
+def export_layers(
+    read: Callable[[str], DataFrame], target: Warehouse, run_ts: datetime | None = None
+) -> None:
+    """Replace the three exports, all stamped with one load time. `read` gives a layer table."""
+    loaded_at = run_ts or now()
     writes = (
-        partial(target.write, export, shape_for(export, rows, run_ts))
-        for export, rows in sources.items()
+        partial(target.write, export, shape_for(export, read(table), loaded_at))
+        for export, table in EXPORT_SOURCES.items()
     )
     run_together(target.spark, *writes)
 
@@ -81,10 +84,10 @@ def curated_export(spark: SparkSession, data_dir: str, export_dir: str | None =
         lambda: work.write(tables.SILVER_ACCOUNT_HISTORY, inputs.account_history(spark, data_dir)),
     )
     raw = inputs.raw_trades(spark, data_dir)
-    sources = {
-        DAILY_EXPORT: curated.summarize_days(refined),
-        POSITION_EXPORT: curated.summarize_positions(refined, history),
-        AUDIT_EXPORT: audit.standard_checks(raw, refined, checksum, run_ts),
+    layers = {
+        tables.GOLD_DAILY_SUMMARY: curated.summarize_days(refined),
+        tables.GOLD_ACCOUNT_POSITIONS: curated.summarize_positions(refined, history),
+        tables.AUDIT_RESULTS: audit.standard_checks(raw, refined, checksum, run_ts),
     }
-    write_exports(sources, target, run_ts)
+    export_layers(layers.get, target, run_ts)
     return target.read(POSITION_EXPORT)

@@ -42,6 +42,11 @@ class IncrementalRun:
             feed: LoadTable(self.spark, warehouse.path(feed.raw_table), _DELIVERY) for feed in FEEDS
         }
 
+    @staticmethod
+    def keeps(warehouse: Warehouse) -> bool:
+        """Whether a warehouse is kept by incremental runs, and so is to be read through `read`."""
+        return bool(LiveLayers(warehouse).trades.position())
+
     def read(self, name: str) -> DataFrame:
         """One of the seven tables as it stands."""
         readers = {

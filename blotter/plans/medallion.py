@@ -149,6 +149,14 @@ def medallion_full_run(
     return warehouse.read(tables.GOLD_ACCOUNT_POSITIONS)
 
 
+def full_run_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run all layers over the archived files, and return the five checks that the run recorded."""
+    warehouse = run_all_layers(spark, restore_landing(spark, data_dir), warehouse_dir)
+    return warehouse.read(tables.AUDIT_RESULTS)
+
+
 def medallion_restart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

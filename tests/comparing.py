@@ -28,7 +28,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table, columns: Sequence[str] | None = None) -> list[tuple]:
