@@ -12,38 +12,62 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# At 14 bits a key, about 0.2% of other keys seem present.
+BITS_PER_KEY = 14
+# The largest filter that is broadcast: 128 MB of bits, which is room for 76 million keys.
+MAX_BROADCAST_BLOCKS = 2**21
+
 _WORDS = [f"word_{number}" for number in range(8)]
 _BITS_PER_BLOCK = 64 * len(_WORDS)
 
 
-def build_filter(rows: DataFrame, key: str, bits_per_key: int = 14) -> DataFrame:
-    """Summarize the non-null values of `key`. At 14 bits, about 0.2% of other keys seem present."""
+def build_filter(rows: DataFrame, key: str) -> DataFrame:
+    """Summarize the non-null values of `key`."""
     keys = rows.select(key).dropna()
-    distinct = keys.agg(F.approx_count_distinct(key)).first()[0]
-    blocks = distinct * bits_per_key // _BITS_PER_BLOCK + 1
-    return (
-        keys.groupBy(_block(key, blocks).alias("block"))
-        .agg(*(F.bit_or(bit).alias(word) for word, bit in _bits(key).items()))
-        .withColumn("blocks", F.lit(blocks).cast("bigint"))
-    )
+    blocks = _blocks_needed(keys)
+    return _fill(keys, blocks).withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
 def probe_filter(rows: DataFrame, bloom: DataFrame, key: str, result: str) -> DataFrame:
     """Add `result`: true for every key in the filter, and false for nearly all others."""
     sized = bloom.select("blocks").first()
-    probed = rows.join(bloom, _block(key, sized.blocks if sized else 1) == F.col("block"), "left")
-    hits = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
-    found = F.coalesce(reduce(operator.and_, hits), F.lit(False))
-    return probed.select(*rows.columns, found.alias(result))
+    probed = rows.join(bloom, _seems_present([key], sized.blocks if sized else 1), "left")
+    return probed.select(*rows.columns, F.isnotnull("block").alias(result))
+
+
+def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep every row that agrees with a row of `wanted`, and few others, without shuffling `rows`.
+
+    It goes before an exact join of a huge table with keys too many to broadcast. The filter has a
+    fixed greatest size; with more keys than fit, it only lets more rows through to that join.
+    """
+    blocks = min(_blocks_needed(wanted), MAX_BROADCAST_BLOCKS)
+    bloom = F.broadcast(_fill(wanted, blocks).alias("_filter"))
+    return rows.join(bloom, _seems_present(wanted.columns, blocks, "_filter."), "left_semi")
+
+
+def _blocks_needed(keys: DataFrame) -> int:
+    distinct = keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns))).first()[0]
+    return distinct * BITS_PER_KEY // _BITS_PER_BLOCK + 1
+
+
+def _fill(keys: DataFrame, blocks: int) -> DataFrame:
+    words = (F.bit_or(bit).alias(word) for word, bit in _bits(keys.columns).items())
+    return keys.groupBy(_block(keys.columns, blocks).alias("block")).agg(*words)
+
+
+def _seems_present(key: list[str], blocks: int, table: str = "") -> Column:
+    hits = (F.col(table + word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
+    return reduce(operator.and_, hits, _block(key, blocks) == F.col(f"{table}block"))
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
+def _block(key: list[str], blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(blocks))
 
 
-def _bits(key: str) -> dict[str, Column]:
+def _bits(key: list[str]) -> dict[str, Column]:
     """The key's bit in each word, chosen by six bits of a second hash."""
-    second = F.xxhash64(key, F.lit("bits"))
+    second = F.xxhash64(*key, F.lit("bits"))
     one = F.lit(1).cast("bigint")
     return {
         word: F.call_function(

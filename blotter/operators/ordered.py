@@ -1,10 +1,8 @@
 """Running sums and neighbouring values in ordered groups of any size.
 
-A window sorts each group in one task, which stalls when one account holds a third of all rows.
-`OrderedGroups` finds such groups from a sample and cuts them into slices of consecutive rows.
-Every slice is windowed on its own; one summary row per slice then carries the result across the
-cuts. Other groups take a single ordinary window. The sample decides only how work is spread:
-results are exact for any cuts.
+Groups of ordinary size take a single window. A hot group is cut into slices and every slice is
+windowed on its own; one summary row per slice then carries the result across the cuts. Where the
+cuts fall decides only how work is spread: results are exact for any cuts.
 """
 
 from __future__ import annotations
@@ -15,22 +13,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from blotter.functions.decimals import or_zero
 from blotter.operators.joins import lookup
+from blotter.operators.slices import SLICE, Slicing
 from blotter.sources.scratch import materialize
 
-MIN_SLICE_ROWS_SETTING = "spark.blotter.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_000
-# Bounds the sample, the list of cuts and the broadcast summaries, however large the input is.
-MAX_SLICES = 32_768
-
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
-_SLICE = "_slice"
-_CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True)
 class Scan(ABC):
@@ -115,38 +103,23 @@ class OrderedGroups:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    in_hot_group: Column | None = None
-    has_hot_ties: bool = False
+    slicing: Slicing | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Group `rows` and cut the groups that are too large for one task.
+        """Group `rows` and cut the groups that are too large for one task; see `Slicing`.
 
-        `rows` is read more than once, so pass a stored table or a projection of one. Rows that
-        tie in `order` stay in one slice, so end the order with a column that tells rows apart.
+        `rows` is read more than once, so pass a stored table or a projection of one.
         """
-        group = F.xxhash64(*keys) if keys else F.lit(0)
-        position = F.struct(group.alias("_group"), *order)
-        positions = rows.select(position.alias("position"))
-        hot_groups, cuts = _find_cuts(positions)
-        if not cuts:
+        slicing = Slicing(rows, keys, order)
+        if not slicing.has_cuts:
             return cls(rows, tuple(keys), tuple(order))
-        cut_list = ArrayType(positions.schema["position"].dataType)
-        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_list, _CUT_FORMAT))
-        in_hot_group = group.isin(hot_groups)
-        number = F.when(in_hot_group, _bisect(bounds, len(cuts), position))
-        sliced = rows.withColumn(_SLICE, number)
-        return cls(sliced, tuple(keys), tuple(order), in_hot_group, len(set(cuts)) < len(cuts))
+        return cls(rows.withColumn(SLICE, slicing.number()), tuple(keys), tuple(order), slicing)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column that scans have added."""
-        return self.frame.drop(_SLICE)
-
-    @property
-    def is_sliced(self) -> bool:
-        """Whether any group had to be cut."""
-        return self.in_hot_group is not None
+        return self.frame.drop(SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Later scans reuse the shuffle and the sort of earlier ones."""
@@ -161,32 +134,34 @@ class OrderedGroups:
 
         No cut can part them, so if there are enough to fill a slice they are merged beforehand.
         """
-        return replace(self, frame=self.frame.distinct()) if self.has_hot_ties else self
+        if self.slicing and self.slicing.has_hot_ties:
+            return replace(self, frame=self.frame.distinct())
+        return self
 
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
         """The same groups in another order, `rows` being derived one for one from these rows."""
-        if self.is_sliced:
+        if self.slicing:
             return OrderedGroups.of(materialize(rows), self.keys, order)
         return OrderedGroups(rows, self.keys, tuple(order))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column for each named scan."""
-        if not self.is_sliced:
+        if not self.slicing:
             return replace(self, frame=_windowed(self.frame, self.keys, self.order, scans))
 
-        slice_keys = (*self.keys, _SLICE)
+        slice_keys = (*self.keys, SLICE)
         outside = {name: f"_outside_{name}" for name in scans}
         position = F.struct(*self.order)
         summaries = (
-            self.frame.where(self.in_hot_group)
+            self.frame.where(self.slicing.in_hot_group())
             .groupBy(*slice_keys)
             .agg(*(scan.summarize(position).alias(outside[name]) for name, scan in scans.items()))
         )
         across = {
             outside[name]: replace(scan, value=F.col(outside[name])) for name, scan in scans.items()
         }
-        # One row per slice of a hot group, so MAX_SLICES bounds this broadcast.
-        carried = F.broadcast(_windowed(summaries, self.keys, [_SLICE], across))
+        # One row per slice of a hot group, so `slices.MAX_SLICES` bounds this broadcast.
+        carried = F.broadcast(_windowed(summaries, self.keys, [SLICE], across))
         joined = lookup(_windowed(self.frame, slice_keys, self.order, scans), carried, slice_keys)
         results = {
             name: scan.combine(F.col(name), F.col(outside[name])) for name, scan in scans.items()
@@ -199,37 +174,3 @@ def _windowed(
 ) -> DataFrame:
     group = Window.partitionBy(*keys)
     return rows.withColumns({name: scan.over(group, order) for name, scan in scans.items()})
-
-
-def _find_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
-    """The hashes of the groups that fill more than two slices, and their cut points as JSON."""
-    settings = positions.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    row_count = positions.count()
-    slice_rows = max(smallest, row_count // min(MAX_SLICES, partitions * _SLICES_PER_PARTITION))
-    if row_count <= 2 * slice_rows:
-        return [], []
-
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    group = Window.partitionBy("group")
-    cuts = (
-        positions.sample(fraction=stride / slice_rows, seed=0)
-        .withColumn("group", F.col("position._group"))
-        .withColumn("number", F.row_number().over(group.orderBy("position")))
-        .withColumn("sampled", F.count("*").over(group))
-        .where((F.col("sampled") > 2 * stride) & (F.col("number") % stride == 0))
-        .select("group", F.to_json("position", _CUT_FORMAT).alias("position"))
-        .collect()
-    )
-    return sorted({cut.group for cut in cuts}), [cut.position for cut in cuts]
-
-
-def _bisect(bounds: Column, size: int, position: Column) -> Column:
-    """How many of the `size` sorted bounds lie at or before `position`, by binary search."""
-    steps = F.array(*(F.lit(1 << power) for power in reversed(range(size.bit_length()))))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

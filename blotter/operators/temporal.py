@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ordered import Next, OrderedGroups, Previous
+from blotter.operators.slices import SLICE, Slicing
+
+_LAST_MICROSECOND = 2**63 - 1
 
 
 def keep_changes(events: OrderedGroups, state: Column) -> OrderedGroups:
@@ -30,10 +34,6 @@ def to_intervals(changes: OrderedGroups, time: str) -> DataFrame:
     return rows.withColumns(interval).drop("_next")
 
 
-def _in_force(start: Column, end: Column, instant: Column) -> Column:
-    return (start <= instant) & (end.isNull() | (end > instant))
-
-
 def as_of(versions: DataFrame, instant: datetime | Column) -> DataFrame:
     """The versions in force at `instant`: at most one per key."""
     return versions.where(_in_force(F.col("valid_from"), F.col("valid_to"), F.lit(instant)))
@@ -55,24 +55,29 @@ def find_versions(
 
     A range join would compare every fact of a key with every version of it. Here facts and
     versions are sorted into one timeline and each fact takes the last version before it, so the
-    work is linear and a hot key is spread over many tasks. `fact_id` spreads facts that share an
-    instant. Null keys match nothing. All inputs are read more than once.
+    work is linear and takes one shuffle. A hot key's timeline is cut into slices, and a version is
+    copied into each slice that it reaches, which adds one row per cut. `fact_id` spreads facts that
+    share an instant. Null keys match nothing. All inputs are read more than once.
     """
     # A version has no `_fact`, so it sorts ahead of the facts of its own first instant.
-    timeline = facts.withColumn("_fact", F.xxhash64(fact_id))
-    for name, versions in histories.items():
-        version = F.struct(*(column for column in versions.columns if column not in keys))
-        starts = ever_in_force(versions.dropna(subset=list(keys))).select(
-            *keys, F.col("valid_from").alias(time), version.alias(f"_starting_{name}")
-        )
-        timeline = timeline.unionByName(starts, allowMissingColumns=True)
-
-    scans = {name: Previous(F.col(f"_starting_{name}")) for name in histories}
-    rows = OrderedGroups.of(timeline, keys, [time, "_fact"]).scan(**scans).rows
+    order = [time, "_fact"]
+    moments = facts.withColumn("_fact", F.xxhash64(fact_id))
+    starts = _union(*(_starts(versions, name, keys, time) for name, versions in histories.items()))
+
+    slicing = Slicing(_union(moments, starts), keys, order)
+    reached = F.sequence(slicing.number(), slicing.number(**{time: F.col("_end")}))
+    timeline = _union(
+        moments.withColumn(SLICE, slicing.number()), starts.withColumn(SLICE, F.explode(reached))
+    )
+    in_slice = Window.partitionBy(*keys, SLICE)
+    rows = timeline.withColumns(
+        {name: Previous(F.col(name)).over(in_slice, order) for name in histories}
+    )
 
     def unless_ended(name: str) -> Column:
         last = F.col(name)
-        return F.when(_in_force(last["valid_from"], last["valid_to"], F.col(time)), last).alias(name)
+        in_force = _in_force(last["valid_from"], last["valid_to"], F.col(time))
+        return F.when(in_force, last).alias(name)
 
     return rows.where(F.isnotnull("_fact")).select(*facts.columns, *map(unless_ended, histories))
 
@@ -83,3 +88,22 @@ def join_as_of(
     """Give each fact the columns of its key's version in force at `time`; see `find_versions`."""
     found = find_versions(facts, {"_version": versions}, keys, time, fact_id)
     return found.select(*facts.columns, "_version.*")
+
+
+def _in_force(start: Column, end: Column, instant: Column) -> Column:
+    return (start <= instant) & (end.isNull() | (end > instant))
+
+
+def _starts(versions: DataFrame, name: str, keys: Sequence[str], time: str) -> DataFrame:
+    """The timeline rows of a history: each version, as the struct `name`, at its first instant."""
+    return ever_in_force(versions.dropna(subset=list(keys))).select(
+        *keys,
+        F.col("valid_from").alias(time),
+        F.lit(None).cast("bigint").alias("_fact"),
+        F.coalesce("valid_to", F.timestamp_micros(F.lit(_LAST_MICROSECOND))).alias("_end"),
+        F.struct(*(column for column in versions.columns if column not in keys)).alias(name),
+    )
+
+
+def _union(*frames: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

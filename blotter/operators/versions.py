@@ -85,7 +85,8 @@ class VersionLog:
         """One row per version, newest first, with its parent, rows added and rows shown."""
         loaded = self.committed(rows.groupBy("batch_id").agg(F.count("*").alias("added_rows")))
         sized = self.entries.join(loaded, "batch_id", "left")
-        for version, target in self.entries.select("batch_id", "restored_version").dropna().collect():
+        restores = self.entries.select("batch_id", "restored_version").dropna()
+        for version, target in restores.collect():
             restored = loaded.where(self._reaches(target)).agg(F.sum("added_rows")).scalar()
             size = F.when(F.col("batch_id") == version, restored).otherwise(F.col("added_rows"))
             sized = sized.withColumn("added_rows", size)

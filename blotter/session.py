@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,6 +37,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     One job then uses the cores that the other leaves idle between its stages.
     """
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets) or 1) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

@@ -14,15 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.bloom import screen
 from blotter.operators.joins import lookup, restrict
 from blotter.operators.totals import SIGN, Totals, added, taken_back
-from blotter.sources.files import glob, join_path
+from blotter.sources.files import glob, join_path, size_of
 from blotter.sources.tables import COMMIT_MARKER, IncompleteTableError
 
 # Names an entry. A table that is fed directly counts its entries: (1,), (2,) and so on. A derived
 # table uses the counts that its sources had reached, so after a stop it knows what it still lacks.
 Position = tuple[int, ...]
 
+# From this size on, a search for some keys screens the stored rows before it shuffles any.
+SCREEN_BYTES_SETTING = "spark.blotter.screenAboveBytes"
+DEFAULT_SCREEN_BYTES = 2**30
+
 _ENTRY, _BALANCE = "entry", "balance"
 _POSTED = "_posted"
 
@@ -55,7 +60,7 @@ class Journal:
         folders += self._entry_folders(opening, at)
         rows = self._scan(folders)
         if matching is not None:
-            rows = restrict(rows, matching)
+            rows = restrict(screen(rows, matching) if self._are_large(folders) else rows, matching)
         standing = rows.where(F.col(SIGN) > 0)
         if len(folders) > 1:
             reversals = rows.where(F.col(SIGN) < 0).groupBy(*self.keys)
@@ -114,10 +119,14 @@ class Journal:
     def accumulate(
         self, totals: Totals, effect: DataFrame, within: DataFrame, position: Position
     ) -> None:
-        """Add an `effect` to stored `totals`. `within` selects at least the groups that it moves."""
+        """Add an `effect` to stored `totals`. `within` selects at least the groups it moves."""
         held = self.read(matching=within) if self.position() else effect.where(F.lit(False))
         self.post(totals.changes(held, effect), position)
 
+    def _are_large(self, folders: Sequence[str]) -> bool:
+        limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
+        return sum(size_of(self.spark, folder) for folder in folders) > limit
+
     def _folder(self, kind: str, position: Position) -> str:
         return join_path(self.path, "-".join([kind, *(f"{part:06d}" for part in position)]))
 

@@ -1,7 +1,7 @@
 """Landing folders: `trades/*.json` and `account_events/*.json`, one JSON object per line.
 
 A delivery is either one file or, so that a very large one can be written in parallel, a folder
-`split=<name>.json` of parts. Both read as the source file `<name>.json`.
+`split=<name>` of parts, which read as the one source file `<name>`.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from blotter.sources.feeds import FEEDS, Feed, read_input
 from blotter.sources.files import exists, has_match, join_path
 from blotter.sources.scratch import ScratchFolder
 
+# By default a stream skips a file that is dated a week before the newest one, as a copy may be.
+ANY_FILE_AGE = "36500d"
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = "split"
 
@@ -32,13 +35,13 @@ def read_lines(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
 
 def watch_lines(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     """The lines of `read_lines` as a stream that sees each file once."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
     return _with_file_name(reader.text(file_pattern(input_dir, feed)))
 
 
 def file_pattern(input_dir: str, feed: Feed) -> str:
     """The glob pattern of a feed's deliveries."""
-    return join_path(input_dir, feed.landing_folder, "*.json")
+    return join_path(input_dir, feed.landing_folder, f"{{*.json,{_SPLIT}=*}}")
 
 
 def fingerprint(spark: SparkSession, input_dir: str) -> str:
@@ -78,7 +81,7 @@ def restore_landing(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] =
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
-    folder = F.regexp_extract("_metadata.file_path", rf"/{_SPLIT}=([^/]+\.json)/[^/]+$", 1)
+    folder = F.regexp_extract("_metadata.file_path", rf"/{_SPLIT}=([^/]+)/[^/]+$", 1)
     # A folder's name was escaped three times: by `land_lines`, as a partition and as a URI.
     name = F.when(folder != "", F.url_decode(_unescape(_unescape(folder)))).otherwise(
         _unescape(F.col("_metadata.file_name"))

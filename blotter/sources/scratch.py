@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.files import join_path, locate
 
+_STEPS: ContextVar[list[ScratchFolder] | None] = ContextVar("steps", default=None)
+
 
 class ScratchFolder:
     """A new folder that belongs to this run alone: the only place where the library deletes."""
@@ -24,6 +29,11 @@ class ScratchFolder:
         file_system, location = locate(self._spark, join_path(self.path, inner))
         file_system.delete(location, True)
 
+    def remove_all(self) -> None:
+        """Delete the folder."""
+        file_system, location = locate(self._spark, self.path)
+        file_system.delete(location, True)
+
     def remove_at_exit(self) -> None:
         """Delete the folder when the application ends; lazy results may read it until then."""
         file_system, location = locate(self._spark, self.path)
@@ -39,15 +49,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage and read them from there.
 
     This cuts lineage as a reliable checkpoint does. As Parquet, the copy also lets later steps
-    prune columns, and gives Spark a true size when it chooses a join strategy.
+    prune columns, and gives Spark a true size when it chooses a join strategy. It is kept until
+    the enclosing `temporary_steps` block ends or, outside one, until the application does.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, "step")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    steps = _STEPS.get()
+    if steps is None:
+        folder.remove_at_exit()
+    else:
+        steps.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Free what `materialize` stores inside the block, which must write out all of its results.
+
+    A stream wraps each delivery in this, so that its working storage does not grow as it runs.
+    """
+    steps: list[ScratchFolder] = []
+    outer = _STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _STEPS.reset(outer)
+        for folder in steps:
+            folder.remove_all()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -27,13 +27,17 @@ def to_runs(ticks: DataFrame) -> DataFrame:
     However many trades an account makes, this leaves it at most one row per period.
     """
     period = floor_instant(F.col("trade_ts"), int(MAX_GAP.total_seconds())).alias("_period")
-    measures = {"first_ts": F.min("trade_ts"), "last_ts": F.max("trade_ts"), "tick_count": F.count("*")}
-    runs = ticks.groupBy("account_id", period).agg(*(m.alias(n) for n, m in measures.items()))
+    runs = ticks.groupBy("account_id", period).agg(
+        F.min("trade_ts").alias("first_ts"),
+        F.max("trade_ts").alias("last_ts"),
+        F.count("*").alias("tick_count"),
+    )
     return runs.drop("_period")
 
 
 def join_runs(runs: DataFrame) -> DataFrame:
     """Merge each account's runs that overlap or lie at most one gap apart."""
+    # An account has at most one new and one stored run per period, which bounds this window.
     in_order = Window.partitionBy("account_id").orderBy("first_ts", "last_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.session import run_together
 from blotter.sources.feeds import SCHEMAS, read_input
 from blotter.sources.files import join_path, make_folder
+from blotter.sources.landing import ANY_FILE_AGE
 from blotter.sources.tables import Warehouse
 from blotter.streaming.runner import drain, start_deliveries
 
@@ -50,33 +51,42 @@ class StreamJob(ABC):
         """One input as a stream with its declared schema."""
         folder = join_path(inbox, table)
         make_folder(self.spark, folder)
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-        return reader.parquet(folder)
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        return reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True).parquet(folder)
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Backfill the job from the stored tables of a data folder, and return its result.
 
-        The tables arrive in about equal deliveries in load order. The stream stops after each
-        and resumes from its checkpoint, as a scheduled job would.
+        The tables arrive in load order. The stream stops after each delivery and resumes from its
+        checkpoint, as a scheduled job would. Repeating a backfill delivers only what is missing.
         """
-        inbox = self.warehouse.path(f"{REPLAY_INBOX}/{self.name}")
+        inbox = Warehouse(self.spark, self.warehouse.path(f"{REPLAY_INBOX}/{self.name}"))
         parts = {}
         for table in self.inputs:
             rows = read_input(self.spark, data_dir, table)
-            arrival = F.unix_micros("ingestion_ts") if "ingestion_ts" in rows.columns else "batch_id"
+            arrival = "ingestion_ts" if "ingestion_ts" in rows.columns else "batch_id"
             parts[table] = split_evenly(rows, arrival, deliveries)
+
+        def deliver(table: str, index: int) -> None:
+            folder = f"{table}/delivery_{index}"
+            if not inbox.is_complete(folder):
+                inbox.write(folder, parts[table][index])
+
         for index in range(deliveries):
-            writers = {table: parts[table][index].write.mode("append") for table in self.inputs}
-            arrivals = (partial(w.parquet, join_path(inbox, table)) for table, w in writers.items())
-            run_together(self.spark, *arrivals)
-            drain(self.start(inbox))
+            run_together(self.spark, *(partial(deliver, table, index) for table in self.inputs))
+            drain(self.start(inbox.folder))
         return self.result()
 
 
 def split_evenly(rows: DataFrame, by: Column | str, parts: int) -> list[DataFrame]:
-    """All rows in about equal parts, ascending in the integer `by`."""
+    """All rows in parts that cover equal spans of `by`, an integer or time that is never null."""
     value = F.col(by) if isinstance(by, str) else by
-    fractions = [index / parts for index in range(1, parts)]
-    bounds = rows.agg(F.percentile_approx(value, fractions)).first()[0] if fractions else None
-    part = sum((F.when(value > bound, 1).otherwise(0) for bound in bounds or ()), F.lit(0))
-    return [rows.where(part == index) for index in range(parts)]
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    if lowest is None:
+        return [rows] * parts
+    pieces = []
+    for index in range(1, parts):
+        bound = lowest + (highest - lowest) * index // parts
+        pieces.append(rows.where(value <= bound))
+        rows = rows.where(value > bound)
+    return [*pieces, rows]

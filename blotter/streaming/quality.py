@@ -11,7 +11,7 @@ from blotter.functions.times import utc_date
 from blotter.layers import trades
 from blotter.operators.checks import WARN, verdict
 from blotter.sources.journal import Journal
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import materialize, temporary_steps
 from blotter.sources.tables import Warehouse
 from blotter.streaming import runner
 from blotter.streaming.job import StreamJob
@@ -51,8 +51,9 @@ class QualityMonitorStream(StreamJob):
         return runner.start(publishing, self.checkpoint, interval)
 
     def apply(self, days: DataFrame) -> None:
-        stored = materialize(days)
-        self.days.replace(stored.select(*self.days.keys), stored)
+        with temporary_steps():
+            stored = materialize(days)
+            self.days.replace(stored.select(*self.days.keys), stored)
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.sources.scratch import temporary_steps
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream. It polls every `interval`, or without one ends after what has arrived."""
@@ -27,6 +29,7 @@ def start_deliveries(
     The streams run as one query, so their tables have a single writer. A delivery that was under
     way at a stop is repeated under the same number, so `deliver` must be idempotent.
     """
+    deliver = temporary_steps()(deliver)
     if len(streams) == 1:
         writer = streams[0].writeStream.foreachBatch(lambda rows, number: deliver(number, rows))
         return start(writer, checkpoint, interval)
