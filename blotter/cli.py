@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from typing import Any, get_args, get_type_hints
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.catalog import Job, all_jobs, purpose
 from blotter.plans.export import export_layers
 from blotter.plans.incremental import IncrementalRun
 from blotter.plans.medallion import run_all_layers
+from blotter.plans.views import VIEWS, layer_reader, register_views
 from blotter.session import build_session
 from blotter.sources.tables import AUDIT_RESULTS, Warehouse
 from blotter.streaming import bursts, layers, mirror, quality, volume
@@ -71,8 +72,14 @@ def _update(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Write the curated and audit tables in the shape of the data warehouse's tables."""
     source = Warehouse(_session(), options.warehouse)
-    read = IncrementalRun(source).read if IncrementalRun.keeps(source) else source.read
-    export_layers(read, Warehouse(source.spark, options.output))
+    export_layers(layer_reader(source), Warehouse(source.spark, options.output))
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the seven stored tables."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    register_views(warehouse)
+    _deliver(warehouse.spark.sql(options.query), options.output)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -85,10 +92,7 @@ def _job(options: argparse.Namespace) -> None:
     """Run one job on the tables of a data folder."""
     job = all_jobs()[options.name]
     result = job(_session(), options.data, **parse_parameters(job, options.set))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(result, options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -124,12 +128,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep polling this often, such as '5 minutes'")
     job = add(_job, "data")
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="see the list command")
-    job.add_argument("--output", metavar="URI", help="new folder for the result; else it is shown")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    sql = add(_sql, "warehouse")
+    sql.add_argument("query", help=f"a query on the views {', '.join(VIEWS)}")
+    for sub in (job, sql):
+        sub.add_argument("--output", metavar="URI", help="new folder for the result; else show it")
     add(_list)
     return parser
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=False)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -23,6 +23,7 @@ _TIME_SPELLINGS = {
     f"({_DATE})": "$1T00:00:00Z",
     f"({_DATE})({_ZONE})": "$1T00:00:00$2",
 }
+_FRIDAY = 4
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -60,6 +61,18 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def is_weekend(day: Column) -> Column:
+    """Whether a date is a Saturday or a Sunday."""
+    return F.weekday(day) > _FRIDAY
+
+
+def weekdays_between(start: Column, end: Column) -> Column:
+    """How many days from Monday to Friday follow the date `start` up to and including `end`."""
+    weeks = F.datediff(F.date_sub(end, F.weekday(end)), F.date_sub(start, F.weekday(start))) / 7
+    first, last = (F.least(F.weekday(day), F.lit(_FRIDAY)) for day in (start, end))
+    return weeks.cast("int") * 5 + last - first
+
+
 def floor_instant(instant: Column, seconds: int) -> Column:
     """The start of the period holding `instant`, periods being counted from the Unix epoch."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / seconds) * seconds)

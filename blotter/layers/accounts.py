@@ -14,8 +14,10 @@ from blotter.operators.schema import retype
 from blotter.operators.temporal import join_as_of, keep_changes, to_intervals
 from blotter.sources.feeds import ACCOUNT_FEED
 
+# The normal status, those that put an account on the watchlist, and those that forbid trading.
 ACTIVE = "ACTIVE"
 RESTRICTED_STATUSES = ("REVIEW", "SUSPENDED")
+BLOCKED_STATUSES = ("SUSPENDED", "CLOSED")
 
 # The attributes whose change opens a version, and the text between them in the state hash.
 TRACKED = ("status", "region", "credit_limit", "risk_score")

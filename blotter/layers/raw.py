@@ -23,13 +23,13 @@ def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     members = F.col("_members")
     unknown = F.array_except(member_names(members), F.lit(list(fields)))
-    extra = F.map_from_arrays(unknown, F.transform(unknown, lambda name: member_text(members, name)))
+    unknown_values = F.transform(unknown, lambda name: member_text(members, name))
     return (
         lines.where(F.col("payload").rlike(r"(?U)\S"))
         .withColumn("_members", object_members(F.col("payload")))
         .select(
             *(member_text(members, name).alias(name) for name in fields),
-            extra.alias(EXTRA_FIELDS),
+            F.map_from_arrays(unknown, unknown_values).alias(EXTRA_FIELDS),
             F.when(members.isNull(), F.col("payload")).alias("corrupt_record"),
             *(name for name in lines.columns if name != "payload"),
         )

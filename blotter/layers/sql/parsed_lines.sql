@@ -1,5 +1,5 @@
 -- The non-blank lines of both feeds; `object` is null unless the line holds one JSON object.
-SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS object
+SELECT *, if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL) AS object
 FROM (
     SELECT 'trades' AS feed, 'trade_events' AS source_name, * FROM trade_lines
     UNION ALL

@@ -34,7 +34,8 @@ def score_trades(refined: DataFrame, history: DataFrame) -> DataFrame:
     """
     hour = F.floor(F.pmod(F.unix_seconds("trade_ts"), SECONDS_PER_DAY) / SECONDS_PER_HOUR)
     shown = ["trade_id", "account_id", "trade_ts", "symbol", "venue", "notional"]
-    facts = trades.valid(refined).select(*shown, hour.alias("hour"), F.log1p("notional").alias("_size"))
+    size = F.log1p("notional")
+    facts = trades.valid(refined).select(*shown, hour.alias("hour"), size.alias("_size"))
     facts = materialize(accounts.with_account_state(facts, history, ["status", "credit_limit"]))
 
     everyone = facts.agg(F.count("*"), or_zero(F.avg("_size")), or_zero(F.var_pop("_size"))).first()
@@ -62,7 +63,8 @@ def score_trades(refined: DataFrame, history: DataFrame) -> DataFrame:
         *(F.greatest(surprises[name], F.lit(0.0)).alias(f"{name}_surprise") for name in SIGNALS),
     )
     parts = {name.upper(): F.col(f"{name}_surprise") for name in SIGNALS}
-    leading = first_label({name: part == F.greatest(*parts.values()) for name, part in parts.items()})
+    strongest = F.greatest(*parts.values())
+    leading = first_label({name: part == strongest for name, part in parts.items()})
     return scored.withColumns({"anomaly_score": sum(parts.values()), "main_reason": leading})
 
 
@@ -73,11 +75,12 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _habit_weights(facts: DataFrame, habit: str, all_trades: int) -> DataFrame:
-    """Per account and value, its other trades with that value plus the value's share of the prior."""
+    """Per account and value, its other trades with that value plus a share of the prior."""
     own = facts.groupBy("account_id", habit).count()
     shares = own.groupBy(habit).agg((F.sum("count") / all_trades).alias("_share"))
     weight = F.col("count") - 1 + F.col("_share") * _PRIOR_TRADES
-    return lookup(own, shares, [habit]).select("account_id", habit, weight.alias(f"_{habit}_weight"))
+    with_shares = lookup(own, shares, [habit])
+    return with_shares.select("account_id", habit, weight.alias(f"_{habit}_weight"))
 
 
 def _size_surprise(prior_mean: float, prior_variance: float) -> Column:

@@ -22,7 +22,9 @@ def count_days(refined: DataFrame) -> DataFrame:
     return valid(refined, having=["symbol", "trade_ts"]).groupBy("symbol", trade_date()).count()
 
 
-def forecast_counts(daily: DataFrame, first_day: date, last_day: date, days_ahead: int) -> DataFrame:
+def forecast_counts(
+    daily: DataFrame, first_day: date, last_day: date, days_ahead: int
+) -> DataFrame:
     """Predict each symbol's count for the days after `last_day`, beside its mean and the outcome.
 
     The model is the symbol's level times a weekday share. Shares are shrunk towards those of the
@@ -48,6 +50,7 @@ def forecast_counts(daily: DataFrame, first_day: date, last_day: date, days_ahea
     )
     occurrences = F.get(F.lit([weekdays_seen[day] for day in range(7)]), weekday)
     baseline = trades / len(training_days)
+    predicted = F.coalesce(F.try_divide(trades * share, occurrences), baseline)
     actual = daily.select("symbol", F.col("trade_date").alias("forecast_date"), "count")
     return (
         symbols.withColumn("forecast_date", F.explode(ahead))
@@ -55,7 +58,7 @@ def forecast_counts(daily: DataFrame, first_day: date, last_day: date, days_ahea
         .select(
             "symbol",
             "forecast_date",
-            F.coalesce(F.try_divide(trades * share, occurrences), baseline).alias("predicted_count"),
+            predicted.alias("predicted_count"),
             baseline.alias("baseline_count"),
             or_zero("count").alias("actual_count"),
         )

@@ -70,7 +70,8 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     # One blank example of each outcome is a weak prior. It keeps the fit defined on a short history
     # with one outcome or none.
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_signals())))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(blank, F.col("id").cast("double"))
     return LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled.union(prior))
 
 

@@ -32,7 +32,7 @@ def describe_trading(refined: DataFrame) -> DataFrame:
 
 
 def assign_segments(described: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Add a `segment` by k-means on the standardized features, keeping the best of several starts."""
+    """Add a `segment` by k-means on the standardized features; the best of `starts` wins."""
     stored = materialize(described)
     moments = stored.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)

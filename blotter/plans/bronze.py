@@ -58,17 +58,17 @@ def backfill_files(lines: DataFrame) -> DataFrame:
     A later field gets its default only in files where no line names it. The `_filled` columns
     show the stronger rule, under which every null gets the default.
     """
-    members = F.col("_members")
+    members, later_fields = F.col("_members"), list(LATER_FIELD_DEFAULTS)
     parsed = materialize(
         lines.withColumn("_members", object_members(F.col("payload"))).select(
             "source_file",
             "line_no",
-            *(member_text(members, name).alias(name) for name in ("trade_id", *LATER_FIELD_DEFAULTS)),
-            F.array_intersect(member_names(members), F.lit([*LATER_FIELD_DEFAULTS])).alias("_named"),
+            *(member_text(members, name).alias(name) for name in ("trade_id", *later_fields)),
+            F.array_intersect(member_names(members), F.lit(later_fields)).alias("_named"),
         )
     ).where(F.isnotnull("_named"))
 
-    defaults = {name: value for name, value in LATER_FIELD_DEFAULTS.items() if value is not None}
+    defaults = {name: F.lit(value) for name, value in LATER_FIELD_DEFAULTS.items() if value}
     file_defaults = parsed.groupBy("source_file").agg(
         *(
             F.when(~F.bool_or(F.array_contains("_named", name)), value).alias(f"_default_{name}")
@@ -81,7 +81,7 @@ def backfill_files(lines: DataFrame) -> DataFrame:
         "trade_id",
         *(F.coalesce(name, f"_default_{name}").alias(name) for name in defaults),
         "settlement_date",
-        *(F.coalesce(name, F.lit(value)).alias(f"{name}_filled") for name, value in defaults.items()),
+        *(F.coalesce(name, value).alias(f"{name}_filled") for name, value in defaults.items()),
     )
     return backfill(rows)
 

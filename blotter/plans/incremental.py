@@ -141,7 +141,10 @@ def silver_trades_upsert(
     layers.merge_trades(later)
     layers.merge_trades(delayed)
 
-    actions = {"INSERTED": F.isnull("_start_seq"), "UPDATED": F.col("_start_seq") != F.col("source_seq")}
+    actions = {
+        "INSERTED": F.isnull("_start_seq"),
+        "UPDATED": F.col("_start_seq") != F.col("source_seq"),
+    }
     compared = lookup(layers.trades.read(), start, ["trade_id"])
     return compared.withColumn("merge_action", first_label(actions, "KEPT")).drop("_start_seq")
 

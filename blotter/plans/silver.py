@@ -13,9 +13,12 @@ from blotter.sources.feeds import ACCOUNT_FEED, read_input
 from blotter.sources.tables import SILVER_ACCOUNT_HISTORY, SILVER_TRADES, Warehouse
 
 
-def refine_trades(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def refine_trades(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the refined trade table: one typed, priced and validated row per trade."""
-    return Warehouse(spark, warehouse_dir).write(SILVER_TRADES, inputs.refined_trades(spark, data_dir))
+    refined = inputs.refined_trades(spark, data_dir)
+    return Warehouse(spark, warehouse_dir).write(SILVER_TRADES, refined)
 
 
 def account_scd2(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -24,7 +27,9 @@ def account_scd2(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return Warehouse(spark, warehouse_dir).write(SILVER_ACCOUNT_HISTORY, history)
 
 
-def state_as_of(spark: SparkSession, data_dir: str, instant: datetime = utc(2026, 2, 15)) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = utc(2026, 2, 15)
+) -> DataFrame:
     """Every account as it stood at `instant`, however late its events were loaded."""
     return as_of(inputs.account_history(spark, data_dir), instant)
 
@@ -63,7 +68,9 @@ def signed_notional(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's validation status beside the values that decide it."""
     sendings = inputs.typed_sendings(spark, data_dir)
-    return sendings.select("source_seq", "trade_id", "side", "quantity", "price", "validation_status")
+    return sendings.select(
+        "source_seq", "trade_id", "side", "quantity", "price", "validation_status"
+    )
 
 
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,7 @@ def split_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_ingestion_ts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second site's copy of the trades, which has no load time or later fields, with defaults."""
+    """The second site's copy, with defaults for the load time and later fields that it lacks."""
     return trades.backfill(read_input(spark, data_dir, "trade_mirror"))
 
 

@@ -49,7 +49,7 @@ def read_as_of_timestamp(
 
 
 def compare_versions(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """The trades inserted, deleted or updated between two sets of messages. A replay is no change."""
+    """The trades inserted, deleted or updated between two sets of messages, replays aside."""
 
     def latest(raw: DataFrame, name: str) -> DataFrame:
         refined = trades.refine(raw.where(F.isnotnull("trade_id")))

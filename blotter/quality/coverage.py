@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.compare import first_label
-from blotter.functions.decimals import or_zero
+from blotter.functions.decimals import or_zero, total
 from blotter.layers import accounts, inputs, trades
 from blotter.operators.joins import lookup
 from blotter.operators.ordered import Previous
@@ -40,7 +40,37 @@ def find_orphans(refined: DataFrame, history: DataFrame) -> DataFrame:
 
 def orphan_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid trades that the positions count under no account state."""
-    return find_orphans(inputs.refined_trades(spark, data_dir), inputs.account_history(spark, data_dir))
+    history = inputs.account_history(spark, data_dir)
+    return find_orphans(inputs.refined_trades(spark, data_dir), history)
+
+
+def suggest_account_ids(refined: DataFrame, events: DataFrame) -> DataFrame:
+    """Each unknown account id among the valid trades, with the known id that it probably means.
+
+    Candidates are the known ids that differ from it only in case or surrounding blanks. The one
+    with the most events is suggested; without any, the suggestion is null.
+    """
+    known = events.where(F.isnotnull("account_id")).groupBy("account_id").count()
+    spelling = F.upper(F.trim("account_id")).alias("_spelling")
+    suggestions = known.groupBy(spelling).agg(
+        F.min_by("account_id", F.struct(-F.col("count"), "account_id")).alias("suggested_id"),
+        F.count("*").alias("candidates"),
+    )
+    unknown = (
+        trades.valid(refined, having=["account_id"])
+        .groupBy("account_id")
+        .agg(F.count("*").alias("trade_count"), total("notional").alias("gross_notional"))
+        .join(known, "account_id", "left")
+        .where(F.isnull("count"))
+        .select("account_id", "trade_count", "gross_notional", spelling)
+    )
+    return lookup(unknown, suggestions, ["_spelling"]).fillna({"candidates": 0}).drop("_spelling")
+
+
+def account_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the intended account for trades whose account id was mistyped."""
+    events = inputs.raw_account_events(spark, data_dir)
+    return suggest_account_ids(inputs.refined_trades(spark, data_dir), events)
 
 
 def audit_histories(events: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_NULL_CURRENCY_SHARE = Decimal("0.40")
 
 
 def quarantine(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the valid refined trades and, apart, the rejected ones with their reasons; return those.
+    """Store the valid and the rejected trades apart, and return the rejected with their reasons.
 
     Every message without an id is a rejected trade of its own. `hides_valid` marks a trade that
     was valid in an earlier sending.
@@ -81,7 +81,7 @@ def judge_loads(raw: DataFrame) -> DataFrame:
 
 
 def publish_good_loads(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Judge all loads first, then refine the good ones and set the others aside unchanged.
+    """Decide on all loads first, then refine the good ones and set the others aside unchanged.
 
     Returns the stored decisions, each with the number of published trades that its load supplied.
     """
@@ -100,6 +100,8 @@ def publish_good_loads(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.write(LOAD_DECISIONS, audit)
 
 
-def gated_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gated_publish(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish the refined trades from the loads that pass the gate, and record every decision."""
     return publish_good_loads(inputs.raw_trades(spark, data_dir), Warehouse(spark, warehouse_dir))

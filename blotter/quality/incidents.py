@@ -27,9 +27,10 @@ def audit_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_streaks(audit: DataFrame) -> DataFrame:
     """One row per unbroken stretch of bad runs of a check, with the run that ended it, if any."""
-    runs = audit.groupBy(*_SERIES, "audit_ts").agg(F.bool_and(F.col("status") == PASS).alias("_good"))
+    all_passed = F.bool_and(F.col("status") == PASS)
+    runs = audit.groupBy(*_SERIES, "audit_ts").agg(all_passed.alias("_good"))
     good = F.col("_good")
-    # The bad runs of a stretch and the good run after it all have equally many good runs before them.
+    # The bad runs of a stretch and the good run that ends it follow equally many good runs.
     numbered = OrderedGroups.of(materialize(runs), _SERIES, ["audit_ts"]).scan(
         _stretch=SumBefore(good.cast("int"))
     )

@@ -42,8 +42,8 @@ def profile_fields(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and types both producers send, and which of them are new."""
-    profiles = (profile_fields(read_input(spark, data_dir, feed.lines_table), feed) for feed in FEEDS)
-    return reduce(DataFrame.unionByName, profiles)
+    lines = (read_input(spark, data_dir, feed.lines_table) for feed in FEEDS)
+    return reduce(DataFrame.unionByName, map(profile_fields, lines, FEEDS))
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,8 +62,10 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .count()
     )
     # Without these, an empty table would have no profile at all.
-    placeholders = rows.sparkSession.tvf.explode(F.lit(list(columns))).select("col", F.lit(None), F.lit(0))
+    names = rows.sparkSession.tvf.explode(F.lit(list(columns)))
+    placeholders = names.select("col", F.lit(None), F.lit(0))
     value, count = F.col("value"), F.col("count")
+    blanks = or_zero(F.sum(F.when(F.trim(value) == "", count)))
     is_text = F.col("column_name").isin([name for name in columns if types[name] == StringType()])
     return (
         counted.union(placeholders)
@@ -73,7 +75,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.sum(F.when(value.isNull(), count)).alias("null_count"),
             F.count(value).alias("distinct_count"),
             or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
-            F.when(is_text, or_zero(F.sum(F.when(F.trim(value) == "", count)))).alias("blank_count"),
+            F.when(is_text, blanks).alias("blank_count"),
             F.when(is_text, F.max(F.length(value))).alias("max_length"),
         )
     )
@@ -92,9 +94,10 @@ def profile_delays(typed_trades: DataFrame, typed_events: DataFrame) -> DataFram
         seconds = F.unix_seconds(F.timestamp_micros(micros_between(time, "ingestion_ts")))
         return rows.select(F.lit(feed.label).alias("feed"), "batch_id", seconds.alias("lag"))
 
-    keys, lag = ["feed", "batch_id"], F.col("lag")
-    both = lags(typed_trades, TRADE_FEED, "trade_ts").union(lags(typed_events, ACCOUNT_FEED, "event_ts"))
-    counted = frequencies(both, keys, "lag")
+    keys, lag, count = ["feed", "batch_id"], F.col("lag"), F.col("count")
+    trade_lags = lags(typed_trades, TRADE_FEED, "trade_ts")
+    event_lags = lags(typed_events, ACCOUNT_FEED, "event_ts")
+    counted = frequencies(trade_lags.union(event_lags), keys, "lag")
     classes = {
         "undated_rows": lag.isNull(),
         "future_rows": lag < 0,
@@ -102,7 +105,7 @@ def profile_delays(typed_trades: DataFrame, typed_events: DataFrame) -> DataFram
         "late_rows": lag > SECONDS_PER_DAY,
     }
     loads = counted.groupBy(*keys).agg(
-        *(or_zero(F.sum(F.when(test, F.col("count")))).alias(name) for name, test in classes.items())
+        *(or_zero(F.sum(F.when(test, count))).alias(name) for name, test in classes.items())
     )
     percents = {"median_lag": 50, "p95_lag": 95, "max_lag": 100}
     delays = exact_percentiles(counted.where(lag >= 0), keys, "lag", percents).drop("count")
@@ -141,7 +144,8 @@ def measure_drift(raw: DataFrame, columns: Sequence[str], baseline_loads: int =
     sizes = paired.groupBy(*keys).agg(
         F.sum("_in_load").alias("load_rows"), F.sum("_in_baseline").alias("baseline_rows")
     )
-    gap = F.abs(F.try_divide("_in_load", "load_rows") - F.try_divide("_in_baseline", "baseline_rows"))
+    load_share = F.try_divide("_in_load", "load_rows")
+    gap = F.abs(load_share - F.try_divide("_in_baseline", "baseline_rows"))
     distance = F.when(F.col("baseline_rows") > 0, F.least(F.sum(gap) / 2, F.lit(1.0)))
     return (
         lookup(paired, sizes.join(loads, "_load"), keys, "inner")

@@ -29,13 +29,17 @@ RAW_KEYS = {
 NULL_LIMITS = {**dict.fromkeys(TRADE_FEED.fields, 0.01), "trade_id": 0, "currency": 0}
 
 
-def row_count_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def row_count_match(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Check, load by load, that the second site's copy has as many rows as the raw trades."""
     result = checks.check_row_counts(*_source_and_mirror(spark, data_dir), by=["batch_id"])
     return _record(Warehouse(spark, warehouse_dir), "row_count_match", [result])
 
 
-def checksum_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def checksum_match(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Check, load by load, that the copy holds the same values, which equal counts do not prove."""
     sides = _source_and_mirror(spark, data_dir)
     result = checks.check_checksums(*sides, CHECKSUM_COLUMNS, by=["batch_id"])
@@ -55,7 +59,9 @@ def primary_key_duplicates(
     return _record(Warehouse(spark, warehouse_dir), "primary_key_duplicates", results)
 
 
-def null_threshold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def null_threshold(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Hold each producer field of the refined trades to its limit on nulls."""
     refined = Named(REFINED_TRADES_NAME, inputs.refined_trades(spark, data_dir))
     result = checks.check_null_shares(refined, NULL_LIMITS)
@@ -71,10 +77,11 @@ def audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit table on the second site's copy as a whole: its size, its key and its nulls."""
     source, mirror = _source_and_mirror(spark, data_dir)
+    limits = {"account_id": NULL_LIMITS["account_id"]}
     results = [
         checks.check_row_counts(source, mirror),
         checks.check_unique_keys(mirror, ["source_seq"]),
-        checks.check_null_shares(mirror, {"account_id": NULL_LIMITS["account_id"]}).drop("column_name"),
+        checks.check_null_shares(mirror, limits).drop("column_name"),
     ]
     return checks.audit_table(results, now())
 
@@ -123,7 +130,8 @@ def find_breaks(source: DataFrame, mirror: DataFrame) -> DataFrame:
 
     altered = breaks.where(F.col("break_type") == "VALUE_MISMATCH").select("source_seq")
     differing = all_labels({name: varies(name) for name in MIRRORED_COLUMNS})
-    details = restrict(both, altered).groupBy("source_seq").agg(differing.alias("differing_columns"))
+    altered_rows = restrict(both, altered)
+    details = altered_rows.groupBy("source_seq").agg(differing.alias("differing_columns"))
     return breaks.join(details, "source_seq", "left")
 
 
@@ -171,7 +179,8 @@ def layer_count_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _source_and_mirror(spark: SparkSession, data_dir: str) -> list[Named]:
-    return [Named(name, read_input(spark, data_dir, name)) for name in ("trade_events", "trade_mirror")]
+    sides = ("trade_events", "trade_mirror")
+    return [Named(name, read_input(spark, data_dir, name)) for name in sides]
 
 
 def _record(warehouse: Warehouse, check: str, results: Sequence[DataFrame]) -> DataFrame:

@@ -7,29 +7,36 @@ from pyspark.sql import functions as F
 
 from blotter.functions.compare import all_labels, varies
 from blotter.functions.decimals import TOTAL
+from blotter.functions.times import to_zoneless_utc
 from blotter.layers import inputs, trades
 from blotter.operators.joins import lookup, restrict
+from blotter.operators.ordered import OrderedGroups, Previous
 from blotter.sources.scratch import materialize
 
 _ARRIVAL = ("ingestion_ts", "source_seq")
 
 
-def find_conflicts(raw: DataFrame) -> DataFrame:
-    """The trades that were sent with differing terms, and what changed from first to last.
+def resent_sendings(raw: DataFrame) -> DataFrame:
+    """All sendings, typed and each once, of the trades that were sent more than once.
 
-    A narrow pass finds the few ids that were sent more than once; only those are typed and compared.
+    A narrow pass finds these few ids first, so only their rows are typed and shuffled in full.
     """
     named = raw.where(F.isnotnull("trade_id"))
     resent = named.groupBy("trade_id").agg(varies("source_seq").alias("_resent")).where("_resent")
-    sendings = (
+    return (
         trades.type_sendings(restrict(named, materialize(resent.select("trade_id"))))
         .select("trade_id", *trades.TERMS, *_ARRIVAL, "signed_notional")
         .distinct()
     )
+
+
+def find_conflicts(raw: DataFrame) -> DataFrame:
+    """The trades that were sent with differing terms, and what changed from first to last."""
     sending = F.struct(*_ARRIVAL, "signed_notional")
     first, last = F.min(sending), F.max(sending)
     return (
-        sendings.groupBy("trade_id")
+        resent_sendings(raw)
+        .groupBy("trade_id")
         .agg(
             F.count("*").alias("sendings"),
             F.count_distinct(F.struct(*trades.TERMS)).alias("payloads"),
@@ -47,6 +54,31 @@ def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_conflicts(inputs.raw_trades(spark, data_dir))
 
 
+def trace_amendments(raw: DataFrame) -> DataFrame:
+    """One row per term that a sending changed against the one before, with both values as text."""
+    terms = F.struct(
+        *(F.col(name).cast("string").alias(name) for name in trades.TERMS if name != "trade_ts"),
+        to_zoneless_utc(F.col("trade_ts")).cast("string").alias("trade_ts"),
+    )
+    sendings = materialize(resent_sendings(raw).select("trade_id", *_ARRIVAL, terms.alias("new")))
+    compared = OrderedGroups.of(sendings, ["trade_id"], _ARRIVAL).scan(old=Previous(F.col("new")))
+    per_term = (
+        F.struct(F.lit(name).alias("term"), *(F.col(s)[name].alias(s) for s in ("old", "new")))
+        for name in trades.TERMS
+    )
+    changes = F.inline(F.array(*per_term)).alias("term", "old_value", "new_value")
+    return (
+        compared.rows.where(F.isnotnull("old"))
+        .select("trade_id", *_ARRIVAL, changes)
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
+def trade_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the audit trail of corrections: which term of which trade changed, when and to what."""
+    return trace_amendments(inputs.raw_trades(spark, data_dir))
+
+
 def find_twins(refined: DataFrame) -> DataFrame:
     """The trades whose terms equal those of a trade that arrived earlier under another id.
 

@@ -11,7 +11,9 @@ from blotter.operators.sampling import sample_strata
 from blotter.sources.scratch import materialize
 
 
-def draw_sample(refined: DataFrame, one_in: int = 100, at_least: int = 5, seed: int = 0) -> DataFrame:
+def draw_sample(
+    refined: DataFrame, one_in: int = 100, at_least: int = 5, seed: int = 0
+) -> DataFrame:
     """One in `one_in` trades of each validation status and month, and `at_least` some of each."""
 
     def size(rows: Column) -> Column:

@@ -8,7 +8,8 @@ WITH judged AS (
           FROM typed_trades GROUP BY ALL)
 ), published AS (
     SELECT batch_id FROM trade_events JOIN judged USING (batch_id) WHERE decision = 'PUBLISHED'
-    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY ingestion_ts DESC, source_seq DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY trade_id ORDER BY ingestion_ts DESC, source_seq DESC) = 1
 )
 SELECT *, (SELECT count(*) FROM published p WHERE p.batch_id = j.batch_id) AS published_trades
 FROM judged j

@@ -10,7 +10,8 @@ FROM (
     FROM (
         SELECT *, floor((epoch_us(ingestion_ts) - epoch_us(sent)) / 1e6)::BIGINT AS lag
         FROM (SELECT 'trades' AS feed, batch_id, ingestion_ts, trade_ts AS sent FROM typed_trades
-              UNION ALL SELECT 'accounts', batch_id, ingestion_ts, event_ts FROM typed_account_events)
+              UNION ALL
+              SELECT 'accounts', batch_id, ingestion_ts, event_ts FROM typed_account_events)
     )
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT batch_id, column_name, value, count(*) AS n, dense_rank() OVER (ORDER BY batch_id) AS place
+    SELECT batch_id, column_name, value, count(*) AS n,
+           dense_rank() OVER (ORDER BY batch_id) AS place
     FROM (SELECT batch_id, symbol, side, currency, venue FROM trade_events)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (symbol, side, currency, venue))
     GROUP BY batch_id, column_name, value

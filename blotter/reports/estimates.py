@@ -1,10 +1,10 @@
-"""Estimates from summaries of bounded size, for questions where exactness is not worth a shuffle."""
+"""Estimates from summaries of bounded size, where exactness is not worth a full shuffle."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.decimals import AMOUNT
@@ -44,7 +44,7 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Distinct accounts per symbol by day, month and overall, from the daily sketches alone."""
     day = F.col("trade_date")
     starts = {"DAY": day, "MONTH": F.trunc(day, "month"), "ALL": F.lit(None).cast("date")}
-    periods = F.create_map(*(part for grain, start in starts.items() for part in (F.lit(grain), start)))
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start", "symbol")
@@ -78,10 +78,12 @@ def estimate_trade_sizes(refined: DataFrame) -> DataFrame:
             F.max("notional").alias("max_notional"),
         )
     )
-    quantiles = (
-        (F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank)) * Decimal("0.01")).cast(AMOUNT).alias(name)
-        for name, rank in _QUANTILES.items()
-    )
+
+    def amount_at(rank: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank))
+        return (found * Decimal("0.01")).cast(AMOUNT)
+
+    quantiles = (amount_at(rank).alias(name) for name, rank in _QUANTILES.items())
     return groups.select("symbol", "currency", "trade_count", *quantiles, "max_notional")
 
 

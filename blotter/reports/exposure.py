@@ -39,7 +39,7 @@ def exposure_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_up(refined: DataFrame, history: DataFrame) -> DataFrame:
-    """Exposure by currency, region and status at trade time, with subtotals within each currency."""
+    """Exposure by currency, region and status at trade time, with subtotals per currency."""
     levels = ["currency", "region", "status"]
     amounts = {"gross_notional": "notional", "net_signed_notional": "signed_notional"}
     per_account = (
@@ -78,7 +78,12 @@ def rank_customers(positions: DataFrame, count: int = 10) -> DataFrame:
     regions = customers.groupBy("region").agg(gross.cast("double").alias("_region_gross"))
     share = F.try_divide(F.col("gross_notional").cast("double"), "_region_gross")
     return lookup(leaders, regions, ["region"]).select(
-        "region", "customer_rank", "customer_id", "accounts", "gross_notional", share.alias("region_share")
+        "region",
+        "customer_rank",
+        "customer_id",
+        "accounts",
+        "gross_notional",
+        share.alias("region_share"),
     )
 
 
@@ -131,11 +136,12 @@ def group_accounts(events: DataFrame) -> DataFrame:
     Every account is linked to its owner's smallest account, not to all the owner's others, so a
     customer with n accounts adds n links.
     """
-    owners = materialize(events.select("account_id", "customer_id").dropna(subset="account_id").distinct())
+    named = events.where(F.isnotnull("account_id"))
+    owners = materialize(named.select("account_id", "customer_id").distinct())
     owned = owners.dropna()
     first_accounts = owned.groupBy("customer_id").agg(F.min("account_id").alias("_first"))
     links = lookup(owned, first_accounts, ["customer_id"])
-    roots = connected_components(links, "account_id", "_first").withColumnRenamed("node", "account_id")
+    roots = connected_components(links, "account_id", "_first").toDF("account_id", "root")
     members = lookup(owners.select("account_id").distinct(), roots, ["account_id"])
     return members.select("account_id", F.coalesce("root", "account_id").alias("group_id"))
 

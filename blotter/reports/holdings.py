@@ -1,4 +1,4 @@
-"""Holdings, their cost and value, and the cash that settles them.
+"""Holdings, their cost and their value.
 
 A book is what one account holds of one symbol in one currency.
 """
@@ -160,31 +160,6 @@ def average_cost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return carry_average_cost(inputs.refined_trades(spark, data_dir))
 
 
-def net_settlements(refined: DataFrame) -> DataFrame:
-    """What each account pays and receives per currency and settlement date, and the running net."""
-    keys, notional = ["account_id", "currency"], F.col("notional")
-    dates = (
-        bookable(refined)
-        .groupBy(*keys, "settlement_date")
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.count_if(F.col("settlement_date") < trade_date()).alias("backdated_count"),
-            total(on_side(BUY, notional)).alias("payable"),
-            total(on_side(SELL, notional)).alias("receivable"),
-        )
-        .withColumn("net_due", F.col("payable") - F.col("receivable"))
-    )
-    # One row per date is left, so the calendar bounds this window. The undated row comes first.
-    dated_net = F.when(F.isnotnull("settlement_date"), F.col("net_due"))
-    so_far = Window.partitionBy(*keys).orderBy("settlement_date")
-    return dates.withColumn("cumulative_due", F.sum(dated_net).over(so_far))
-
-
-def settlement_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net the cash due per settlement date; no date is guessed for a trade that lacks one."""
-    return net_settlements(inputs.refined_trades(spark, data_dir))
-
-
 def _books_in_order(refined: DataFrame) -> OrderedGroups:
     booked = bookable(refined).select(*BOOK, *TRADE_ORDER, "trade_id", "side", "quantity", "price")
     return OrderedGroups.of(materialize(booked), BOOK, TRADE_ORDER)

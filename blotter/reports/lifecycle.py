@@ -12,7 +12,7 @@ from blotter.functions.decimals import TOTAL
 from blotter.functions.times import MICROS_PER_SECOND, micros_between, utc, utc_date
 from blotter.layers import accounts, inputs
 from blotter.operators.ordered import Next, OrderedGroups
-from blotter.operators.temporal import as_of, ever_in_force, keep_changes
+from blotter.operators.temporal import as_of, ever_in_force, keep_changes, to_intervals
 from blotter.operators.totals import ROWS, SIGN, Totals, sum_of, terms_of
 from blotter.sources.scratch import materialize
 
@@ -27,10 +27,12 @@ def take_census(history: DataFrame, first_day: date, last_day: date) -> DataFram
     enters = F.greatest(_next_midnight("valid_from"), F.lit(first_day))
     leaves = F.least(_next_midnight("valid_to"), end)
     moves = F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("_day", SIGN)
-    sums = {"total_credit_limit": F.col("credit_limit").cast(TOTAL), "_risk": F.col("risk_score").cast("bigint")}
-    changes = Totals([*keys, "_day"], sums).of(
-        history.dropna(subset=["account_id", "valid_from"]).where(enters < leaves).select("*", moves)
-    )
+    sums = {
+        "total_credit_limit": F.col("credit_limit").cast(TOTAL),
+        "_risk": F.col("risk_score").cast("bigint"),
+    }
+    counted = history.dropna(subset=["account_id", "valid_from"]).where(enters < leaves)
+    changes = Totals([*keys, "_day"], sums).of(counted.select("*", moves))
 
     # The days of the census bound this window.
     so_far = Window.partitionBy(*keys).orderBy("_day")
@@ -57,17 +59,23 @@ def daily_account_census(
     return take_census(inputs.account_history(spark, data_dir), first_day, last_day)
 
 
+def status_spells(history: DataFrame) -> DataFrame:
+    """Each unbroken stretch that an account spent in one status, with the status that followed."""
+    versions = ever_in_force(history.where(F.isnotnull("account_id")))
+    stored = materialize(versions.select("account_id", "status", "valid_from"))
+    timelines = OrderedGroups.of(stored, ["account_id"], ["valid_from"])
+    start = F.struct(F.col("valid_from").alias("valid_to"), F.col("status").alias("next_status"))
+    spells = keep_changes(timelines, F.col("status")).scan(_next=Next(start))
+    return spells.rows.select(*stored.columns, "_next.*")
+
+
 def count_transitions(history: DataFrame) -> DataFrame:
     """How often accounts went from one status to another, and how long they had stayed."""
-    versions = ever_in_force(history.where(F.isnotnull("account_id")))
-    timelines = OrderedGroups.of(
-        materialize(versions.select("account_id", "valid_from", "status")), ["account_id"], ["valid_from"]
-    )
-    spells = keep_changes(timelines, F.col("status")).scan(_next=Next(F.struct("status", "valid_from")))
-    dwell = micros_between("valid_from", "_next.valid_from") / MICROS_PER_SECOND
+    dwell = micros_between("valid_from", "valid_to") / MICROS_PER_SECOND
     return (
-        spells.rows.where(F.isnotnull("_next"))
-        .groupBy(F.col("status").alias("from_status"), F.col("_next.status").alias("to_status"))
+        status_spells(history)
+        .where(F.isnotnull("valid_to"))
+        .groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("account_id").alias("accounts"),
@@ -82,13 +90,28 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_transitions(inputs.account_history(spark, data_dir))
 
 
+def trace_owners(events: DataFrame) -> DataFrame:
+    """One version per change of an account's owner. Events without an owner or time say nothing."""
+    telling = accounts.type_events(events).dropna(subset=["account_id", "customer_id", "event_ts"])
+    changes = keep_changes(accounts.event_timelines(telling), F.col("customer_id"))
+    return to_intervals(changes, "event_ts").select(
+        "account_id", "customer_id", "valid_from", "valid_to", "current_flag"
+    )
+
+
+def account_ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who owned each account when, including the transfers that the dimension misses."""
+    return trace_owners(inputs.raw_account_events(spark, data_dir))
+
+
 def compare_knowledge(events: DataFrame, instant: datetime, known_before: datetime) -> DataFrame:
     """Each account's state at `instant`, by the events loaded before `known_before` and by all.
 
     Both histories are built in one pass, with the view as a second key.
     """
     views = ("known", "final")
-    seen_in = F.when(F.col("ingestion_ts") < known_before, F.lit([*views])).otherwise(F.lit(["final"]))
+    was_known = F.col("ingestion_ts") < known_before
+    seen_in = F.when(was_known, F.lit([*views])).otherwise(F.lit(["final"]))
     viewed = events.where(F.isnotnull("account_id")).withColumn("_view", F.explode(seen_in))
     states = as_of(accounts.build_history(viewed, keys=["account_id", "_view"]), instant)
     state = F.struct(*accounts.TRACKED, "state_hash")

@@ -6,7 +6,8 @@ WITH lots AS (
 )
 SELECT b.trade_id AS buy_trade_id, s.trade_id AS sell_trade_id, b.account_id, b.symbol, b.currency,
        (least(b.last_unit, s.last_unit)
-           - greatest(b.last_unit - b.quantity, s.last_unit - s.quantity))::BIGINT AS matched_quantity,
+           - greatest(b.last_unit - b.quantity, s.last_unit - s.quantity))::BIGINT
+           AS matched_quantity,
        (matched_quantity::DECIMAL(20, 0) * (s.price - b.price))::DECIMAL(38, 4) AS realized_pnl
 FROM lots b
 JOIN lots s ON s.account_id = b.account_id AND s.symbol = b.symbol

@@ -1,6 +1,7 @@
 -- uses: attributed_trades, trades_loaded_before_march, history_by_load_time
 SELECT account_id, customer_id, region, status,
-       count(*) FILTER (reported) AS reported_count, count(*) FILTER (NOT reported) AS restated_count,
+       count(*) FILTER (reported) AS reported_count,
+       count(*) FILTER (NOT reported) AS restated_count,
        coalesce(sum(signed_notional) FILTER (reported), 0) AS reported_net,
        coalesce(sum(signed_notional) FILTER (NOT reported), 0) AS restated_net,
        coalesce(sum(abs(signed_notional)) FILTER (reported), 0) AS reported_gross,

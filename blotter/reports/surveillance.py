@@ -8,14 +8,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.decimals import TOTAL
+from blotter.functions.decimals import TOTAL, total
 from blotter.functions.times import micros_between, to_micros
 from blotter.layers import inputs
-from blotter.layers.accounts import with_account_state
+from blotter.layers.accounts import BLOCKED_STATUSES, with_account_state
 from blotter.layers.trades import BUY, TRADE_ORDER, bookable, trade_date, valid
 from blotter.operators.joins import lookup
 from blotter.operators.ordered import OrderedGroups, Previous, SumBefore
 from blotter.operators.quantiles import exact_percentiles, frequencies
+from blotter.reports.lifecycle import status_spells
 from blotter.reports.market import MARKET_DAY
 from blotter.sources.scratch import materialize
 
@@ -102,3 +103,26 @@ def offsetting_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag trades that undo an equal trade within a minute, with the account's status then."""
     needed = ["symbol", "side", "quantity", "notional", "source_seq"]
     return find_reversals(*inputs.trades_and_history(spark, data_dir, needed))
+
+
+def find_blocked_trading(refined: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per spell in which an account was suspended or closed and still made valid trades."""
+    spells = materialize(status_spells(history).where(F.col("status").isin(*BLOCKED_STATUSES)))
+    facts = valid(refined).select("trade_id", "account_id", "trade_ts", "notional")
+    return (
+        with_account_state(facts, spells, ["status"])
+        .where(F.isnotnull("status"))
+        .withColumnsRenamed({"valid_from": "blocked_from", "valid_to": "blocked_until"})
+        .groupBy("account_id", "status", "blocked_from", "blocked_until")
+        .agg(
+            F.count("*").alias("trade_count"),
+            total("notional").alias("gross_notional"),
+            F.min("trade_ts").alias("first_trade_ts"),
+            F.max("trade_ts").alias("last_trade_ts"),
+        )
+    )
+
+
+def blocked_account_trading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each suspension or closure that failed to stop an account from trading."""
+    return find_blocked_trading(*inputs.trades_and_history(spark, data_dir, ["notional"]))
