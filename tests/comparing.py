@@ -4,38 +4,55 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "trade_events",
-    "account_events",
-    "trade_lines",
-    "account_lines",
-    "trade_mirror",
-    "load_log",
-    "audit_history",
-)
+from blotter.statements import statement
+from tests.builders import TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
+        for table in TABLES:
             connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
+def stated_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of one of the library's statements, as DuckDB computes them."""
+    return run_sql(data_dir, statement(name)).to_pylist()
+
+
+def records(result: DataFrame) -> list[dict]:
+    """The rows in their own order, by column name."""
+    return result.toArrow().to_pylist()
+
+
+def values(result: DataFrame, column: str) -> list:
+    """One column in the order of the rows."""
+    return [value for (value,) in tuples(result, [column])]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(result: DataFrame | pa.Table, columns: Sequence[str] | None = None) -> list[tuple]:
     """The rows in their own order, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = (table.column(name).to_pylist() for name in columns or table.column_names)
-    return [tuple(map(_in_utc, row)) for row in zip(*values)]
+    listed = (table.column(name).to_pylist() for name in columns or table.column_names)
+    return [tuple(map(_in_utc, row)) for row in zip(*listed)]
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
