@@ -29,10 +29,15 @@ def read_lines(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     """Every line that the feed has delivered, as `source_file` and `payload`."""
     pattern = file_pattern(input_dir, feed)
     if exists(spark, join_path(input_dir, feed.landing_folder)) and not has_match(spark, pattern):
-        return spark.createDataFrame([], "source_file string, payload string")
+        return no_lines(spark)
     return _with_file_name(spark.read.options(**_TEXT_OPTIONS).text(pattern))
 
 
+def no_lines(spark: SparkSession) -> DataFrame:
+    """What `read_lines` gives before anything is delivered."""
+    return spark.sql("SELECT '' AS source_file, '' AS payload WHERE false")
+
+
 def watch_lines(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     """The lines of `read_lines` as a stream that sees each file once."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)

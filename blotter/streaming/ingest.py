@@ -12,7 +12,7 @@ from blotter.layers.raw import to_raw
 from blotter.session import run_together
 from blotter.sources.feeds import FEEDS, Feed, read_input
 from blotter.sources.files import has_match
-from blotter.sources.landing import file_pattern, land_lines, read_lines, watch_lines
+from blotter.sources.landing import file_pattern, land_lines, no_lines, read_lines, watch_lines
 from blotter.sources.tables import Warehouse
 from blotter.streaming.job import REPLAY_INBOX, split_evenly
 from blotter.streaming.runner import drain, start
@@ -30,6 +30,13 @@ def start_ingest(
     return start(writer, warehouse.path(f"_checkpoints/ingest_{feed.label}"), interval)
 
 
+def read_ingested(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The raw table that `start_ingest` fills; it has no rows until the first file arrives."""
+    spark = warehouse.spark
+    schema = to_raw(no_lines(spark), feed, F.current_timestamp()).schema
+    return spark.read.schema(schema).parquet(warehouse.path(feed.raw_table))
+
+
 def file_receipts(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per ingested file, its rows, its corrupt lines and the distinct ids that it mentions."""
     return raw.groupBy("source_name", "source_file").agg(
@@ -54,7 +61,7 @@ def stream_bronze_ingest(
         for wave in split_evenly(lines, F.crc32("source_file"), parts=2):
             land_lines(wave, input_dir, feed)
             drain(start_ingest(warehouse, input_dir, feed))
-        return file_receipts(spark.read.parquet(warehouse.path(feed.raw_table)), feed)
+        return file_receipts(read_ingested(warehouse, feed), feed)
 
     receipts = run_together(spark, *(partial(replay, feed) for feed in FEEDS))
     return reduce(DataFrame.unionByName, receipts)
