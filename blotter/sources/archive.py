@@ -104,11 +104,12 @@ class TradeArchive:
             _SYMBOL.name: symbol_key(F.col("symbol")),
         }
         levels = [field.name for field in _LAYOUTS[layout]]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        # By range, a small partition gets one file and a large one is spread over many tasks.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             conform(trades, self._schema.read())
             .withColumns({level: values[level] for level in levels})
-            .hint("rebalance", *levels)
+            .repartitionByRange(tasks, *levels, "trade_id")
             .write.mode(mode)
             .partitionBy(*levels)
             .parquet(join_path(self.path, layout))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.decimals import or_zero
 from blotter.operators.bloom import screen
 from blotter.operators.joins import lookup, restrict
 from blotter.operators.totals import SIGN, Totals, added, taken_back
@@ -59,15 +60,12 @@ class Journal:
         folders = [self._folder(_BALANCE, opening)] if opening else []
         folders += self._entry_folders(opening, at)
         rows = self._scan(folders)
-        if matching is not None:
-            rows = restrict(screen(rows, matching) if self._are_large(folders) else rows, matching)
-        standing = rows.where(F.col(SIGN) > 0)
+        if matching is not None and self._are_large(folders):
+            rows = screen(rows, matching)
         if len(folders) > 1:
-            reversals = rows.where(F.col(SIGN) < 0).groupBy(*self.keys)
-            last = reversals.agg(F.max(_POSTED).alias("_reversed"))
-            later = F.col("_reversed") > F.col(_POSTED)
-            standing = lookup(standing, last, self.keys, "left_anti", also=later)
-        return standing.drop(SIGN, _POSTED)
+            return self._standing(rows, matching).drop(SIGN, _POSTED)
+        standing = rows.where(F.col(SIGN) > 0).drop(SIGN, _POSTED)
+        return standing if matching is None else restrict(standing, matching)
 
     def changes(self, after: Position, through: Position) -> DataFrame:
         """The signed rows that were posted between two positions."""
@@ -123,6 +121,26 @@ class Journal:
         held = self.read(matching=within) if self.position() else effect.where(F.lit(False))
         self.post(totals.changes(held, effect), position)
 
+    def _standing(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+        """The added rows that no later entry has reversed, of all keys or those `matching`."""
+        reversals = rows.where(F.col(SIGN) < 0).select(*self.keys, _POSTED)
+        last = F.max(_POSTED).alias("_reversed")
+        is_reversed = or_zero("_reversed") > F.col(_POSTED)
+        posted = rows.where(F.col(SIGN) > 0)
+        if matching is None or set(matching.columns) != set(self.keys):
+            reversed_keys = reversals.groupBy(*self.keys).agg(last)
+            candidates = posted if matching is None else restrict(posted, matching)
+            return lookup(candidates, reversed_keys, self.keys, "left_anti", is_reversed)
+
+        # Both tests share one join, as Spark splits no hot key between two joins on the same keys.
+        wanted = (
+            reversals.unionByName(matching, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(last, F.bool_or(F.isnull(_POSTED)).alias("_wanted"))
+            .where("_wanted")
+        )
+        return lookup(posted, wanted, self.keys, "left_semi", ~is_reversed)
+
     def _are_large(self, folders: Sequence[str]) -> bool:
         limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
         return sum(size_of(self.spark, folder) for folder in folders) > limit

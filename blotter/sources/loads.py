@@ -23,13 +23,15 @@ class LoadTable:
         """Store whole loads. One that is already there is replaced and no other is touched.
 
         So a redelivery or the repeat of a stopped run doubles nothing. New columns widen the table.
+        Rows arrive load by load, so they are written from where they lie, without a shuffle.
         """
-        # Rebalancing gives a small load one file and spreads a large one over many tasks.
-        self._write(rows.hint("rebalance", self.load))
+        self._schema.extend(rows.schema)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.load).parquet(self.path)
 
     def append_load(self, number: int, rows: DataFrame) -> None:
-        """Store `rows` as the one load `number`, as `append` would but without a shuffle."""
-        self._write(rows.withColumn(self.load, F.lit(number).cast("bigint")))
+        """Store `rows` as the one load `number`."""
+        self.append(rows.withColumn(self.load, F.lit(number).cast("bigint")))
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a column that is null in all rows stored so far. Adding it again changes nothing."""
@@ -50,8 +52,3 @@ class LoadTable:
     def folder_of(self, load: int | str) -> str:
         """The folder of one load, relative to the table."""
         return f"{self.load}={load}"
-
-    def _write(self, rows: DataFrame) -> None:
-        self._schema.extend(rows.schema)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.load).parquet(self.path)
