@@ -59,8 +59,8 @@ class LiveLayers:
 
     def merge_trades(self, raw: DataFrame) -> None:
         """Refine a delivery and upsert it. A stored trade gives way only to a later sending."""
-        refined = trades.refine(raw)
-        self.trades.upsert(refined, highest_first(trades.sending_order(refined.columns)))
+        sendings = trades.type_sendings(raw)
+        self.trades.upsert(sendings, highest_first(trades.sending_order(sendings.columns)))
 
     def merge_account_events(self, raw: DataFrame) -> None:
         """Store a delivery's new events and rebuild the history of their accounts alone."""

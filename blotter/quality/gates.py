@@ -32,12 +32,17 @@ def quarantine(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     was valid in an earlier sending.
     """
     refined = materialize(trades.refine(raw, keep_null_ids=True))
-    rejected = refined.where(~trades.is_valid())
-    rejected_ids = rejected.select("trade_id").dropna()
-    once_valid = trades.valid(trades.type_sendings(restrict(raw, rejected_ids)))
-    hidden = once_valid.select("trade_id", F.lit(True).alias("hides_valid")).distinct()
-    explained = rejected.withColumn("failed_rules", all_labels(trades.validation_rules()))
-    reasons = lookup(explained, hidden, ["trade_id"]).fillna({"hides_valid": False})
+    failed_rules = all_labels(trades.validation_rules())
+    rejected = refined.where(~trades.is_valid()).withColumn("failed_rules", failed_rules)
+    valid_sendings = trades.valid(trades.type_sendings(raw))
+    once_valid = valid_sendings.groupBy("trade_id").agg(F.lit(True).alias("hides_valid"))
+    # The rows without an id go around the join, in which they would all meet in one task.
+    reasons = (
+        rejected.where(F.isnotnull("trade_id"))
+        .join(once_valid, "trade_id", "left")
+        .unionByName(rejected.where(F.isnull("trade_id")), allowMissingColumns=True)
+        .fillna({"hides_valid": False})
+    )
     _, stored = run_together(
         warehouse.spark,
         lambda: warehouse.write(ACCEPTED_TRADES, trades.valid(refined)),

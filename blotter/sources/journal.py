@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.decimals import or_zero
 from blotter.operators.bloom import screen
 from blotter.operators.joins import lookup, restrict
+from blotter.operators.ranking import Terms, top_per_key
 from blotter.operators.totals import SIGN, Totals, added, taken_back
 from blotter.sources.files import glob, join_path, size_of
 from blotter.sources.tables import COMMIT_MARKER, IncompleteTableError
@@ -87,25 +88,19 @@ class Journal:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add one copy of each row that the table does not hold yet."""
-        new = rows.distinct()
-        if self.position():
-            held = self.read(matching=rows.select(*self.keys))
-            new = lookup(new, held, rows.columns, "left_anti")
-        self.post(added(new))
+        signs = self._beside_held(rows).groupBy(*rows.columns).agg(F.min(SIGN).alias(SIGN))
+        self.post(signs.where(F.col(SIGN) > 0))
 
-    def upsert(self, rows: DataFrame, preference: Sequence[Column]) -> None:
-        """Merge `rows`, one per key. A stored row gives way only to one earlier in `preference`.
+    def upsert(self, rows: DataFrame, preference: Terms) -> None:
+        """Keep, of each key's stored row and its new `rows`, the first in `preference`.
 
-        Replaced rows are reversed in full, so derived tables can take their effect back.
+        A replaced row is reversed in full, so derived tables can take its effect back. The stored
+        row and the best new one meet in a single shuffle, however often a key was sent.
         """
-        if not self.position():
-            self.post(added(rows))
-            return
-        held = self.read(matching=rows.select(*self.keys))
-        rivals = taken_back(held).unionByName(added(rows), allowMissingColumns=True)
+        rivals = top_per_key(self._beside_held(rows), self.keys, [SIGN, *preference], 2, "_rank")
         wins = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*preference, SIGN)) == 1
         is_change = F.col("_wins") == (F.col(SIGN) > 0)
-        self.post(rivals.withColumn("_wins", wins).where(is_change).drop("_wins"))
+        self.post(rivals.withColumn("_wins", wins).where(is_change).drop("_rank", "_wins"))
 
     def replace(self, keys: DataFrame, rows: DataFrame, position: Position | None = None) -> None:
         """Remove all rows of the given `keys` and add `rows`, in one entry."""
@@ -121,6 +116,13 @@ class Journal:
         held = self.read(matching=within) if self.position() else effect.where(F.lit(False))
         self.post(totals.changes(held, effect), position)
 
+    def _beside_held(self, rows: DataFrame) -> DataFrame:
+        """`rows` as additions, together with the stored rows of their keys as reversals."""
+        if not self.position():
+            return added(rows)
+        held = self.read(matching=rows.select(*self.keys))
+        return taken_back(held).unionByName(added(rows), allowMissingColumns=True)
+
     def _standing(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         """The added rows that no later entry has reversed, of all keys or those `matching`."""
         reversals = rows.where(F.col(SIGN) < 0).select(*self.keys, _POSTED)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from blotter.functions.decimals import TOTAL, UNITS
 from blotter.functions.times import SECONDS_PER_HOUR, floor_instant, micros_between, to_micros
 from blotter.layers import trades
-from blotter.operators.ranking import first_per_key
 from blotter.operators.totals import ROWS, Totals, sum_of
 from blotter.session import run_together
 from blotter.sources.journal import Journal
@@ -65,7 +64,7 @@ class HourlyVolumeStream(StreamJob):
     def _count(self, timely: DataFrame) -> None:
         hour = floor_instant(F.col("trade_ts"), SECONDS_PER_HOUR).alias("window_start")
         sendings = timely.select("trade_id", hour, "symbol", "quantity", "notional", *_ARRIVAL)
-        self.counted.upsert(first_per_key(sendings, ["trade_id"], _ARRIVAL), _ARRIVAL)
+        self.counted.upsert(sendings, _ARRIVAL)
 
         sums = {
             "total_quantity": F.col("quantity").cast(UNITS),
