@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from typing import Any, get_args, get_type_hints
@@ -16,8 +17,10 @@ from blotter.plans.incremental import IncrementalRun
 from blotter.plans.medallion import run_all_layers
 from blotter.plans.views import VIEWS, layer_reader, register_views
 from blotter.session import build_session
+from blotter.sources.feeds import FEEDS
 from blotter.sources.tables import AUDIT_RESULTS, Warehouse
 from blotter.streaming import bursts, layers, mirror, quality, volume
+from blotter.streaming.ingest import start_ingest
 from blotter.streaming.runner import drain
 
 STREAMS = {
@@ -38,6 +41,8 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, on the active session if there is one."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("blotter").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -65,10 +70,16 @@ def _run(options: argparse.Namespace) -> None:
 def _update(options: argparse.Namespace) -> None:
     """Keep all seven tables current, loading only the files that are new."""
     run = IncrementalRun(Warehouse(_session(), options.warehouse))
-    run.update(options.input)
+    run.update(options.input, options.interval)
     run.read(AUDIT_RESULTS).show(truncate=False)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Append new files to the two raw tables only, each file exactly once."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    drain(*(start_ingest(warehouse, options.input, feed, options.interval) for feed in FEEDS))
+
+
 def _export(options: argparse.Namespace) -> None:
     """Write the curated and audit tables in the shape of the data warehouse's tables."""
     source = Warehouse(_session(), options.warehouse)
@@ -121,11 +132,13 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add(_run, "input", "warehouse")
-    add(_update, "input", "warehouse")
+    update = add(_update, "input", "warehouse")
+    ingest = add(_ingest, "input", "warehouse")
     add(_export, "warehouse", "output")
     stream = add(_stream, "inbox", "warehouse")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--interval", help="keep polling this often, such as '5 minutes'")
+    for sub in (update, ingest, stream):
+        sub.add_argument("--interval", help="keep polling this often, such as '5 minutes'")
     job = add(_job, "data")
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="see the list command")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")

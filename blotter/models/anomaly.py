@@ -26,38 +26,56 @@ _PRIOR_TRADES = 10
 _MIN_VARIANCE = 1e-4
 
 
+def learn_habits(facts: DataFrame) -> DataFrame:
+    """Per account and combination of `HABITS` that it has used: how surprising each of them is.
+
+    The rows also carry the moments of the account's log sizes. Trades are read once, and all
+    further work is on these far fewer combinations.
+    """
+    size = F.col("_size")
+    patterns = materialize(
+        facts.groupBy("account_id", *HABITS).agg(
+            F.count("*").alias("_trades"),
+            F.count(size).alias("_sizes"),
+            or_zero(F.sum(size)).alias("_size_sum"),
+            or_zero(F.sum(size**2)).alias("_size_squares"),
+        )
+    )
+    moments = ("_sizes", "_size_sum", "_size_squares")
+    everyone = patterns.agg(*(F.sum(name).alias(name) for name in ("_trades", *moments))).first()
+    prior_scale = _PRIOR_TRADES / (everyone["_sizes"] or 1)
+    profiles = patterns.groupBy("account_id").agg(
+        (F.sum("_trades") - 1 + _PRIOR_TRADES).alias("_others"),
+        *((F.sum(name) + (everyone[name] or 0) * prior_scale).alias(name) for name in moments),
+    )
+    rows = lookup(patterns.select("account_id", *HABITS), profiles, ["account_id"])
+    for habit in HABITS:
+        weights = _habit_weights(patterns, habit, everyone["_trades"])
+        surprise = F.log(F.col("_others") / F.col("_weight"))
+        rows = lookup(rows, weights, ["account_id", habit]).withColumn(f"_{habit}", surprise)
+        rows = rows.drop("_weight")
+    return rows.drop("_others")
+
+
 def score_trades(refined: DataFrame, history: DataFrame) -> DataFrame:
     """Each valid trade with its surprise per signal, their sum, and the signal that leads.
 
     The size signal looks at the log of the notional; the limit signal at how far the notional
-    exceeds the credit limit then in force.
+    exceeds the credit limit then in force. Both inputs are read more than once.
     """
     hour = F.floor(F.pmod(F.unix_seconds("trade_ts"), SECONDS_PER_DAY) / SECONDS_PER_HOUR)
     shown = ["trade_id", "account_id", "trade_ts", "symbol", "venue", "notional"]
     size = F.log1p("notional")
     facts = trades.valid(refined).select(*shown, hour.alias("hour"), size.alias("_size"))
-    facts = materialize(accounts.with_account_state(facts, history, ["status", "credit_limit"]))
-
-    everyone = facts.agg(F.count("*"), or_zero(F.avg("_size")), or_zero(F.var_pop("_size"))).first()
-    all_trades, mean_size, size_variance = everyone
-    profiles = facts.groupBy("account_id").agg(
-        F.count("*").alias("_trades"),
-        F.count("_size").alias("_sizes"),
-        F.sum("_size").alias("_size_sum"),
-        F.sum(F.col("_size") ** 2).alias("_size_squares"),
-    )
-    rows = lookup(facts, profiles, ["account_id"])
-    for habit in HABITS:
-        rows = lookup(rows, _habit_weights(facts, habit, all_trades), ["account_id", habit])
+    with_state = accounts.with_account_state(facts, history, ["status", "credit_limit"])
 
-    others = F.col("_trades") - 1 + _PRIOR_TRADES
     over_limit = F.col("_size") - F.log1p(F.greatest("credit_limit", F.lit(0)))
     surprises = {
-        "size": _size_surprise(mean_size, size_variance),
-        **{habit: F.log(others / F.col(f"_{habit}_weight")) for habit in HABITS},
+        "size": _size_surprise(),
+        **{habit: F.col(f"_{habit}") for habit in HABITS},
         "limit": F.when(F.isnotnull("credit_limit"), over_limit),
     }
-    scored = rows.select(
+    scored = lookup(with_state, learn_habits(facts), ["account_id", *HABITS]).select(
         *shown,
         "status",
         *(F.greatest(surprises[name], F.lit(0.0)).alias(f"{name}_surprise") for name in SIGNALS),
@@ -74,19 +92,18 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_trades(*inputs.trades_and_history(spark, data_dir, needed))
 
 
-def _habit_weights(facts: DataFrame, habit: str, all_trades: int) -> DataFrame:
+def _habit_weights(patterns: DataFrame, habit: str, all_trades: int | None) -> DataFrame:
     """Per account and value, its other trades with that value plus a share of the prior."""
-    own = facts.groupBy("account_id", habit).count()
-    shares = own.groupBy(habit).agg((F.sum("count") / all_trades).alias("_share"))
-    weight = F.col("count") - 1 + F.col("_share") * _PRIOR_TRADES
-    with_shares = lookup(own, shares, [habit])
-    return with_shares.select("account_id", habit, weight.alias(f"_{habit}_weight"))
+    used = F.sum("_trades")
+    own = patterns.groupBy("account_id", habit).agg(used.alias("_trades"))
+    shares = patterns.groupBy(habit).agg((used / F.lit(all_trades)).alias("_share"))
+    weight = F.col("_trades") - 1 + F.col("_share") * _PRIOR_TRADES
+    return lookup(own, shares, [habit]).select("account_id", habit, weight.alias("_weight"))
 
 
-def _size_surprise(prior_mean: float, prior_variance: float) -> Column:
+def _size_surprise() -> Column:
     """Half the squared distance, in standard deviations, from the account's other log sizes."""
-    size, weight = F.col("_size"), F.col("_sizes") - 1 + _PRIOR_TRADES
-    prior_square = prior_variance + prior_mean**2
-    mean = (F.col("_size_sum") - size + prior_mean * _PRIOR_TRADES) / weight
-    square = (F.col("_size_squares") - size**2 + prior_square * _PRIOR_TRADES) / weight
+    size, others = F.col("_size"), F.col("_sizes") - 1
+    mean = (F.col("_size_sum") - size) / others
+    square = (F.col("_size_squares") - size**2) / others
     return (size - mean) ** 2 / (2 * F.greatest(square - mean**2, F.lit(_MIN_VARIANCE)))

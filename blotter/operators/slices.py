@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from blotter.session import shuffle_partitions
+
 MIN_SLICE_ROWS_SETTING = "spark.blotter.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_000
 # Bounds the sample and the list of cuts, however large the input is.
@@ -72,9 +74,9 @@ class Slicing:
 
 def _find_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
     """The hashes of the groups that fill more than two slices, and their cut points as JSON."""
-    settings = positions.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    spark = positions.sparkSession
+    partitions = shuffle_partitions(spark)
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     row_count = positions.count()
     slice_rows = max(smallest, row_count // min(MAX_SLICES, partitions * _SLICES_PER_PARTITION))
     if row_count <= 2 * slice_rows:

@@ -65,11 +65,12 @@ class IncrementalRun:
         if not self.warehouse.is_complete(tables.AUDIT_RESULTS):
             self._apply({TRADE_FEED: raw_trades, ACCOUNT_FEED: raw_events}, delivery=0)
 
-    def update(self, input_dir: str) -> None:
+    def update(self, input_dir: str, interval: str | None = None) -> None:
         """Take in the files of `input_dir` that no earlier update has loaded.
 
         Spark's file source remembers the files. After a stop it offers the same ones again under
-        the same number, and applying a delivery twice changes nothing.
+        the same number, and applying a delivery twice changes nothing. With an `interval`, such
+        as "5 minutes", this keeps polling for files and does not return.
         """
 
         def deliver(number: int, *lines: DataFrame) -> None:
@@ -78,7 +79,7 @@ class IncrementalRun:
             self._apply(raw, delivery=number + 1)
 
         streams = [watch_lines(self.spark, input_dir, feed) for feed in FEEDS]
-        drain(start_deliveries(streams, deliver, self.warehouse.path(_FILE_LOG)))
+        drain(start_deliveries(streams, deliver, self.warehouse.path(_FILE_LOG), interval))
 
     def _apply(self, raw: dict[Feed, DataFrame], delivery: int) -> None:
         appends = (partial(self._append, feed, raw[feed], delivery) for feed in FEEDS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
@@ -20,6 +21,8 @@ from blotter.sources.feeds import ACCOUNT_FEED, TRADE_FEED, Feed
 from blotter.sources.landing import fingerprint, restore_landing
 from blotter.sources.tables import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _RUNS = "_runs"
 _START = "start"
 
@@ -93,6 +96,7 @@ class FullRun:
         inputs = fingerprint(self.spark, self.input_dir)
         last = max(files.glob(self.spark, self.warehouse.path(f"{_RUNS}/*")), default=None)
         if last and self._can_resume(last, inputs):
+            logger.info("resuming the unfinished run %s", last)
             return last
         number = int(last.rpartition("/")[2]) + 1 if last else 1
         folder = self.warehouse.path(f"{_RUNS}/{number:06d}")

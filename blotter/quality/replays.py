@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.compare import all_labels, varies
+from blotter.functions.compare import all_labels, row_hash, varies
 from blotter.functions.decimals import TOTAL
 from blotter.functions.times import to_zoneless_utc
 from blotter.layers import inputs, trades
@@ -82,17 +82,21 @@ def trade_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_twins(refined: DataFrame) -> DataFrame:
     """The trades whose terms equal those of a trade that arrived earlier under another id.
 
-    Each is paired with the first of its set only, so n twins give n - 1 rows.
+    Each is paired with the first of its set only, so n twins give n - 1 rows. Counting hashes of
+    the terms first leaves only a few candidates to be compared in full.
     """
+    terms = row_hash(trades.TERMS).alias("_terms")
     booked = materialize(
-        trades.bookable(refined).select("trade_id", *trades.TERMS, *_ARRIVAL, "notional")
+        trades.bookable(refined).select("trade_id", *trades.TERMS, *_ARRIVAL, "notional", terms)
     )
-    sets = booked.groupBy(*trades.TERMS).agg(
+    shared = booked.groupBy("_terms").count().where(F.col("count") > 1).select("_terms")
+    candidates = materialize(restrict(booked, materialize(shared)))
+    sets = candidates.groupBy(*trades.TERMS).agg(
         F.min_by("trade_id", F.struct(*_ARRIVAL)).alias("original_trade_id"),
         F.count("*").alias("twin_count"),
     )
     return (
-        lookup(booked, sets.where(F.col("twin_count") > 1), trades.TERMS, "inner")
+        lookup(candidates, sets.where(F.col("twin_count") > 1), trades.TERMS, "inner")
         .where(F.col("trade_id") != F.col("original_trade_id"))
         .select("trade_id", "original_trade_id", "account_id", "notional", "twin_count")
     )

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 
 from blotter.functions.times import utc_date
 from blotter.operators.schema import conform
+from blotter.session import shuffle_partitions
 from blotter.sources.files import exists, join_path, make_folder
 from blotter.sources.schemas import SchemaFolder
 
@@ -105,11 +106,10 @@ class TradeArchive:
         }
         levels = [field.name for field in _LAYOUTS[layout]]
         # By range, a small partition gets one file and a large one is spread over many tasks.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             conform(trades, self._schema.read())
             .withColumns({level: values[level] for level in levels})
-            .repartitionByRange(tasks, *levels, "trade_id")
+            .repartitionByRange(shuffle_partitions(self.spark), *levels, "trade_id")
             .write.mode(mode)
             .partitionBy(*levels)
             .parquet(join_path(self.path, layout))

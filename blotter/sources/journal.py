@@ -8,6 +8,7 @@ stop at any moment leaves the table as it was. There is one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ from blotter.operators.totals import SIGN, Totals, added, taken_back
 from blotter.sources.files import glob, join_path, size_of
 from blotter.sources.tables import COMMIT_MARKER, IncompleteTableError
 
+logger = logging.getLogger(__name__)
+
 # Names an entry. A table that is fed directly counts its entries: (1,), (2,) and so on. A derived
 # table uses the counts that its sources had reached, so after a stop it knows what it still lacks.
 Position = tuple[int, ...]
@@ -163,6 +166,7 @@ class Journal:
         stamped = changes.withColumn(_POSTED, F.lit(sum(position)))
         stamped.write.mode("overwrite").parquet(folder)
         self._schemas[folder] = stamped.schema
+        logger.info("posted %s", folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

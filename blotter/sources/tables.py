@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.files import exists, join_path
 from blotter.sources.scratch import output_folder
 
+logger = logging.getLogger(__name__)
+
 BRONZE_TRADES = "bronze/trades"
 BRONZE_ACCOUNT_EVENTS = "bronze/account_events"
 SILVER_TRADES = "silver/trades"
@@ -50,6 +54,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it read back, so later steps do not compute it again."""
         rows.write.mode("overwrite").parquet(self.path(name))
+        logger.info("stored %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.compare import first_label, row_hash
+from blotter.operators.totals import added
 from blotter.quality.reconciliation import MIRRORED_COLUMNS
 from blotter.sources.journal import Journal
 from blotter.sources.tables import Warehouse
@@ -28,7 +29,8 @@ class MirrorStream(StreamJob):
         self.breaks = Journal(self.spark, warehouse.path("audit/open_breaks"), ["source_seq"])
 
     def apply(self, source: DataFrame, mirror: DataFrame) -> None:
-        self.seen.insert_new(_sightings(source, True).unionByName(_sightings(mirror, False)))
+        # A repeated sighting alters no verdict, so a repeated delivery may simply be added again.
+        self.seen.post(added(_sightings(source, True).unionByName(_sightings(mirror, False))))
 
         done, reached = self.breaks.position(), self.seen.position()
         touched = self.seen.changes(done, reached).select("source_seq")

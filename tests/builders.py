@@ -96,7 +96,9 @@ def deliver_rows(inbox: Path, table: str, rows: Rows) -> None:
     """Drop one more Parquet file into the inbox of a stream."""
     folder = inbox / table
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    name, unseen = f"{len(list(folder.iterdir()))}.parquet", folder / "_arriving"
+    pq.write_table(to_arrow(table, rows), unseen)
+    unseen.rename(folder / name)
 
 
 def deliver_file(landing: Path, feed: Feed, name: str, lines: Iterable[Mapping | str]) -> None:

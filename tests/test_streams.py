@@ -9,14 +9,15 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter import cli
 from blotter.cli import STREAMS
 from blotter.functions.times import utc
-from blotter.sources.feeds import TRADE_FEED
+from blotter.sources.feeds import ACCOUNT_FEED, TRADE_FEED
 from blotter.sources.journal import Journal
 from blotter.sources.tables import Warehouse
 from blotter.statements import statement
 from blotter.streaming.bursts import BurstStream
-from blotter.streaming.ingest import start_ingest
+from blotter.streaming.ingest import read_ingested
 from blotter.streaming.job import StreamJob
 from blotter.streaming.mirror import MirrorStream
 from blotter.streaming.quality import QualityMonitorStream
@@ -83,19 +84,33 @@ def test_disorder_and_stops_change_nothing(rough_runs, request, awkward_data, na
     assert_matches_sql(job.result(), awkward_data, statement(OUTCOMES[name][0]))
 
 
-def test_a_file_is_ingested_once_with_its_unknown_fields(spark, warehouse, tmp_path):
+def test_a_file_is_ingested_once_with_its_unknown_fields(warehouse, tmp_path):
+    command = ["ingest", "--input", str(tmp_path), "--warehouse", warehouse.folder]
     # The second line is deliberately cut off.
     for name, line in [("b.json", '{"trade_id": "T1", "tier": 2.50}'), ("a.json", '{"trade_')]:
         deliver_file(tmp_path, TRADE_FEED, name, [line])
-        drain(start_ingest(warehouse, str(tmp_path), TRADE_FEED))
-    drain(start_ingest(warehouse, str(tmp_path), TRADE_FEED))
-    stored = spark.read.parquet(warehouse.path(TRADE_FEED.raw_table)).orderBy("source_file")
+        cli.main(command)
+    cli.main(command)
+    assert read_ingested(warehouse, ACCOUNT_FEED).count() == 0
+    stored = read_ingested(warehouse, TRADE_FEED).orderBy("source_file")
     assert tuples(stored, ["trade_id", "extra_fields", "corrupt_record"]) == [
         (None, None, '{"trade_'),
         ("T1", [("tier", "2.50")], None),
     ]
 
 
+def test_a_polling_stream_takes_in_files_as_they_arrive(warehouse, tmp_path):
+    stream = QualityMonitorStream(warehouse)
+    query = stream.start(str(tmp_path / "inbox"), interval="100 milliseconds")
+    try:
+        for seq in (1, 2):
+            deliver_rows(tmp_path / "inbox", "trade_events", [trade(seq)])
+            query.processAllAvailable()
+            assert values(stream.result(), "row_count") == [seq]
+    finally:
+        query.stop()
+
+
 def test_a_repeated_backfill_counts_nothing_twice(warehouse, small_data):
     first = tuples(QualityMonitorStream(warehouse).replay(small_data, deliveries=2))
     assert_same_rows(QualityMonitorStream(warehouse).replay(small_data, deliveries=2), first)
