@@ -34,7 +34,10 @@ class IncrementalRun:
     Each update is one numbered delivery, and its rows rank above those of all earlier ones.
     """
 
+    KEEPER = "incremental runs"
+
     def __init__(self, warehouse: Warehouse) -> None:
+        warehouse.claim(self.KEEPER)
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.layers = LiveLayers(warehouse)
@@ -42,11 +45,6 @@ class IncrementalRun:
             feed: LoadTable(self.spark, warehouse.path(feed.raw_table), _DELIVERY) for feed in FEEDS
         }
 
-    @staticmethod
-    def keeps(warehouse: Warehouse) -> bool:
-        """Whether a warehouse is kept by incremental runs, and so is to be read through `read`."""
-        return bool(LiveLayers(warehouse).trades.position())
-
     def read(self, name: str) -> DataFrame:
         """One of the seven tables as it stands."""
         readers = {
@@ -105,7 +103,7 @@ class IncrementalRun:
 
     def _posted_checksum(self) -> int:
         """The checksum that the refined trades must have: that of all added less all reversed."""
-        posted = self.layers.trades.changes((), self.layers.trades.position())
+        posted = self.layers.trades.postings()
         sums = posted.groupBy(SIGN).agg(checksum(audit.CHECKSUM_COLUMNS).alias("checksum"))
         return int(sums.agg(F.sum(F.col(SIGN) * F.col("checksum"))).first()[0] or 0)
 

@@ -35,6 +35,7 @@ class FullRun:
     """
 
     def __init__(self, input_dir: str, warehouse: Warehouse) -> None:
+        warehouse.claim("full runs")
         self.spark = warehouse.spark
         self.input_dir = input_dir
         self.warehouse = warehouse

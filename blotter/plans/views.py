@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from blotter.plans.export import EXPORT_SOURCES
 from blotter.plans.incremental import IncrementalRun
 from blotter.sources import tables
 from blotter.sources.tables import Warehouse
@@ -24,11 +25,18 @@ VIEWS = {
 
 def layer_reader(warehouse: Warehouse) -> Callable[[str], DataFrame]:
     """A function that reads a table by name, whether full or incremental runs keep it."""
-    return IncrementalRun(warehouse).read if IncrementalRun.keeps(warehouse) else warehouse.read
+    is_incremental = warehouse.keeper() == IncrementalRun.KEEPER
+    return IncrementalRun(warehouse).read if is_incremental else warehouse.read
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make the tables, as they stand now, temporary views of the session."""
+    """Make the tables, as they stand now, temporary views of the session.
+
+    The exported ones are also global views, whose schema the recommended settings call `curated`.
+    """
     read = layer_reader(warehouse)
     for view, table in VIEWS.items():
-        read(table).createOrReplaceTempView(view)
+        rows = read(table)
+        rows.createOrReplaceTempView(view)
+        if table in EXPORT_SOURCES.values():
+            rows.createOrReplaceGlobalTempView(view)

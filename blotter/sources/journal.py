@@ -9,7 +9,8 @@ stop at any moment leaves the table as it was. There is one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from blotter.operators.bloom import screen
 from blotter.operators.joins import lookup, restrict
 from blotter.operators.ranking import Terms, top_per_key
 from blotter.operators.totals import SIGN, Totals, added, taken_back
-from blotter.sources.files import glob, join_path, size_of
+from blotter.sources.files import exists, glob, join_path, size_of
 from blotter.sources.tables import COMMIT_MARKER, IncompleteTableError
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,8 @@ Position = tuple[int, ...]
 SCREEN_BYTES_SETTING = "spark.blotter.screenAboveBytes"
 DEFAULT_SCREEN_BYTES = 2**30
 
+# A balance rewrites the table, so it waits until the entries have added this share to its size.
+_BALANCE_GROWTH = 0.1
 _ENTRY, _BALANCE = "entry", "balance"
 _POSTED = "_posted"
 
@@ -40,29 +43,27 @@ _POSTED = "_posted"
 class Journal:
     """A table whose rows are replaced by `keys`; null is a key like any other.
 
-    After every `balance_every` entries the current rows are written out as a balance, and reading
-    starts from the last one.
+    Once a read spans `balance_after` folders and the table has grown by a tenth, the current rows
+    are written out as a balance, from which later reads start.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], balance_every: int = 24
+        self, spark: SparkSession, path: str, keys: Sequence[str], balance_after: int = 24
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._balance_every = balance_every
+        self._balance_after = balance_after
+        self._size_of = cache(partial(size_of, spark))
         self._schemas: dict[str, StructType] = {}
 
     def position(self) -> Position:
         """The position of the last entry; empty if nothing was posted yet."""
-        return max(self._finished(_ENTRY), default=())
+        return next(self._finished(_ENTRY), ())
 
     def read(self, at: Position | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now or at an earlier position, optionally only those `matching` some keys."""
-        at = self.position() if at is None else at
-        opening = max((found for found in self._finished(_BALANCE) if found <= at), default=())
-        folders = [self._folder(_BALANCE, opening)] if opening else []
-        folders += self._entry_folders(opening, at)
+        folders = self._folders_at(at)
         rows = self._scan(folders)
         if matching is not None and self._are_large(folders):
             rows = screen(rows, matching)
@@ -71,6 +72,10 @@ class Journal:
         standing = rows.where(F.col(SIGN) > 0).drop(SIGN, _POSTED)
         return standing if matching is None else restrict(standing, matching)
 
+    def postings(self) -> DataFrame:
+        """The signed rows from which the current ones follow: the last balance and all since."""
+        return self._scan(self._folders_at(None)).drop(_POSTED)
+
     def changes(self, after: Position, through: Position) -> DataFrame:
         """The signed rows that were posted between two positions."""
         folders = self._entry_folders(after, through)
@@ -85,8 +90,7 @@ class Journal:
         if sum(position) <= sum(last):
             raise ValueError(f"position {position} does not follow {last} in {self.path}")
         self._write(_ENTRY, position, changes)
-        opening = max(self._finished(_BALANCE), default=())
-        if len(self._entry_folders(opening, position)) >= self._balance_every:
+        if self._is_balance_due():
             self._write(_BALANCE, position, added(self.read()))
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -148,24 +152,43 @@ class Journal:
 
     def _are_large(self, folders: Sequence[str]) -> bool:
         limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
-        return sum(size_of(self.spark, folder) for folder in folders) > limit
+        return sum(map(self._size_of, folders)) > limit
+
+    def _is_balance_due(self) -> bool:
+        folders = self._folders_at(None)
+        if len(folders) < self._balance_after:
+            return False
+        opening, *later = map(self._size_of, folders)
+        return sum(later) >= opening * _BALANCE_GROWTH
+
+    def _folders_at(self, at: Position | None) -> list[str]:
+        opening = next(self._finished(_BALANCE, through=at), ())
+        balance = [self._folder(_BALANCE, opening)] if opening else []
+        return [*balance, *self._entry_folders(opening, at)]
+
+    def _entry_folders(self, after: Position, through: Position | None) -> list[str]:
+        positions = sorted(self._finished(_ENTRY, after, through))
+        return [self._folder(_ENTRY, position) for position in positions]
+
+    def _finished(
+        self, kind: str, after: Position = (), through: Position | None = None
+    ) -> Iterator[Position]:
+        """The finished entries or balances in a range, newest first; only those are looked into."""
+        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{self.path}/{kind}-*"))
+        for position in sorted((tuple(map(int, n.split("-")[1:])) for n in names), reverse=True):
+            in_range = after < position and (through is None or position <= through)
+            marker = join_path(self._folder(kind, position), COMMIT_MARKER)
+            if in_range and exists(self.spark, marker):
+                yield position
 
     def _folder(self, kind: str, position: Position) -> str:
         return join_path(self.path, "-".join([kind, *(f"{part:06d}" for part in position)]))
 
-    def _finished(self, kind: str) -> list[Position]:
-        markers = glob(self.spark, join_path(self.path, f"{kind}-*", COMMIT_MARKER))
-        return sorted(tuple(map(int, path.split("/")[-2].split("-")[1:])) for path in markers)
-
-    def _entry_folders(self, after: Position, through: Position) -> list[str]:
-        wanted = (found for found in self._finished(_ENTRY) if after < found <= through)
-        return [self._folder(_ENTRY, position) for position in wanted]
-
     def _write(self, kind: str, position: Position, changes: DataFrame) -> None:
         folder = self._folder(kind, position)
         stamped = changes.withColumn(_POSTED, F.lit(sum(position)))
         stamped.write.mode("overwrite").parquet(folder)
-        self._schemas[folder] = stamped.schema
+        self._schemas = {folder: stamped.schema}
         logger.info("posted %s", folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

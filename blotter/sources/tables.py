@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.files import exists, join_path
+from blotter.sources.files import exists, join_path, read_text, write_text
 from blotter.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ LAYER_TABLES = (
 
 # The file that Spark adds to a folder as the last step of a write.
 COMMIT_MARKER = "_SUCCESS"
+_KEEPER = "_keeper"
 
 
 class IncompleteTableError(RuntimeError):
@@ -47,6 +48,19 @@ class Warehouse:
         """Where a table lies."""
         return join_path(self.folder, name)
 
+    def keeper(self) -> str | None:
+        """The kind of job that has claimed the layer tables, if any."""
+        note = self.path(_KEEPER)
+        return read_text(self.spark, note) if exists(self.spark, note) else None
+
+    def claim(self, keeper: str) -> None:
+        """Reserve the layer tables for one kind of job, since each kind lays them out its way."""
+        current = self.keeper()
+        if current is None:
+            write_text(self.spark, self.path(_KEEPER), keeper)
+        elif current != keeper:
+            raise ValueError(f"{self.folder} is kept by {current}, not by {keeper}")
+
     def is_complete(self, name: str) -> bool:
         """Whether the last write of a table ran to its end."""
         return exists(self.spark, join_path(self.path(name), COMMIT_MARKER))

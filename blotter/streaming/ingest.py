@@ -17,6 +17,8 @@ from blotter.sources.tables import Warehouse
 from blotter.streaming.job import REPLAY_INBOX, split_evenly
 from blotter.streaming.runner import drain, start
 
+_KEEPER = "the ingest streams"
+
 
 def start_ingest(
     warehouse: Warehouse, input_dir: str, feed: Feed, interval: str | None = None
@@ -25,6 +27,7 @@ def start_ingest(
 
     Spark's file sink logs the files of each finished batch, and readers see only those.
     """
+    warehouse.claim(_KEEPER)
     raw = to_raw(watch_lines(warehouse.spark, input_dir, feed), feed, F.current_timestamp())
     writer = raw.writeStream.format("parquet").option("path", warehouse.path(feed.raw_table))
     return start(writer, warehouse.path(f"_checkpoints/ingest_{feed.label}"), interval)
@@ -51,6 +54,7 @@ def stream_bronze_ingest(
 ) -> DataFrame:
     """Land the archived files in two waves, with a stop between, and list what was ingested."""
     warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.claim(_KEEPER)
     input_dir = warehouse.path(f"{REPLAY_INBOX}/files")
 
     def replay(feed: Feed) -> DataFrame:

@@ -10,10 +10,11 @@ from blotter.streaming.job import StreamJob
 
 
 class LayerStream(StreamJob):
-    """A stream into `LiveLayers`. Run one of these per warehouse, since they share its tables."""
+    """A stream into `LiveLayers`. A warehouse takes only one, since they share its tables."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
+        warehouse.claim(f"the {self.name} stream")
         self.layers = LiveLayers(warehouse)
 
 

@@ -89,6 +89,11 @@ def test_rows_carry_their_file_and_the_one_time_of_the_run(finished):
         assert set(lineage) == {(name, "trade_events", *run_ts) for name in names}
 
 
+def test_tables_of_a_full_run_are_safe_from_an_update(finished, tmp_path):
+    with pytest.raises(ValueError, match="kept by full runs"):
+        cli.main(["update", "--input", str(tmp_path), "--warehouse", finished.folder])
+
+
 def test_exports_have_their_target_shape_and_one_load_time(finished, warehouse):
     for _ in range(2):
         cli.main(["export", "--warehouse", finished.folder, "--output", warehouse.folder])
@@ -111,8 +116,9 @@ def test_staged_exports_load_by_name(spark, warehouse):
     assert_same_rows(loaded.select("SYMBOL", "TRADE_COUNT", "AVG_PRICE"), expected)
 
 
-def test_stored_tables_answer_sql(spark, finished, tmp_path):
-    query = "SELECT ACCOUNT_ID, SUM(TRADE_COUNT) AS trades FROM ACCOUNT_POSITION_SUMMARY GROUP BY 1"
+@pytest.mark.parametrize("view", ["ACCOUNT_POSITION_SUMMARY", "curated.account_position_summary"])
+def test_stored_tables_answer_sql(spark, finished, tmp_path, view):
+    query = f"SELECT account_id, SUM(trade_count) AS trades FROM {view} GROUP BY 1;"
     cli.main(["sql", query, "--warehouse", finished.folder, "--output", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [("A1", 3), ("A2", 1)])
 

@@ -103,7 +103,7 @@ def test_overwriting_the_archive_empties_its_older_layout(spark, tmp_path):
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_a_journal_keeps_the_preferred_row_across_balances(request, tmp_path, session):
     spark = request.getfixturevalue(session)
-    journal = Journal(spark, str(tmp_path), ["key"], balance_every=2)
+    journal = Journal(spark, str(tmp_path), ["key"], balance_after=2)
     deliveries = [[("a", 5), (None, 1)], [("a", 4), (None, 2), ("", 1)], [("a", 6), (None, 2)]]
     for rows in deliveries:
         journal.upsert(frame(spark, ENTRIES, rows), [F.desc("revision")])
@@ -115,6 +115,24 @@ def test_a_journal_keeps_the_preferred_row_across_balances(request, tmp_path, se
     assert_same_rows(last_changes, [("a", 5, -1), ("a", 6, 1)])
 
 
+def test_a_large_journal_is_not_rewritten_for_small_changes(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), ["id"], balance_after=2)
+    journal.insert_new(spark.range(100_000))
+    journal.insert_new(spark.range(-5, 0))
+    assert not list(tmp_path.glob("balance-*"))
+    journal.insert_new(spark.range(130_000))
+    assert all("balance-" in path for path in journal.read().inputFiles())
+    assert journal.read().count() == 130_005
+
+
+def test_a_journal_takes_a_column_that_later_rows_bring(spark, tmp_path):
+    journal, latest = Journal(spark, str(tmp_path), ["key"]), [F.desc("revision")]
+    journal.upsert(frame(spark, ENTRIES, [("a", 1)]), latest)
+    journal.upsert(frame(spark, f"{ENTRIES}, note string", [("b", 1, "new")]), latest)
+    journal.upsert(frame(spark, ENTRIES, [("c", revision) for revision in range(5)]), latest)
+    assert_same_rows(journal.read(), [("a", 1, None), ("b", 1, "new"), ("c", 4, None)])
+
+
 def test_a_stopped_posting_leaves_the_journal_as_it_was(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), ["key"])
     with pytest.raises(IncompleteTableError):
