@@ -1,19 +1,23 @@
-"""The audit layer: the five standard checks on the raw and refined trades."""
+"""The audit layer: checks that tie the raw, refined and curated tables to each other."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from blotter.functions.compare import checksum
+from blotter.layers.trades import valid
 from blotter.operators import checks
 from blotter.operators.checks import Named
 from blotter.sources.tables import SILVER_TRADES, Warehouse
 
-# The names under which audit rows know the two tables, and the columns that their checksum covers.
+# The names under which audit rows know the tables, and the columns that the checksum covers.
 RAW_TRADES_NAME = "bronze.trades"
 REFINED_TRADES_NAME = "silver.trades"
+DAILY_SUMMARY_NAME = "gold.daily_trade_summary"
+POSITION_SUMMARY_NAME = "gold.account_position_summary"
 CHECKSUM_COLUMNS = ("trade_id", "account_id", "symbol", "side", "quantity", "price")
 
 
@@ -43,3 +47,18 @@ def standard_checks(
         checks.check_balance(refined),
     ]
     return checks.audit_table(results, run_ts)
+
+
+def tie_out(
+    refined: DataFrame, daily: DataFrame, positions: DataFrame, run_ts: datetime
+) -> DataFrame:
+    """Audit that both curated tables account for the count, gross and net of the valid trades."""
+    measures = valid(refined).select(
+        F.lit(1).alias("trade_count"),
+        F.col("notional").alias("gross_notional"),
+        F.col("signed_notional").alias("net_signed_notional"),
+    )
+    source = Named(REFINED_TRADES_NAME, measures)
+    targets = [Named(DAILY_SUMMARY_NAME, daily), Named(POSITION_SUMMARY_NAME, positions)]
+    results = [checks.check_totals(source, target, measures.columns) for target in targets]
+    return checks.audit_table(results, run_ts)

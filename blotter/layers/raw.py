@@ -7,8 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from blotter.functions.json_text import member_names, member_text, object_members
+from blotter.operators.schema import convert
 from blotter.sources.feeds import Feed
 
 EXTRA_FIELDS = "extra_fields"
@@ -42,6 +44,22 @@ def to_raw(lines: DataFrame, feed: Feed, run_ts: datetime | Column) -> DataFrame
     return parse_lines(lines, feed.fields).withColumns(lineage)
 
 
+def promote(rows: DataFrame, columns: str) -> DataFrame:
+    """Add typed columns for fields kept in `extra_fields`; what does not fit its type is null.
+
+    `columns` is a list such as "urgent boolean, tags array<string>". Since raw and refined rows
+    both keep the map, a new field can be used in all stored rows without loading any file again.
+    """
+
+    def typed(field: StructField) -> Column:
+        text = F.col(EXTRA_FIELDS)[field.name]
+        if isinstance(field.dataType, AtomicType):
+            return convert(text, StringType(), field.dataType)
+        return F.from_json(text, field.dataType)
+
+    return rows.withColumns({field.name: typed(field) for field in StructType.fromDDL(columns)})
+
+
 def split_at(rows: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows that were loaded before `instant`, and all the others."""
     loaded = F.col("ingestion_ts")

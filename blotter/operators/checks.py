@@ -29,6 +29,7 @@ AUDIT_COLUMNS = (
 _ROW_COUNT_DETAILS = "source_count=%s, target_count=%s"
 _DUPLICATE_DETAILS = "duplicate_key_count=%s"
 _CHECKSUM_DETAILS = "columns=%s"
+_TOTAL_DETAILS = "difference=%s"
 _NULL_DETAILS = "column=%s, nulls=%s, rows=%s"
 _BALANCE_DETAILS = "Net signed notional should be explained by inventory movement."
 
@@ -73,6 +74,23 @@ def check_row_counts(source: Named, target: Named, by: Sequence[str] = ()) -> Da
     return counts.select(*by, *_agreement("row_count_match", [source, target], details))
 
 
+def check_totals(source: Named, target: Named, columns: Sequence[str]) -> DataFrame:
+    """Whether each column adds up alike in both tables, whatever their grain: a row per column."""
+
+    def sums(table: Named, side: str) -> DataFrame:
+        return table.rows.agg(*(F.sum(name).alias(f"{side}_{name}") for name in columns))
+
+    def audit_row(name: str) -> Column:
+        one, other = (or_zero(F.sum(f"{side}_{name}")) for side in ("source", "target"))
+        metric = F.format_string("%s:%s", one, other)
+        details = F.format_string(_TOTAL_DETAILS, one - other)
+        status = verdict(one == other)
+        return F.struct(*audit_fields(f"{name}_match", [source, target], status, metric, details))
+
+    both = sums(source, "source").unionByName(sums(target, "target"), allowMissingColumns=True)
+    return both.agg(F.array(*map(audit_row, columns)).alias("rows")).select(F.inline("rows"))
+
+
 def check_checksums(
     source: Named, target: Named, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

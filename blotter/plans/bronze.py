@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.json_text import member_names, member_text, object_members
 from blotter.functions.times import now
-from blotter.layers.raw import EXTRA_FIELDS, parse_lines, to_raw
+from blotter.layers.raw import EXTRA_FIELDS, parse_lines, promote, to_raw
 from blotter.layers.trades import LATER_FIELD_DEFAULTS, backfill
 from blotter.operators.joins import lookup
 from blotter.sources.feeds import ACCOUNT_FEED, TRADE_FEED, Feed, read_input
@@ -17,6 +17,11 @@ from blotter.sources.landing import read_lines, restore_landing
 from blotter.sources.scratch import materialize
 from blotter.sources.tables import Warehouse
 
+# Fields that some gateways send beyond those of the feed, with the types that consumers want.
+OPTIONAL_TRADE_FIELDS = (
+    "fees struct<clearing: decimal(18,2), waived: boolean>, urgent boolean, tier string"
+)
+
 
 def ingest_feed(warehouse: Warehouse, input_dir: str, feed: Feed, run_ts: datetime) -> DataFrame:
     """Replace a feed's raw table with all its files in `input_dir`, and return it read back."""
@@ -45,6 +50,20 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("unknown_fields", unknown).drop(EXTRA_FIELDS)
 
 
+def promote_trade_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the fees, urgency and tier that only some trade lines carry, as typed columns."""
+    rows = parse_lines(read_input(spark, data_dir, TRADE_FEED.lines_table), TRADE_FEED.fields)
+    return promote(rows, OPTIONAL_TRADE_FIELDS).select(
+        "source_file",
+        "line_no",
+        "trade_id",
+        F.col("fees.clearing").alias("clearing_fee"),
+        F.col("fees.waived").alias("fee_waived"),
+        "urgent",
+        "tier",
+    )
+
+
 def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each delivered trade line to the file, feed and run that brought it."""
     lines = read_lines(spark, restore_landing(spark, data_dir, [TRADE_FEED]), TRADE_FEED)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from blotter.functions.compare import all_labels, first_label, row_hash, varies
 from blotter.functions.decimals import or_zero, total
 from blotter.functions.times import now
-from blotter.layers import inputs, trades
-from blotter.layers.audit import CHECKSUM_COLUMNS, REFINED_TRADES_NAME
+from blotter.layers import curated, inputs, trades
+from blotter.layers.audit import CHECKSUM_COLUMNS, REFINED_TRADES_NAME, tie_out
 from blotter.operators import checks
 from blotter.operators.checks import Named
 from blotter.operators.joins import restrict
@@ -178,6 +178,17 @@ def layer_count_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge_counts(inputs.raw_trades(spark, data_dir))
 
 
+def curated_tie_out(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check that building the curated tables lost and doubled no valid trade or amount."""
+    needed = ["symbol", "side", "currency", "quantity", "price", "notional"]
+    refined, history = inputs.trades_and_history(spark, data_dir, needed)
+    summaries = curated.summarize_days(refined), curated.summarize_positions(refined, history)
+    results = tie_out(refined, *summaries, now())
+    return Warehouse(spark, warehouse_dir).write("audit/curated_tie_out", results)
+
+
 def _source_and_mirror(spark: SparkSession, data_dir: str) -> list[Named]:
     sides = ("trade_events", "trade_mirror")
     return [Named(name, read_input(spark, data_dir, name)) for name in sides]

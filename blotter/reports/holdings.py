@@ -16,9 +16,10 @@ from blotter.layers import inputs
 from blotter.layers.trades import BUY, SELL, TRADE_ORDER, bookable, on_side, signed, trade_date
 from blotter.operators.joins import lookup
 from blotter.operators.ordered import OrderedGroups, Previous, SumAfter, SumBefore
+from blotter.reports.market import MARKET
 from blotter.sources.scratch import materialize
 
-BOOK = ("account_id", "symbol", "currency")
+BOOK = ("account_id", *MARKET)
 
 
 def track_inventory(refined: DataFrame) -> DataFrame:
@@ -53,7 +54,6 @@ def running_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_books(refined: DataFrame, instant: datetime) -> DataFrame:
     """Each book's trades before `instant`, valued at the last price that anyone paid."""
-    market = ["symbol", "currency"]
     books = materialize(
         bookable(refined)
         .where(F.col("trade_ts") < instant)
@@ -64,10 +64,10 @@ def value_books(refined: DataFrame, instant: datetime) -> DataFrame:
             F.max(F.struct(*TRADE_ORDER, "price")).alias("_last"),
         )
     )
-    marks = books.groupBy(*market).agg(F.max("_last")["price"].alias("mark_price"))
+    marks = books.groupBy(*MARKET).agg(F.max("_last")["price"].alias("mark_price"))
     value = value_of(F.col("net_quantity"), F.col("mark_price")).cast(TOTAL)
     gain = value - F.col("net_signed_notional")
-    valued = lookup(books.drop("_last"), marks, market)
+    valued = lookup(books.drop("_last"), marks, MARKET)
     return valued.withColumns({"market_value": value, "total_pnl": gain})
 
 

@@ -11,7 +11,8 @@ from blotter.layers.trades import BUY, SELL, TRADE_ORDER, on_side, signed, trade
 from blotter.operators.joins import lookup
 from blotter.sources.scratch import materialize
 
-MARKET_DAY = ("symbol", "currency", "trade_date")
+MARKET = ("symbol", "currency")
+MARKET_DAY = (*MARKET, "trade_date")
 
 
 def merge_sides(daily: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def compare_with_recent(
     """Each symbol's daily notional against its mean on the trading days among the `days` before."""
     by_symbol = merge_sides(daily).dropna(subset=["trade_date", "gross_notional"])
     # After aggregation a symbol has one row per date, so the calendar bounds this window.
-    recent = Window.partitionBy("symbol", "currency").orderBy(F.unix_date("trade_date"))
+    recent = Window.partitionBy(*MARKET).orderBy(F.unix_date("trade_date"))
     recent = recent.rangeBetween(-days, -1)
     scaled, prior = F.col("gross_notional") * F.col("prior_days"), F.col("prior_gross")
     return by_symbol.select(

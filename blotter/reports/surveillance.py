@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.decimals import TOTAL, total
 from blotter.functions.times import micros_between, to_micros
 from blotter.layers import inputs
 from blotter.layers.accounts import BLOCKED_STATUSES, with_account_state
-from blotter.layers.trades import BUY, TRADE_ORDER, bookable, trade_date, valid
+from blotter.layers.trades import BUY, SELL, TRADE_ORDER, bookable, trade_date, valid
 from blotter.operators.joins import lookup
 from blotter.operators.ordered import OrderedGroups, Previous, SumBefore
 from blotter.operators.quantiles import exact_percentiles, frequencies
@@ -105,6 +105,49 @@ def offsetting_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_reversals(*inputs.trades_and_history(spark, data_dir, needed))
 
 
+def find_crosses(
+    refined: DataFrame, history: DataFrame, within: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """The trades that closely follow an opposite one by another account of the same owner.
+
+    Each side keeps its last trade and the last one of a different account before that. One of the
+    two is the nearest trade that is not the asking account's own, so no pairs are tried.
+    """
+    kept = ["trade_id", "account_id", "quantity", "trade_ts"]
+    booked = bookable(refined).select(*kept, "source_seq", "symbol", "side")
+    owned = with_account_state(booked, history, ["customer_id"]).dropna(subset="customer_id")
+    stored = materialize(owned.drop("valid_from", "valid_to"))
+
+    def last_if_foreign(side: str) -> Column:
+        last = F.col(f"_last_{side}")
+        return F.when(last["account_id"] != F.col("account_id"), last)
+
+    is_on = {side: F.col("side") == side for side in (BUY, SELL)}
+    scanned = (
+        OrderedGroups.of(stored, ["customer_id", "symbol"], TRADE_ORDER)
+        .scan(**{f"_last_{s}": Previous(F.when(is_on[s], F.struct(*kept))) for s in is_on})
+        .scan(**{f"_other_{s}": Previous(F.when(is_on[s], last_if_foreign(s))) for s in is_on})
+    )
+    nearest = {side: F.coalesce(last_if_foreign(side), f"_other_{side}") for side in is_on}
+    counterpart = F.when(is_on[BUY], nearest[SELL]).otherwise(nearest[BUY])
+    return scanned.rows.select(
+        "trade_id",
+        "account_id",
+        "customer_id",
+        "symbol",
+        counterpart["trade_id"].alias("counterpart_id"),
+        counterpart["account_id"].alias("counterpart_account_id"),
+        F.least("quantity", counterpart["quantity"]).alias("crossed_quantity"),
+        micros_between(counterpart["trade_ts"], "trade_ts").alias("gap_micros"),
+    ).where(F.col("gap_micros") <= to_micros(within))
+
+
+def common_owner_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag customers who take both sides of a symbol through different accounts."""
+    needed = ["symbol", "side", "quantity", "notional", "source_seq"]
+    return find_crosses(*inputs.trades_and_history(spark, data_dir, needed))
+
+
 def find_blocked_trading(refined: DataFrame, history: DataFrame) -> DataFrame:
     """One row per spell in which an account was suspended or closed and still made valid trades."""
     spells = materialize(status_spells(history).where(F.col("status").isin(*BLOCKED_STATUSES)))

@@ -24,6 +24,12 @@ LOADS = {
     12: utc(2026, 3, 20, 23),
 }
 UNREADABLE_TIMES = [None, "", "soon", "2026-02-30T10:00:00Z", "05/01/2026", "2026-01-05T25:00:00Z"]
+UNKNOWN_FIELDS = [
+    {"tier": 1, "urgent": True},
+    {"tier": "1", "urgent": "maybe"},
+    {"fees": {"clearing": 0.125, "waived": False, "parts": [0.5]}},
+    {"fees": "none"},
+]
 # Deliberately corrupted lines, made up for the tests.
 ODD_LINES = ["", "  \t", "{}", '{"trade_id": "T1", "pri', "not json", "[1, 2]", '"text"', "null"]
 
@@ -141,7 +147,7 @@ def _lines(random: Random, feed: Feed, rows: list[dict]) -> list[dict]:
         name = random.choice(["20260401_old_000.json", "20260402_new_000.json", "_b 100%+ü=.json"])
         fields = feed.fields[:7] if "old" in name else random.sample(feed.fields, len(feed.fields))
         sent = {field: _as_sent(random, row[field]) for field in fields if random.random() > 0.03}
-        sent.update(_mostly(random, [{}], [{"tier": 1}, {"tier": "1"}, {"fees": {"a": [0.5]}}]))
+        sent.update(_mostly(random, [{}], UNKNOWN_FIELDS, 0.2))
         payload = _mostly(random, [json.dumps(sent)], ODD_LINES)
         lines.append({"source_file": name, "line_no": number, "payload": payload})
     return lines

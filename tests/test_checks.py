@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.times import utc
-from blotter.layers import audit, trades
+from blotter.layers import audit, curated, trades
 from blotter.operators import checks
 from blotter.operators.checks import Named
 from tests.builders import frame, trade
@@ -88,6 +88,16 @@ def test_an_imbalance_only_warns(spark, amounts, expected):
     assert outcome(checks.check_balance(Named("table", rows))) == expected
 
 
+def test_the_tie_out_notices_a_doubled_row_that_leaves_the_net_alone(spark):
+    refined = trades.refine(frame(spark, "trade_events", [trade(1), trade(2, side="SELL")]))
+    daily = curated.summarize_days(refined)
+    results = audit.tie_out(refined, daily, daily.union(daily), utc(2026, 1, 6))
+    assert tuples(results.where("status = 'FAIL'"), ["target_table", "check_name", "details"]) == [
+        (audit.POSITION_SUMMARY_NAME, "trade_count_match", "difference=-2"),
+        (audit.POSITION_SUMMARY_NAME, "gross_notional_match", "difference=-50.00"),
+    ]
+
+
 def test_an_audit_needs_a_check():
     with pytest.raises(ValueError, match="at least one"):
         checks.audit_table([], utc(2026, 1, 1))

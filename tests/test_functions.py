@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructType
 from blotter.functions import decimals, times
 from blotter.functions.json_text import member_types
 from blotter.functions.times import utc
-from blotter.layers.raw import parse_lines
+from blotter.layers.raw import parse_lines, promote
 from blotter.operators.schema import conform
 from tests.builders import frame
 from tests.comparing import records, tuples, values
@@ -151,6 +151,13 @@ def test_anything_but_one_json_object_is_kept_as_corrupt(spark):
     assert {(row["a"], row["b"]) for row in rows} == {(None, None)}
 
 
+def test_unknown_fields_can_be_promoted_to_typed_columns(spark):
+    payloads = ['{"tags": ["a", 1], "tier": 2.0}', '{"tags": 5, "tier": "gold"}', "{}"]
+    rows = parse_lines(frame(spark, "payload string", zip(payloads)), ["a"])
+    promoted = promote(rows, "tags array<string>, tier int")
+    assert tuples(promoted, ["tags", "tier"]) == [(["a", "1"], 2), (None, None), (None, None)]
+
+
 def test_very_long_lines_are_read_whole(spark):
     note, numbers = 'line\n"7" \\ ' * 20_000, list(range(20_000))
     (row,) = parse(spark, [json.dumps({"note": note, "numbers": numbers, "a": 0.25})])
