@@ -1,4 +1,4 @@
-"""All jobs of the library by name.
+"""All jobs and streams of the library by name.
 
 A job is a public function whose first two parameters are `spark` and `data_dir`. It returns a
 DataFrame, and the first line of its docstring says what it is for.
@@ -14,9 +14,24 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from blotter.streaming import bursts, layers, mirror, quality, volume
+
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("plans", "quality", "reports", "streaming", "models")
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        layers.RefinedTradeStream,
+        layers.AccountHistoryStream,
+        layers.DailySummaryStream,
+        layers.PositionStream,
+        volume.HourlyVolumeStream,
+        quality.QualityMonitorStream,
+        mirror.MirrorStream,
+        bursts.BurstStream,
+    )
+}
 
 
 def all_jobs() -> dict[str, Job]:

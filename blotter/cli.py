@@ -11,7 +11,7 @@ from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.catalog import Job, all_jobs, purpose
+from blotter.catalog import STREAMS, Job, all_jobs, purpose
 from blotter.plans.export import export_layers
 from blotter.plans.incremental import IncrementalRun
 from blotter.plans.medallion import run_all_layers
@@ -19,24 +19,9 @@ from blotter.plans.views import VIEWS, layer_reader, register_views
 from blotter.session import build_session
 from blotter.sources.feeds import FEEDS
 from blotter.sources.tables import AUDIT_RESULTS, Warehouse
-from blotter.streaming import bursts, layers, mirror, quality, volume
 from blotter.streaming.ingest import start_ingest
 from blotter.streaming.runner import drain
 
-STREAMS = {
-    stream.name: stream
-    for stream in (
-        layers.RefinedTradeStream,
-        layers.AccountHistoryStream,
-        layers.DailySummaryStream,
-        layers.PositionStream,
-        volume.HourlyVolumeStream,
-        quality.QualityMonitorStream,
-        mirror.MirrorStream,
-        bursts.BurstStream,
-    )
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, on the active session if there is one."""
@@ -97,6 +82,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from raw Parquet files that arrive in an inbox."""
     job = STREAMS[options.name](Warehouse(_session(), options.warehouse))
     drain(job.start(options.inbox, options.interval))
+    _deliver(job.result(), options.output)
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -144,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     sql = add(_sql, "warehouse")
     sql.add_argument("query", help=f"a query on the views {', '.join(VIEWS)}")
-    for sub in (job, sql):
+    for sub in (job, sql, stream):
         sub.add_argument("--output", metavar="URI", help="new folder for the result; else show it")
     add(_list)
     return parser

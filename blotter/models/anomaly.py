@@ -29,8 +29,8 @@ _MIN_VARIANCE = 1e-4
 def learn_habits(facts: DataFrame) -> DataFrame:
     """Per account and combination of `HABITS` that it has used: how surprising each of them is.
 
-    The rows also carry the moments of the account's log sizes. Trades are read once, and all
-    further work is on these far fewer combinations.
+    The rows also carry the count, sum and sum of squares of the account's log sizes, the prior
+    included. Trades are read once; all further work is on the fewer combinations.
     """
     size = F.col("_size")
     patterns = materialize(

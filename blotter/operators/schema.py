@@ -66,6 +66,8 @@ def conform(rows: DataFrame, target: T.StructType) -> DataFrame:
     Extra columns are dropped and missing ones are null. Unlike `DataFrame.to`, a value that does
     not fit becomes null instead of failing the load.
     """
+    spellings = {name.lower(): name for name in target.fieldNames()}
+    renamed = rows.toDF(*(spellings.get(name.lower(), name) for name in rows.columns))
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in target}
-    typed = retype(add_missing(rows, nulls), {field.name: field.dataType for field in target})
+    typed = retype(add_missing(renamed, nulls), {field.name: field.dataType for field in target})
     return typed.select(*target.fieldNames())

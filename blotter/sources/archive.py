@@ -111,6 +111,7 @@ class TradeArchive:
             .withColumns({level: values[level] for level in levels})
             .repartitionByRange(shuffle_partitions(self.spark), *levels, "trade_id")
             .write.mode(mode)
+            .option("partitionOverwriteMode", "static")
             .partitionBy(*levels)
             .parquet(join_path(self.path, layout))
         )

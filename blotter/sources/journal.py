@@ -8,7 +8,6 @@ stop at any moment leaves the table as it was. There is one writer at a time.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
@@ -21,10 +20,8 @@ from blotter.operators.bloom import screen
 from blotter.operators.joins import lookup, restrict
 from blotter.operators.ranking import Terms, top_per_key
 from blotter.operators.totals import SIGN, Totals, added, taken_back
-from blotter.sources.files import exists, glob, join_path, size_of
-from blotter.sources.tables import COMMIT_MARKER, IncompleteTableError
-
-logger = logging.getLogger(__name__)
+from blotter.sources.files import glob, join_path, size_of
+from blotter.sources.tables import IncompleteTableError, is_finished, replace_folder
 
 # Names an entry. A table that is fed directly counts its entries: (1,), (2,) and so on. A derived
 # table uses the counts that its sources had reached, so after a stop it knows what it still lacks.
@@ -177,8 +174,7 @@ class Journal:
         names = (path.rpartition("/")[2] for path in glob(self.spark, f"{self.path}/{kind}-*"))
         for position in sorted((tuple(map(int, n.split("-")[1:])) for n in names), reverse=True):
             in_range = after < position and (through is None or position <= through)
-            marker = join_path(self._folder(kind, position), COMMIT_MARKER)
-            if in_range and exists(self.spark, marker):
+            if in_range and is_finished(self.spark, self._folder(kind, position)):
                 yield position
 
     def _folder(self, kind: str, position: Position) -> str:
@@ -187,9 +183,8 @@ class Journal:
     def _write(self, kind: str, position: Position, changes: DataFrame) -> None:
         folder = self._folder(kind, position)
         stamped = changes.withColumn(_POSTED, F.lit(sum(position)))
-        stamped.write.mode("overwrite").parquet(folder)
+        replace_folder(folder, stamped)
         self._schemas = {folder: stamped.schema}
-        logger.info("posted %s", folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -29,7 +29,8 @@ LAYER_TABLES = (
 )
 
 # The file that Spark adds to a folder as the last step of a write.
-COMMIT_MARKER = "_SUCCESS"
+_COMMIT_MARKER = "_SUCCESS"
+_WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _KEEPER = "_keeper"
 
 
@@ -37,6 +38,17 @@ class IncompleteTableError(RuntimeError):
     """A table is missing, or the job that wrote it stopped before it was done."""
 
 
+def replace_folder(path: str, rows: DataFrame) -> None:
+    """Write rows as the Parquet folder `path`, marked as finished whatever the cluster's habit."""
+    rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, True).parquet(path)
+    logger.info("stored %s", path)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the last `replace_folder` on `path` ran to its end."""
+    return exists(spark, join_path(path, _COMMIT_MARKER))
+
+
 class Warehouse:
     """A folder or URI with one Parquet table per name. Without `folder`, a new one is made."""
 
@@ -63,12 +75,11 @@ class Warehouse:
 
     def is_complete(self, name: str) -> bool:
         """Whether the last write of a table ran to its end."""
-        return exists(self.spark, join_path(self.path(name), COMMIT_MARKER))
+        return is_finished(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it read back, so later steps do not compute it again."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        logger.info("stored %s", self.path(name))
+        replace_folder(self.path(name), rows)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:

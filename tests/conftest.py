@@ -13,7 +13,7 @@ from blotter.session import build_session
 from blotter.sources.tables import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
-from tests.sessions import AS_IF_LARGE, with_settings
+from tests.sessions import AS_IF_LARGE, UNUSUAL, with_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -33,8 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
-    """A session far from UTC, in which a few rows already take the paths meant for huge tables."""
-    return with_settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"})
+    """An oddly set up session, in which a few rows already take the paths meant for huge tables."""
+    return with_settings(spark, {**AS_IF_LARGE, **UNUSUAL})
 
 
 @pytest.fixture

@@ -17,6 +17,12 @@ AS_IF_LARGE = {
     SCREEN_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+UNUSUAL = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -91,12 +91,12 @@ def test_a_limited_read_opens_no_other_partition_in_either_layout(spark, tmp_pat
     assert sorted(values(found, "trade_id")) == ["T1", "T4"]
 
 
-def test_overwriting_the_archive_empties_its_older_layout(spark, tmp_path):
-    first = refined(spark, trade(1))
-    archive = TradeArchive(spark, str(tmp_path)).create(first.schema)
+def test_overwriting_the_archive_empties_its_older_layout(strained, tmp_path):
+    first = refined(strained, trade(1))
+    archive = TradeArchive(strained, str(tmp_path)).create(first.schema)
     archive.overwrite(first)
     archive.add_month_level()
-    archive.overwrite(refined(spark, trade(2, trade_ts=None)))
+    archive.overwrite(refined(strained, trade(2, trade_ts=None)))
     assert values(archive.read(), "trade_id") == ["T2"]
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter import cli
-from blotter.cli import STREAMS
+from blotter.catalog import STREAMS
 from blotter.functions.times import utc
 from blotter.sources.feeds import ACCOUNT_FEED, TRADE_FEED
 from blotter.sources.journal import Journal
@@ -99,6 +99,14 @@ def test_a_file_is_ingested_once_with_its_unknown_fields(warehouse, tmp_path):
     ]
 
 
+def test_a_stream_runs_from_the_command_line(spark, warehouse, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    deliver_rows(inbox, "trade_events", [trade(1), trade(2, trade_id="T1")])
+    folders = ["--inbox", str(inbox), "--warehouse", warehouse.folder, "--output", output]
+    cli.main(["stream", "refined_trades", *folders])
+    assert values(spark.read.parquet(output), "source_seq") == [2]
+
+
 def test_a_polling_stream_takes_in_files_as_they_arrive(warehouse, tmp_path):
     stream = QualityMonitorStream(warehouse)
     query = stream.start(str(tmp_path / "inbox"), interval="100 milliseconds")
