@@ -103,16 +103,21 @@ def balance_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_by_day(inputs.refined_trades(spark, data_dir))
 
 
+def both_sides(source: DataFrame, mirror: DataFrame) -> DataFrame:
+    """The mirrored columns of the raw trades and of their copy, told apart by `_in_source`."""
+    columns = ["source_seq", *MIRRORED_COLUMNS]
+    return source.select(*columns, F.lit(True).alias("_in_source")).unionByName(
+        mirror.select(*columns, F.lit(False).alias("_in_source"))
+    )
+
+
 def find_breaks(source: DataFrame, mirror: DataFrame) -> DataFrame:
     """The arrival numbers whose rows are missing, surplus or altered in the copy.
 
     Both sides are aggregated together, never joined, so a much repeated number costs nothing. Only
     a hash of each row is shuffled; full values follow for the few numbers whose hashes differ.
     """
-    columns = ["source_seq", *MIRRORED_COLUMNS]
-    both = source.select(*columns, F.lit(True).alias("_in_source")).unionByName(
-        mirror.select(*columns, F.lit(False).alias("_in_source"))
-    )
+    both = both_sides(source, mirror)
     source_rows, mirror_rows = F.count_if("_in_source"), F.count_if(~F.col("_in_source"))
     values = row_hash(MIRRORED_COLUMNS)
     kinds = {

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from blotter.functions.times import floor_instant, micros_between, to_micros
 from blotter.layers import trades
 from blotter.operators.joins import lookup
-from blotter.sources.journal import Journal
+from blotter.sources.journal import Position
 from blotter.sources.tables import Warehouse
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import StatefulStream
+from blotter.streaming.runner import STATE_ON_DISK
 
 MAX_GAP = timedelta(minutes=5)
 MIN_TICKS = 5
@@ -53,38 +54,37 @@ def join_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-class BurstStream(StreamJob):
-    """Keeps every run of ticks, since a late trade can make a short one a burst or join two.
+class BurstStream(StatefulStream):
+    """Stores every run of ticks, since a late trade can make a short one a burst or join two.
 
-    A tick is a distinct account, trade id and time among the valid messages.
+    A tick is a distinct account, trade id and time among the valid messages; the state store lets
+    only new ones through. A session window would need a watermark, and so drop late trades.
     """
 
     name = "trading_bursts"
+    table_name = "monitor/runs"
+    table_keys = ("account_id", "first_ts")
+    settings = STATE_ON_DISK
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self.ticks = Journal(self.spark, warehouse.path("monitor/ticks"), _TICK)
-        self.runs = Journal(self.spark, warehouse.path("monitor/runs"), ["account_id", "first_ts"])
+    def track(self, raw: DataFrame) -> DataFrame:
+        return trades.valid(trades.type_sendings(raw), having=_TICK).select(*_TICK).dropDuplicates()
 
-    def apply(self, raw: DataFrame) -> None:
-        self.ticks.insert_new(trades.valid(trades.type_sendings(raw), having=_TICK).select(*_TICK))
-
-        done, reached = self.runs.position(), self.ticks.position()
-        new = to_runs(self.ticks.changes(done, reached))
-        nearby = self._runs_near(new) if done else new.where(F.lit(False))
+    def publish(self, updates: DataFrame, position: Position) -> None:
+        new = to_runs(updates)
+        nearby = self._runs_near(updates) if self.table.position() else new.where(F.lit(False))
         merged = join_runs(new.unionByName(nearby))
-        self.runs.replace(nearby.select(*self.runs.keys), merged, reached)
+        self.table.replace(nearby.select(*self.table_keys), merged, position)
 
     def result(self) -> DataFrame:
-        return self.runs.read().where(F.col("tick_count") >= MIN_TICKS)
+        return self.table.read().where(F.col("tick_count") >= MIN_TICKS)
 
-    def _runs_near(self, new: DataFrame) -> DataFrame:
+    def _runs_near(self, ticks: DataFrame) -> DataFrame:
         """The stored runs within one gap of the time that their account's new ticks span."""
-        spans = new.groupBy("account_id").agg(
-            F.min("first_ts").alias("_from"), F.max("last_ts").alias("_to")
+        spans = ticks.groupBy("account_id").agg(
+            F.min("trade_ts").alias("_from"), F.max("trade_ts").alias("_to")
         )
         apart = F.greatest(micros_between("last_ts", "_from"), micros_between("_to", "first_ts"))
-        return lookup(self.runs.read(), spans, ["account_id"], "left_semi", apart <= _GAP_MICROS)
+        return lookup(self.table.read(), spans, ["account_id"], "left_semi", apart <= _GAP_MICROS)
 
 
 def stream_trading_bursts(

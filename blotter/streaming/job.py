@@ -1,9 +1,9 @@
-"""The shape that all table-maintaining streams share, and replaying stored tables through one."""
+"""The two kinds of stream that maintain a table, and replaying stored tables through one."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.session import run_together
+from blotter.session import default_settings, run_together
 from blotter.sources.feeds import SCHEMAS, read_input
 from blotter.sources.files import join_path, make_folder
+from blotter.sources.journal import Journal, Position
 from blotter.sources.landing import ANY_FILE_AGE
+from blotter.sources.scratch import materialize, temporary_steps
 from blotter.sources.tables import Warehouse
-from blotter.streaming.runner import drain, start_deliveries
+from blotter.streaming import runner
 
 REPLAY_INBOX = "_inbox"
 
@@ -33,20 +35,13 @@ class StreamJob(ABC):
         self.checkpoint = warehouse.path(f"_checkpoints/{self.name}")
 
     @abstractmethod
-    def apply(self, *rows: DataFrame) -> None:
-        """Take in one delivery, with a frame for each input. Repeating it must change nothing."""
+    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+        """Follow `<inbox>/<input>` for each input; see `runner.start` for `interval`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The table that the job publishes, as it stands."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Follow `<inbox>/<input>` for each input; see `runner.start` for `interval`."""
-        streams = [self.watch(inbox, table) for table in self.inputs]
-        return start_deliveries(
-            streams, lambda _, *rows: self.apply(*rows), self.checkpoint, interval
-        )
-
     def watch(self, inbox: str, table: str) -> DataFrame:
         """One input as a stream with its declared schema."""
         folder = join_path(inbox, table)
@@ -74,10 +69,58 @@ class StreamJob(ABC):
 
         for index in range(deliveries):
             run_together(self.spark, *(partial(deliver, table, index) for table in self.inputs))
-            drain(self.start(inbox.folder))
+            runner.drain(self.start(inbox.folder))
         return self.result()
 
 
+class MergingStream(StreamJob):
+    """Merges each delivery into stored tables, which are all that the job has to remember."""
+
+    @abstractmethod
+    def apply(self, *rows: DataFrame) -> None:
+        """Take in one delivery, with a frame for each input. Repeating it must change nothing."""
+
+    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+        streams = [self.watch(inbox, table) for table in self.inputs]
+        return runner.start_deliveries(
+            streams, lambda _, *rows: self.apply(*rows), self.checkpoint, interval
+        )
+
+
+class StatefulStream(StreamJob):
+    """Remembers in Spark's state store, and posts what each delivery updates to one table."""
+
+    table_name: ClassVar[str]
+    table_keys: ClassVar[Sequence[str]]
+    settings: ClassVar[Mapping[str, str]] = {}
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.table = Journal(self.spark, warehouse.path(self.table_name), self.table_keys)
+
+    @abstractmethod
+    def track(self, *streams: DataFrame) -> DataFrame:
+        """The stateful query over the inputs. It runs in update mode."""
+
+    @abstractmethod
+    def publish(self, updates: DataFrame, position: Position) -> None:
+        """Post one delivery's updates to the table at `position`. This takes effect only once."""
+
+    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+        updates = self.track(*(self.watch(inbox, table) for table in self.inputs))
+        writer = updates.writeStream.outputMode("update").foreachBatch(self._publish_once)
+        with default_settings(self.spark, self.settings):
+            return runner.start(writer, self.checkpoint, interval)
+
+    def _publish_once(self, updates: DataFrame, number: int) -> None:
+        position = (number + 1,)
+        with temporary_steps():
+            # Even a delivery that was already posted is computed, since that advances the state.
+            stored = materialize(updates)
+            if self.table.position() < position:
+                self.publish(stored, position)
+
+
 def split_evenly(rows: DataFrame, by: Column | str, parts: int) -> list[DataFrame]:
     """All rows in parts that cover equal spans of `by`, an integer or time that is never null."""
     value = F.col(by) if isinstance(by, str) else by

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.layers.live import LiveLayers
 from blotter.sources.tables import Warehouse
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import MergingStream
 
 
-class LayerStream(StreamJob):
+class LayerStream(MergingStream):
     """A stream into `LiveLayers`. A warehouse takes only one, since they share its tables."""
 
     def __init__(self, warehouse: Warehouse) -> None:

@@ -6,60 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.compare import first_label, row_hash
-from blotter.operators.totals import added
-from blotter.quality.reconciliation import MIRRORED_COLUMNS
-from blotter.sources.journal import Journal
+from blotter.quality.reconciliation import MIRRORED_COLUMNS, both_sides
+from blotter.sources.journal import Position
 from blotter.sources.tables import Warehouse
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import StatefulStream
+from blotter.streaming.runner import STATE_ON_DISK
 
 
-class MirrorStream(StreamJob):
+class MirrorStream(StatefulStream):
     """Keeps the open breaks between the two sites, however long either lags.
 
     A stream-to-stream join reports a missing side only when a watermark gives up on it, and cannot
-    take that back. Here a hash of every row is kept, and each delivery judges its numbers anew.
+    take that back. Here both streams feed one aggregation, whose state is a few fixed-size values
+    per arrival number, and every new row gives its number a new verdict.
     """
 
     name = "mirror_reconciliation"
     inputs = ("trade_events", "trade_mirror")
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self.seen = Journal(self.spark, warehouse.path("audit/mirror_seen"), ["source_seq"])
-        self.breaks = Journal(self.spark, warehouse.path("audit/open_breaks"), ["source_seq"])
-
-    def apply(self, source: DataFrame, mirror: DataFrame) -> None:
-        # A repeated sighting alters no verdict, so a repeated delivery may simply be added again.
-        self.seen.post(added(_sightings(source, True).unionByName(_sightings(mirror, False))))
-
-        done, reached = self.breaks.position(), self.seen.position()
-        touched = self.seen.changes(done, reached).select("source_seq")
-        judged_anew = self.breaks.read(matching=touched) if done else touched
-        found = _find_breaks(self.seen.read(matching=touched))
-        self.breaks.replace(judged_anew.select("source_seq"), found, reached)
+    table_name = "audit/open_breaks"
+    table_keys = ("source_seq",)
+    settings = STATE_ON_DISK
+
+    def track(self, source: DataFrame, mirror: DataFrame) -> DataFrame:
+        in_source, values = F.col("_in_source"), row_hash(MIRRORED_COLUMNS)
+        kinds = {
+            "MISSING_IN_MIRROR": F.bool_and(in_source),
+            "MISSING_IN_SOURCE": ~F.bool_or(in_source),
+            "VALUE_MISMATCH": F.min(values) != F.max(values),
+        }
+        load = F.coalesce(F.min(F.when(in_source, F.col("batch_id"))), F.min("batch_id"))
+        by_number = both_sides(source, mirror).groupBy("source_seq")
+        return by_number.agg(first_label(kinds).alias("break_type"), load.alias("batch_id"))
+
+    def publish(self, updates: DataFrame, position: Position) -> None:
+        outdated = updates.select("source_seq")
+        if self.table.position():
+            outdated = self.table.read(matching=outdated).select("source_seq")
+        self.table.replace(outdated, updates.where(F.isnotnull("break_type")), position)
 
     def result(self) -> DataFrame:
-        return self.breaks.read()
-
-
-def _sightings(rows: DataFrame, in_source: bool) -> DataFrame:
-    values = row_hash(MIRRORED_COLUMNS).alias("values")
-    return rows.select("source_seq", F.lit(in_source).alias("in_source"), values, "batch_id")
-
-
-def _find_breaks(sightings: DataFrame) -> DataFrame:
-    in_source = F.col("in_source")
-    kinds = {
-        "MISSING_IN_MIRROR": F.bool_and(in_source),
-        "MISSING_IN_SOURCE": ~F.bool_or(in_source),
-        "VALUE_MISMATCH": F.min("values") != F.max("values"),
-    }
-    load = F.coalesce(F.min(F.when(in_source, F.col("batch_id"))), F.min("batch_id"))
-    return (
-        sightings.groupBy("source_seq")
-        .agg(first_label(kinds).alias("break_type"), load.alias("batch_id"))
-        .where(F.isnotnull("break_type"))
-    )
+        return self.table.read()
 
 
 def stream_mirror_reconciliation(

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.decimals import total
 from blotter.functions.times import utc_date
 from blotter.layers import trades
 from blotter.operators.checks import WARN, verdict
-from blotter.sources.journal import Journal
-from blotter.sources.scratch import materialize, temporary_steps
+from blotter.sources.journal import Position
 from blotter.sources.tables import Warehouse
-from blotter.streaming import runner
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import StatefulStream
 
 
 def measure_arrivals(raw: DataFrame) -> DataFrame:
@@ -36,27 +33,23 @@ def measure_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-class QualityMonitorStream(StreamJob):
-    """Spark's state store holds one row per day; the days that a delivery moves are republished."""
+class QualityMonitorStream(StatefulStream):
+    """The state is one row per day; the days that a delivery moves are republished."""
 
     name = "quality_monitor"
+    table_name = "monitor/quality"
+    table_keys = ("ingestion_date",)
+    # Every partition is a state store to commit, and so little state needs few.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self.days = Journal(self.spark, warehouse.path("monitor/quality"), ["ingestion_date"])
+    def track(self, raw: DataFrame) -> DataFrame:
+        return measure_arrivals(raw)
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        writer = measure_arrivals(self.watch(inbox, *self.inputs)).writeStream.outputMode("update")
-        publishing = writer.foreachBatch(lambda days, _: self.apply(days))
-        return runner.start(publishing, self.checkpoint, interval)
-
-    def apply(self, days: DataFrame) -> None:
-        with temporary_steps():
-            stored = materialize(days)
-            self.days.replace(stored.select(*self.days.keys), stored)
+    def publish(self, updates: DataFrame, position: Position) -> None:
+        self.table.replace(updates.select(*self.table_keys), updates, position)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.table.read()
 
 
 def stream_quality_monitor(

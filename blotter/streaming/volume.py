@@ -15,7 +15,7 @@ from blotter.operators.totals import ROWS, Totals, sum_of
 from blotter.session import run_together
 from blotter.sources.journal import Journal
 from blotter.sources.tables import Warehouse
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import MergingStream
 
 MAX_DELAY = timedelta(hours=48)
 MAX_CLOCK_LEAD = timedelta(hours=1)
@@ -34,7 +34,7 @@ def is_timely() -> Column:
     return F.coalesce(delay.between(-to_micros(MAX_CLOCK_LEAD), to_micros(MAX_DELAY)), F.lit(False))
 
 
-class HourlyVolumeStream(StreamJob):
+class HourlyVolumeStream(MergingStream):
     """Counts the first timely and valid sending of each trade; untimely rows go to a side table."""
 
     name = "hourly_volume"

@@ -21,11 +21,11 @@ from blotter.streaming.ingest import read_ingested
 from blotter.streaming.job import StreamJob
 from blotter.streaming.mirror import MirrorStream
 from blotter.streaming.quality import QualityMonitorStream
-from blotter.streaming.runner import drain
+from blotter.streaming.runner import STATE_ON_DISK, drain
 from blotter.streaming.volume import HourlyVolumeStream
 from tests.awkward import awkward_tables
 from tests.builders import deliver_file, deliver_rows, frame, trade
-from tests.comparing import assert_matches_sql, assert_same_rows, records, tuples, values
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples, values
 from tests.sessions import started_ahead
 
 # For each stream, the statement of its result and the table that a delivery writes last.
@@ -35,12 +35,19 @@ OUTCOMES = {
     "daily_summary": ("daily_trade_summary", lambda job: job.layers.daily),
     "account_positions": ("account_position_summary", lambda job: job.layers.positions),
     "hourly_volume": ("hourly_volume", lambda job: job.hours),
-    "quality_monitor": ("arrival_quality", lambda job: job.days),
-    "mirror_reconciliation": ("open_breaks", lambda job: job.breaks),
-    "trading_bursts": ("trading_bursts", lambda job: job.runs),
+    "quality_monitor": ("arrival_quality", lambda job: job.table),
+    "mirror_reconciliation": ("open_breaks", lambda job: job.table),
+    "trading_bursts": ("trading_bursts", lambda job: job.table),
 }
 
 
+def feed(stream: StreamJob, inbox: Path, table: str, rows: list[dict]) -> list[tuple]:
+    """Deliver rows, run the stream until it has taken them in, and return its result."""
+    deliver_rows(inbox, table, rows)
+    drain(stream.start(str(inbox)))
+    return tuples(stream.result())
+
+
 def stop_at(journal: Journal, after_posting: bool) -> None:
     post = journal.post
 
@@ -124,24 +131,27 @@ def test_a_repeated_backfill_counts_nothing_twice(warehouse, small_data):
     assert_same_rows(QualityMonitorStream(warehouse).replay(small_data, deliveries=2), first)
 
 
-def test_a_late_trade_joins_two_runs_into_a_burst(spark, warehouse):
-    def at_minutes(*minutes: int):
+def test_a_late_trade_joins_two_runs_into_a_burst(warehouse, tmp_path):
+    def send(*minutes: int) -> list[tuple]:
         rows = [trade(minute, trade_ts=f"2026-01-05T10:{minute:02d}:00Z") for minute in minutes]
-        return frame(spark, "trade_events", rows)
+        return feed(BurstStream(warehouse), tmp_path, "trade_events", rows)
+
+    assert send(0, 1, 11, 12, 18) == []
+    assert send(6, 1) == [("A1", utc(2026, 1, 5, 10), utc(2026, 1, 5, 10, 12), 5)]
+
+
+def test_a_break_closes_when_the_other_side_arrives_and_can_reopen(warehouse, tmp_path):
+    send = partial(feed, MirrorStream(warehouse), tmp_path)
+    assert send("trade_events", [trade(1)]) == [(1, "MISSING_IN_MIRROR", 1)]
+    assert send("trade_mirror", [trade(1), trade(1)]) == []
+    assert send("trade_mirror", [trade(1, batch_id=0)]) == [(1, "VALUE_MISMATCH", 1)]
+
 
+def test_growing_state_is_kept_on_disk_and_the_session_is_left_alone(spark, warehouse, tmp_path):
     stream = BurstStream(warehouse)
-    stream.apply(at_minutes(0, 1, 11, 12, 18))
-    assert records(stream.result()) == []
-    stream.apply(at_minutes(6, 1))
-    assert tuples(stream.result()) == [("A1", utc(2026, 1, 5, 10), utc(2026, 1, 5, 10, 12), 5)]
-
-
-def test_a_break_closes_when_the_other_side_arrives(spark, warehouse):
-    stream, rows = MirrorStream(warehouse), frame(spark, "trade_events", [trade(1)])
-    stream.apply(rows, rows.limit(0))
-    assert tuples(stream.result()) == [(1, "MISSING_IN_MIRROR", 1)]
-    stream.apply(rows.limit(0), rows.union(rows))
-    assert tuples(stream.result()) == []
+    feed(stream, tmp_path, "trade_events", [trade(1)])
+    assert "RocksDBStateStoreProvider" in Path(stream.checkpoint, "offsets", "0").read_text()
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
 
 
 def test_untimely_rows_are_set_aside_and_make_no_other_row_late(spark, warehouse):
