@@ -36,7 +36,7 @@ class LiveLayers:
 
         self.spark = warehouse.spark
         self.trades = journal(tables.SILVER_TRADES, "trade_id")
-        self.events = journal(SILVER_ACCOUNT_EVENTS, "account_id")
+        self.events = journal(SILVER_ACCOUNT_EVENTS, "account_id", "event_ts")
         self.history = journal(tables.SILVER_ACCOUNT_HISTORY, "account_id")
         self.daily = journal(tables.GOLD_DAILY_SUMMARY, *curated.DAILY_KEYS)
         self.positions = journal(tables.GOLD_ACCOUNT_POSITIONS, *curated.POSITION_KEYS)
@@ -107,9 +107,9 @@ class LiveLayers:
         # In a struct null sorts first, as it should: an undated event can alter all that follows.
         earliest = F.min(F.struct("event_ts"))["event_ts"].alias("_since")
         since = new_events.groupBy("account_id").agg(earliest)
-        counted = trades.valid(self.trades.read(at=done[:1]))
+        counted = self.trades.screened(self.trades.read(done[:1]), new_events.select("account_id"))
         return (
-            lookup(counted, since, ["account_id"], "inner")
+            lookup(trades.valid(counted), since, ["account_id"], "inner")
             .where(F.isnull("_since") | (F.col("trade_ts") >= F.col("_since")))
             .select(*curated.POSITION_INPUTS, F.lit(1).alias(SIGN), F.lit(True).alias("_counted"))
         )

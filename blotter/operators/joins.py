@@ -19,7 +19,8 @@ def lookup(
 
     `also` is a further join condition. No strategy is forced: Spark broadcasts `table` only when
     it finds it small. Otherwise both sides get a shuffle of their own, which is the shape in
-    which adaptive execution splits the partition of a hot key over many tasks.
+    which adaptive execution splits the partition of a hot key over many tasks. Two lookups in a
+    row on the same keys share a shuffle and so lose that shape; combine their tables first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

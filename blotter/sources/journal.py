@@ -62,13 +62,19 @@ class Journal:
         """The rows now or at an earlier position, optionally only those `matching` some keys."""
         folders = self._folders_at(at)
         rows = self._scan(folders)
-        if matching is not None and self._are_large(folders):
-            rows = screen(rows, matching)
+        if matching is not None:
+            rows = self.screened(rows, matching)
         if len(folders) > 1:
             return self._standing(rows, matching).drop(SIGN, _POSTED)
         standing = rows.where(F.col(SIGN) > 0).drop(SIGN, _POSTED)
         return standing if matching is None else restrict(standing, matching)
 
+    def screened(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """`rows` of this table; if it is large, without most of those that `wanted` lacks."""
+        limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
+        is_large = sum(map(self._size_of, self._folders_at(None))) > limit
+        return screen(rows, wanted) if is_large else rows
+
     def postings(self) -> DataFrame:
         """The signed rows from which the current ones follow: the last balance and all since."""
         return self._scan(self._folders_at(None)).drop(_POSTED)
@@ -147,10 +153,6 @@ class Journal:
         )
         return lookup(posted, wanted, self.keys, "left_semi", ~is_reversed)
 
-    def _are_large(self, folders: Sequence[str]) -> bool:
-        limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
-        return sum(map(self._size_of, folders)) > limit
-
     def _is_balance_due(self) -> bool:
         folders = self._folders_at(None)
         if len(folders) < self._balance_after:
