@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from blotter.functions.decimals import or_zero
 from blotter.operators.bloom import screen
 from blotter.operators.joins import lookup, restrict
-from blotter.operators.ranking import Terms, top_per_key
+from blotter.operators.ranking import Terms, first_per_key, top_per_key
 from blotter.operators.totals import SIGN, Totals, added, taken_back
 from blotter.sources.files import glob, join_path, size_of
 from blotter.sources.tables import IncompleteTableError, is_finished, replace_folder
@@ -107,6 +107,9 @@ class Journal:
         A replaced row is reversed in full, so derived tables can take its effect back. The stored
         row and the best new one meet in a single shuffle, however often a key was sent.
         """
+        if not self.position():
+            self.post(added(first_per_key(rows, self.keys, preference)))
+            return
         rivals = top_per_key(self._beside_held(rows), self.keys, [SIGN, *preference], 2, "_rank")
         wins = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*preference, SIGN)) == 1
         is_change = F.col("_wins") == (F.col(SIGN) > 0)
