@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import shuffle_partitions
+
 
 def lookup(
     rows: DataFrame,
@@ -29,6 +31,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` that deals the rows of every key over all tasks, whatever the session's settings.
+
+    `spread` tells the rows of a key apart, and its hash is their salt. A row of `table` is copied
+    only for the salts that its key really has, so rare keys cost no copies and hot keys need not
+    be known in advance. The key columns of `rows` are read twice.
+    """
+    salt = F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of `wanted` in all of its columns."""
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")

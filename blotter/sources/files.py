@@ -61,11 +61,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small control file. It appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Create a small binary file. It appears whole or not at all."""
     file_system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
