@@ -16,21 +16,21 @@ UNITS = DecimalType(38, 0)
 
 # Holds every 64-bit integer and still leaves room for an exact product with a price.
 _WHOLE = DecimalType(19, 0)
-# The exponent is limited because rescaling a number such as 1e-99999999 takes minutes.
-_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\s*\z"
+_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
+_PLAIN_NUMBER = r"^-?\d{1,18}+(?:\.\d{1,18}+)?\z"
+# A number whose first digit lies this far from the point fits no decimal, or is 0 in all of them.
+_OUT_OF_RANGE = 40
 
 
 def parse_decimal(text: Column, target: DecimalType) -> Column:
     """Read number text, halves rounding away from zero; null if unreadable or too large."""
-    return F.when(text.rlike(_NUMBER), text).try_cast(target)
+    return _readable(text, target.scale + 1).try_cast(target)
 
 
 def parse_whole(text: Column, target: DataType) -> Column:
     """Read number text, dropping any fraction; null if unreadable or too large."""
-    # Places beyond the eighteenth are cut so that a long run of nines cannot round up.
-    shortened = F.regexp_replace(text, r"(\.\d{18})\d+\s*\z", "$1")
     return F.when(text.rlike(r"^-?\d+\z"), text.try_cast(target)).otherwise(
-        parse_decimal(shortened, DecimalType(38, 18)).try_cast(target)
+        _readable(text, 0).try_cast(DecimalType(38, 18)).try_cast(target)
     )
 
 
@@ -59,3 +59,18 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column
     doubled = numerator.cast(UNROUNDED) * (2 * 10**places)
     steps = F.call_function("div", doubled + count, count * 2)
     return (steps * F.lit(Decimal(1).scaleb(-places))).cast(DecimalType(18, places))
+
+
+def _readable(text: Column, places: int) -> Column:
+    """Number text that a cast reads quickly and that is exact to `places`; null for other text.
+
+    Rescaling 1e-99999999 would take minutes, and a long run of nines would round up. Any unusual
+    spelling is therefore rewritten by its value, as 0.<digits>e<place of the point>.
+    """
+    digits = F.regexp_replace(text, r"(?s)^[^1-9eE]++|[eE].*|\D", "")
+    exponent = or_zero(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double"))
+    point = F.length(digits) - F.length(F.regexp_extract(text, r"\.(\d*)", 1)) + exponent
+    point = F.least(F.greatest(point, F.lit(-_OUT_OF_RANGE)), F.lit(_OUT_OF_RANGE)).cast("int")
+    sign, kept = F.regexp_extract(text, r"^\s*(-?)", 1), F.left(digits, point + places)
+    by_value = F.when(digits == "", "0").otherwise(F.format_string("%s0.%s0e%d", sign, kept, point))
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), by_value)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)({_NUMBER})(?=\s*+[,}}\]])'
 _NEXT_STRING_VALUE = rf'\G((?:{_STRING}(?=\s*+:)|[^"])*+){_STRING}'
 # Two noncharacters, which Unicode reserves for a program's internal use.
 _MARK = "\ufdd0\ufdef"
+# Where a line holds the first of them itself, plainly or as an escape, a third is put behind it.
+_OWN_MARK = rf"{_MARK[0]}|(?<!\\)(?:\\\\)*+\\u(?i:fdd0)"
+_DEFUSED = "\ufdd0\ufdd1"
 
 
 def object_members(line: Column) -> Column:
@@ -22,6 +27,9 @@ def object_members(line: Column) -> Column:
     Read them with `member_names` and `member_text`. Spark's parser would pass 1.50 or 1e3 through
     a double, so numbers go in as marked strings and come out as they were written.
     """
+    may_hold_mark = line.contains(_MARK[0]) | line.contains("\\u")
+    defused = F.regexp_replace(line, _OWN_MARK, f"$0{_DEFUSED[1]}")
+    line = F.when(may_hold_mark, defused).otherwise(line)
     return F.reverse(_one_object(F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')))
 
 
@@ -35,11 +43,41 @@ def member_text(members: Column, name: Column | str) -> Column:
     value = F.get(members, (F.array_position(member_names(members), name) - 1).cast("int"))["value"]
     for added in (f'"{_MARK}', f'{_MARK}"', _MARK):
         value = F.replace(value, F.lit(added))
-    return value
+    return _restored(value)
+
+
+def other_members(members: Column, known: Sequence[str]) -> Column:
+    """A map of all fields but the `known` ones, each with its `member_text`."""
+
+    def entry(name: Column) -> Column:
+        return F.struct(_restored(name), member_text(members, name))
+
+    others = F.array_except(member_names(members), F.lit(list(known)))
+    return F.map_from_entries(F.transform(others, entry))
 
 
 def member_types(line: Column) -> Column:
     """The distinct (field_name, json_type) pairs of a line holding one JSON object, else null."""
+    return F.array_distinct(_types_in_order(line))
+
+
+def last_member_types(line: Column) -> Column:
+    """Like `member_types`, but of a repeated field only the last value counts."""
+
+    def only_last(types: Column) -> Column:
+        names = F.reverse(types["field_name"])
+        return F.filter(
+            types, lambda t, at: F.array_position(names, t["field_name"]) == F.size(types) - at
+        )
+
+    return F.transform(F.array(_types_in_order(line)), only_last)[0]
+
+
+def _restored(text: Column) -> Column:
+    return F.replace(text, F.lit(_DEFUSED), F.lit(_MARK[0]))
+
+
+def _types_in_order(line: Column) -> Column:
     # With every string value emptied, the first character of a value gives its type away.
     members = _one_object(F.regexp_replace(line, _NEXT_STRING_VALUE, '$1""'))
 
@@ -55,7 +93,7 @@ def member_types(line: Column) -> Column:
         )
         return F.struct(member["key"].alias("field_name"), json_type.alias("json_type"))
 
-    return F.array_distinct(F.transform(members, describe))
+    return F.transform(members, describe)
 
 
 def _one_object(line: Column) -> Column:

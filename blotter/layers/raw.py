@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
-from blotter.functions.json_text import member_names, member_text, object_members
+from blotter.functions.json_text import member_text, object_members, other_members
 from blotter.operators.schema import convert
 from blotter.sources.feeds import Feed
 
@@ -24,14 +24,12 @@ def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     `corrupt_record`.
     """
     members = F.col("_members")
-    unknown = F.array_except(member_names(members), F.lit(list(fields)))
-    unknown_values = F.transform(unknown, lambda name: member_text(members, name))
     return (
         lines.where(F.col("payload").rlike(r"(?U)\S"))
         .withColumn("_members", object_members(F.col("payload")))
         .select(
             *(member_text(members, name).alias(name) for name in fields),
-            F.map_from_arrays(unknown, unknown_values).alias(EXTRA_FIELDS),
+            other_members(members, fields).alias(EXTRA_FIELDS),
             F.when(members.isNull(), F.col("payload")).alias("corrupt_record"),
             *(name for name in lines.columns if name != "payload"),
         )

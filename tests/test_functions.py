@@ -81,7 +81,13 @@ def test_whole_numbers_drop_their_fraction(spark):
         "0.99999999999999999999999": 0,
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None,
-        "1e-99999999": None,
+        "0.99999999999999999999e0": 0,
+        "1e00002": 100,
+        " +.0125E+3 ": 12,
+        "-0.000e99999": 0,
+        "1e-99999999": 0,
+        "1e99999999999999999999": None,
+        "1" + "0" * 500 + "e-499": 10,
         "n/a": None,
         "": None,
     }
@@ -96,6 +102,10 @@ def test_decimals_round_halves_away_from_zero(spark):
         "1.000049999": Decimal("1.0000"),
         "2.5E2": Decimal(250),
         "1e18": None,
+        "1e-10000": Decimal(0),
+        "-5e-00005": Decimal("-0.0001"),
+        "4.99999999999999999999999999999999999999999e-5": Decimal(0),
+        "0." + "0" * 60 + "125e62": Decimal("12.5"),
         "NaN": None,
         "1,5": None,
     }
@@ -139,6 +149,12 @@ def test_json_values_come_out_as_written(spark):
     assert not any(row["corrupt_record"] for row in rows)
 
 
+def test_noncharacters_in_names_and_values_are_kept(spark):
+    sent = {"a": "x\ufdd0\ufdefy\ufdd0\ufdd1", "b": "\\ufdd0", "\ufdd0\ufdef": "\ufdd0"}
+    for row in parse(spark, [json.dumps(sent), json.dumps(sent, ensure_ascii=False)]):
+        assert {"a": row["a"], "b": row["b"], **dict(row["extra_fields"])} == sent
+
+
 def test_anything_but_one_json_object_is_kept_as_corrupt(spark):
     # Deliberately corrupted lines, made up for this test.
     cut_off = ['{"a": 1', '{"a": "x', '{"a": 1,}']
