@@ -1,14 +1,14 @@
 """Running sums and neighbouring values in ordered groups of any size.
 
-Groups of ordinary size take a single window. A hot group is cut into slices and every slice is
-windowed on its own; one summary row per slice then carries the result across the cuts. Where the
-cuts fall decides only how work is spread: results are exact for any cuts.
+Groups of ordinary size always take a single window. The rows of hot groups are stored apart and cut
+into slices; every slice is windowed on its own, and one summary row per slice carries the result
+across the cuts. Where the cuts fall decides only how work is spread: results are exact for any.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -100,10 +100,11 @@ class GroupSum(Scan):
 class OrderedGroups:
     """Rows grouped by `keys` and ascending in `order`, nulls first. Build it with `of`."""
 
-    frame: DataFrame
+    ordinary: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slicing: Slicing | None = None
+    hot: DataFrame | None = None
+    has_hot_ties: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -114,59 +115,63 @@ class OrderedGroups:
         slicing = Slicing(rows, keys, order)
         if not slicing.has_cuts:
             return cls(rows, tuple(keys), tuple(order))
-        return cls(rows.withColumn(SLICE, slicing.number()), tuple(keys), tuple(order), slicing)
+        is_hot = slicing.in_hot_group()
+        hot = rows.where(is_hot).withColumn(SLICE, slicing.number())
+        return cls(rows.where(~is_hot), tuple(keys), tuple(order), hot, slicing.has_hot_ties)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column that scans have added."""
-        return self.frame.drop(SLICE)
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SLICE))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Later scans reuse the shuffle and the sort of earlier ones."""
-        return replace(self, frame=self.frame.where(condition))
+        return self._with_both(lambda rows: rows.where(condition))
 
     def drop(self, *columns: str) -> OrderedGroups:
         """Leave out columns that are no longer needed."""
-        return replace(self, frame=self.frame.drop(*columns))
+        return self._with_both(lambda rows: rows.drop(*columns))
 
     def ignoring_copies(self) -> OrderedGroups:
         """Declare that equal rows may count once or many times.
 
         No cut can part them, so if there are enough to fill a slice they are merged beforehand.
         """
-        if self.slicing and self.slicing.has_hot_ties:
-            return replace(self, frame=self.frame.distinct())
-        return self
+        return replace(self, hot=self.hot.distinct()) if self.has_hot_ties else self
 
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
         """The same groups in another order, `rows` being derived one for one from these rows."""
-        if self.slicing:
+        if self.hot is not None:
             return OrderedGroups.of(materialize(rows), self.keys, order)
         return OrderedGroups(rows, self.keys, tuple(order))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column for each named scan."""
-        if not self.slicing:
-            return replace(self, frame=_windowed(self.frame, self.keys, self.order, scans))
+        hot = None if self.hot is None else self._scan_slices(materialize(self.hot), scans)
+        return replace(self, ordinary=_windowed(self.ordinary, self.keys, self.order, scans), hot=hot)
 
+    def _scan_slices(self, stored: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """The rows are used twice. As they are stored, chained scans do not double the plan."""
         slice_keys = (*self.keys, SLICE)
         outside = {name: f"_outside_{name}" for name in scans}
         position = F.struct(*self.order)
-        summaries = (
-            self.frame.where(self.slicing.in_hot_group())
-            .groupBy(*slice_keys)
-            .agg(*(scan.summarize(position).alias(outside[name]) for name, scan in scans.items()))
+        summaries = stored.groupBy(*slice_keys).agg(
+            *(scan.summarize(position).alias(outside[name]) for name, scan in scans.items())
         )
         across = {
             outside[name]: replace(scan, value=F.col(outside[name])) for name, scan in scans.items()
         }
         # One row per slice of a hot group, so `slices.MAX_SLICES` bounds this broadcast.
         carried = F.broadcast(_windowed(summaries, self.keys, [SLICE], across))
-        joined = lookup(_windowed(self.frame, slice_keys, self.order, scans), carried, slice_keys)
+        joined = lookup(_windowed(stored, slice_keys, self.order, scans), carried, slice_keys)
         results = {
             name: scan.combine(F.col(name), F.col(outside[name])) for name, scan in scans.items()
         }
-        return replace(self, frame=joined.withColumns(results).drop(*outside.values()))
+        return joined.withColumns(results).drop(*outside.values())
+
+    def _with_both(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        hot = None if self.hot is None else change(self.hot)
+        return replace(self, ordinary=change(self.ordinary), hot=hot)
 
 
 def _windowed(
