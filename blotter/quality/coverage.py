@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from blotter.functions.compare import first_label
 from blotter.functions.decimals import or_zero, total
 from blotter.layers import accounts, inputs, trades
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, salted_lookup
 from blotter.operators.ordered import Previous
 from blotter.operators.temporal import to_intervals
+from blotter.sources.scratch import materialize
 
 
 def find_orphans(refined: DataFrame, history: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def find_orphans(refined: DataFrame, history: DataFrame) -> DataFrame:
     }
     covered = F.coalesce(F.col("first_valid_from") <= F.col("trade_ts"), F.lit(False))
     reason = first_label(reasons, otherwise="BEFORE_FIRST_VERSION").alias("reason")
+    facts = materialize(trades.valid(refined).select("trade_id", "account_id", "trade_ts", "notional"))
     return (
-        lookup(trades.valid(refined), known, ["account_id"])
+        salted_lookup(facts, known, ["account_id"], "trade_id")
         .where(~covered)
         .select("trade_id", "account_id", "trade_ts", "notional", reason, "first_valid_from")
     )

@@ -9,7 +9,8 @@ from blotter.functions.compare import all_labels, row_hash, varies
 from blotter.functions.decimals import TOTAL
 from blotter.functions.times import to_zoneless_utc
 from blotter.layers import inputs, trades
-from blotter.operators.joins import lookup, restrict
+from blotter.operators.bloom import screen
+from blotter.operators.joins import lookup, salted_lookup
 from blotter.operators.ordered import OrderedGroups, Previous
 from blotter.sources.scratch import materialize
 
@@ -19,15 +20,15 @@ _ARRIVAL = ("ingestion_ts", "source_seq")
 def resent_sendings(raw: DataFrame) -> DataFrame:
     """All sendings, typed and each once, of the trades that were sent more than once.
 
-    A narrow pass finds these few ids first, so only their rows are typed and shuffled in full.
+    A narrow pass finds these few ids first, so only their rows are typed. Exact copies merge before
+    any shuffle, and the sendings of a much-resent id are dealt over all tasks.
     """
-    named = raw.where(F.isnotnull("trade_id"))
+    named = raw.where(F.isnotnull("trade_id")).select("trade_id", *trades.TERMS, *_ARRIVAL)
     resent = named.groupBy("trade_id").agg(varies("source_seq").alias("_resent")).where("_resent")
-    return (
-        trades.type_sendings(restrict(named, materialize(resent.select("trade_id"))))
-        .select("trade_id", *trades.TERMS, *_ARRIVAL, "signed_notional")
-        .distinct()
-    )
+    ids = materialize(resent.select("trade_id"))
+    likely = materialize(screen(named, ids).distinct())
+    sendings = trades.type_sendings(salted_lookup(likely, ids, ["trade_id"], "source_seq", "inner"))
+    return sendings.select("trade_id", *trades.TERMS, *_ARRIVAL, "signed_notional")
 
 
 def find_conflicts(raw: DataFrame) -> DataFrame:
