@@ -5,19 +5,25 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.catalog import STREAMS, Job, all_jobs, purpose
+from blotter.layers.stored import StoredLayers
+from blotter.layers.upkeep import IncrementalRun
+from blotter.plans.evolution import run_with_drifted_fields
 from blotter.plans.export import export_layers
-from blotter.plans.incremental import IncrementalRun
 from blotter.plans.medallion import run_all_layers
-from blotter.plans.views import VIEWS, layer_reader, register_views
+from blotter.plans.views import VIEWS, register_views
+from blotter.reports.standard import publish_reports
 from blotter.session import build_session
 from blotter.sources.feeds import FEEDS
+from blotter.sources.landing import Landing, file_pattern
 from blotter.sources.tables import AUDIT_RESULTS, Warehouse
 from blotter.streaming.ingest import start_ingest
 from blotter.streaming.runner import drain
@@ -48,15 +54,43 @@ def parse_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
 
 def _run(options: argparse.Namespace) -> None:
     """Rebuild all seven tables from a landing folder, or finish a run that stopped."""
-    warehouse = run_all_layers(_session(), options.input, options.warehouse)
+    warehouse = run_all_layers(_session(), _landing(options), options.warehouse, options.promote)
     warehouse.read(AUDIT_RESULTS).show(truncate=False)
 
 
 def _update(options: argparse.Namespace) -> None:
     """Keep all seven tables current, loading only the files that are new."""
     run = IncrementalRun(Warehouse(_session(), options.warehouse))
-    run.update(options.input, options.interval)
-    run.read(AUDIT_RESULTS).show(truncate=False)
+    run.update(_landing(options))
+    while options.interval:
+        time.sleep(_seconds(options.interval))
+        run.update(_landing(options))
+    run.stored.read_finished(AUDIT_RESULTS).show(truncate=False)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take one bad load out of all seven tables."""
+    IncrementalRun(Warehouse(_session(), options.warehouse)).withdraw(options.load)
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    """Make an earlier version of all seven tables the current one."""
+    IncrementalRun(Warehouse(_session(), options.warehouse)).rollback(options.version)
+
+
+def _history(options: argparse.Namespace) -> None:
+    """List the versions of the stored tables, newest first."""
+    _deliver(StoredLayers(Warehouse(_session(), options.warehouse)).log.history(), options.output)
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Write the four standard reports from the stored curated and audit tables."""
+    publish_reports(Warehouse(_session(), options.warehouse), Warehouse(_session(), options.output))
+
+
+def _evolve(options: argparse.Namespace) -> None:
+    """Rebuild the raw tables and refined trades with a typed column for every field that is sent."""
+    run_with_drifted_fields(_landing(options), Warehouse(_session(), options.warehouse))
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -68,21 +102,22 @@ def _ingest(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Write the curated and audit tables in the shape of the data warehouse's tables."""
     source = Warehouse(_session(), options.warehouse)
-    export_layers(layer_reader(source), Warehouse(source.spark, options.output))
+    export_layers(StoredLayers(source).read_finished, Warehouse(source.spark, options.output))
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL query on the seven stored tables."""
     warehouse = Warehouse(_session(), options.warehouse)
-    register_views(warehouse)
+    register_views(warehouse, options.version, options.as_of)
     _deliver(warehouse.spark.sql(options.query), options.output)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from raw Parquet files that arrive in an inbox."""
     job = STREAMS[options.name](Warehouse(_session(), options.warehouse))
-    drain(job.start(options.inbox, options.interval))
-    _deliver(job.result(), options.output)
+    if options.interval:
+        drain(job.start(options.inbox, options.interval))
+    _deliver(job.catch_up(options.inbox), options.output)
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -117,8 +152,16 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=True, metavar="URI", help=folders[folder])
         return sub
 
-    add(_run, "input", "warehouse")
-    update = add(_update, "input", "warehouse")
+    run, update, evolve = (add(command, "warehouse") for command in (_run, _update, _evolve))
+    for sub in (run, update, evolve):
+        sub.add_argument("--input", metavar="URI", help=folders["input"])
+        for feed in FEEDS:
+            sub.add_argument(f"--{feed.label}", metavar="PATTERN", help="its files, if elsewhere")
+    run.add_argument("--promote", metavar="COLUMNS", help="extra fields, such as 'urgent boolean'")
+    add(_withdraw, "warehouse").add_argument("load", type=int, help="the load's batch_id")
+    add(_rollback, "warehouse").add_argument("version", type=int, help="see the history command")
+    history = add(_history, "warehouse")
+    add(_report, "warehouse", "output")
     ingest = add(_ingest, "input", "warehouse")
     add(_export, "warehouse", "output")
     stream = add(_stream, "inbox", "warehouse")
@@ -130,12 +173,26 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     sql = add(_sql, "warehouse")
     sql.add_argument("query", help=f"a query on the views {', '.join(VIEWS)}")
-    for sub in (job, sql, stream):
+    sql.add_argument("--version", type=int, help="read the tables as of this version")
+    sql.add_argument("--as-of", type=_read_instant, metavar="TIME", help="or as of this commit time")
+    for sub in (job, sql, stream, history):
         sub.add_argument("--output", metavar="URI", help="new folder for the result; else show it")
     add(_list)
     return parser
 
 
+def _landing(options: argparse.Namespace) -> Landing:
+    patterns = {feed: getattr(options, feed.label) for feed in FEEDS}
+    if not options.input and not all(patterns.values()):
+        raise SystemExit("give --input, or a file pattern for each feed")
+    return {feed: pattern or file_pattern(options.input, feed) for feed, pattern in patterns.items()}
+
+
+def _seconds(interval: str) -> float:
+    after_epoch = F.timestamp_micros(F.lit(0)) + F.lit(interval).cast("interval")
+    return _session().range(1).select(after_epoch.cast("double")).first()[0]
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from decimal import Decimal
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from blotter.functions.compare import checksum
+from blotter.functions.compare import checksum, row_hash
+from blotter.functions.decimals import TOTAL, UNITS, or_zero
 from blotter.layers.trades import valid
 from blotter.operators import checks
 from blotter.operators.checks import Named
+from blotter.operators.totals import ROWS, SIGN, Totals, sum_of
 from blotter.sources.tables import SILVER_TRADES, Warehouse
 
 # The names under which audit rows know the tables, and the columns that the checksum covers.
@@ -20,6 +25,11 @@ DAILY_SUMMARY_NAME = "gold.daily_trade_summary"
 POSITION_SUMMARY_NAME = "gold.account_position_summary"
 CHECKSUM_COLUMNS = ("trade_id", "account_id", "symbol", "side", "quantity", "price")
 
+# The running totals behind the standard checks, by name and as exact text.
+Tally = Mapping[str, str]
+COMPUTED_CHECKSUM = "computed_checksum"
+_RAW_ROWS = "raw_rows"
+
 
 def store_with_checksum(warehouse: Warehouse, refined: DataFrame) -> tuple[DataFrame, int]:
     """Write the refined trades; return them read back, and the checksum of what was computed.
@@ -36,17 +46,39 @@ def standard_checks(
 ) -> DataFrame:
     """Audit the stored refined trades: row count, key, checksum, currency nulls and balance.
 
-    Any replay fails the row count, because it is a raw row without a refined row of its own.
+    They are read twice: once for the keys, and once for all else. Any replay fails the row count,
+    because it is a raw row without a refined row of its own.
     """
-    refined = Named(REFINED_TRADES_NAME, stored)
-    results = [
-        checks.check_row_counts(Named(RAW_TRADES_NAME, raw), refined),
-        checks.check_unique_keys(refined, ["trade_id"]),
-        checks.check_known_checksum(refined, CHECKSUM_COLUMNS, computed_checksum),
-        checks.check_null_shares(refined, {"currency": 0}).drop("column_name"),
-        checks.check_balance(refined),
-    ]
-    return checks.audit_table(results, run_ts)
+    known = F.lit(Decimal(computed_checksum)).alias(COMPUTED_CHECKSUM)
+    measures = [raw.agg(F.count("*").alias(_RAW_ROWS), known), _tallied().of(stored)]
+    return _five_checks(measures, stored, run_ts)
+
+
+def signed_checksum() -> Column:
+    """Aggregate: by how much signed changes move the checksum."""
+    hashes = row_hash(CHECKSUM_COLUMNS).cast(UNITS)
+    return F.sum(F.when(F.col(SIGN) > 0, hashes).otherwise(-hashes)).alias(COMPUTED_CHECKSUM)
+
+
+def carry_forward(tally: Tally, raw_rows: int, changes: DataFrame, computed: Mapping) -> Tally:
+    """A tally moved by new raw rows and by signed changes, as `computed` and as stored."""
+    known = {
+        _RAW_ROWS: F.lit(raw_rows).cast("bigint"),
+        COMPUTED_CHECKSUM: F.lit(computed[COMPUTED_CHECKSUM]).cast(UNITS),
+    }
+    moved = _tallied().of(changes).withColumns(known)
+    sums = (
+        (or_zero(name) + F.lit(tally.get(name, "0")).cast(kind)).cast("string").alias(name)
+        for name, kind in moved.dtypes
+    )
+    return moved.select(*sums).first().asDict()
+
+
+def checks_from_tally(tally: Tally, touched: DataFrame, run_ts: datetime) -> DataFrame:
+    """The rows of `standard_checks` without reading the table: only `touched` keys can repeat."""
+    kinds = {"checksum": UNITS, COMPUTED_CHECKSUM: UNITS, "net": TOTAL}
+    values = (F.lit(text).cast(kinds.get(name, "bigint")).alias(name) for name, text in tally.items())
+    return _five_checks([touched.sparkSession.sql("SELECT 1").select(*values)], touched, run_ts)
 
 
 def tie_out(
@@ -62,3 +94,30 @@ def tie_out(
     targets = [Named(DAILY_SUMMARY_NAME, daily), Named(POSITION_SUMMARY_NAME, positions)]
     results = [checks.check_totals(source, target, measures.columns) for target in targets]
     return checks.audit_table(results, run_ts)
+
+
+def _tallied() -> Totals:
+    sums = {
+        "checksum": row_hash(CHECKSUM_COLUMNS).cast(UNITS),
+        "null_currencies": F.isnull("currency").cast("bigint"),
+        "net": F.col("signed_notional").cast(TOTAL),
+    }
+    return Totals((), sums)
+
+
+def _five_checks(measures: list[DataFrame], keyed: DataFrame, run_ts: datetime) -> DataFrame:
+    """The standard audit rows from one-row frames that hold a tally, and the keys of `keyed`."""
+    parts = [*measures, checks.count_repeated_keys(keyed, ["trade_id"])]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    tally = stacked.agg(*(or_zero(F.max(name)).alias(name) for name in stacked.columns))
+    refined, rows = REFINED_TRADES_NAME, F.col(ROWS)
+    computed, stored = F.col(COMPUTED_CHECKSUM), F.col("checksum")
+    results = [
+        checks.row_count_fields([RAW_TRADES_NAME, refined], F.col(_RAW_ROWS), rows),
+        checks.duplicate_fields(refined, F.col("repeated_keys")),
+        checks.checksum_fields([refined], CHECKSUM_COLUMNS, computed, stored),
+        checks.null_share_fields(refined, F.lit("currency"), F.col("null_currencies"), rows, F.lit(0)),
+        checks.balance_fields(refined, sum_of("net")),
+    ]
+    audit_rows = F.inline(F.array(*(F.struct(*fields) for fields in results)))
+    return checks.audit_table([tally.select(audit_rows)], run_ts)

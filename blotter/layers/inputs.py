@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.layers import accounts, curated, trades
+from blotter.layers.stored import StoredLayers
 from blotter.session import run_together
 from blotter.sources.feeds import read_input
 from blotter.sources.scratch import materialize
+from blotter.sources.tables import GOLD_ACCOUNT_POSITIONS, GOLD_DAILY_SUMMARY, Warehouse
 
 
 def raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +39,12 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.build_history(raw_account_events(spark, data_dir))
 
 
-def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated daily table."""
+def daily_summary(
+    spark: SparkSession, data_dir: str, from_warehouse: str | None = None
+) -> DataFrame:
+    """The curated daily table; with `from_warehouse`, the one that a finished run stored there."""
+    if from_warehouse:
+        return finished_table(spark, from_warehouse, GOLD_DAILY_SUMMARY)
     return curated.summarize_days(refined_trades(spark, data_dir))
 
 
@@ -57,6 +63,15 @@ def trades_and_history(
     )
 
 
-def position_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated position table."""
+def position_summary(
+    spark: SparkSession, data_dir: str, from_warehouse: str | None = None
+) -> DataFrame:
+    """The curated position table; with `from_warehouse`, the one that a finished run stored there."""
+    if from_warehouse:
+        return finished_table(spark, from_warehouse, GOLD_ACCOUNT_POSITIONS)
     return curated.summarize_positions(*trades_and_history(spark, data_dir))
+
+
+def finished_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """A stored table of a warehouse. One whose last run did not finish is refused."""
+    return StoredLayers(Warehouse(spark, warehouse_dir)).read_finished(name)

@@ -7,39 +7,44 @@ its sources, so after a stop at any point the next refresh makes up exactly what
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.layers import accounts, curated, trades
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, restrict, salted_lookup
 from blotter.operators.ranking import highest_first
 from blotter.operators.temporal import find_versions
-from blotter.operators.totals import SIGN
+from blotter.operators.totals import SIGN, added, taken_back
 from blotter.session import run_together
 from blotter.sources import tables
+from blotter.sources.entries import Entries, Position
 from blotter.sources.feeds import ACCOUNT_FEED
-from blotter.sources.journal import Journal, Position
+from blotter.sources.journal import Journal, entries_of
 from blotter.sources.scratch import materialize
 
 # All typed events are kept: one that changed nothing may open a version after a late arrival.
 SILVER_ACCOUNT_EVENTS = "silver/account_events"
+_VERSION_KEYS = ("account_id", "valid_from", "valid_to")
 
 
 class LiveLayers:
     """The refined trades, the account history and both curated tables of a warehouse."""
 
-    def __init__(self, warehouse: tables.Warehouse) -> None:
-        def journal(name: str, *keys: str) -> Journal:
-            return Journal(warehouse.spark, warehouse.path(name), keys)
-
+    def __init__(
+        self, warehouse: tables.Warehouse, entries: Callable[[str], Entries] | None = None
+    ) -> None:
+        entries = entries or partial(entries_of, warehouse)
         self.spark = warehouse.spark
-        self.trades = journal(tables.SILVER_TRADES, "trade_id")
-        self.events = journal(SILVER_ACCOUNT_EVENTS, "account_id", "event_ts")
-        self.history = journal(tables.SILVER_ACCOUNT_HISTORY, "account_id")
-        self.daily = journal(tables.GOLD_DAILY_SUMMARY, *curated.DAILY_KEYS)
-        self.positions = journal(tables.GOLD_ACCOUNT_POSITIONS, *curated.POSITION_KEYS)
+        self.trades = Journal(entries(tables.SILVER_TRADES), ["trade_id"])
+        self.events = Journal(entries(SILVER_ACCOUNT_EVENTS), ["account_id", "event_ts"])
+        self.history = Journal(entries(tables.SILVER_ACCOUNT_HISTORY), _VERSION_KEYS)
+        self.daily = Journal(
+            entries(tables.GOLD_DAILY_SUMMARY), curated.DAILY_KEYS, dated_by=F.col("trade_date")
+        )
+        self.positions = Journal(entries(tables.GOLD_ACCOUNT_POSITIONS), curated.POSITION_KEYS)
 
     def daily_summary(self, at: Position | None = None) -> DataFrame:
         """The curated daily table, now or as it was at an earlier position."""
@@ -59,20 +64,38 @@ class LiveLayers:
 
     def merge_trades(self, raw: DataFrame) -> None:
         """Refine a delivery and upsert it. A stored trade gives way only to a later sending."""
+        self.trades.post(self.trade_changes(raw))
+
+    def trade_changes(self, raw: DataFrame) -> DataFrame:
+        """The signed rows that `merge_trades` posts."""
         sendings = trades.type_sendings(raw)
-        self.trades.upsert(sendings, highest_first(trades.sending_order(sendings.columns)))
+        latest_first = highest_first(trades.sending_order(sendings.columns))
+        return self.trades.upsert_changes(sendings, latest_first)
 
-    def merge_account_events(self, raw: DataFrame) -> None:
-        """Store a delivery's new events and rebuild the history of their accounts alone."""
-        columns = dict.fromkeys([*ACCOUNT_FEED.fields, *accounts.event_order(raw.columns)])
-        self.events.insert_new(accounts.type_events(raw).select(*columns))
+    def withdrawal_changes(self, load: int, remaining_raw: DataFrame) -> DataFrame:
+        """The signed rows that replace a load's trades by their best remaining sendings."""
+        doomed = materialize(self.trades.read().where(F.col("batch_id") == load))
+        ids = doomed.select("trade_id")
+        # Deduplicating before the exact join keeps a much-resent id out of any single task.
+        revived = restrict(trades.refine(self.trades.screened(remaining_raw, ids)), ids)
+        return taken_back(doomed).unionByName(added(revived), allowMissingColumns=True)
 
-        done, reached = self.history.position(), self.events.position()
-        events = self.events.changes(done, reached)
-        touched = events.select("account_id").distinct()
-        if done:
-            events = materialize(self.events.read(matching=touched))
-        self.history.replace(touched, accounts.build_history(events), reached)
+    def merge_account_events(self, raw: DataFrame) -> None:
+        """Store a delivery's new events and rework the history of their accounts alone."""
+        self.store_account_events(raw)
+        self._follow_events()
+
+    def store_account_events(self, raw: DataFrame, position: Position | None = None) -> None:
+        """Store the events that are not known yet, and leave the history as it is."""
+        self.events.insert_new(_typed_events(raw), position)
+
+    def withdraw_account_events(self, raw: DataFrame) -> None:
+        """Forget events that were merged earlier, and rework the history of their accounts."""
+        doomed = materialize(_typed_events(raw).distinct())
+        instants = doomed.select(*self.events.keys).distinct()
+        others = lookup(self.events.read(matching=instants), doomed, doomed.columns, "left_anti")
+        self.events.replace(instants, others)
+        self._follow_events()
 
     def refresh_daily(self) -> None:
         """Rewrite the daily groups that new trades, or the sendings they replace, fall into."""
@@ -101,15 +124,46 @@ class LiveLayers:
         totals = curated.position_totals()
         self.positions.accumulate(totals, totals.of(moved), facts.select("account_id"), reached)
 
+    def _follow_events(self) -> None:
+        """Rebuild each touched account's history from its earliest changed event on.
+
+        The version in force just before that event stands in for all earlier events. An account
+        without such a version is rebuilt whole.
+        """
+        done, reached = self.history.position(), self.events.position()
+        changed = self.events.changes(done, reached)
+        if not done:
+            self.history.post(added(accounts.build_history(changed)), reached)
+            return
+
+        touched, since, account = materialize(_earliest(changed)), F.col("_since"), ["account_id"]
+        held = materialize(self.history.read(matching=touched.select(*account)))
+        reaches = F.isnotnull("valid_from") & (F.isnull("valid_to") | (F.col("valid_to") >= since))
+        with_since = salted_lookup(held, touched, account, "valid_from", "inner")
+        anchors = materialize(with_since.where(reaches & (F.col("valid_from") < since)))
+        cuts = anchors.select(*account, since)
+
+        known = self.events.read(matching=touched.select(*account))
+        later = salted_lookup(known, cuts, account, "event_ts").where(
+            since.isNull() | (F.col("event_ts") >= since)
+        )
+        openings = anchors.select(*account, *accounts.ATTRIBUTES, F.expr("valid_from AS event_ts"))
+        events = materialize(later.unionByName(openings, allowMissingColumns=True))
+        outdated = salted_lookup(held, cuts, account, "valid_from").where(since.isNull() | reaches)
+        self.history.replace(outdated.select(*_VERSION_KEYS), accounts.build_history(events), reached)
+
     def _in_doubt(self, done: Position) -> DataFrame:
         """The trades already counted that took place at or after a new event of their account."""
-        new_events = self.events.changes(done[1:], self.history.position())
-        # In a struct null sorts first, as it should: an undated event can alter all that follows.
-        earliest = F.min(F.struct("event_ts"))["event_ts"].alias("_since")
-        since = new_events.groupBy("account_id").agg(earliest)
-        counted = self.trades.screened(self.trades.read(done[:1]), new_events.select("account_id"))
+        changed = self.events.changes(done[1:], self.history.position())
+        counted = trades.valid(self.trades.read(done[:1]))
+        # As a literal, the earliest of all new events lets the scan skip older row groups.
+        events, first = changed.agg(F.count("*"), F.unix_micros(_first_event())).first()
+        if first is not None or not events:
+            counted = counted.where(F.col("trade_ts") >= F.timestamp_micros(F.lit(first)))
+        candidates = self.trades.screened(counted, changed.select("account_id"))
+        candidates = materialize(candidates.select(*curated.POSITION_INPUTS))
         return (
-            lookup(trades.valid(counted), since, ["account_id"], "inner")
+            salted_lookup(candidates, _earliest(changed), ["account_id"], "trade_id", "inner")
             .where(F.isnull("_since") | (F.col("trade_ts") >= F.col("_since")))
             .select(*curated.POSITION_INPUTS, F.lit(1).alias(SIGN), F.lit(True).alias("_counted"))
         )
@@ -133,3 +187,17 @@ class LiveLayers:
             .select("account_id", "signed_notional", F.inline(legs))
             .where(F.isnotnull(SIGN))
         )
+
+
+def _typed_events(raw: DataFrame) -> DataFrame:
+    columns = dict.fromkeys([*ACCOUNT_FEED.fields, *accounts.event_order(raw.columns)])
+    return accounts.type_events(raw).select(*columns)
+
+
+def _first_event() -> Column:
+    """Aggregate: the earliest event time, or null: an undated event can alter all that follows."""
+    return F.min(F.struct("event_ts"))["event_ts"]
+
+
+def _earliest(events: DataFrame) -> DataFrame:
+    return events.groupBy("account_id").agg(_first_event().alias("_since"))

@@ -108,12 +108,12 @@ def sending_order(columns: Sequence[str]) -> list[str]:
     """The order in which the sendings of a trade arrived, using those of `columns` that tell.
 
     Load time and arrival number decide. Rows that came in files have no number and go by delivery,
-    file name and then their own typed values, so the survivor never depends on row order.
+    file name, their own typed values and their text, so the survivor never depends on row order.
     """
     if "source_seq" in columns and "delivery_no" not in columns:
         return ["ingestion_ts", "source_seq"]
     lineage = ("delivery_no", "ingestion_ts", "source_seq", "source_file")
-    return [name for name in (*lineage, *TRADE_FEED.fields[1:]) if name in columns]
+    return [name for name in (*lineage, *TRADE_FEED.fields[1:], "line_text") if name in columns]
 
 
 def type_sendings(raw: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:

@@ -33,6 +33,8 @@ _TOTAL_DETAILS = "difference=%s"
 _NULL_DETAILS = "column=%s, nulls=%s, rows=%s"
 _BALANCE_DETAILS = "Net signed notional should be explained by inventory movement."
 
+_SIDES = ("_source", "_target")
+
 
 class Named(NamedTuple):
     """A table under check, with the name that its audit rows give it."""
@@ -47,13 +49,13 @@ def verdict(passed: Column, otherwise: str = FAIL) -> Column:
 
 
 def audit_fields(
-    check: str, tables: Sequence[Named], status: Column, metric: Column, details: Column
+    check: str, tables: Sequence[str], status: Column, metric: Column, details: Column
 ) -> list[Column]:
     """The columns of an audit row about one table, or about a source and a target."""
     return [
         F.lit(check).alias("check_name"),
-        F.lit(tables[0].name).alias("source_table"),
-        F.lit(tables[-1].name).alias("target_table"),
+        F.lit(tables[0]).alias("source_table"),
+        F.lit(tables[-1]).alias("target_table"),
         status.alias("status"),
         metric.cast("string").alias("metric_value"),
         details.alias("details"),
@@ -70,8 +72,7 @@ def audit_table(results: Sequence[DataFrame], run_ts: datetime) -> DataFrame:
 def check_row_counts(source: Named, target: Named, by: Sequence[str] = ()) -> DataFrame:
     """Whether both tables hold equally many rows, overall or for each value of `by`."""
     counts = _measure_both(source, target, F.count("*"), by)
-    details = F.format_string(_ROW_COUNT_DETAILS, "_source", "_target")
-    return counts.select(*by, *_agreement("row_count_match", [source, target], details))
+    return counts.select(*by, *row_count_fields([source.name, target.name], *map(F.col, _SIDES)))
 
 
 def check_totals(source: Named, target: Named, columns: Sequence[str]) -> DataFrame:
@@ -85,7 +86,8 @@ def check_totals(source: Named, target: Named, columns: Sequence[str]) -> DataFr
         metric = F.format_string("%s:%s", one, other)
         details = F.format_string(_TOTAL_DETAILS, one - other)
         status = verdict(one == other)
-        return F.struct(*audit_fields(f"{name}_match", [source, target], status, metric, details))
+        names = [source.name, target.name]
+        return F.struct(*audit_fields(f"{name}_match", names, status, metric, details))
 
     both = sums(source, "source").unionByName(sums(target, "target"), allowMissingColumns=True)
     return both.agg(F.array(*map(audit_row, columns)).alias("rows")).select(F.inline("rows"))
@@ -106,24 +108,20 @@ def check_checksums(
     }
     sides = [Named(side.name, side.rows.withColumns(as_text)) for side in (source, target)]
     sums = _measure_both(*sides, checksum(columns), by)
-    return sums.select(*by, *_checksum_fields(sides, columns))
-
-
-def check_known_checksum(table: Named, columns: Sequence[str], expected: int) -> DataFrame:
-    """Whether a table still has a checksum that was taken earlier, such as while writing it."""
-    sums = table.rows.agg(checksum(columns).alias("_target"))
-    known = sums.withColumn("_source", F.lit(Decimal(expected)))
-    return known.select(*_checksum_fields([table], columns))
+    names = [source.name, target.name]
+    return sums.select(*by, *checksum_fields(names, columns, *map(F.col, _SIDES)))
 
 
 def check_unique_keys(table: Named, keys: Sequence[str]) -> DataFrame:
     """Whether any key is found in several rows. The metric counts such keys, null among them."""
-    sizes = table.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    repeated = F.count_if(F.col("_rows") > 1)
-    details = F.format_string(_DUPLICATE_DETAILS, repeated)
-    return sizes.agg(
-        *audit_fields("primary_key_duplicates", [table], verdict(repeated == 0), repeated, details)
-    )
+    repeated = count_repeated_keys(table.rows, keys)
+    return repeated.select(*duplicate_fields(table.name, F.col("repeated_keys")))
+
+
+def count_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row with the number of `repeated_keys`."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sizes.agg(F.count_if(F.col("_rows") > 1).alias("repeated_keys"))
 
 
 def check_null_shares(table: Named, limits: Mapping[str, float]) -> DataFrame:
@@ -140,24 +138,52 @@ def check_null_shares(table: Named, limits: Mapping[str, float]) -> DataFrame:
         for name, limit in limits.items()
     ]
     counted = table.rows.agg(F.count("*").alias("rows"), F.array(*per_column).alias("columns"))
-    nulls, rows = F.col("nulls"), F.col("rows")
-    fields = audit_fields(
+    fields = null_share_fields(table.name, *map(F.col, ("column_name", "nulls", "rows", "allowed")))
+    return counted.select("rows", F.inline("columns")).select("column_name", *fields)
+
+
+def check_balance(table: Named, amount: str = "signed_notional") -> DataFrame:
+    """Whether signed amounts net to zero. A remainder is only a warning: inventory may hold it."""
+    return table.rows.agg(*balance_fields(table.name, total(amount)))
+
+
+def row_count_fields(tables: Sequence[str], source: Column, target: Column) -> list[Column]:
+    """The audit row of two row counts."""
+    details = F.format_string(_ROW_COUNT_DETAILS, source, target)
+    return _agreement("row_count_match", tables, source, target, details)
+
+
+def checksum_fields(
+    tables: Sequence[str], columns: Sequence[str], source: Column, target: Column
+) -> list[Column]:
+    """The audit row of two checksums over `columns`."""
+    details = F.lit(_CHECKSUM_DETAILS % ",".join(columns))
+    return _agreement("checksum_match", tables, source, target, details)
+
+
+def duplicate_fields(table: str, repeated: Column) -> list[Column]:
+    """The audit row of a number of repeated keys."""
+    details = F.format_string(_DUPLICATE_DETAILS, repeated)
+    return audit_fields("primary_key_duplicates", [table], verdict(repeated == 0), repeated, details)
+
+
+def null_share_fields(
+    table: str, column_name: Column, nulls: Column, rows: Column, allowed: Column
+) -> list[Column]:
+    """The audit row of a column's nulls, of which a share of `allowed` passes."""
+    return audit_fields(
         "null_threshold",
         [table],
-        status=verdict(nulls <= rows * F.col("allowed")),
+        status=verdict(nulls <= rows * allowed),
         metric=or_zero(ratio_half_up(nulls, rows, places=6)),
-        details=F.format_string(_NULL_DETAILS, "column_name", nulls, rows),
+        details=F.format_string(_NULL_DETAILS, column_name, nulls, rows),
     )
-    return counted.select(rows, F.inline("columns")).select("column_name", *fields)
 
 
-def check_balance(table: Named, amount: str = "signed_notional") -> DataFrame:
-    """Whether signed amounts net to zero. A remainder is only a warning: inventory may hold it."""
-    net = total(amount)
+def balance_fields(table: str, net: Column) -> list[Column]:
+    """The audit row of a net amount."""
     status = verdict(net == 0, otherwise=WARN)
-    return table.rows.agg(
-        *audit_fields("balance_validation", [table], status, net, F.lit(_BALANCE_DETAILS))
-    )
+    return audit_fields("balance_validation", [table], status, net, F.lit(_BALANCE_DETAILS))
 
 
 def _measure_both(source: Named, target: Named, measure: Column, by: Sequence[str]) -> DataFrame:
@@ -167,15 +193,12 @@ def _measure_both(source: Named, target: Named, measure: Column, by: Sequence[st
     return (
         one.unionByName(other, allowMissingColumns=True)
         .groupBy(*by)
-        .agg(*(or_zero(F.sum(side)).alias(side) for side in ("_source", "_target")))
+        .agg(*(or_zero(F.sum(side)).alias(side) for side in _SIDES))
     )
 
 
-def _agreement(check: str, tables: Sequence[Named], details: Column) -> list[Column]:
-    source, target = F.col("_source"), F.col("_target")
+def _agreement(
+    check: str, tables: Sequence[str], source: Column, target: Column, details: Column
+) -> list[Column]:
     metric = F.concat_ws(":", source.cast("string"), target.cast("string"))
     return audit_fields(check, tables, verdict(source == target), metric, details)
-
-
-def _checksum_fields(tables: Sequence[Named], columns: Sequence[str]) -> list[Column]:
-    return _agreement("checksum_match", tables, F.lit(_CHECKSUM_DETAILS % ",".join(columns)))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from blotter.session import shuffle_partitions
 
+_MAX_LITERALS = 2000
+
 
 def lookup(
     rows: DataFrame,
@@ -49,3 +51,15 @@ def salted_lookup(
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of `wanted` in all of its columns."""
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
+def among(column: Column, wanted: DataFrame) -> Column:
+    """A condition that lets a scan skip the partitions whose value `wanted`'s one column lacks.
+
+    With too many values to spell out it holds everywhere, so an exact test has to follow it.
+    """
+    values = [value for (value,) in wanted.distinct().take(_MAX_LITERALS + 1)]
+    if len(values) > _MAX_LITERALS:
+        return F.lit(True)
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed

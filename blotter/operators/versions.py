@@ -7,19 +7,20 @@ operation appends. A load that the log lacks never committed and is never visibl
 
 from __future__ import annotations
 
-import operator
 from datetime import datetime
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.decimals import or_zero
+from blotter.operators.joins import salted_lookup
 from blotter.operators.ordered import OrderedGroups, Previous, SumBefore
 from blotter.operators.schema import add_missing
 from blotter.sources.scratch import materialize
 
 APPEND, OVERWRITE, RESTORE = "append", "overwrite", "restore"
+_MAX_BROADCAST_LOADS = 5_000_000
 
 
 class UnknownVersionError(ValueError):
@@ -66,7 +67,9 @@ class VersionLog:
     def committed(self, rows: DataFrame) -> DataFrame:
         """The rows whose load is in the log."""
         loads = self.entries.where(F.isnull("restored_version")).select("batch_id")
-        return rows.join(loads, "batch_id", "left_semi").select(*rows.columns)
+        if self._size <= _MAX_BROADCAST_LOADS:
+            return rows.join(F.broadcast(loads), "batch_id", "left_semi").select(*rows.columns)
+        return salted_lookup(rows, loads, ["batch_id"], F.to_json(F.struct("*")), "left_semi")
 
     def reaches(self, version: int) -> Column:
         """Whether `version` shows the load in `batch_id`, provided that the load committed."""
@@ -74,40 +77,51 @@ class VersionLog:
             raise UnknownVersionError(f"version {version} has expired")
         return self._reaches(version)
 
-    def reached_since(self, version: int) -> Column:
-        """Whether `version` or any later one shows the committed load in `batch_id`."""
-        restores = self.entries.where(F.col("batch_id") > version).select("restored_version")
-        targets = restores.where(F.col("restored_version") < version).distinct().collect()
-        earlier = (self._reaches(target) for (target,) in targets)
-        return reduce(operator.or_, earlier, self._reaches(version) | (F.col("batch_id") > version))
+    def reached_since(self, version: int) -> DataFrame:
+        """The `batch_id` of each logged load that `version` or any later one shows."""
+        stretches = self._stretches(self.entries.withColumn("added_rows", F.lit(0)))
+        shown = _with_restored(stretches.where(F.col("batch_id") >= version), stretches)
+        furthest = shown.groupBy("start").agg(F.max("batch_id").alias("_furthest"))
+        reached = stretches.join(furthest, "start").where(F.col("batch_id") <= F.col("_furthest"))
+        return reached.select("batch_id")
 
     def history(self, rows: DataFrame) -> DataFrame:
         """One row per version, newest first, with its parent, rows added and rows shown."""
-        loaded = self.committed(rows.groupBy("batch_id").agg(F.count("*").alias("added_rows")))
-        sized = self.entries.join(loaded, "batch_id", "left")
-        restores = self.entries.select("batch_id", "restored_version").dropna()
-        for version, target in restores.collect():
-            restored = loaded.where(self._reaches(target)).agg(F.sum("added_rows")).scalar()
-            size = F.when(F.col("batch_id") == version, restored).otherwise(F.col("added_rows"))
-            sized = sized.withColumn("added_rows", size)
-
-        added_rows = or_zero(F.col("added_rows"))
-        hidden = F.when(_starts_afresh(), F.col("_earlier"))
+        loaded = rows.groupBy("batch_id").agg(F.count("*").alias("added_rows"))
+        own_rows = or_zero(F.when(F.isnull("restored_version"), F.col("added_rows")))
+        sized = self.entries.join(loaded, "batch_id", "left").withColumn("added_rows", own_rows)
+        stretches = self._stretches(sized)
+        totals = (
+            _with_restored(stretches, stretches)
+            .groupBy(F.col("version").alias("batch_id"))
+            .agg(F.sum("stretch_rows").alias("total_rows"))
+        )
+        added_rows = F.nvl2("restored_version", "total_rows", "added_rows").alias("added_rows")
+        return (
+            stretches.join(totals, "batch_id")
+            .withColumnRenamed("batch_id", "snapshot_id")
+            .select("committed_at", "snapshot_id", "parent_id", "operation", added_rows, "total_rows")
+            .orderBy(F.desc("committed_at"), F.desc("snapshot_id"))
+        )
+
+    @cached_property
+    def _size(self) -> int:
+        return self.entries.count()
+
+    @staticmethod
+    def _stretches(sized: DataFrame) -> DataFrame:
+        """Each version with the `start` of its stretch of appends and the rows added since then."""
+        opening = F.when(_starts_afresh(), F.struct("batch_id", "restored_version", "_earlier"))
         versions = (
             OrderedGroups.of(materialize(sized), [], ["batch_id"])
-            .scan(parent_id=Previous(F.col("batch_id")), _earlier=SumBefore(added_rows))
-            .scan(_hidden=Previous(hidden))
+            .scan(parent_id=Previous(F.col("batch_id")), _earlier=SumBefore(F.col("added_rows")))
+            .scan(_opening=Previous(opening))
             .rows
         )
-        shown = F.col("_earlier") + added_rows - or_zero(F.coalesce(hidden, "_hidden"))
-        return versions.select(
-            "committed_at",
-            F.col("batch_id").alias("snapshot_id"),
-            "parent_id",
-            "operation",
-            added_rows.alias("added_rows"),
-            shown.alias("total_rows"),
-        ).orderBy(F.desc("committed_at"), F.desc("snapshot_id"))
+        start = F.coalesce(opening, "_opening")
+        since_start = F.col("_earlier") + F.col("added_rows") - or_zero(start["_earlier"])
+        named = F.struct(start["batch_id"].alias("first"), start["restored_version"].alias("shows"))
+        return versions.withColumns({"start": named, "stretch_rows": since_start})
 
     def _reaches(self, version: int) -> Column:
         load = F.col("batch_id")
@@ -138,3 +152,16 @@ class VersionLog:
 
 def _starts_afresh() -> Column:
     return (F.col("operation") == OVERWRITE) | F.isnotnull("restored_version")
+
+
+def _with_restored(chosen: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Per chosen `version`, its own stretch and those that restores bring back.
+
+    All restores are followed together, so there is one join per level of restores of restores.
+    """
+    columns = ["version", "batch_id", "start", "stretch_rows"]
+    found = level = chosen.withColumn("version", F.col("batch_id")).select(*columns)
+    while not (targets := level.selectExpr("version", "start.shows AS batch_id").dropna()).isEmpty():
+        level = materialize(targets.join(stretches, "batch_id").select(*columns))
+        found = found.unionByName(level)
+    return found

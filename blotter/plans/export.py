@@ -15,6 +15,7 @@ from blotter.layers import audit, curated, inputs
 from blotter.operators.schema import conform
 from blotter.session import run_together
 from blotter.sources import tables
+from blotter.sources.scratch import ScratchFolder
 from blotter.sources.tables import Warehouse
 
 DAILY_EXPORT = "DAILY_TRADE_SUMMARY"
@@ -77,7 +78,8 @@ def load_staged(staged: Sequence[str], export: str, target: Warehouse) -> DataFr
 
 def curated_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Compute and export both curated tables and the audit; return the exported positions."""
-    work, target, run_ts = Warehouse(spark), Warehouse(spark, export_dir), now()
+    scratch = ScratchFolder(spark, "silver").remove_at_exit()
+    work, target, run_ts = Warehouse(spark, scratch.path), Warehouse(spark, export_dir), now()
     (refined, checksum), history = run_together(
         spark,
         lambda: audit.store_with_checksum(work, inputs.refined_trades(spark, data_dir)),
@@ -90,4 +92,5 @@ def curated_export(spark: SparkSession, data_dir: str, export_dir: str | None =
         tables.AUDIT_RESULTS: audit.standard_checks(raw, refined, checksum, run_ts),
     }
     export_layers(layers.get, target, run_ts)
+    scratch.remove_all()
     return target.read(POSITION_EXPORT)

@@ -8,117 +8,54 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.compare import checksum, first_label
-from blotter.functions.times import now, utc
-from blotter.layers import audit, curated, inputs
+from blotter.functions.compare import first_label
+from blotter.functions.times import utc
+from blotter.layers import curated, inputs
 from blotter.layers.live import LiveLayers
-from blotter.layers.raw import EXTRA_FIELDS, split_at, to_raw
+from blotter.layers.raw import split_at
+from blotter.layers.upkeep import IncrementalRun
 from blotter.operators.joins import lookup
-from blotter.operators.schema import add_missing
-from blotter.operators.totals import SIGN
 from blotter.session import run_together
 from blotter.sources import tables
-from blotter.sources.feeds import ACCOUNT_FEED, FEEDS, TRADE_FEED, Feed
-from blotter.sources.landing import restore_landing, watch_lines
-from blotter.sources.loads import LoadTable
+from blotter.sources.landing import restore_landing
 from blotter.sources.tables import Warehouse
-from blotter.streaming.runner import drain, start_deliveries
 
-_DELIVERY = "delivery_no"
-_FILE_LOG = "_checkpoints/incremental_run"
-
-
-class IncrementalRun:
-    """Keeps all seven tables current from JSON files, optionally on top of loaded raw tables.
-
-    Each update is one numbered delivery, and its rows rank above those of all earlier ones.
-    """
-
-    KEEPER = "incremental runs"
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        warehouse.claim(self.KEEPER)
-        self.spark = warehouse.spark
-        self.warehouse = warehouse
-        self.layers = LiveLayers(warehouse)
-        self._raw = {
-            feed: LoadTable(self.spark, warehouse.path(feed.raw_table), _DELIVERY) for feed in FEEDS
-        }
-
-    def read(self, name: str) -> DataFrame:
-        """One of the seven tables as it stands."""
-        readers = {
-            tables.BRONZE_TRADES: self._raw[TRADE_FEED].read,
-            tables.BRONZE_ACCOUNT_EVENTS: self._raw[ACCOUNT_FEED].read,
-            tables.SILVER_TRADES: self.layers.trades.read,
-            tables.SILVER_ACCOUNT_HISTORY: self.layers.history.read,
-            tables.GOLD_DAILY_SUMMARY: self.layers.daily_summary,
-            tables.GOLD_ACCOUNT_POSITIONS: self.layers.position_summary,
-            tables.AUDIT_RESULTS: partial(self.warehouse.read, tables.AUDIT_RESULTS),
-        }
-        return readers[name]()
-
-    def seed(self, raw_trades: DataFrame, raw_events: DataFrame) -> None:
-        """Build the tables from rows that were loaded earlier, unless they already exist."""
-        if not self.warehouse.is_complete(tables.AUDIT_RESULTS):
-            self._apply({TRADE_FEED: raw_trades, ACCOUNT_FEED: raw_events}, delivery=0)
-
-    def update(self, input_dir: str, interval: str | None = None) -> None:
-        """Take in the files of `input_dir` that no earlier update has loaded.
-
-        Spark's file source remembers the files. After a stop it offers the same ones again under
-        the same number, and applying a delivery twice changes nothing. With an `interval`, such
-        as "5 minutes", this keeps polling for files and does not return.
-        """
-
-        def deliver(number: int, *lines: DataFrame) -> None:
-            run_ts = now()
-            raw = {feed: to_raw(rows, feed, run_ts) for feed, rows in zip(FEEDS, lines)}
-            self._apply(raw, delivery=number + 1)
-
-        streams = [watch_lines(self.spark, input_dir, feed) for feed in FEEDS]
-        drain(start_deliveries(streams, deliver, self.warehouse.path(_FILE_LOG), interval))
-
-    def _apply(self, raw: dict[Feed, DataFrame], delivery: int) -> None:
-        appends = (partial(self._append, feed, raw[feed], delivery) for feed in FEEDS)
-        self.layers.merge(*run_together(self.spark, *appends))
-        refreshes = (self.layers.refresh_daily, self.layers.refresh_positions)
-        *_, posted_checksum = run_together(self.spark, *refreshes, self._posted_checksum)
-        raw_trades, refined = map(self.read, (tables.BRONZE_TRADES, tables.SILVER_TRADES))
-        results = audit.standard_checks(raw_trades, refined, posted_checksum, now())
-        self.warehouse.write(tables.AUDIT_RESULTS, results)
-
-    def _append(self, feed: Feed, raw: DataFrame, delivery: int) -> DataFrame:
-        """Store a delivery in the one shape that loaded rows and file rows share; read it back."""
-        lineage = {
-            feed.arrival_number: F.lit(None).cast("bigint"),
-            "batch_id": F.lit(None).cast("bigint"),
-            "corrupt_record": F.lit(None).cast("string"),
-            EXTRA_FIELDS: F.lit(None).cast("map<string,string>"),
-        }
-        as_text = {name: F.col(name).cast("string") for name in feed.fields if name in raw.columns}
-        rows = add_missing(raw.withColumns(as_text), lineage)
-        self._raw[feed].append_load(delivery, rows)
-        return self._raw[feed].read().where(F.col(_DELIVERY) == delivery)
-
-    def _posted_checksum(self) -> int:
-        """The checksum that the refined trades must have: that of all added less all reversed."""
-        posted = self.layers.trades.postings()
-        sums = posted.groupBy(SIGN).agg(checksum(audit.CHECKSUM_COLUMNS).alias("checksum"))
-        return int(sums.agg(F.sum(F.col(SIGN) * F.col("checksum"))).first()[0] or 0)
+# The first entry of a journal is its starting table, however often a job has run since.
+_START = (1,)
+# Without a load to withdraw, the job takes this one in order of batch_id.
+_DEFAULT_LOAD_ORDINAL = 48
 
 
 def medallion_incremental_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Build the layers from the loaded tables, add the archived files, and return the positions."""
-    run = IncrementalRun(Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    run = IncrementalRun(warehouse)
     loaded = (inputs.raw_trades(spark, data_dir), inputs.raw_account_events(spark, data_dir))
     _, input_dir = run_together(
         spark, partial(run.seed, *loaded), partial(restore_landing, spark, data_dir)
     )
     run.update(input_dir)
-    return run.read(tables.GOLD_ACCOUNT_POSITIONS)
+    return warehouse.read(tables.GOLD_ACCOUNT_POSITIONS)
+
+
+def withdraw_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: int | None = None
+) -> DataFrame:
+    """Build the layers from the loaded tables, take one bad load out, and return the positions.
+
+    All later loads stay. Sendings and account states that the load had replaced count again.
+    """
+    warehouse, raw_trades = Warehouse(spark, warehouse_dir), inputs.raw_trades(spark, data_dir)
+    run = IncrementalRun(warehouse)
+    run.seed(raw_trades, inputs.raw_account_events(spark, data_dir))
+    if load is None:
+        loads = raw_trades.select("batch_id").distinct().orderBy("batch_id")
+        load = loads.limit(_DEFAULT_LOAD_ORDINAL).agg(F.max("batch_id")).first()[0]
+    if load is not None:
+        run.withdraw(load)
+    return warehouse.read(tables.GOLD_ACCOUNT_POSITIONS)
 
 
 def silver_trades_upsert(
@@ -136,7 +73,7 @@ def silver_trades_upsert(
     earlier, rest = split_at(inputs.raw_trades(spark, data_dir), cut)
     delayed, later = split_at(rest, delayed_until)
     layers.merge_trades(earlier)
-    start = layers.trades.read().select("trade_id", F.col("source_seq").alias("_start_seq"))
+    start = layers.trades.read(_START).select("trade_id", F.col("source_seq").alias("_start_seq"))
     layers.merge_trades(later)
     layers.merge_trades(delayed)
 
@@ -169,13 +106,13 @@ def daily_summary_refresh(
 ) -> DataFrame:
     """Store the daily summary as loaded before `cut`, refresh it, and flag the changed groups."""
     layers = LiveLayers(Warehouse(spark, warehouse_dir))
-    summaries = []
+    # An earlier call may have stopped between its first merge and the starting summary.
+    layers.refresh_daily()
     for delivery in split_at(inputs.raw_trades(spark, data_dir), cut):
         layers.merge_trades(delivery)
         layers.refresh_daily()
-        summaries.append(layers.daily_summary())
 
-    before, after = summaries
+    before, after = layers.daily_summary(_START), layers.daily_summary()
     measures = F.struct(*(name for name in after.columns if name not in curated.DAILY_KEYS))
     start = before.select(*curated.DAILY_KEYS, measures.alias("_before"))
     compared = lookup(after, start, curated.DAILY_KEYS)

@@ -1,4 +1,4 @@
-"""Jobs on the partitioned trade archive: filling it, and changing its columns and layout."""
+"""Jobs on the partitioned trade archive: filling, evolving and compacting it."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from blotter.functions.times import utc
 from blotter.layers import inputs
 from blotter.layers.raw import split_at
 from blotter.layers.trades import CORE_COLUMNS
+from blotter.operators.joins import lookup
 from blotter.sources.archive import BY_DAY, BY_MONTH, TradeArchive
+from blotter.sources.daily_files import TARGET_FILE_BYTES, DailyFiles
 from blotter.sources.loads import LoadTable
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import ScratchFolder, materialize
 from blotter.sources.tables import Warehouse
 
 ARCHIVE = "archive/trades"
@@ -26,7 +28,7 @@ def partitioned_trades(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the archive with the refined trades, laid out by day and symbol; read it back."""
-    refined = inputs.refined_trades(spark, data_dir).select(*CORE_COLUMNS)
+    refined = materialize(inputs.refined_trades(spark, data_dir).select(*CORE_COLUMNS))
     return _fill_archive(Warehouse(spark, warehouse_dir), refined).read().drop("layout")
 
 
@@ -57,7 +59,7 @@ def partition_evolution(
     earlier, later = split_at(materialize(refined), changed_at)
     archive = _fill_archive(Warehouse(spark, warehouse_dir), earlier)
     archive.add_month_level()
-    archive.append(later)
+    archive.append(later, "later_loads")
     return count_by_layout(archive)
 
 
@@ -75,7 +77,28 @@ def count_by_layout(archive: TradeArchive) -> DataFrame:
     )
 
 
+def compact_trade_files(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Store the refined trades load by load, merge each day's small files, and measure the days."""
+    copy = ScratchFolder(spark, "trade-files").remove_at_exit()
+    table = DailyFiles(spark, copy.path)
+    table.append(inputs.refined_trades(spark, data_dir))
+    before = materialize(table.files_by_day().toDF("trade_day", "files_before", "bytes_before"))
+    table.compact(target_bytes)
+    for folder in table.unneeded_folders():
+        copy.remove(folder)
+
+    contents = table.read().groupBy("trade_day").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("batch_id").alias("loads"),
+        total("signed_notional").alias("net_signed_notional"),
+    )
+    after = table.files_by_day().select("trade_day", F.col("files").alias("files_after"))
+    return lookup(contents, lookup(before, after, ["trade_day"]), ["trade_day"])
+
+
 def _fill_archive(warehouse: Warehouse, trades: DataFrame) -> TradeArchive:
     archive = TradeArchive(warehouse.spark, warehouse.path(ARCHIVE)).create(trades.schema)
-    archive.overwrite(trades)
+    archive.overwrite(trades, BY_DAY)
     return archive

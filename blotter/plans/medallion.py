@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from blotter.functions.decimals import total
 from blotter.functions.times import now
 from blotter.layers import accounts, audit, curated, trades
-from blotter.plans.bronze import ingest_feed
+from blotter.layers.raw import promote, to_raw
+from blotter.layers.stored import KEEPER, StoredLayers
+from blotter.operators.versions import OVERWRITE
 from blotter.session import run_together
 from blotter.sources import files, tables
+from blotter.sources.commits import Commit
 from blotter.sources.feeds import ACCOUNT_FEED, TRADE_FEED, Feed
-from blotter.sources.landing import fingerprint, restore_landing
+from blotter.sources.landing import Landing, fingerprint, read_lines, restore_landing
 from blotter.sources.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,14 +35,20 @@ class FullRun:
     """Replaces all seven tables. Each layer is computed once and read back by the next.
 
     A run leaves a receipt under `_runs/` for every table that it has stored. If the last run did
-    not finish and the input files are unchanged, this one takes it over and skips those tables.
+    not finish and its input is unchanged, this one takes it over and skips those tables. The last
+    step commits a version. `promoted` names extra fields to become typed columns; see `promote`.
     """
 
-    def __init__(self, input_dir: str, warehouse: Warehouse) -> None:
-        warehouse.claim("full runs")
+    def __init__(self, landing: Landing, warehouse: Warehouse, promoted: str | None = None) -> None:
+        warehouse.claim(KEEPER)
         self.spark = warehouse.spark
-        self.input_dir = input_dir
+        self.landing = landing
         self.warehouse = warehouse
+        self._stored = StoredLayers(warehouse)
+        version = self._stored.log.latest().version + 1
+        self._draft = Commit(
+            version, OVERWRITE, spans=[(version, version)], on_full_run=True, promoted=promoted
+        )
         self._receipts = self._open_or_resume()
         self.run_ts = datetime.fromisoformat(self._receipt(_START)["run_ts"])
 
@@ -57,17 +67,25 @@ class FullRun:
         for layer in layers:
             steps = [partial(self._once, name, layer[name]) for name in layer if name in wanted]
             run_together(self.spark, *steps)
+        if wanted == tables.LAYER_TABLES:
+            self._commit()
         return self.warehouse
 
     def _ingest(self, feed: Feed) -> None:
-        ingest_feed(self.warehouse, self.input_dir, feed, self.run_ts)
+        raw = to_raw(read_lines(self.spark, self.landing, feed), feed, self.run_ts)
+        self._stored.deliveries(feed.raw_table, self._draft).append_load(self._draft.version, raw)
+
+    def _raw(self, feed: Feed) -> DataFrame:
+        return self._stored.deliveries(feed.raw_table, self._draft).read()
 
     def _refine(self) -> dict:
-        refined = trades.refine(self.warehouse.read(tables.BRONZE_TRADES))
+        refined = trades.refine(self._raw(TRADE_FEED))
+        if self._draft.promoted:
+            refined = promote(refined, self._draft.promoted)
         return {"checksum": audit.store_with_checksum(self.warehouse, refined)[1]}
 
     def _historize(self) -> None:
-        history = accounts.build_history(self.warehouse.read(tables.BRONZE_ACCOUNT_EVENTS))
+        history = accounts.build_history(self._raw(ACCOUNT_FEED))
         self.warehouse.write(tables.SILVER_ACCOUNT_HISTORY, history)
 
     def _summarize_days(self) -> None:
@@ -79,11 +97,16 @@ class FullRun:
         self.warehouse.write(tables.GOLD_ACCOUNT_POSITIONS, curated.summarize_positions(*silver))
 
     def _audit(self) -> None:
-        raw, stored = map(self.warehouse.read, (tables.BRONZE_TRADES, tables.SILVER_TRADES))
+        raw, stored = self._raw(TRADE_FEED), self.warehouse.read(tables.SILVER_TRADES)
         checksum = self._receipt(tables.SILVER_TRADES)["checksum"]
         results = audit.standard_checks(raw, stored, checksum, self.run_ts)
         self.warehouse.write(tables.AUDIT_RESULTS, results)
 
+    def _commit(self) -> None:
+        checksum = self._receipt(tables.SILVER_TRADES)["checksum"]
+        self._stored.log.add(replace(self._draft, tally={audit.COMPUTED_CHECKSUM: str(checksum)}))
+        self._stored.progress.finish()
+
     def _once(self, table: str, build: Callable[[], dict | None]) -> None:
         receipt = _receipt_path(self._receipts, table)
         if not files.exists(self.spark, receipt):
@@ -94,23 +117,25 @@ class FullRun:
 
     def _open_or_resume(self) -> str:
         """The receipt folder of the run to take over, or of a new one."""
-        inputs = fingerprint(self.spark, self.input_dir)
+        inputs = [fingerprint(self.spark, self.landing), self._draft.promoted, self._draft.version]
         last = max(files.glob(self.spark, self.warehouse.path(f"{_RUNS}/*")), default=None)
         if last and self._can_resume(last, inputs):
             logger.info("resuming the unfinished run %s", last)
             return last
+        self._stored.progress.begin()
+        self._stored.set_aside(tables.LAYER_TABLES)
         number = int(last.rpartition("/")[2]) + 1 if last else 1
         folder = self.warehouse.path(f"{_RUNS}/{number:06d}")
         start = {"inputs": inputs, "run_ts": now().isoformat()}
         files.write_text(self.spark, _receipt_path(folder, _START), json.dumps(start))
         return folder
 
-    def _can_resume(self, folder: str, inputs: str) -> bool:
+    def _can_resume(self, folder: str, inputs: list) -> bool:
         def has_receipt(name: str) -> bool:
             return files.exists(self.spark, _receipt_path(folder, name))
 
         stored = list(filter(has_receipt, tables.LAYER_TABLES))
-        if not stored or len(stored) == len(tables.LAYER_TABLES):
+        if not stored:
             return False
         start = json.loads(files.read_text(self.spark, _receipt_path(folder, _START)))
         return start["inputs"] == inputs and all(map(self.warehouse.is_complete, stored))
@@ -120,23 +145,26 @@ def _receipt_path(folder: str, name: str) -> str:
     return files.join_path(folder, f"{name}.json")
 
 
-def run_all_layers(spark: SparkSession, input_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """Turn `trades/*.json` and `account_events/*.json` of `input_dir` into the seven tables.
+def run_all_layers(
+    spark: SparkSession, landing: Landing, warehouse_dir: str | None, promoted: str | None = None
+) -> Warehouse:
+    """Turn the JSON files of both feeds into the seven tables.
 
-    Both folders may be paths or URIs. A failed check is recorded and stops no write.
+    `landing` is a folder with `trades/*.json` and `account_events/*.json`, or a file pattern per
+    feed. All may be paths or URIs. A failed check is recorded and stops no write.
     """
-    return FullRun(input_dir, Warehouse(spark, warehouse_dir)).run()
+    return FullRun(landing, Warehouse(spark, warehouse_dir), promoted).run()
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Each stored table's row count and, where it has one, its net signed notional."""
+def control_totals(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The row count and any net signed notional of each of the seven tables that `read` gives."""
     amounts = {
         tables.SILVER_TRADES: F.col("signed_notional"),
         tables.GOLD_DAILY_SUMMARY: F.col("net_signed_notional"),
         tables.GOLD_ACCOUNT_POSITIONS: F.col("net_signed_notional"),
     }
     measured = (
-        warehouse.read(name).agg(
+        read(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             total(amounts.get(name, F.lit(None))).alias("net_signed_notional"),
@@ -168,4 +196,4 @@ def medallion_restart(
     """A recovery drill: stop a run between the two curated tables, start it again, and measure."""
     input_dir = restore_landing(spark, data_dir)
     stopped = FullRun(input_dir, Warehouse(spark, warehouse_dir)).run(tables.GOLD_DAILY_SUMMARY)
-    return control_totals(run_all_layers(spark, input_dir, stopped.folder))
+    return control_totals(run_all_layers(spark, input_dir, stopped.folder).read)

@@ -13,7 +13,7 @@ from blotter.functions.times import utc
 from blotter.layers import inputs, trades
 from blotter.operators.versions import VersionLog
 from blotter.sources.feeds import read_input
-from blotter.sources.scratch import ScratchFolder
+from blotter.sources.scratch import ScratchFolder, output_folder
 from blotter.sources.versioned import VersionedTable
 
 _VERSIONED_COLUMNS = (*trades.CORE_COLUMNS, "batch_id", "source_seq")
@@ -88,11 +88,18 @@ def version_change_feed(
     return compare_versions(log.read(raw, old), log.read(raw, new))
 
 
-def rollback_to_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo the last overwrite on a stored copy of the table, and total what it then shows."""
-    table = VersionedTable(spark, ScratchFolder(spark, "versions").path)
-    table.adopt(_versioned_rows(spark, data_dir), read_input(spark, data_dir, "load_log"))
-    target = table.log().before_last_overwrite()
+def rollback_to_version(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, target: int | None = None
+) -> DataFrame:
+    """Restore a version of the stored trade table as its newest, and total what it then shows.
+
+    If `table_dir` holds no versioned table yet, the data folder's is stored there first. The default
+    target is the version before the last overwrite.
+    """
+    table = VersionedTable(spark, output_folder(spark, table_dir))
+    if not table.exists():
+        table.adopt(_versioned_rows(spark, data_dir), read_input(spark, data_dir, "load_log"))
+    target = table.log().before_last_overwrite() if target is None else target
     table.restore(target)
     return (
         table.read()
@@ -107,7 +114,8 @@ def rollback_to_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_old_versions(spark: SparkSession, data_dir: str, retained: int = 30) -> DataFrame:
     """Store a copy of the raw trades, free what no retained version shows, and report each load."""
-    raw, copy = inputs.raw_trades(spark, data_dir), ScratchFolder(spark, "versions")
+    raw = inputs.raw_trades(spark, data_dir)
+    copy = ScratchFolder(spark, "versions").remove_at_exit()
     table = VersionedTable(spark, copy.path).adopt(raw, read_input(spark, data_dir, "load_log"))
     table.retain(retained)
     for folder in table.unneeded_folders():

@@ -1,13 +1,11 @@
-"""Reading the seven stored tables of a warehouse, as DataFrames or from Spark SQL."""
+"""Reading the seven stored tables of a warehouse from Spark SQL."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from datetime import datetime
 
+from blotter.layers.stored import StoredLayers
 from blotter.plans.export import EXPORT_SOURCES
-from blotter.plans.incremental import IncrementalRun
 from blotter.sources import tables
 from blotter.sources.tables import Warehouse
 
@@ -23,20 +21,16 @@ VIEWS = {
 }
 
 
-def layer_reader(warehouse: Warehouse) -> Callable[[str], DataFrame]:
-    """A function that reads a table by name, whether full or incremental runs keep it."""
-    is_incremental = warehouse.keeper() == IncrementalRun.KEEPER
-    return IncrementalRun(warehouse).read if is_incremental else warehouse.read
-
-
-def register_views(warehouse: Warehouse) -> None:
-    """Make the tables, as they stand now, temporary views of the session.
+def register_views(
+    warehouse: Warehouse, version: int | None = None, instant: datetime | None = None
+) -> None:
+    """Make the tables temporary views, as they stand now or as of a version or commit time.
 
     The exported ones are also global views, whose schema the recommended settings call `curated`.
     """
-    read = layer_reader(warehouse)
+    stored, is_current = StoredLayers(warehouse), version is None and instant is None
     for view, table in VIEWS.items():
-        rows = read(table)
+        rows = stored.read_finished(table) if is_current else stored.read(table, version, instant)
         rows.createOrReplaceTempView(view)
         if table in EXPORT_SOURCES.values():
             rows.createOrReplaceGlobalTempView(view)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.layers.inputs import finished_table
 from blotter.operators.checks import AUDIT_COLUMNS, PASS
 from blotter.operators.ordered import OrderedGroups, SumBefore
 from blotter.sources.feeds import read_input
 from blotter.sources.scratch import materialize
+from blotter.sources.tables import AUDIT_RESULTS
 
 _SERIES = ("check_name", "source_table", "target_table")
 
@@ -20,8 +22,12 @@ def list_exceptions(audit: DataFrame) -> DataFrame:
     return exceptions.orderBy(F.desc("audit_ts"), *_SERIES)
 
 
-def audit_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the failures and warnings in the audit history."""
+def audit_exceptions(
+    spark: SparkSession, data_dir: str, from_warehouse: str | None = None
+) -> DataFrame:
+    """List the failures and warnings in the audit history, or in the audit of a warehouse."""
+    if from_warehouse:
+        return list_exceptions(finished_table(spark, from_warehouse, AUDIT_RESULTS))
     return list_exceptions(read_input(spark, data_dir, "audit_history"))
 
 

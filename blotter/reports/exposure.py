@@ -33,9 +33,11 @@ def select_watchlist(positions: DataFrame, material: int = MATERIAL_NOTIONAL) ->
     )
 
 
-def exposure_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_watchlist(
+    spark: SparkSession, data_dir: str, from_warehouse: str | None = None
+) -> DataFrame:
     """List the positions that risk control should look at."""
-    return select_watchlist(inputs.position_summary(spark, data_dir))
+    return select_watchlist(inputs.position_summary(spark, data_dir, from_warehouse))
 
 
 def roll_up(refined: DataFrame, history: DataFrame) -> DataFrame:

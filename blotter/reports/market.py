@@ -24,9 +24,11 @@ def merge_sides(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_symbol_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_symbol_notional(
+    spark: SparkSession, data_dir: str, from_warehouse: str | None = None
+) -> DataFrame:
     """Report trade count and notional per date, symbol and currency, in that order."""
-    by_symbol = merge_sides(inputs.daily_summary(spark, data_dir))
+    by_symbol = merge_sides(inputs.daily_summary(spark, data_dir, from_warehouse))
     return by_symbol.orderBy("trade_date", "symbol", "currency")
 
 
@@ -44,9 +46,11 @@ def rank_imbalances(daily: DataFrame) -> DataFrame:
     )
 
 
-def buy_sell_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_sell_imbalance(
+    spark: SparkSession, data_dir: str, from_warehouse: str | None = None
+) -> DataFrame:
     """Report which symbols were traded most one-sidedly; currencies add up unconverted."""
-    return rank_imbalances(inputs.daily_summary(spark, data_dir))
+    return rank_imbalances(inputs.daily_summary(spark, data_dir, from_warehouse))
 
 
 def compare_with_recent(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -13,12 +14,16 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 from blotter.functions.times import utc_date
 from blotter.operators.schema import conform
 from blotter.session import shuffle_partitions
-from blotter.sources.files import exists, join_path, make_folder
+from blotter.sources.files import exists, glob, join_path, make_folder
+from blotter.sources.progress import Progress
 from blotter.sources.schemas import SchemaFolder
+from blotter.sources.tables import is_finished, mark_finished, replace_folder
 
 _MONTH = StructField("trade_month", DateType())
 _DAY = StructField("trade_day", DateType())
 _SYMBOL = StructField("symbol_key", StringType())
+_WRITE = StructField("write_name", StringType())
+_WHOLE_TABLE = "all"
 
 # The partition columns of each layout, from the oldest layout to the newest.
 BY_DAY, BY_MONTH = "by_day", "by_month"
@@ -43,6 +48,7 @@ class TradeArchive:
         self.spark = spark
         self.path = path
         self._schema = SchemaFolder(spark, path)
+        self._progress = Progress(spark, path)
 
     def create(self, schema: StructType) -> TradeArchive:
         """Set the table up, unless it exists."""
@@ -58,16 +64,32 @@ class TradeArchive:
         """Lay later writes out by month, day and symbol. Stored files stay where they are."""
         make_folder(self.spark, join_path(self.path, BY_MONTH))
 
-    def append(self, trades: DataFrame) -> None:
-        """Add trades in the newest layout; columns that the table lacks are left out."""
-        self._write(trades, self._layouts()[-1], "append")
+    def append(self, trades: DataFrame, name: str) -> None:
+        """Add trades in the newest layout; columns that the table lacks are left out.
 
-    def overwrite(self, trades: DataFrame) -> None:
-        """Replace all stored trades."""
-        *older, newest = self._layouts()
-        self._write(trades, newest, "overwrite")
-        for layout in older:
-            self._write(trades.where(F.lit(False)), layout, "overwrite")
+        They show once all are written, and an append whose `name` is already there is skipped, so
+        it is safe to stop and to repeat. `trades` is read twice, so pass a stored table.
+        """
+        if name == _WHOLE_TABLE or not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"{name!r} cannot name an append")
+        self._progress.require_finished()
+        layouts = self._layouts()
+        if not any(is_finished(self.spark, self._folder(layout, name)) for layout in layouts):
+            replace_folder(self._folder(layouts[-1], name), *self._laid_out(trades, layouts[-1]))
+
+    def overwrite(self, trades: DataFrame, layout: str | None = None) -> None:
+        """Replace all stored trades, by default in the newest layout. `trades` is read twice.
+
+        If this stops, the archive refuses to be read until an overwrite has finished.
+        """
+        layout = layout or self._layouts()[-1]
+        self._progress.begin()
+        for each in self._layouts():
+            rows, levels = self._laid_out(trades.where(F.lit(each == layout)), each)
+            named = rows.withColumn(_WRITE.name, F.lit(_WHOLE_TABLE))
+            replace_folder(join_path(self.path, each), named, [_WRITE.name, *levels])
+        mark_finished(self.spark, self._folder(layout, _WHOLE_TABLE))
+        self._progress.finish()
 
     def read(
         self,
@@ -78,11 +100,13 @@ class TradeArchive:
 
         `days` is a first and last day. Both limits are applied to folder names in every layout.
         """
+        self._progress.require_finished()
         schema = self._schema.read()
         parts = []
         for layout in self._layouts():
-            with_partitions = StructType([*schema, *_LAYOUTS[layout]])
+            with_partitions = StructType([*schema, _WRITE, *_LAYOUTS[layout]])
             rows = self.spark.read.schema(with_partitions).parquet(join_path(self.path, layout))
+            rows = rows.where(~F.col(_WRITE.name).isin(self._unfinished(layout)))
             if days is not None:
                 rows = rows.where(F.col(_DAY.name).between(*days))
             if symbols is not None:
@@ -97,7 +121,15 @@ class TradeArchive:
             raise FileNotFoundError(f"no trade archive at {self.path}")
         return found
 
-    def _write(self, trades: DataFrame, layout: str, mode: str) -> None:
+    def _folder(self, layout: str, name: str) -> str:
+        return join_path(self.path, layout, f"{_WRITE.name}={name}")
+
+    def _unfinished(self, layout: str) -> list[str]:
+        folders = glob(self.spark, self._folder(layout, "*"))
+        return [path.rpartition("=")[2] for path in folders if not is_finished(self.spark, path)]
+
+    def _laid_out(self, trades: DataFrame, layout: str) -> tuple[DataFrame, list[str]]:
+        """The rows as they are written, and their partition columns."""
         day = utc_date(F.col("trade_ts"))
         values = {
             _MONTH.name: F.trunc(day, "month"),
@@ -106,12 +138,5 @@ class TradeArchive:
         }
         levels = [field.name for field in _LAYOUTS[layout]]
         # By range, a small partition gets one file and a large one is spread over many tasks.
-        (
-            conform(trades, self._schema.read())
-            .withColumns({level: values[level] for level in levels})
-            .repartitionByRange(shuffle_partitions(self.spark), *levels, "trade_id")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*levels)
-            .parquet(join_path(self.path, layout))
-        )
+        rows = conform(trades, self._schema.read()).withColumns({n: values[n] for n in levels})
+        return rows.repartitionByRange(shuffle_partitions(self.spark), *levels, "trade_id"), levels

@@ -49,6 +49,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another place in the same file system."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, path)[1], location):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small control file."""
     file_system, location = locate(spark, path)

@@ -8,112 +8,138 @@ stop at any moment leaves the table as it was. There is one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import cache, partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.decimals import or_zero
 from blotter.operators.bloom import screen
-from blotter.operators.joins import lookup, restrict
+from blotter.operators.joins import among, lookup, restrict
 from blotter.operators.ranking import Terms, first_per_key, top_per_key
 from blotter.operators.totals import SIGN, Totals, added, taken_back
-from blotter.sources.files import glob, join_path, size_of
-from blotter.sources.tables import IncompleteTableError, is_finished, replace_folder
+from blotter.sources.entries import BALANCE, ENTRY, Entries, Position
+from blotter.sources.files import size_of
+from blotter.sources.schemas import SchemaFolder
+from blotter.sources.tables import IncompleteTableError, Warehouse, replace_folder
 
-# Names an entry. A table that is fed directly counts its entries: (1,), (2,) and so on. A derived
-# table uses the counts that its sources had reached, so after a stop it knows what it still lacks.
-Position = tuple[int, ...]
+# Journals hold reversals, so they lie apart from the tables that may be read as plain Parquet.
+JOURNALS = "_journals"
 
-# From this size on, a search for some keys screens the stored rows before it shuffles any.
+# From this size on, a search for some keys first finds the files that hold them.
 SCREEN_BYTES_SETTING = "spark.blotter.screenAboveBytes"
 DEFAULT_SCREEN_BYTES = 2**30
 
 # A balance rewrites the table, so it waits until the entries have added this share to its size.
 _BALANCE_GROWTH = 0.1
-_ENTRY, _BALANCE = "entry", "balance"
-_POSTED = "_posted"
+_POSTED, _DATE = "_posted", "filed_under"
+
+
+def entries_of(warehouse: Warehouse, name: str) -> Entries:
+    """Where a warehouse keeps the journal of a table."""
+    return Entries(warehouse.spark, warehouse.path(f"{JOURNALS}/{name}"))
 
 
 class Journal:
     """A table whose rows are replaced by `keys`; null is a key like any other.
 
-    Once a read spans `balance_after` folders and the table has grown by a tenth, the current rows
-    are written out as a balance, from which later reads start.
+    With `dated_by`, an expression that gives each row and its reversal a date, entries are
+    partitioned by that date. Once a read spans `balance_after` folders and the table has grown by
+    a tenth, the current rows are written out as a balance, from which later reads start.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], balance_after: int = 24
+        self,
+        entries: Entries,
+        keys: Sequence[str],
+        dated_by: Column | None = None,
+        balance_after: int = 24,
     ) -> None:
-        self.spark = spark
-        self.path = path
+        self.spark = entries.spark
+        self.entries = entries
         self.keys = list(keys)
+        self._dated_by = dated_by
         self._balance_after = balance_after
-        self._size_of = cache(partial(size_of, spark))
+        self._size_of = cache(partial(size_of, self.spark))
         self._schemas: dict[str, StructType] = {}
 
     def position(self) -> Position:
         """The position of the last entry; empty if nothing was posted yet."""
-        return next(self._finished(_ENTRY), ())
-
-    def read(self, at: Position | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now or at an earlier position, optionally only those `matching` some keys."""
-        folders = self._folders_at(at)
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = self.screened(rows, matching)
+        return self.entries.last()
+
+    def read(
+        self,
+        at: Position | None = None,
+        matching: DataFrame | None = None,
+        dates: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows now or at an earlier position, optionally only those `matching` some keys.
+
+        A dated journal opens only the partitions of those keys, or else of the given `dates`. Any
+        other, if large, is searched by its key columns, and only files with a match are read whole.
+        """
+        folders = self.entries.standing(at)
+        if matching is not None and self._dated_by is not None:
+            dates = matching.select(self._dated_by)
+        on_dates = F.lit(True) if dates is None else among(F.col(_DATE), dates)
+        rows = self._scan(folders, on_dates)
+        if matching is not None and self._is_large():
+            found = self._files_with(folders, matching) if self._dated_by is None else rows
+            rows = screen(found, matching)
+        posted = rows.where(F.col(SIGN) > 0)
         if len(folders) > 1:
-            return self._standing(rows, matching).drop(SIGN, _POSTED)
-        standing = rows.where(F.col(SIGN) > 0).drop(SIGN, _POSTED)
-        return standing if matching is None else restrict(standing, matching)
+            reversals = self._scan(folders[1:], on_dates).where(F.col(SIGN) < 0)
+            posted = self._standing(posted, reversals.select(*self.keys, _POSTED), matching)
+        elif matching is not None:
+            posted = restrict(posted, matching)
+        return posted.drop(SIGN, _POSTED)
 
     def screened(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """`rows` of this table; if it is large, without most of those that `wanted` lacks."""
-        limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
-        is_large = sum(map(self._size_of, self._folders_at(None))) > limit
-        return screen(rows, wanted) if is_large else rows
-
-    def postings(self) -> DataFrame:
-        """The signed rows from which the current ones follow: the last balance and all since."""
-        return self._scan(self._folders_at(None)).drop(_POSTED)
+        return screen(rows, wanted) if self._is_large() else rows
 
     def changes(self, after: Position, through: Position) -> DataFrame:
         """The signed rows that were posted between two positions."""
-        folders = self._entry_folders(after, through)
+        folders = self.entries.between(after, through)
         if not folders:
             return added(self.read(through).where(F.lit(False)))
-        return self._scan(folders).drop(_POSTED)
+        return self._scan(folders, F.lit(True)).drop(_POSTED)
 
     def post(self, changes: DataFrame, position: Position | None = None) -> None:
         """Post signed rows. A reversal takes back all rows of its key from earlier entries."""
-        last = self.position()
-        position = position or (sum(last) + 1,)
+        last, position = self.position(), position or self.entries.following()
         if sum(position) <= sum(last):
-            raise ValueError(f"position {position} does not follow {last} in {self.path}")
-        self._write(_ENTRY, position, changes)
-        if self._is_balance_due():
-            self._write(_BALANCE, position, added(self.read()))
-
-    def insert_new(self, rows: DataFrame) -> None:
+            raise ValueError(f"position {position} does not follow {last} in {self.entries.path}")
+        self._write(ENTRY, position, changes)
+        self.entries.written(position)
+        final = self.entries.last_final()
+        if final and self._is_balance_due(final):
+            self._write(BALANCE, final, added(self.read(final)))
+
+    def insert_new(self, rows: DataFrame, position: Position | None = None) -> None:
         """Add one copy of each row that the table does not hold yet."""
         signs = self._beside_held(rows).groupBy(*rows.columns).agg(F.min(SIGN).alias(SIGN))
-        self.post(signs.where(F.col(SIGN) > 0))
+        self.post(signs.where(F.col(SIGN) > 0), position)
 
     def upsert(self, rows: DataFrame, preference: Terms) -> None:
-        """Keep, of each key's stored row and its new `rows`, the first in `preference`.
+        """Keep, of each key's stored row and its new `rows`, the first in `preference`."""
+        self.post(self.upsert_changes(rows, preference))
+
+    def upsert_changes(self, rows: DataFrame, preference: Terms) -> DataFrame:
+        """The signed rows that `upsert` posts.
 
         A replaced row is reversed in full, so derived tables can take its effect back. The stored
         row and the best new one meet in a single shuffle, however often a key was sent.
         """
         if not self.position():
-            self.post(added(first_per_key(rows, self.keys, preference)))
-            return
+            return added(first_per_key(rows, self.keys, preference))
         rivals = top_per_key(self._beside_held(rows), self.keys, [SIGN, *preference], 2, "_rank")
         wins = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*preference, SIGN)) == 1
         is_change = F.col("_wins") == (F.col(SIGN) > 0)
-        self.post(rivals.withColumn("_wins", wins).where(is_change).drop("_rank", "_wins"))
+        return rivals.withColumn("_wins", wins).where(is_change).drop("_rank", "_wins")
 
     def replace(self, keys: DataFrame, rows: DataFrame, position: Position | None = None) -> None:
         """Remove all rows of the given `keys` and add `rows`, in one entry."""
@@ -136,12 +162,12 @@ class Journal:
         held = self.read(matching=rows.select(*self.keys))
         return taken_back(held).unionByName(added(rows), allowMissingColumns=True)
 
-    def _standing(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    def _standing(
+        self, posted: DataFrame, reversals: DataFrame, matching: DataFrame | None
+    ) -> DataFrame:
         """The added rows that no later entry has reversed, of all keys or those `matching`."""
-        reversals = rows.where(F.col(SIGN) < 0).select(*self.keys, _POSTED)
         last = F.max(_POSTED).alias("_reversed")
         is_reversed = or_zero("_reversed") > F.col(_POSTED)
-        posted = rows.where(F.col(SIGN) > 0)
         if matching is None or set(matching.columns) != set(self.keys):
             reversed_keys = reversals.groupBy(*self.keys).agg(last)
             candidates = posted if matching is None else restrict(posted, matching)
@@ -156,44 +182,57 @@ class Journal:
         )
         return lookup(posted, wanted, self.keys, "left_semi", ~is_reversed)
 
-    def _is_balance_due(self) -> bool:
-        folders = self._folders_at(None)
+    def _files_with(self, folders: Sequence[str], wanted: DataFrame) -> DataFrame:
+        """All rows of the files that hold a wanted key. Spark has listed their names anyway."""
+        rows = self._scan(folders, F.lit(True))
+        keys = rows.select(*wanted.columns, F.col("_metadata.file_path").alias("_file"))
+        files = restrict(screen(keys, wanted), wanted).select("_file").distinct().collect()
+        if not files:
+            return rows.where(F.lit(False))
+        return self._open([unquote(file) for (file,) in files], self._schema(folders[-1]))
+
+    def _is_large(self) -> bool:
+        limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
+        return sum(map(self._size_of, self.entries.standing())) > limit
+
+    def _is_balance_due(self, at: Position) -> bool:
+        folders = self.entries.standing(at)
         if len(folders) < self._balance_after:
             return False
         opening, *later = map(self._size_of, folders)
         return sum(later) >= opening * _BALANCE_GROWTH
 
-    def _folders_at(self, at: Position | None) -> list[str]:
-        opening = next(self._finished(_BALANCE, through=at), ())
-        balance = [self._folder(_BALANCE, opening)] if opening else []
-        return [*balance, *self._entry_folders(opening, at)]
-
-    def _entry_folders(self, after: Position, through: Position | None) -> list[str]:
-        positions = sorted(self._finished(_ENTRY, after, through))
-        return [self._folder(_ENTRY, position) for position in positions]
-
-    def _finished(
-        self, kind: str, after: Position = (), through: Position | None = None
-    ) -> Iterator[Position]:
-        """The finished entries or balances in a range, newest first; only those are looked into."""
-        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{self.path}/{kind}-*"))
-        for position in sorted((tuple(map(int, n.split("-")[1:])) for n in names), reverse=True):
-            in_range = after < position and (through is None or position <= through)
-            if in_range and is_finished(self.spark, self._folder(kind, position)):
-                yield position
-
-    def _folder(self, kind: str, position: Position) -> str:
-        return join_path(self.path, "-".join([kind, *(f"{part:06d}" for part in position)]))
-
     def _write(self, kind: str, position: Position, changes: DataFrame) -> None:
-        folder = self._folder(kind, position)
+        folder = self.entries.folder(kind, position)
         stamped = changes.withColumn(_POSTED, F.lit(sum(position)))
-        replace_folder(folder, stamped)
+        if self._dated_by is None:
+            replace_folder(folder, stamped)
+        else:
+            # Without rows a partitioned write leaves no file from which to learn the columns.
+            SchemaFolder(self.spark, self.entries.path).extend(stamped.schema)
+            dated = stamped.withColumn(_DATE, self._dated_by).hint("rebalance", _DATE)
+            replace_folder(folder, dated, [_DATE])
         self._schemas = {folder: stamped.schema}
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], on_dates: Column) -> DataFrame:
         if not folders:
-            raise IncompleteTableError(f"nothing has been posted to {self.path}")
-        # Columns are only ever added, so the newest folder has them all.
-        schema = self._schemas.get(folders[-1]) or self.spark.read.parquet(folders[-1]).schema
-        return self.spark.read.schema(schema).parquet(*folders)
+            raise IncompleteTableError(f"nothing has been posted to {self.entries.path}")
+        schema = self._schema(folders[-1])
+        if self._dated_by is None:
+            return self._open(folders, schema)
+        dated = StructType(list(schema)).add(_DATE, "date")
+        parts = (self._open([folder], dated).where(on_dates).drop(_DATE) for folder in folders)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _open(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        # A plain table can serve as the first entry: all of its rows count as added.
+        return self.spark.read.schema(schema).parquet(*paths).fillna({SIGN: 1, _POSTED: 0})
+
+    def _schema(self, newest: str) -> StructType:
+        """Columns are only ever added, so the newest folder has them all."""
+        if newest in self._schemas:
+            return self._schemas[newest]
+        if self._dated_by is not None:
+            return SchemaFolder(self.spark, self.entries.path).read()
+        schema = StructType(list(self.spark.read.parquet(newest).schema))
+        return schema if SIGN in schema.names else schema.add(SIGN, "integer").add(_POSTED, "integer")

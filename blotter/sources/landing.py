@@ -6,8 +6,8 @@ A delivery is either one file or, so that a very large one can be written in par
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from blotter.functions.compare import checksum
 from blotter.session import run_together
 from blotter.sources.feeds import FEEDS, Feed, read_input
-from blotter.sources.files import exists, has_match, join_path
+from blotter.sources.files import has_match, join_path
 from blotter.sources.scratch import ScratchFolder
 
+# A landing folder, or for each feed any path, URI or file pattern.
+Landing = str | Mapping[Feed, str]
+
+# A backlog is taken in deliveries of at most this size, so a stop loses only one of them.
+DELIVERY_BYTES_SETTING = "spark.blotter.maxDeliveryBytes"
+DEFAULT_DELIVERY_BYTES = 2**38
+
 # By default a stream skips a file that is dated a week before the newest one, as a copy may be.
 ANY_FILE_AGE = "36500d"
 
@@ -25,12 +32,29 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = "split"
 
 
-def read_lines(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
+def max_delivery_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one delivery may hold. A larger file is a delivery of its own."""
+    return int(spark.conf.get(DELIVERY_BYTES_SETTING, str(DEFAULT_DELIVERY_BYTES)))
+
+
+def read_lines(spark: SparkSession, landing: Landing, feed: Feed) -> DataFrame:
     """Every line that the feed has delivered, as `source_file` and `payload`."""
-    pattern = file_pattern(input_dir, feed)
-    if exists(spark, join_path(input_dir, feed.landing_folder)) and not has_match(spark, pattern):
+    pattern = file_pattern(landing, feed)
+    if not has_match(spark, pattern) and has_match(spark, pattern.rpartition("/")[0] or "."):
         return no_lines(spark)
-    return _with_file_name(spark.read.options(**_TEXT_OPTIONS).text(pattern))
+    text = spark.read.options(**_TEXT_OPTIONS).text(pattern)
+    return text.select(_file_name(), F.col("value").alias("payload"))
+
+
+def list_files(spark: SparkSession, landing: Landing) -> DataFrame:
+    """The `feed`, `source_file` and `bytes` of each delivered file. None is opened."""
+
+    def of_feed(feed: Feed) -> DataFrame:
+        parts = _listing(spark, [file_pattern(landing, feed)])
+        return parts.select(F.lit(feed.label).alias("feed"), _file_name(), "length")
+
+    parts = reduce(DataFrame.union, map(of_feed, FEEDS))
+    return parts.groupBy("feed", "source_file").agg(F.sum("length").alias("bytes"))
 
 
 def no_lines(spark: SparkSession) -> DataFrame:
@@ -40,23 +64,24 @@ def no_lines(spark: SparkSession) -> DataFrame:
 
 def watch_lines(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     """The lines of `read_lines` as a stream that sees each file once."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    return _with_file_name(reader.text(file_pattern(input_dir, feed)))
+    limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": max_delivery_bytes(spark)}
+    text = spark.readStream.options(**_TEXT_OPTIONS, **limits).text(file_pattern(input_dir, feed))
+    return text.select(_file_name(), F.col("value").alias("payload"))
 
 
-def file_pattern(input_dir: str, feed: Feed) -> str:
+def file_pattern(landing: Landing, feed: Feed) -> str:
     """The glob pattern of a feed's deliveries."""
-    return join_path(input_dir, feed.landing_folder, f"{{*.json,{_SPLIT}=*}}")
+    if isinstance(landing, Mapping):
+        return landing[feed]
+    return join_path(landing, feed.landing_folder, f"{{*.json,{_SPLIT}=*}}")
 
 
-def fingerprint(spark: SparkSession, input_dir: str) -> str:
+def fingerprint(spark: SparkSession, landing: Landing) -> str:
     """A value that changes when a delivered file is added, removed or rewritten.
 
     It is taken from names, sizes and modification times; no file is opened.
     """
-    patterns = [file_pattern(input_dir, feed) for feed in FEEDS]
-    found = [pattern for pattern in patterns if has_match(spark, pattern)]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found)
+    listing = _listing(spark, [file_pattern(landing, feed) for feed in FEEDS])
     return str(listing.agg(checksum(["path", "length", "modificationTime"])).first()[0])
 
 
@@ -73,25 +98,36 @@ def land_lines(lines: DataFrame, input_dir: str, feed: Feed) -> None:
     )
 
 
-def restore_landing(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> str:
-    """Unpack the line tables of a data folder into a new landing folder, and return its path."""
+def restore_landing(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, files: Column | None = None
+) -> str:
+    """Unpack the line tables of a data folder into a new landing folder, and return its path.
+
+    `files` is a condition on `source_file`, for unpacking one delivery of several.
+    """
     folder = ScratchFolder(spark, "landing")
 
     def restore(feed: Feed) -> None:
-        land_lines(read_input(spark, data_dir, feed.lines_table), folder.path, feed)
+        lines = read_input(spark, data_dir, feed.lines_table)
+        land_lines(lines if files is None else lines.where(files), folder.path, feed)
 
     run_together(spark, *(partial(restore, feed) for feed in feeds))
     folder.remove_at_exit()
     return folder.path
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
+def _listing(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    found = [pattern for pattern in patterns if has_match(spark, pattern)]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found)
+
+
+def _file_name() -> Column:
     folder = F.regexp_extract("_metadata.file_path", rf"/{_SPLIT}=([^/]+)/[^/]+$", 1)
     # A folder's name was escaped three times: by `land_lines`, as a partition and as a URI.
     name = F.when(folder != "", F.url_decode(_unescape(_unescape(folder)))).otherwise(
         _unescape(F.col("_metadata.file_name"))
     )
-    return text.select(name.alias("source_file"), F.col("value").alias("payload"))
+    return name.alias("source_file")
 
 
 def _unescape(path: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from blotter.sources.files import glob, join_path
 from blotter.sources.schemas import SchemaFolder
+from blotter.sources.tables import mark_finished, replace_folder
 
 
 class LoadTable:
@@ -30,8 +31,15 @@ class LoadTable:
         writer.partitionBy(self.load).parquet(self.path)
 
     def append_load(self, number: int, rows: DataFrame) -> None:
-        """Store `rows` as the one load `number`."""
-        self.append(rows.withColumn(self.load, F.lit(number).cast("bigint")))
+        """Store `rows`, which may be none, in place of all that the load `number` held."""
+        self._schema.extend(rows.withColumn(self.load, F.lit(number).cast("bigint")).schema)
+        replace_folder(join_path(self.path, self.folder_of(number)), rows.drop(self.load))
+        mark_finished(self.spark, self.path)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store whole loads in place of all that the table held."""
+        replace_folder(self.path, rows, [self.load])
+        self._schema.extend(rows.schema)
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a column that is null in all rows stored so far. Adding it again changes nothing."""

@@ -34,15 +34,17 @@ class ScratchFolder:
         file_system, location = locate(self._spark, self.path)
         file_system.delete(location, True)
 
-    def remove_at_exit(self) -> None:
+    def remove_at_exit(self) -> ScratchFolder:
         """Delete the folder when the application ends; lazy results may read it until then."""
         file_system, location = locate(self._spark, self.path)
+        file_system.mkdirs(location)
         file_system.deleteOnExit(location)
+        return self
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that a job writes to: the caller's choice, or else a new one."""
-    return join_path(chosen) if chosen else ScratchFolder(spark, "output").path
+    """The folder that a job writes to: the caller's, or one that lasts as long as the run."""
+    return join_path(chosen) if chosen else ScratchFolder(spark, "output").remove_at_exit().path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +39,10 @@ class IncompleteTableError(RuntimeError):
     """A table is missing, or the job that wrote it stopped before it was done."""
 
 
-def replace_folder(path: str, rows: DataFrame) -> None:
+def replace_folder(path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
     """Write rows as the Parquet folder `path`, marked as finished whatever the cluster's habit."""
-    rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, True).parquet(path)
+    writer = rows.write.options(**{_WRITE_MARKER_OPTION: True}, partitionOverwriteMode="static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     logger.info("stored %s", path)
 
 
@@ -49,6 +51,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, join_path(path, _COMMIT_MARKER))
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Declare a folder complete whose parts were written one by one."""
+    if not is_finished(spark, path):
+        write_text(spark, join_path(path, _COMMIT_MARKER), "")
+
+
 class Warehouse:
     """A folder or URI with one Parquet table per name. Without `folder`, a new one is made."""
 

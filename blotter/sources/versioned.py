@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.compare import first_label
 from blotter.functions.times import now
 from blotter.operators.versions import APPEND, OVERWRITE, RESTORE, VersionLog
 from blotter.sources.files import glob, join_path, make_folder
 from blotter.sources.loads import LoadTable
+from blotter.sources.tables import is_finished, replace_folder
 
 KEPT, EXPIRED, UNCOMMITTED = "KEPT", "EXPIRED", "UNCOMMITTED"
 _ROWS, _LOG, _RETAINED_FROM = "rows", "log", "retained_from"
@@ -28,9 +28,13 @@ class VersionedTable:
     def adopt(self, rows: DataFrame, entries: DataFrame) -> VersionedTable:
         """Store rows that already carry a batch_id, with the log that belongs to them."""
         self.loads.append(rows)
-        VersionLog(entries).entries.write.mode("overwrite").parquet(join_path(self.path, _LOG))
+        replace_folder(join_path(self.path, _LOG), VersionLog(entries).entries)
         return self
 
+    def exists(self) -> bool:
+        """Whether a table has been stored here in full."""
+        return is_finished(self.spark, join_path(self.path, _LOG))
+
     def log(self) -> VersionLog:
         """The log as it stands now."""
         marks = glob(self.spark, join_path(self.path, _RETAINED_FROM, "*"))
@@ -64,10 +68,11 @@ class VersionedTable:
     def outcomes(self, loads: DataFrame) -> DataFrame:
         """Add to `loads`, and to every logged batch_id, whether a retained version needs it."""
         log = self.log()
-        needed = F.lit(True) if log.retained_from is None else log.reached_since(log.retained_from)
-        logged = log.entries.select("batch_id", F.lit(True).alias("_logged"))
-        outcome = first_label({UNCOMMITTED: F.isnull("_logged"), KEPT: needed}, otherwise=EXPIRED)
-        return loads.join(logged, "batch_id", "full").withColumn("outcome", outcome).drop("_logged")
+        logged = log.entries.select("batch_id")
+        needed = logged if log.retained_from is None else log.reached_since(log.retained_from)
+        kept = needed.withColumn("outcome", F.lit(KEPT))
+        decided = logged.join(kept, "batch_id", "left").fillna({"outcome": EXPIRED})
+        return loads.join(decided, "batch_id", "full").fillna({"outcome": UNCOMMITTED})
 
     def unneeded_folders(self) -> list[str]:
         """The stored loads that no retained version shows, relative to the table's path.

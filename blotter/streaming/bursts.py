@@ -7,19 +7,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import floor_instant, micros_between, to_micros
+from blotter.functions.times import floor_instant, micros_between, to_micros, utc_date
 from blotter.layers import trades
 from blotter.operators.joins import lookup
-from blotter.sources.journal import Position
+from blotter.sources.journal import Journal, entries_of
+from blotter.sources.scratch import materialize
 from blotter.sources.tables import Warehouse
-from blotter.streaming.job import StatefulStream
-from blotter.streaming.runner import STATE_ON_DISK
+from blotter.streaming.job import MergingStream
 
 MAX_GAP = timedelta(minutes=5)
 MIN_TICKS = 5
 
 _GAP_MICROS = to_micros(MAX_GAP)
 _TICK = ("account_id", "trade_id", "trade_ts")
+_RUN_KEYS = ("account_id", "first_ts")
 
 
 def to_runs(ticks: DataFrame) -> DataFrame:
@@ -54,26 +55,31 @@ def join_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-class BurstStream(StatefulStream):
+class BurstStream(MergingStream):
     """Stores every run of ticks, since a late trade can make a short one a burst or join two.
 
-    A tick is a distinct account, trade id and time among the valid messages; the state store lets
-    only new ones through. A session window would need a watermark, and so drop late trades.
+    A tick is a distinct account, trade id and time among the valid messages. A session window would
+    need a watermark, and so drop late trades. Ticks and runs are kept in Parquet by date instead,
+    and a delivery reads only the dates that it touches.
     """
 
     name = "trading_bursts"
-    table_name = "monitor/runs"
-    table_keys = ("account_id", "first_ts")
-    settings = STATE_ON_DISK
 
-    def track(self, raw: DataFrame) -> DataFrame:
-        return trades.valid(trades.type_sendings(raw), having=_TICK).select(*_TICK).dropDuplicates()
-
-    def publish(self, updates: DataFrame, position: Position) -> None:
-        new = to_runs(updates)
-        nearby = self._runs_near(updates) if self.table.position() else new.where(F.lit(False))
-        merged = join_runs(new.unionByName(nearby))
-        self.table.replace(nearby.select(*self.table_keys), merged, position)
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        day, first, last = (utc_date(F.col(name)) for name in ("trade_ts", "first_ts", "last_ts"))
+        self.ticks = Journal(entries_of(warehouse, "monitor/ticks"), _TICK, day)
+        # The few runs that span midnight are filed under no date, which every delivery reads.
+        run_day = F.when(first == last, first)
+        self.table = Journal(entries_of(warehouse, "monitor/runs"), _RUN_KEYS, run_day)
+
+    def apply(self, raw: DataFrame) -> None:
+        self.ticks.insert_new(trades.valid(trades.type_sendings(raw), having=_TICK).select(*_TICK))
+        done, reached = self.table.position(), self.ticks.position()
+        ticks = self.ticks.changes(done, reached)
+        new = to_runs(ticks)
+        nearby = materialize(self._runs_near(ticks)) if done else new.where(F.lit(False))
+        self.table.replace(nearby, join_runs(new.unionByName(nearby)), reached)
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("tick_count") >= MIN_TICKS)
@@ -84,7 +90,9 @@ class BurstStream(StatefulStream):
             F.min("trade_ts").alias("_from"), F.max("trade_ts").alias("_to")
         )
         apart = F.greatest(micros_between("last_ts", "_from"), micros_between("_to", "first_ts"))
-        return lookup(self.table.read(), spans, ["account_id"], "left_semi", apart <= _GAP_MICROS)
+        edges = (utc_date(F.col("trade_ts") + F.lit(shift)) for shift in (-MAX_GAP, MAX_GAP))
+        stored = self.table.read(dates=ticks.select(F.explode(F.array(*edges, F.lit(None)))))
+        return lookup(stored, spans, ["account_id"], "left_semi", apart <= _GAP_MICROS)
 
 
 def stream_trading_bursts(

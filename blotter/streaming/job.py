@@ -5,17 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import count, takewhile, zip_longest
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators.joins import among
 from blotter.session import default_settings, run_together
+from blotter.sources.entries import Position
 from blotter.sources.feeds import SCHEMAS, read_input
 from blotter.sources.files import join_path, make_folder
-from blotter.sources.journal import Journal, Position
-from blotter.sources.landing import ANY_FILE_AGE
+from blotter.sources.journal import Journal, entries_of
+from blotter.sources.landing import ANY_FILE_AGE, max_delivery_bytes
 from blotter.sources.scratch import materialize, temporary_steps
 from blotter.sources.tables import Warehouse
 from blotter.streaming import runner
@@ -28,6 +31,8 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     inputs: ClassVar[Sequence[str]] = ("trade_events",)
+    # Where `catch_up` leaves a plain Parquet copy of the result, if it is a curated table.
+    published_as: ClassVar[str | None] = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
@@ -46,31 +51,41 @@ class StreamJob(ABC):
         """One input as a stream with its declared schema."""
         folder = join_path(inbox, table)
         make_folder(self.spark, folder)
+        limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": max_delivery_bytes(self.spark)}
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True).parquet(folder)
+        return reader.options(**limits, recursiveFileLookup=True).parquet(folder)
+
+    def catch_up(self, inbox: str) -> DataFrame:
+        """Take in all that has arrived, in deliveries of bounded size, and return the result."""
+        runner.drain(self.start(inbox))
+        if self.published_as is None:
+            return self.result()
+        return self.warehouse.write(self.published_as, self.result())
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Backfill the job from the stored tables of a data folder, and return its result.
 
         The tables arrive in load order. The stream stops after each delivery and resumes from its
-        checkpoint, as a scheduled job would. Repeating a backfill delivers only what is missing.
+        checkpoint, as a scheduled job would. A repeated backfill delivers exactly the rows that
+        earlier ones did not, whether they stopped or the tables have grown since.
         """
         inbox = Warehouse(self.spark, self.warehouse.path(f"{REPLAY_INBOX}/{self.name}"))
-        parts = {}
-        for table in self.inputs:
-            rows = read_input(self.spark, data_dir, table)
-            arrival = "ingestion_ts" if "ingestion_ts" in rows.columns else "batch_id"
-            parts[table] = split_evenly(rows, arrival, deliveries)
 
-        def deliver(table: str, index: int) -> None:
-            folder = f"{table}/delivery_{index}"
-            if not inbox.is_complete(folder):
-                inbox.write(folder, parts[table][index])
+        def writes(table: str) -> list[partial]:
+            names = (f"{table}/delivery_{index}" for index in count())
+            sent = [inbox.path(name) for name in takewhile(inbox.is_complete, names)]
+            rows = _undelivered(read_input(self.spark, data_dir, table), sent)
+            arrival = "ingestion_ts" if "ingestion_ts" in rows.columns else "batch_id"
+            parts = enumerate(split_evenly(rows, arrival, deliveries), len(sent))
+            if sent and rows.isEmpty():
+                return []
+            return [partial(inbox.write, f"{table}/delivery_{at}", part) for at, part in parts]
 
-        for index in range(deliveries):
-            run_together(self.spark, *(partial(deliver, table, index) for table in self.inputs))
-            runner.drain(self.start(inbox.folder))
-        return self.result()
+        for index, together in enumerate(zip_longest(*map(writes, self.inputs))):
+            if index:
+                runner.drain(self.start(inbox.folder))
+            run_together(self.spark, *filter(None, together))
+        return self.catch_up(inbox.folder)
 
 
 class MergingStream(StreamJob):
@@ -88,7 +103,7 @@ class MergingStream(StreamJob):
 
 
 class StatefulStream(StreamJob):
-    """Remembers in Spark's state store, and posts what each delivery updates to one table."""
+    """Keeps a bounded state in Spark's state store, and posts each delivery's updates to a table."""
 
     table_name: ClassVar[str]
     table_keys: ClassVar[Sequence[str]]
@@ -133,3 +148,13 @@ def split_evenly(rows: DataFrame, by: Column | str, parts: int) -> list[DataFram
         pieces.append(rows.where(value <= bound))
         rows = rows.where(value > bound)
     return [*pieces, rows]
+
+
+def _undelivered(rows: DataFrame, deliveries: Sequence[str]) -> DataFrame:
+    """The rows that the deliveries lack. Only loads whose size differs are compared row by row."""
+    if not deliveries:
+        return rows
+    sent = rows.sparkSession.read.schema(rows.schema).parquet(*deliveries)
+    differing = rows.groupBy("batch_id").count().subtract(sent.groupBy("batch_id").count())
+    is_open = among(F.col("batch_id"), differing.select("batch_id"))
+    return materialize(rows.where(is_open).exceptAll(sent.where(is_open)))

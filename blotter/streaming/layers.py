@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.layers.live import LiveLayers
-from blotter.sources.tables import Warehouse
+from blotter.sources.tables import GOLD_ACCOUNT_POSITIONS, GOLD_DAILY_SUMMARY, Warehouse
 from blotter.streaming.job import MergingStream
 
 
@@ -47,6 +47,7 @@ class DailySummaryStream(LayerStream):
     """Keeps the daily summary, taking back what corrections and cancellations replace."""
 
     name = "daily_summary"
+    published_as = GOLD_DAILY_SUMMARY
 
     def apply(self, raw: DataFrame) -> None:
         self.layers.merge_trades(raw)
@@ -61,6 +62,7 @@ class PositionStream(LayerStream):
 
     name = "account_positions"
     inputs = ("trade_events", "account_events")
+    published_as = GOLD_ACCOUNT_POSITIONS
 
     def apply(self, raw_trades: DataFrame, raw_events: DataFrame) -> None:
         self.layers.merge(raw_trades, raw_events)

@@ -6,46 +6,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.compare import first_label, row_hash
+from blotter.operators.totals import SIGN
 from blotter.quality.reconciliation import MIRRORED_COLUMNS, both_sides
-from blotter.sources.journal import Position
+from blotter.sources.journal import Journal, entries_of
+from blotter.sources.scratch import materialize
 from blotter.sources.tables import Warehouse
-from blotter.streaming.job import StatefulStream
-from blotter.streaming.runner import STATE_ON_DISK
+from blotter.streaming.job import MergingStream
 
+# What is remembered of each arrival number, and how it takes in more rows. Repeats change nothing.
+_EXTREMES = {"source_load": F.min, "mirror_load": F.min, "low_hash": F.min, "high_hash": F.max}
 
-class MirrorStream(StatefulStream):
+
+class MirrorStream(MergingStream):
     """Keeps the open breaks between the two sites, however long either lags.
 
     A stream-to-stream join reports a missing side only when a watermark gives up on it, and cannot
-    take that back. Here both streams feed one aggregation, whose state is a few fixed-size values
-    per arrival number, and every new row gives its number a new verdict.
+    take that back. Here a few fixed-size values per arrival number are kept in Parquet instead. A
+    delivery reads those of its own range of numbers, and gives each of them a new verdict.
     """
 
     name = "mirror_reconciliation"
     inputs = ("trade_events", "trade_mirror")
-    table_name = "audit/open_breaks"
-    table_keys = ("source_seq",)
-    settings = STATE_ON_DISK
 
-    def track(self, source: DataFrame, mirror: DataFrame) -> DataFrame:
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.seen = Journal(entries_of(warehouse, "audit/seen_numbers"), ["source_seq"])
+        self.table = Journal(entries_of(warehouse, "audit/open_breaks"), ["source_seq"])
+
+    def apply(self, source: DataFrame, mirror: DataFrame) -> None:
+        self._remember(both_sides(source, mirror))
+        self._judge()
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _remember(self, rows: DataFrame) -> None:
         in_source, values = F.col("_in_source"), row_hash(MIRRORED_COLUMNS)
+        loads = (F.when(side, F.col("batch_id")) for side in (in_source, ~in_source))
+        new = rows.select("source_seq", *loads, values, values).toDF("source_seq", *_EXTREMES)
+        held = new.where(F.lit(False))
+        if self.seen.position():
+            number = F.col("source_seq")
+            in_range = number.between(*new.agg(F.min(number), F.max(number)).first())
+            held = materialize(self.seen.read(matching=new.select("source_seq")).where(in_range))
+        merged = (extreme(name).alias(name) for name, extreme in _EXTREMES.items())
+        both = new.unionByName(held).groupBy("source_seq").agg(*merged)
+        self.seen.replace(held.select("source_seq"), both)
+
+    def _judge(self) -> None:
+        """Give a verdict on the numbers of the last entry; a repeated delivery covers any before."""
+        (reached,) = self.seen.position()
+        touched = self.seen.changes((reached - 1,), (reached,)).where(F.col(SIGN) > 0)
         kinds = {
-            "MISSING_IN_MIRROR": F.bool_and(in_source),
-            "MISSING_IN_SOURCE": ~F.bool_or(in_source),
-            "VALUE_MISMATCH": F.min(values) != F.max(values),
+            "MISSING_IN_MIRROR": F.isnull("mirror_load"),
+            "MISSING_IN_SOURCE": F.isnull("source_load"),
+            "VALUE_MISMATCH": F.col("low_hash") != F.col("high_hash"),
         }
-        load = F.coalesce(F.min(F.when(in_source, F.col("batch_id"))), F.min("batch_id"))
-        by_number = both_sides(source, mirror).groupBy("source_seq")
-        return by_number.agg(first_label(kinds).alias("break_type"), load.alias("batch_id"))
-
-    def publish(self, updates: DataFrame, position: Position) -> None:
-        outdated = updates.select("source_seq")
+        load = F.coalesce("source_load", "mirror_load").alias("batch_id")
+        verdicts = touched.select("source_seq", first_label(kinds).alias("break_type"), load)
+        outdated = touched.select("source_seq")
         if self.table.position():
             outdated = self.table.read(matching=outdated).select("source_seq")
-        self.table.replace(outdated, updates.where(F.isnotnull("break_type")), position)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        self.table.replace(outdated, verdicts.where(F.isnotnull("break_type")), (reached,))
 
 
 def stream_mirror_reconciliation(

@@ -9,7 +9,7 @@ from blotter.functions.decimals import total
 from blotter.functions.times import utc_date
 from blotter.layers import trades
 from blotter.operators.checks import WARN, verdict
-from blotter.sources.journal import Position
+from blotter.sources.entries import Position
 from blotter.sources.tables import Warehouse
 from blotter.streaming.job import StatefulStream
 

@@ -11,14 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.sources.scratch import temporary_steps
 
-# For state that grows with the data. Spark's default store would have to fit the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream. It polls every `interval`, or without one ends after what has arrived."""

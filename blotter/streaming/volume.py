@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.decimals import TOTAL, UNITS
-from blotter.functions.times import SECONDS_PER_HOUR, floor_instant, micros_between, to_micros
+from blotter.functions.times import (
+    SECONDS_PER_HOUR,
+    floor_instant,
+    micros_between,
+    to_micros,
+    utc_date,
+)
 from blotter.layers import trades
 from blotter.operators.totals import ROWS, Totals, sum_of
 from blotter.session import run_together
-from blotter.sources.journal import Journal
+from blotter.sources.journal import Journal, entries_of
 from blotter.sources.tables import Warehouse
 from blotter.streaming.job import MergingStream
 
@@ -41,9 +47,10 @@ class HourlyVolumeStream(MergingStream):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.untimely = Journal(self.spark, warehouse.path("monitor/untimely"), ["source_seq"])
-        self.counted = Journal(self.spark, warehouse.path("monitor/counted"), ["trade_id"])
-        self.hours = Journal(self.spark, warehouse.path("monitor/hourly_volume"), _HOUR_KEYS)
+        self.untimely = Journal(entries_of(warehouse, "monitor/untimely"), ["source_seq"])
+        self.counted = Journal(entries_of(warehouse, "monitor/counted"), ["trade_id"])
+        day = utc_date(F.col("window_start"))
+        self.hours = Journal(entries_of(warehouse, "monitor/hourly_volume"), _HOUR_KEYS, day)
 
     def apply(self, raw: DataFrame) -> None:
         typed = trades.type_sendings(raw)

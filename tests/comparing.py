@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.statements import statement
 from tests.builders import TABLES
@@ -75,6 +76,12 @@ def assert_matches_sql(
     assert_same_rows(tuples(result, expected.column_names), tuples(expected))
 
 
+def without_checksums(audit: DataFrame) -> DataFrame:
+    """Audit rows with the one metric blanked that no second engine can compute."""
+    metric = F.when(F.col("check_name") != "checksum_match", F.col("metric_value"))
+    return audit.withColumn("metric_value", metric)
+
+
 def _in_utc(value: object) -> object:
     return value.astimezone(timezone.utc) if isinstance(value, datetime) and value.tzinfo else value
 

@@ -45,12 +45,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,9 @@ def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows, beside a log of loads that therefore brought none."""
     return write_tables(tmp_path_factory.mktemp("empty"), load_log=awkward_tables()["load_log"])
+
+
+def _sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import re
 
-from blotter.layers import curated, inputs
+from pyspark.sql import functions as F
+
+from blotter.functions.times import now
+from blotter.layers import audit, curated, inputs
+from blotter.operators.joins import salted_lookup
+from blotter.operators.ordered import OrderedGroups, SumBefore
 from blotter.plans.time_travel import read_as_of_version
+from blotter.sources.entries import Entries
 from blotter.sources.journal import Journal
-from tests.comparing import plan_of
+from tests.comparing import plan_of, values
+from tests.sessions import with_settings
 
 
 def steps(result) -> list[str]:
@@ -44,7 +51,40 @@ def test_time_travel_pushes_its_loads_and_account_down_to_the_scan(spark, awkwar
 
 
 def test_a_large_journal_is_screened_before_it_is_shuffled(strained, tmp_path):
-    journal = Journal(strained, str(tmp_path), ["id"])
+    journal = Journal(Entries(strained, str(tmp_path)), ["id"])
     journal.insert_new(strained.range(100))
     found = steps(journal.read(matching=strained.range(5)))
     assert found.index("BroadcastHashJoin") < found.index("Sort") < found.index("SortMergeJoin")
+
+
+def test_a_hot_account_leaves_the_plan_of_all_others_alone(strained, awkward_data):
+    history = inputs.account_history(strained, awkward_data)
+    found = steps(history)
+    others = found[: found.index("Scan", 1)]
+    assert plan_of(history).count("account_events.parquet") == 1
+    assert (others.count("Exchange"), others.count("Sort"), found.count("Union")) == (1, 1, 1)
+
+
+def test_chained_scans_of_a_hot_group_do_not_multiply_the_plan(strained):
+    groups = OrderedGroups.of(strained.range(200).withColumn("key", F.lit(1)), ["key"], ["id"])
+    sizes = set()
+    for number in range(3):
+        groups = groups.scan(**{f"sum_{number}": SumBefore(F.col("id"))})
+        sizes.add((steps(groups.rows).count("Scan"), steps(groups.rows).count("Exchange")))
+    assert groups.hot is not None and len(sizes) == 1
+
+
+def test_the_standard_checks_read_the_refined_trades_twice(spark, warehouse, small_data):
+    stored, checksum = audit.store_with_checksum(warehouse, inputs.refined_trades(spark, small_data))
+    results = audit.standard_checks(spark.range(5), stored, checksum, now())
+    assert steps(results).count("Scan") == 2
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
+    off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    plain = with_settings(spark, {**off, "spark.sql.shuffle.partitions": "32"})
+    rows = plain.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    table = rows.select("key", F.lit(True).alias("found")).distinct()
+    joined = salted_lookup(rows, table, ["key"], "id").where("found")
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 10

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import shutil
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from blotter import cli
 from blotter.catalog import all_jobs
 from blotter.functions.times import utc
 from blotter.layers import curated
 from blotter.layers.live import LiveLayers
+from blotter.layers.stored import StoredLayers
+from blotter.layers.upkeep import IncrementalRun
 from blotter.plans import export, incremental, medallion
+from blotter.reports.standard import REPORTS
 from blotter.session import run_together
 from blotter.sources import tables
 from blotter.sources.feeds import ACCOUNT_FEED, TRADE_FEED
 from blotter.sources.tables import IncompleteTableError, Warehouse
 from blotter.statements import statement
 from tests.builders import data_files, deliver_file, event, frame, trade
-from tests.comparing import assert_matches_sql, assert_same_rows, records, stated_rows, tuples
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    records,
+    stated_rows,
+    tuples,
+    values,
+    without_checksums,
+)
 from tests.plain_ingest import as_loaded
 
 POSITIONS = [
@@ -67,7 +79,7 @@ def test_a_run_stores_all_seven_tables(finished):
     assert_same_rows(finished.read(tables.GOLD_ACCOUNT_POSITIONS), POSITIONS)
     sizes = [(6, None), (2, None), (5, 20), (2, None), (4, 20), (3, 20), (5, None)]
     expected = [(name, *size) for name, size in zip(tables.LAYER_TABLES, sizes)]
-    assert_same_rows(medallion.control_totals(finished), expected)
+    assert_same_rows(medallion.control_totals(finished.read), expected)
 
 
 def test_failed_checks_are_recorded(finished):
@@ -89,9 +101,37 @@ def test_rows_carry_their_file_and_the_one_time_of_the_run(finished):
         assert set(lineage) == {(name, "trade_events", *run_ts) for name in names}
 
 
-def test_tables_of_a_full_run_are_safe_from_an_update(finished, tmp_path):
+def test_tables_of_a_run_are_safe_from_a_stream(finished, tmp_path):
+    folders = ["--inbox", str(tmp_path), "--warehouse", finished.folder]
     with pytest.raises(ValueError, match="kept by full runs"):
-        cli.main(["update", "--input", str(tmp_path), "--warehouse", finished.folder])
+        cli.main(["stream", "daily_summary", *folders])
+
+
+def test_reports_need_only_the_curated_and_audit_tables(spark, finished, warehouse, tmp_path):
+    bare = tmp_path / "bare"
+    for layer in ("gold", "audit"):
+        shutil.copytree(Path(urlparse(finished.folder).path, layer), bare / layer)
+    untouched = set(bare.rglob("*"))
+    cli.main(["report", "--warehouse", str(bare), "--output", warehouse.folder])
+    assert set(bare.rglob("*")) == untouched
+
+    assert tuples(warehouse.read("buy_sell_imbalance")) == [("OAK", 100, 80, 20)]
+    assert tuples(warehouse.read("exposure_watchlist")) == [POSITIONS[1]]
+    assert sorted(values(warehouse.read("daily_symbol_notional"), "trade_count")) == [1, 1, 2]
+    assert sorted(values(warehouse.read("audit_exceptions"), "status")) == ["FAIL", "FAIL", "WARN"]
+    for name in REPORTS:
+        report = all_jobs()[name](spark, "no data folder", from_warehouse=str(bare))
+        assert_same_rows(report, warehouse.read(name))
+
+
+def test_a_run_takes_any_file_pattern_and_keeps_promoting_fields(warehouse, tmp_path):
+    patterns = ["--trades", f"{tmp_path}/t-*.log", "--accounts", f"{tmp_path}/a-*.log"]
+    (tmp_path / "t-1.log").write_text('{"trade_id": "T1", "urgent": true}')
+    cli.main(["run", *patterns, "--warehouse", warehouse.folder, "--promote", "urgent boolean"])
+    (tmp_path / "t-2.log").write_text('{"trade_id": "T2", "urgent": false}')
+    cli.main(["update", *patterns, "--warehouse", warehouse.folder])
+    refined = StoredLayers(warehouse).read(tables.SILVER_TRADES)
+    assert_same_rows(refined.select("trade_id", "urgent"), [("T1", True), ("T2", False)])
 
 
 def test_exports_have_their_target_shape_and_one_load_time(finished, warehouse):
@@ -147,6 +187,9 @@ def test_a_restart_keeps_finished_tables_and_a_rerun_replaces_them(
         medallion.run_all_layers(spark, landing, warehouse.folder)
     with pytest.raises(IncompleteTableError):
         warehouse.read(tables.GOLD_ACCOUNT_POSITIONS)
+    for command in (["export", "--output", str(tmp_path / "out")], ["sql", "SELECT 1"]):
+        with pytest.raises(IncompleteTableError, match="did not finish"):
+            cli.main([*command, "--warehouse", warehouse.folder])
     first_files = data_files(silver)
 
     medallion.run_all_layers(spark, landing, warehouse.folder)
@@ -169,22 +212,24 @@ def test_a_restart_begins_anew_if_the_files_changed(spark, warehouse, tmp_path):
 def test_an_update_that_stops_or_repeats_doubles_nothing(warehouse, tmp_path, monkeypatch):
     landing = deliver_first_files(tmp_path / "landing")
     cli.main(["update", "--input", landing, "--warehouse", warehouse.folder])
-    run = incremental.IncrementalRun(warehouse)
-    assert_same_rows(run.read(tables.GOLD_ACCOUNT_POSITIONS), POSITIONS)
+    run = IncrementalRun(warehouse)
+    assert_same_rows(run.stored.read(tables.GOLD_ACCOUNT_POSITIONS), POSITIONS)
 
     # A later delivery wins even under a file name that sorts first.
     deliver_file(Path(landing), TRADE_FEED, "00.json", [trade(3, quantity=0)])
     deliver_file(Path(landing), ACCOUNT_FEED, "00.json", [event(3, account_id="A2")])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(LiveLayers, "refresh_positions", stop)
         run.update(landing)
+    assert_same_rows(run.stored.read(tables.GOLD_ACCOUNT_POSITIONS), POSITIONS)
+    assert 0 not in values(run.stored.read(tables.SILVER_TRADES), "quantity")
     for _ in range(2):
-        incremental.IncrementalRun(warehouse).update(landing)
+        IncrementalRun(warehouse).update(landing)
 
     expected = [POSITIONS[0], ("A2", "C1", "NORTH", "ACTIVE", 1, 25, 25)]
-    assert_same_rows(run.read(tables.GOLD_ACCOUNT_POSITIONS), expected)
-    assert [run.read(name).count() for name in tables.LAYER_TABLES] == [7, 3, 5, 3, 3, 2, 5]
-    audit = dict(tuples(run.read(tables.AUDIT_RESULTS), ["check_name", "status"]))
+    assert_same_rows(run.stored.read(tables.GOLD_ACCOUNT_POSITIONS), expected)
+    assert [run.stored.read(name).count() for name in tables.LAYER_TABLES] == [7, 3, 5, 3, 3, 2, 5]
+    audit = dict(tuples(run.stored.read(tables.AUDIT_RESULTS), ["check_name", "status"]))
     assert audit["checksum_match"] == audit["primary_key_duplicates"] == "PASS"
 
 
@@ -202,8 +247,8 @@ def test_runs_over_archived_files_agree_with_a_plain_ingest(request, spark, tmp_
     everything = as_loaded(data_dir, tmp_path / "all", keep_loaded=True)
     assert_matches_sql(full, files_alone, statement("account_position_summary"))
     assert_matches_sql(updated, everything, statement("account_position_summary"))
-    unstated = ("metric_value", "audit_ts")
-    assert_matches_sql(audit, files_alone, statement("standard_checks"), unstated)
+    audit = without_checksums(audit)
+    assert_matches_sql(audit, files_alone, statement("standard_checks"), ["audit_ts"])
 
     sizes = dict(tuples(restarted, ["table_name", "row_count"]))
     stated = {

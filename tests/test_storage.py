@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from blotter.layers import trades
-from blotter.operators.totals import SIGN
+from blotter.layers.live import LiveLayers
+from blotter.operators.totals import SIGN, added
 from blotter.session import run_together
 from blotter.sources.archive import TradeArchive
+from blotter.sources.entries import Entries
 from blotter.sources.journal import Journal
 from blotter.sources.loads import LoadTable
 from blotter.sources.scratch import ScratchFolder, materialize, temporary_steps
@@ -59,11 +61,11 @@ def test_a_redelivered_load_replaces_only_itself(spark, tmp_path):
 def test_a_column_is_added_once_and_without_a_rewrite(spark, tmp_path):
     old, new = refined(spark, trade(1)), refined(spark, trade(2)).withColumn("algo", F.lit("SLOW"))
     archive = TradeArchive(spark, str(tmp_path)).create(old.schema)
-    archive.append(old)
+    archive.append(old, "old")
     old_files = data_files(tmp_path)
     for _ in range(2):
         archive.add_column("algo", StringType())
-    archive.append(new)
+    archive.append(new, "new")
     assert_same_rows(archive.read().select("trade_id", "algo"), [("T1", None), ("T2", "SLOW")])
     assert old_files < data_files(tmp_path)
     with pytest.raises(ValueError, match="algo is string"):
@@ -76,10 +78,10 @@ def test_a_limited_read_opens_no_other_partition_in_either_layout(spark, tmp_pat
         return refined(spark, trade(first, symbol=None), *others)
 
     archive = TradeArchive(spark, str(tmp_path)).create(delivery(1).schema)
-    archive.append(delivery(1))
+    archive.append(delivery(1), "first")
     old_files = data_files(tmp_path)
     archive.add_month_level()
-    archive.append(delivery(4))
+    archive.append(delivery(4), "second")
     assert old_files < data_files(tmp_path)
     assert all("trade_month=" in str(path) for path in data_files(tmp_path) - old_files)
 
@@ -100,15 +102,62 @@ def test_overwriting_the_archive_empties_its_older_layout(strained, tmp_path):
     assert values(archive.read(), "trade_id") == ["T2"]
 
 
+def test_archive_writes_are_safe_to_stop_and_to_repeat(spark, tmp_path):
+    first, second = refined(spark, trade(1)), refined(spark, trade(2))
+    archive = TradeArchive(spark, str(tmp_path)).create(first.schema)
+    archive.append(first, "first")
+    archive.append(second, "second")
+    # As if the second append had stopped with its files in place.
+    next(tmp_path.rglob("*=second/_SUCCESS")).unlink()
+    assert values(archive.read(), "trade_id") == ["T1"]
+    archive.add_month_level()
+    archive.append(first, "first")
+    archive.append(second, "second")
+    assert sorted(values(archive.read(), "trade_id")) == ["T1", "T2"]
+
+    with pytest.raises(PySparkException):
+        archive.overwrite(failing(second))
+    with pytest.raises(IncompleteTableError):
+        archive.read()
+    archive.overwrite(second)
+    assert values(archive.read(), "trade_id") == ["T2"]
+
+
+def test_a_small_delivery_reads_whole_rows_only_from_the_files_it_affects(strained, tmp_path):
+    journal = Journal(Entries(strained, str(tmp_path / "a b")), ["id"])
+    journal.post(added(strained.range(800, numPartitions=8).withColumn("wide", F.lit("x"))))
+    found = journal.read(matching=strained.range(250, 253))
+    assert len(found.inputFiles()) == 1 and len(journal.read().inputFiles()) == 8
+    assert_same_rows(found, [(250, "x"), (251, "x"), (252, "x")])
+    assert journal.read(matching=strained.range(-3, 0)).count() == 0
+
+
+def test_a_daily_refresh_opens_only_the_dates_that_move(spark, warehouse):
+    layers = LiveLayers(warehouse)
+    others = [trade(2, trade_ts="2026-02-01"), trade(3, trade_ts=None)]
+    layers.merge_trades(frame(spark, "trade_events", [trade(1), *others]))
+    layers.refresh_daily()
+    (unaffected,) = data_files(Path(layers.daily.entries.path, "entry-000001/filed_under=2026-02-01"))
+    contents = unaffected.read_bytes()
+
+    # This date's file is deliberately corrupted for a while, so opening it would fail the refresh.
+    unaffected.write_text("not Parquet")
+    layers.merge_trades(frame(spark, "trade_events", [trade(4), trade(5, trade_ts=None)]))
+    layers.refresh_daily()
+    unaffected.write_bytes(contents)
+    counts = dict(tuples(layers.daily_summary(), ["trade_date", "trade_count"]))
+    assert counts == {date(2026, 1, 5): 2, date(2026, 2, 1): 1, None: 2}
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_a_journal_keeps_the_preferred_row_across_balances(request, tmp_path, session):
     spark = request.getfixturevalue(session)
-    journal = Journal(spark, str(tmp_path), ["key"], balance_after=2)
+    journal = Journal(Entries(spark, str(tmp_path)), ["key"], balance_after=2)
     deliveries = [[("a", 5), (None, 1)], [("a", 4), (None, 2), ("", 1)], [("a", 6), (None, 2)]]
     for rows in deliveries:
         journal.upsert(frame(spark, ENTRIES, rows), [F.desc("revision")])
 
-    reopened = Journal(spark, str(tmp_path), ["key"])
+    reopened = Journal(Entries(spark, str(tmp_path)), ["key"])
     assert_same_rows(reopened.read(), [("a", 6), (None, 2), ("", 1)])
     assert_same_rows(reopened.read(at=(1,)), deliveries[0])
     last_changes = reopened.changes((2,), (3,)).select("key", "revision", SIGN)
@@ -116,7 +165,7 @@ def test_a_journal_keeps_the_preferred_row_across_balances(request, tmp_path, se
 
 
 def test_a_large_journal_is_not_rewritten_for_small_changes(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), ["id"], balance_after=2)
+    journal = Journal(Entries(spark, str(tmp_path)), ["id"], balance_after=2)
     journal.insert_new(spark.range(100_000))
     journal.insert_new(spark.range(-5, 0))
     assert not list(tmp_path.glob("balance-*"))
@@ -126,7 +175,7 @@ def test_a_large_journal_is_not_rewritten_for_small_changes(spark, tmp_path):
 
 
 def test_a_journal_takes_a_column_that_later_rows_bring(spark, tmp_path):
-    journal, latest = Journal(spark, str(tmp_path), ["key"]), [F.desc("revision")]
+    journal, latest = Journal(Entries(spark, str(tmp_path)), ["key"]), [F.desc("revision")]
     journal.upsert(frame(spark, ENTRIES, [("a", 1)]), latest)
     journal.upsert(frame(spark, f"{ENTRIES}, note string", [("b", 1, "new")]), latest)
     journal.upsert(frame(spark, ENTRIES, [("c", revision) for revision in range(5)]), latest)
@@ -134,7 +183,7 @@ def test_a_journal_takes_a_column_that_later_rows_bring(spark, tmp_path):
 
 
 def test_a_stopped_posting_leaves_the_journal_as_it_was(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), ["key"])
+    journal = Journal(Entries(spark, str(tmp_path)), ["key"])
     with pytest.raises(IncompleteTableError):
         journal.read()
     journal.insert_new(frame(spark, ENTRIES, [("a", 1), ("a", 1)]))

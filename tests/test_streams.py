@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from blotter import cli
 from blotter.catalog import STREAMS
 from blotter.functions.times import utc
-from blotter.sources.feeds import ACCOUNT_FEED, TRADE_FEED
+from blotter.sources.feeds import ACCOUNT_FEED, SCHEMAS, TRADE_FEED
 from blotter.sources.journal import Journal
+from blotter.sources.landing import DELIVERY_BYTES_SETTING
 from blotter.sources.tables import Warehouse
 from blotter.statements import statement
 from blotter.streaming.bursts import BurstStream
@@ -21,12 +22,12 @@ from blotter.streaming.ingest import read_ingested
 from blotter.streaming.job import StreamJob
 from blotter.streaming.mirror import MirrorStream
 from blotter.streaming.quality import QualityMonitorStream
-from blotter.streaming.runner import STATE_ON_DISK, drain
+from blotter.streaming.runner import drain
 from blotter.streaming.volume import HourlyVolumeStream
 from tests.awkward import awkward_tables
-from tests.builders import deliver_file, deliver_rows, frame, trade
+from tests.builders import deliver_file, deliver_rows, frame, trade, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples, values
-from tests.sessions import started_ahead
+from tests.sessions import started_ahead, with_settings
 
 # For each stream, the statement of its result and the table that a delivery writes last.
 OUTCOMES = {
@@ -131,6 +132,42 @@ def test_a_repeated_backfill_counts_nothing_twice(warehouse, small_data):
     assert_same_rows(QualityMonitorStream(warehouse).replay(small_data, deliveries=2), first)
 
 
+@pytest.fixture(scope="module")
+def grown_backfills(request, spark, awkward_data, tmp_path_factory):
+    # The earlier tables lack the later loads, and some rows of every other load too.
+    fewer = {
+        name: [row for at, row in enumerate(rows) if row["batch_id"] < 6 and at % 5]
+        for name, rows in awkward_tables().items()
+        if name in SCHEMAS
+    }
+    earlier = write_tables(tmp_path_factory.mktemp("earlier"), **fewer)
+
+    def backfill_twice(name: str, warehouse: Warehouse):
+        STREAMS[name](warehouse).replay(earlier, deliveries=1)
+        return STREAMS[name](warehouse).replay(awkward_data, deliveries=1)
+
+    def prepare(name: str):
+        return partial(backfill_twice, name, Warehouse(spark, str(tmp_path_factory.mktemp(name))))
+
+    with started_ahead(request, prepare) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_backfill_of_grown_tables_equals_a_rebuild(grown_backfills, request, awkward_data, name):
+    result = grown_backfills[request.node.name].result()
+    assert_matches_sql(result, awkward_data, statement(OUTCOMES[name][0]))
+
+
+def test_a_backlog_is_streamed_in_bounded_deliveries(spark, tmp_path):
+    session = with_settings(spark, {DELIVERY_BYTES_SETTING: "1"})
+    stream = STREAMS["refined_trades"](Warehouse(session, str(tmp_path / "warehouse")))
+    for seq in (1, 2, 3):
+        deliver_rows(tmp_path / "inbox", "trade_events", [trade(seq)])
+    assert stream.catch_up(str(tmp_path / "inbox")).count() == 3
+    assert stream.layers.trades.position() == (3,)
+
+
 def test_a_late_trade_joins_two_runs_into_a_burst(warehouse, tmp_path):
     def send(*minutes: int) -> list[tuple]:
         rows = [trade(minute, trade_ts=f"2026-01-05T10:{minute:02d}:00Z") for minute in minutes]
@@ -147,11 +184,12 @@ def test_a_break_closes_when_the_other_side_arrives_and_can_reopen(warehouse, tm
     assert send("trade_mirror", [trade(1, batch_id=0)]) == [(1, "VALUE_MISMATCH", 1)]
 
 
-def test_growing_state_is_kept_on_disk_and_the_session_is_left_alone(spark, warehouse, tmp_path):
-    stream = BurstStream(warehouse)
+@pytest.mark.parametrize("kind", [BurstStream, MirrorStream])
+def test_history_is_not_kept_in_the_state_store(warehouse, tmp_path, kind):
+    stream = kind(warehouse)
     feed(stream, tmp_path, "trade_events", [trade(1)])
-    assert "RocksDBStateStoreProvider" in Path(stream.checkpoint, "offsets", "0").read_text()
-    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+    assert Path(stream.checkpoint, "offsets").exists()
+    assert not Path(stream.checkpoint, "state").exists()
 
 
 def test_untimely_rows_are_set_aside_and_make_no_other_row_late(spark, warehouse):
