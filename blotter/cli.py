@@ -89,7 +89,7 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _evolve(options: argparse.Namespace) -> None:
-    """Rebuild the raw tables and refined trades with a typed column for every field that is sent."""
+    """Rebuild the raw tables and refined trades with a typed column for every field sent."""
     run_with_drifted_fields(_landing(options), Warehouse(_session(), options.warehouse))
 
 
@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add(_sql, "warehouse")
     sql.add_argument("query", help=f"a query on the views {', '.join(VIEWS)}")
     sql.add_argument("--version", type=int, help="read the tables as of this version")
-    sql.add_argument("--as-of", type=_read_instant, metavar="TIME", help="or as of this commit time")
+    sql.add_argument("--as-of", type=_read_instant, metavar="TIME", help="or of this commit time")
     for sub in (job, sql, stream, history):
         sub.add_argument("--output", metavar="URI", help="new folder for the result; else show it")
     add(_list)
@@ -185,7 +185,7 @@ def _landing(options: argparse.Namespace) -> Landing:
     patterns = {feed: getattr(options, feed.label) for feed in FEEDS}
     if not options.input and not all(patterns.values()):
         raise SystemExit("give --input, or a file pattern for each feed")
-    return {feed: pattern or file_pattern(options.input, feed) for feed, pattern in patterns.items()}
+    return {feed: given or file_pattern(options.input, feed) for feed, given in patterns.items()}
 
 
 def _seconds(interval: str) -> float:

@@ -77,7 +77,7 @@ def carry_forward(tally: Tally, raw_rows: int, changes: DataFrame, computed: Map
 def checks_from_tally(tally: Tally, touched: DataFrame, run_ts: datetime) -> DataFrame:
     """The rows of `standard_checks` without reading the table: only `touched` keys can repeat."""
     kinds = {"checksum": UNITS, COMPUTED_CHECKSUM: UNITS, "net": TOTAL}
-    values = (F.lit(text).cast(kinds.get(name, "bigint")).alias(name) for name, text in tally.items())
+    values = (F.lit(tally[name]).cast(kinds.get(name, "bigint")).alias(name) for name in tally)
     return _five_checks([touched.sparkSession.sql("SELECT 1").select(*values)], touched, run_ts)
 
 
@@ -110,13 +110,13 @@ def _five_checks(measures: list[DataFrame], keyed: DataFrame, run_ts: datetime)
     parts = [*measures, checks.count_repeated_keys(keyed, ["trade_id"])]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     tally = stacked.agg(*(or_zero(F.max(name)).alias(name) for name in stacked.columns))
-    refined, rows = REFINED_TRADES_NAME, F.col(ROWS)
+    refined, rows, nulls = REFINED_TRADES_NAME, F.col(ROWS), F.col("null_currencies")
     computed, stored = F.col(COMPUTED_CHECKSUM), F.col("checksum")
     results = [
         checks.row_count_fields([RAW_TRADES_NAME, refined], F.col(_RAW_ROWS), rows),
         checks.duplicate_fields(refined, F.col("repeated_keys")),
         checks.checksum_fields([refined], CHECKSUM_COLUMNS, computed, stored),
-        checks.null_share_fields(refined, F.lit("currency"), F.col("null_currencies"), rows, F.lit(0)),
+        checks.null_share_fields(refined, F.lit("currency"), nulls, rows, allowed=F.lit(0)),
         checks.balance_fields(refined, sum_of("net")),
     ]
     audit_rows = F.inline(F.array(*(F.struct(*fields) for fields in results)))

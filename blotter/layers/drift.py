@@ -49,7 +49,7 @@ def find_drifted_fields(
 
     A field whose values are all of one JSON type gets that kind, and any other is text. Numbers get
     the first of bigint, decimal and double that holds them all. A name that is not a plain
-    identifier, or that clashes in any case with another or a `reserved` one, gets a suffixed column.
+    identifier, or that clashes in any case with another or a `reserved` one, is given a suffix.
     More than `max_fields` fields are an error, as no table could usefully have so many columns.
     """
     text, json_type = F.col(EXTRA_FIELDS)[F.col("field_name")], F.col("json_type")
@@ -99,7 +99,8 @@ def describe_drifted_columns(rows: DataFrame) -> DataFrame:
         if "field_name" in column.metadata
     ]
     shape = "array<struct<field_name: string, kind: string, filled_rows: bigint>>"
-    counted = rows.agg(F.array(*described).cast(shape).alias("columns"), F.count("*").alias("row_count"))
+    columns = F.array(*described).cast(shape).alias("columns")
+    counted = rows.agg(columns, F.count("*").alias("row_count"))
     return counted.select(F.inline("columns"), "row_count")
 
 

@@ -66,7 +66,7 @@ def trades_and_history(
 def position_summary(
     spark: SparkSession, data_dir: str, from_warehouse: str | None = None
 ) -> DataFrame:
-    """The curated position table; with `from_warehouse`, the one that a finished run stored there."""
+    """The curated position table; with `from_warehouse`, the one that a run stored there."""
     if from_warehouse:
         return finished_table(spark, from_warehouse, GOLD_ACCOUNT_POSITIONS)
     return curated.summarize_positions(*trades_and_history(spark, data_dir))

@@ -150,7 +150,8 @@ class LiveLayers:
         openings = anchors.select(*account, *accounts.ATTRIBUTES, F.expr("valid_from AS event_ts"))
         events = materialize(later.unionByName(openings, allowMissingColumns=True))
         outdated = salted_lookup(held, cuts, account, "valid_from").where(since.isNull() | reaches)
-        self.history.replace(outdated.select(*_VERSION_KEYS), accounts.build_history(events), reached)
+        rebuilt = accounts.build_history(events)
+        self.history.replace(outdated.select(*_VERSION_KEYS), rebuilt, reached)
 
     def _in_doubt(self, done: Position) -> DataFrame:
         """The trades already counted that took place at or after a new event of their account."""

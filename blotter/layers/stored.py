@@ -117,7 +117,7 @@ class StoredLayers:
         self.progress.finish()
 
     def set_aside(self, names: Sequence[str]) -> None:
-        """Move tables that committed versions need out of the way of new ones. Repeating is safe."""
+        """Move tables that committed versions need out of the way of new ones, if not yet done."""
         commit = self.log.latest()
         for name in names if commit.spans else ():
             self._move(name, _aside(name, commit))

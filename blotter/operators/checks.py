@@ -164,7 +164,8 @@ def checksum_fields(
 def duplicate_fields(table: str, repeated: Column) -> list[Column]:
     """The audit row of a number of repeated keys."""
     details = F.format_string(_DUPLICATE_DETAILS, repeated)
-    return audit_fields("primary_key_duplicates", [table], verdict(repeated == 0), repeated, details)
+    status = verdict(repeated == 0)
+    return audit_fields("primary_key_duplicates", [table], status, repeated, details)
 
 
 def null_share_fields(

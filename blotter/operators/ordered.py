@@ -122,7 +122,9 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column that scans have added."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SLICE))
+        if self.hot is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.hot.drop(SLICE))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Later scans reuse the shuffle and the sort of earlier ones."""
@@ -148,7 +150,8 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column for each named scan."""
         hot = None if self.hot is None else self._scan_slices(materialize(self.hot), scans)
-        return replace(self, ordinary=_windowed(self.ordinary, self.keys, self.order, scans), hot=hot)
+        ordinary = _windowed(self.ordinary, self.keys, self.order, scans)
+        return replace(self, ordinary=ordinary, hot=hot)
 
     def _scan_slices(self, stored: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """The rows are used twice. As they are stored, chained scans do not double the plan."""

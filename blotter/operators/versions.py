@@ -96,11 +96,12 @@ class VersionLog:
             .groupBy(F.col("version").alias("batch_id"))
             .agg(F.sum("stretch_rows").alias("total_rows"))
         )
-        added_rows = F.nvl2("restored_version", "total_rows", "added_rows").alias("added_rows")
+        added_rows = F.nvl2("restored_version", "total_rows", "added_rows")
+        sizes = added_rows.alias("added_rows"), "total_rows"
         return (
             stretches.join(totals, "batch_id")
             .withColumnRenamed("batch_id", "snapshot_id")
-            .select("committed_at", "snapshot_id", "parent_id", "operation", added_rows, "total_rows")
+            .select("committed_at", "snapshot_id", "parent_id", "operation", *sizes)
             .orderBy(F.desc("committed_at"), F.desc("snapshot_id"))
         )
 
@@ -161,7 +162,8 @@ def _with_restored(chosen: DataFrame, stretches: DataFrame) -> DataFrame:
     """
     columns = ["version", "batch_id", "start", "stretch_rows"]
     found = level = chosen.withColumn("version", F.col("batch_id")).select(*columns)
-    while not (targets := level.selectExpr("version", "start.shows AS batch_id").dropna()).isEmpty():
+    followed = "version", F.col("start.shows").alias("batch_id")
+    while not (targets := level.select(*followed).dropna()).isEmpty():
         level = materialize(targets.join(stretches, "batch_id").select(*columns))
         found = found.unionByName(level)
     return found

@@ -93,8 +93,8 @@ def rollback_to_version(
 ) -> DataFrame:
     """Restore a version of the stored trade table as its newest, and total what it then shows.
 
-    If `table_dir` holds no versioned table yet, the data folder's is stored there first. The default
-    target is the version before the last overwrite.
+    If `table_dir` holds no versioned table yet, the data folder's is stored there first. The
+    default target is the version before the last overwrite.
     """
     table = VersionedTable(spark, output_folder(spark, table_dir))
     if not table.exists():

@@ -32,11 +32,12 @@ def find_orphans(refined: DataFrame, history: DataFrame) -> DataFrame:
     }
     covered = F.coalesce(F.col("first_valid_from") <= F.col("trade_ts"), F.lit(False))
     reason = first_label(reasons, otherwise="BEFORE_FIRST_VERSION").alias("reason")
-    facts = materialize(trades.valid(refined).select("trade_id", "account_id", "trade_ts", "notional"))
+    shown = ("trade_id", "account_id", "trade_ts", "notional")
+    facts = materialize(trades.valid(refined).select(*shown))
     return (
         salted_lookup(facts, known, ["account_id"], "trade_id")
         .where(~covered)
-        .select("trade_id", "account_id", "trade_ts", "notional", reason, "first_valid_from")
+        .select(*shown, reason, "first_valid_from")
     )
 
 

@@ -26,7 +26,7 @@ _COLUMNS = ("source_seq", *MIRRORED_COLUMNS)
 
 
 class Mirror:
-    """A stored copy of the raw trades, with a log of what each repair removed from and added to it."""
+    """A stored copy of the raw trades, with a log of what each repair removed and added."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -53,7 +53,8 @@ class Mirror:
             affected = F.col("batch_id").isin(list(differing))
             number = self._progress.begin()
             if not self.warehouse.is_complete(f"{REPAIR_LOG}/{self.log.folder_of(number)}"):
-                self.log.append_load(number, _differences(source.where(affected), copy.where(affected)))
+                changes = _differences(source.where(affected), copy.where(affected))
+                self.log.append_load(number, changes)
             self.copy.append(source.where(affected))
             for load in (load for load, in_source in differing.items() if not in_source):
                 self.copy.append_load(load, source.limit(0))
@@ -68,14 +69,15 @@ def mirror_repair(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the second site's copy, repair the loads that differ, and say what became of each."""
-    mirror, faulty = Mirror(Warehouse(spark, warehouse_dir)), read_input(spark, data_dir, "trade_mirror")
+    faulty = read_input(spark, data_dir, "trade_mirror")
+    mirror = Mirror(Warehouse(spark, warehouse_dir))
     mirror.store(faulty)
     mirror.repair(inputs.raw_trades(spark, data_dir))
 
     def counted(rows: DataFrame, label: str) -> DataFrame:
         return rows.select("batch_id", F.lit(label).alias("change"), F.lit(1).alias("occurrences"))
 
-    names = {"BEFORE": "rows_before", REMOVED: "rows_removed", ADDED: "rows_added", "AFTER": "rows_after"}
+    names = {label: f"rows_{label.lower()}" for label in ("BEFORE", REMOVED, ADDED, "AFTER")}
     counts = (
         mirror.log.read()
         .select("batch_id", "change", "occurrences")
@@ -92,14 +94,16 @@ def mirror_repair(
         "DROPPED": F.col("rows_after") == 0,
         "KEPT": F.col("rows_removed") + F.col("rows_added") == 0,
     }
-    return counts.select("batch_id", first_label(actions, "REPAIRED").alias("action"), *names.values())
+    action = first_label(actions, otherwise="REPAIRED").alias("action")
+    return counts.select("batch_id", action, *names.values())
 
 
 def _differing_loads(source: DataFrame, copy: DataFrame) -> dict[int, bool]:
     """Whether the source has it, for each load whose folder must be rewritten."""
 
     def controls(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("batch_id").agg(F.struct(F.count("*"), checksum(_COLUMNS)).alias("sums"))
+        sums = F.struct(F.count("*"), checksum(_COLUMNS))
+        return rows.groupBy("batch_id").agg(sums.alias("sums"))
 
     both = controls(source).join(controls(copy).toDF("batch_id", "copied"), "batch_id", "full")
     differing = both.where(~F.col("sums").eqNullSafe(F.col("copied")))
@@ -115,6 +119,6 @@ def _differences(source: DataFrame, copy: DataFrame) -> DataFrame:
         .groupBy(*_COLUMNS)
         .agg(F.sum(SIGN).alias("_net"))
         .where(net != 0)
-        .withColumns({"change": F.when(net > 0, ADDED).otherwise(REMOVED), "occurrences": F.abs(net)})
-        .drop("_net")
+        .withColumn("change", F.when(net > 0, ADDED).otherwise(REMOVED))
+        .select(*_COLUMNS, "change", F.abs(net).alias("occurrences"))
     )

@@ -2,8 +2,8 @@ SELECT check_name, source_table, 'trade_mirror' AS target_table,
        if(passed, 'PASS', 'FAIL') AS status, metric_value, details
 FROM (
     SELECT (SELECT count(*) FROM trade_events) AS original, count(*) AS copied,
-           (SELECT count(*) FROM (SELECT 1 FROM trade_mirror GROUP BY source_seq HAVING count(*) > 1))
-               AS repeated,
+           (SELECT count(*)
+            FROM (SELECT 1 FROM trade_mirror GROUP BY source_seq HAVING count(*) > 1)) AS repeated,
            count(*) - count(account_id) AS missing
     FROM trade_mirror
 ), LATERAL (VALUES

@@ -6,7 +6,8 @@ SELECT batch_id,
        sum(greatest(original - copied, 0))::BIGINT AS rows_added,
        sum(original)::BIGINT AS rows_after
 FROM (
-    SELECT batch_id, count(*) FILTER (in_source) AS original, count(*) FILTER (NOT in_source) AS copied
+    SELECT batch_id, count(*) FILTER (in_source) AS original,
+           count(*) FILTER (NOT in_source) AS copied
     FROM (
         SELECT *, true AS in_source FROM trade_events
         UNION ALL BY NAME

@@ -51,4 +51,5 @@ def warehouse_reports(
     reports = publish_reports(warehouse, Warehouse(spark, warehouse.path("reports")))
     labelled = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-    return together.select(*dict.fromkeys(["report", *_SYMBOL_DAY, *POSITION_KEYS, *together.columns]))
+    keys_first = dict.fromkeys(["report", *_SYMBOL_DAY, *POSITION_KEYS, *together.columns])
+    return together.select(*keys_first)

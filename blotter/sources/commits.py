@@ -22,7 +22,7 @@ class Commit:
     """A version. The default is version 0: an empty warehouse.
 
     `spans` are the first and last numbers of the runs of versions whose writes count in this one.
-    The earliest of them built the tables anew, by a full run if `on_full_run`. `withdrawn` lists the
+    The earliest of them built the tables anew, by a full run if `on_full_run`. `withdrawn` lists
     loads that no longer count, `promoted` the typed extra fields, and `tally` the audit's totals.
     """
 
@@ -55,7 +55,8 @@ class Commit:
         version, spans = self.version + 1, list(self.spans)
         first = spans.pop()[0] if self.shows(self.version) else version
         spans.append((first, version))
-        return replace(self, version=version, operation=operation, restored_version=None, spans=spans)
+        draft = replace(self, version=version, operation=operation, spans=spans)
+        return replace(draft, committed_at=None, restored_version=None)
 
 
 class CommitLog:

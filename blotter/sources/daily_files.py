@@ -50,7 +50,8 @@ class DailyFiles:
         dated = trades.withColumn(_DAY, utc_date(F.col("trade_ts")))
         self._schema.extend(dated.schema)
         make_folder(self.spark, join_path(self.path, _MERGED))
-        writer = dated.hint("rebalance", _DAY, _LOAD).write.option("partitionOverwriteMode", "dynamic")
+        by_load = dated.hint("rebalance", _DAY, _LOAD)
+        writer = by_load.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(join_path(self.path, _LOADED), mode="overwrite", partitionBy=[_DAY, _LOAD])
 
     def read(self) -> DataFrame:
@@ -60,10 +61,11 @@ class DailyFiles:
     def files_by_day(self) -> DataFrame:
         """The number of `files` that each day is read from, and their `bytes`."""
         files = self._with_files().select(_DAY, "_file").distinct()
-        return files.groupBy(_DAY).agg(F.count("*").alias("files"), F.sum("_file.size").alias("bytes"))
+        size = F.sum("_file.size").alias("bytes")
+        return files.groupBy(_DAY).agg(F.count("*").alias("files"), size)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[date | None]:
-        """Rewrite the days that have more files than their size calls for, and return those days."""
+        """Rewrite the days that have more files than their size calls for, and return them."""
         needed = F.ceil(F.col("bytes") / target_bytes)
         crowded = self.files_by_day().where(F.col("files") > needed)
         # One row per calendar day, however large the table is.
@@ -97,7 +99,8 @@ class DailyFiles:
             replaced = [f"{loaded}/{_LOAD}={load}" for load in loads if load <= day["through"]]
             unneeded += [loaded] if loads and len(replaced) == len(loads) else replaced
             runs = self._numbers(f"{_MERGED}/{_RUN}=*/{_DAY}={name}", _RUN)
-            unneeded += [f"{_MERGED}/{_RUN}={run}/{_DAY}={name}" for run in runs if run < day["run"]]
+            earlier = (run for run in runs if run < day["run"])
+            unneeded += [f"{_MERGED}/{_RUN}={run}/{_DAY}={name}" for run in earlier]
         return unneeded
 
     def _with_files(self) -> DataFrame:

@@ -235,4 +235,6 @@ class Journal:
         if self._dated_by is not None:
             return SchemaFolder(self.spark, self.entries.path).read()
         schema = StructType(list(self.spark.read.parquet(newest).schema))
-        return schema if SIGN in schema.names else schema.add(SIGN, "integer").add(_POSTED, "integer")
+        if SIGN in schema.names:
+            return schema
+        return schema.add(SIGN, "integer").add(_POSTED, "integer")

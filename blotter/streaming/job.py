@@ -103,7 +103,7 @@ class MergingStream(StreamJob):
 
 
 class StatefulStream(StreamJob):
-    """Keeps a bounded state in Spark's state store, and posts each delivery's updates to a table."""
+    """Keeps a bounded state in Spark's state store, and posts what each delivery updates."""
 
     table_name: ClassVar[str]
     table_keys: ClassVar[Sequence[str]]
@@ -111,7 +111,7 @@ class StatefulStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = Journal(self.spark, warehouse.path(self.table_name), self.table_keys)
+        self.table = Journal(entries_of(warehouse, self.table_name), self.table_keys)
 
     @abstractmethod
     def track(self, *streams: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class MirrorStream(MergingStream):
         self.seen.replace(held.select("source_seq"), both)
 
     def _judge(self) -> None:
-        """Give a verdict on the numbers of the last entry; a repeated delivery covers any before."""
+        """Give a verdict on the last entry's numbers, which a repeated delivery posts again."""
         (reached,) = self.seen.position()
         touched = self.seen.changes((reached - 1,), (reached,)).where(F.col(SIGN) > 0)
         kinds = {

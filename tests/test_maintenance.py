@@ -22,6 +22,10 @@ def stop(*_):
     raise InterruptedError("stopped by the test")
 
 
+def losing_a_row(path, rows, partition_by):
+    tables.replace_folder(path, rows.offset(1), partition_by)
+
+
 def test_compaction_rewrites_only_crowded_days_and_survives_stops(spark, tmp_path, monkeypatch):
     def load(*rows: dict):
         return trades.refine(frame(spark, "trade_events", rows))
@@ -29,10 +33,10 @@ def test_compaction_rewrites_only_crowded_days_and_survives_stops(spark, tmp_pat
     table = DailyFiles(spark, str(tmp_path))
     undated = [trade(seq, trade_ts=None, batch_id=seq) for seq in (4, 5)]
     table.append(load(trade(1), trade(2, batch_id=2), trade(3, trade_ts="2026-02-01"), *undated))
-    before, write = tuples(table.read()), daily_files.replace_folder
+    before = tuples(table.read())
 
     with monkeypatch.context() as patch, pytest.raises(CompactionError):
-        patch.setattr(daily_files, "replace_folder", lambda to, rows, by: write(to, rows.limit(3), by))
+        patch.setattr(daily_files, "replace_folder", losing_a_row)
         table.compact()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily_files, "write_text", stop)
@@ -58,7 +62,8 @@ def test_compacted_days_have_no_more_files_than_their_size_needs(spark, awkward_
     assert any(day["files_after"] < day["files_before"] for day in days)
     for day in days:
         assert day["loads"] <= day["files_before"]
-        assert 1 <= day["files_after"] <= min(day["files_before"], -(-day["bytes_before"] // 10_000))
+        needed = -(-day["bytes_before"] // 10_000)
+        assert 1 <= day["files_after"] <= min(day["files_before"], needed)
 
 
 def test_a_repair_touches_only_differing_loads_and_logs_them_once(spark, warehouse, monkeypatch):

@@ -75,7 +75,8 @@ def test_chained_scans_of_a_hot_group_do_not_multiply_the_plan(strained):
 
 
 def test_the_standard_checks_read_the_refined_trades_twice(spark, warehouse, small_data):
-    stored, checksum = audit.store_with_checksum(warehouse, inputs.refined_trades(spark, small_data))
+    refined = inputs.refined_trades(spark, small_data)
+    stored, checksum = audit.store_with_checksum(warehouse, refined)
     results = audit.standard_checks(spark.range(5), stored, checksum, now())
     assert steps(results).count("Scan") == 2
 

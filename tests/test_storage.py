@@ -137,7 +137,8 @@ def test_a_daily_refresh_opens_only_the_dates_that_move(spark, warehouse):
     others = [trade(2, trade_ts="2026-02-01"), trade(3, trade_ts=None)]
     layers.merge_trades(frame(spark, "trade_events", [trade(1), *others]))
     layers.refresh_daily()
-    (unaffected,) = data_files(Path(layers.daily.entries.path, "entry-000001/filed_under=2026-02-01"))
+    first_entry = Path(layers.daily.entries.path, "entry-000001")
+    (unaffected,) = data_files(first_entry / "filed_under=2026-02-01")
     contents = unaffected.read_bytes()
 
     # This date's file is deliberately corrupted for a while, so opening it would fail the refresh.
