@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from blotter.llm.abuse_grammar import Kind, Lexicon, score_clauses
 from blotter.llm.corpus import labelled_sample
-from blotter.llm.expressions import logistic, matches, share
+from blotter.llm.expressions import let, logistic, matches, share
 from blotter.llm.regression import fit_logistic
 from blotter.llm.tasks import map_texts
 from blotter.operators.joins import lookup
+from blotter.operators.ranking import first_per_key
+from blotter.session import shuffle_partitions
 from blotter.sources.scratch import materialize, temporary_steps
 
 _CLAUSE_SCORES = "n_words long, n_clauses long, total double, strongest double"
@@ -67,7 +69,7 @@ def train(
     """
     default = ToxicityModel()
     with temporary_steps():
-        sample = materialize(labelled_sample(docs, labels, max_rows))
+        sample = materialize(_without_copies(labelled_sample(docs, labels, max_rows)))
         terms = choose_terms(_candidate_terms(sample, max_terms))
         insults = {term: Kind.INSULT for term in terms if not term.endswith(_STEM_MARK)}
         stems = frozenset(term.removesuffix(_STEM_MARK) for term in terms if term not in insults)
@@ -101,8 +103,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def choose_terms(candidates: Mapping[str, Candidate]) -> list[str]:
     """Greedily pick the terms that best explain toxic documents not yet well explained.
 
-    The harmless words of a much-copied toxic document lose to its real insults, which also occur
-    elsewhere, and then have nothing left to explain.
+    Harmless words that a few toxic documents share by chance lose to the real insults, which occur
+    in more of them, and then have nothing left to explain.
     """
     everyone = np.unique(np.concatenate([[0], *(ids for ids, _, _ in candidates.values())]))
     places = {term: np.searchsorted(everyone, ids) for term, (ids, _, _) in candidates.items()}
@@ -132,6 +134,22 @@ def _covers(one: str, other: str) -> bool:
     return one.endswith(_STEM_MARK) and other.startswith(one.removesuffix(_STEM_MARK))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One of each set of copies, or all words of a much-copied toxic text would look like insults.
+
+    Near copies mostly agree in the smallest hash of their five-word shingles.
+    """
+
+    def smallest_hash(words: Column) -> Column:
+        def shingle_hash(_: Column, start: Column) -> Column:
+            return F.xxhash64(*(F.get(words, (start + step) % F.size(words)) for step in range(5)))
+
+        return F.array_min(F.transform(words, shingle_hash))
+
+    signed = sample.withColumn("signature", let(F.split("text", " "), smallest_hash))
+    return first_per_key(signed, ["signature", "label"], ["doc_id", "text"]).drop("signature")
+
+
 def _candidate_terms(sample: DataFrame, max_terms: int) -> dict[str, Candidate]:
     """The words, and the stems of several words, that are much more common in toxic documents."""
     word, is_toxic = F.col("word"), F.col("label") == 1
@@ -142,7 +160,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> dict[str, Candidate]:
     )
     words = F.explode(matches(F.lower("text"), r"[\p{L}\p{N}]+"))
     uses = (
-        sample.repartition("doc_id")
+        sample.repartition(shuffle_partitions(sample.sparkSession), "doc_id")
         .select("doc_id", "label", words.alias("word"))
         .select("doc_id", "label", "word", F.explode(F.array(word, *stems)).alias("term"))
         .dropna()
