@@ -7,10 +7,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
-_CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\p{White_Space}+"}
+_CLASS_PATTERNS = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 _CODE_POINTS = 0x110000
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -78,7 +78,8 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each string: the sum of its bytes, each times a key for its position."""
     data, offsets = flat_bytes(strings)
     lengths = np.diff(offsets)
-    keys = mix((np.arange(lengths.max(initial=0), dtype=np.uint64) + (seed << 32 | 1)) * GOLDEN_GAMMA)
+    counters = np.arange(lengths.max(initial=0), dtype=np.uint64) + (seed << 32 | 1)
+    keys = mix(counters * GOLDEN_GAMMA)
     positions = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(keys[positions] * data, out=sums[1:])
@@ -94,9 +95,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @cache
 def _class_table() -> np.ndarray:
-    everything = np.arange(_CODE_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    """The class of every code point, as tiktoken's own pattern engine sees it.
+
+    Libraries follow different versions of Unicode, and a letter that only one of them knows would
+    shift token ids. An encoding of single bytes passes on exactly what its pattern matches.
+    """
+    everything = np.arange(_CODE_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([value]): value for value in range(256)}
     table = np.full(_CODE_POINTS, OTHER, np.uint8)
     for kind, pattern in _CLASS_PATTERNS.items():
-        for run in regex.finditer(pattern, everything):
-            table[run.start() : run.end()] = kind
+        sieve = tiktoken.Encoding(
+            "classes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        members = bytes(sieve.encode_ordinary(everything)).decode()
+        table[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return table
