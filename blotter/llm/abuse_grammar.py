@@ -43,7 +43,7 @@ _ENGLISH = {
     Kind.REPORT: "alleged called claimed quoted reported said says shouted told wrote",
     Kind.END: "but however",
 }
-_MARKS = {".": Kind.END, "!": Kind.END, "?": Kind.END, ";": Kind.END, "\n": Kind.END, '"': Kind.QUOTE}
+_MARKS = {**dict.fromkeys(".!?;\n", Kind.END), '"': Kind.QUOTE}
 _SPELLINGS = {"n't": " not", "n’t": " not", "N'T": " not", "“": '"', "”": '"'}
 
 _NEGATION_REACH = 3

@@ -32,7 +32,7 @@ Merge = Callable[[bytes], list[int]]
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
-    """The tokens of a rank file with their ids; by default the multilingual one in TOKENIZER_DIR."""
+    """The tokens and ids of a rank file; by default the multilingual one in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE), "rb") as lines:
         pairs = (line.split() for line in lines if line.strip())
         return {base64.b64decode(token): int(rank) for token, rank in pairs}

@@ -88,7 +88,7 @@ def expand(
     one conversation; its examples are cut from that one by one.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and then
-    text, and repeated rows are separate turns. Null ids form one conversation. No rows give no rows.
+    text, and repeated rows are separate turns. Null ids form one conversation. No rows give none.
     """
     ordered = F.struct(
         F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")

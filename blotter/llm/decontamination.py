@@ -140,7 +140,7 @@ def drop_contaminated(
 
 
 class _SeedFilter:
-    """A Bloom filter of at most 64 MB. When crowded it passes more seeds, but it never loses one."""
+    """A Bloom filter of at most 64 MB. When crowded it passes more seeds, but never loses one."""
 
     def __init__(self, seeds: DataFrame, count: int) -> None:
         bits = min(1 << max(count * _FILTER_BITS_PER_SEED, 63).bit_length(), _MAX_FILTER_BITS)

@@ -19,7 +19,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indices(count: Column) -> Column:
     """The integers from 0 up to but excluding `count`."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
 def matches(text: Column | str, pattern: str, group: int = 0) -> Column:

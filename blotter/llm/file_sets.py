@@ -11,8 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.session import shuffle_partitions
-from blotter.sources.files import join_path, locate
-from blotter.sources.scratch import ScratchFolder
+from blotter.sources.files import locate
+from blotter.sources.scratch import output_folder
 from blotter.sources.tables import Warehouse
 
 _MANIFEST = "manifest"
@@ -20,13 +20,7 @@ _MANIFEST = "manifest"
 
 def shared_folder(spark: SparkSession, chosen: str | None) -> str:
     """The full URI of the caller's folder, or of a working folder that lasts as long as the run."""
-    if chosen is None:
-        scratch = ScratchFolder(spark, "files")
-        file_system, location = locate(spark, scratch.path)
-        file_system.mkdirs(location)
-        scratch.remove_at_exit()
-    else:
-        file_system, location = locate(spark, join_path(chosen))
+    file_system, location = locate(spark, output_folder(spark, chosen))
     return file_system.makeQualified(location).toString()
 
 

@@ -29,7 +29,8 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack all documents into matrices of 2,048 token ids a row, and read every row back."""
     folder = file_sets.shared_folder(spark, output_dir)
-    packing.write_packed(read_table(spark, data_dir, "documents"), bpe.read_ranks(rank_file), folder)
+    docs = read_table(spark, data_dir, "documents")
+    packing.write_packed(docs, bpe.read_ranks(rank_file), folder)
     return packing.read_packed(spark, folder)
 
 
@@ -115,4 +116,5 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = No
 def _with_verdict(scores: DataFrame, holdout: Holdout) -> DataFrame:
     details = [name for name in scores.columns if name not in ("doc_id", "score")]
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
-    return scores.select("doc_id", holdout.contains().alias("held_out"), "score", predicted, *details)
+    held_out = holdout.contains().alias("held_out")
+    return scores.select("doc_id", held_out, "score", predicted, *details)

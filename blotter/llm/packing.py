@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +142,7 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _CompiledMerge:
-    """Merges a pre-token in tiktoken's compiled code, since tokenizing is most of packing's cost."""
+    """Merges a pre-token in tiktoken's compiled code, as tokenizing is most of packing's cost."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._encoding = tiktoken.Encoding(
@@ -159,7 +160,8 @@ def _pieces(docs: DataFrame, codec: BytePairCodec, layout: Layout) -> DataFrame:
     def split(texts: pa.Array) -> list[pa.Array]:
         token_ids = shared.value.encode(texts)
         bounds = token_ids.offsets.to_numpy().astype(np.int64)
-        ids = np.insert(token_ids.values.to_numpy().astype(layout.id_type), bounds[1:], layout.end_id)
+        ids = token_ids.values.to_numpy().astype(layout.id_type)
+        ids = np.insert(ids, bounds[1:], layout.end_id)
         bounds = bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // layout.length)
         doc_offsets = _ramps(counts) * layout.length
@@ -215,9 +217,10 @@ def _write_matrix(pieces: pa.Table, layout: Layout, folder: str, stem: str) -> p
         has_doc_id=pieces["doc_id"].is_valid().to_numpy(),
         doc_offsets=pieces["doc_offset"].to_numpy(),
     )
+    publish = partial(file_sets.publish, folder, stem)
     report = {
-        "ids_file": file_sets.publish(folder, stem, ".ids.npy", ids_file.getbuffer()),
-        "segments_file": file_sets.publish(folder, stem, ".segments.npz", segments_file.getbuffer()),
+        "ids_file": publish(".ids.npy", ids_file.getbuffer()),
+        "segments_file": publish(".segments.npz", segments_file.getbuffer()),
         "n_sequences": len(matrix),
         "n_tokens": int(totals[-1]),
     }

@@ -62,7 +62,7 @@ Rule = tuple[Condition, ...]
 
 def holds(rule: Rule, values: Mapping[str, Values]) -> Values:
     """Whether all conditions hold, on arrays for training and on columns for scoring alike."""
-    tests = (values[name] > limit if above else values[name] <= limit for name, above, limit in rule)
+    tests = ((values[name] > threshold) == above for name, above, threshold in rule)
     return reduce(and_, tests)
 
 

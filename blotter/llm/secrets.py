@@ -161,13 +161,28 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     return docs.select("doc_id", F.transform(spans, named).alias("spans"))
 
 
-def redact(docs: DataFrame, model: RandomnessModel, placeholder: str = "[REDACTED]") -> DataFrame:
+def redact(
+    docs: DataFrame,
+    model: RandomnessModel,
+    placeholder: str = "[REDACTED]",
+    length_column: str | None = None,
+) -> DataFrame:
     """All rows of `docs`, with each run of overlapping secrets in `text` replaced.
 
-    Texts without secrets, null ones included, and all other columns stay as they are.
+    If there is a `length_column`, it gets the new length of each changed text. Rows without
+    secrets, null texts included, and all other columns stay as they are.
     """
-    text = F.col("text")
+    text, doc = F.col("text"), F.col("doc")
+    columns = {**{name: doc[name] for name in docs.columns}, "text": text}
+    if length_column in columns:
+        length = F.length(text).cast(docs.schema[length_column].dataType)
+        columns[length_column] = F.when(text != doc["text"], length).otherwise(doc[length_column])
+    redacted = _redacted(text, model, placeholder)
+    both = docs.select(F.struct("*").alias("doc"), redacted.alias("text"))
+    return both.select(*(column.alias(name) for name, column in columns.items()))
+
 
+def _redacted(text: Column, model: RandomnessModel, placeholder: str) -> Column:
     def rewritten(spans: Column) -> Column:
         def between_spans(bound: Column) -> Column:
             def until(start: Column, end: Column) -> Column:
@@ -185,7 +200,7 @@ def redact(docs: DataFrame, model: RandomnessModel, placeholder: str = "[REDACTE
         changed = let(F.struct(text.cast("binary").alias("bytes"), reach), between_spans)
         return F.when(F.size(spans) > 0, changed).otherwise(text)
 
-    return docs.withColumn("text", let(_spans(or_empty(text), model, F.octet_length), rewritten))
+    return let(_spans(or_empty(text), model, F.octet_length), rewritten)
 
 
 def _spans(text: Column, model: RandomnessModel, measure: Callable[[Column], Column]) -> Column:

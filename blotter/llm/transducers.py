@@ -11,7 +11,7 @@ Symbol = TypeVar("Symbol", bound=Hashable)
 
 @dataclass(frozen=True)
 class Transducer(Generic[Symbol]):
-    """`arc` takes a state and the symbol read to the next state, the symbol written and a weight."""
+    """`arc` maps a state and the symbol read to the next state, the symbol written and a weight."""
 
     start: Hashable
     arc: Callable[[Hashable, Symbol], tuple[Hashable, Symbol, float]]

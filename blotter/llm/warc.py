@@ -30,7 +30,9 @@ RESPONSE, REVISIT, GAP = "response", "revisit", "gap"
 
 # The profile that the WARC 1.1 standard defines for revisits of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"(?i)\r\ncontent-length: *([0-9]{1,18})\b")
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 8 << 20
@@ -63,7 +65,10 @@ def write_archives(
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = or_empty("html").cast("binary")
     digested = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
+        F.col("page_id").cast("long"),
+        "url",
+        payload.alias("payload"),
+        F.sha1(payload).alias("digest"),
     )
     revisits = _revisits(digested.where(F.length("payload") >= min_revisit_bytes))
 
