@@ -35,10 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and let `n_chars` count what is left. No row goes."""
-    redacted = secrets.redact(docs, secrets.train(secrets.labelled_samples(docs)))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    model = secrets.train(secrets.labelled_samples(docs))
+    return secrets.redact(docs, model, length_column="n_chars")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
