@@ -12,6 +12,7 @@ from blotter.layers import inputs
 from blotter.layers.trades import BUY, SELL, bookable, on_side, trade_date, valid
 from blotter.operators.joins import lookup
 from blotter.operators.ranking import first_per_key
+from blotter.sources.feeds import read_input
 from blotter.sources.scratch import materialize
 
 
@@ -44,7 +45,7 @@ def find_odd_settlements(refined: DataFrame) -> DataFrame:
     """The valid trades that do not settle on the usual cycle of their currency, with the reason.
 
     The usual cycle is the commonest number of weekdays from trade to settlement, the shorter on a
-    tie. Holidays are not known, so a trade that settles across one shows as LATE.
+    tie. Holidays count as weekdays here; `find_holiday_settlements` looks at those.
     """
     cycle, settles = F.col("cycle_days"), F.col("settlement_date")
     dated = materialize(
@@ -68,3 +69,30 @@ def find_odd_settlements(refined: DataFrame) -> DataFrame:
 def settlement_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag settlement dates that are probably wrong, before the payment fails."""
     return find_odd_settlements(inputs.refined_trades(spark, data_dir))
+
+
+def next_open_days(holidays: DataFrame) -> DataFrame:
+    """For each weekday on which a `currency` is closed, the next weekday on which it is open."""
+    day = F.col("holiday_date")
+    closed = holidays.select("currency", day).dropna().where(~is_weekend(day)).distinct()
+    # Holidays in a row share this number. One row per date is left, so the calendar bounds it.
+    nth = F.row_number().over(Window.partitionBy("currency").orderBy(day))
+    weekday_number = weekdays_between(F.date_from_unix_date(F.lit(0)), day)
+    spells = closed.withColumn("_spell", weekday_number - nth)
+    day_after = F.date_add(F.max(day).over(Window.partitionBy("currency", "_spell")), 1)
+    reopens = F.when(is_weekend(day_after), F.next_day(day_after, "Monday")).otherwise(day_after)
+    return spells.select("currency", day.alias("settlement_date"), reopens.alias("next_open_day"))
+
+
+def find_holiday_settlements(refined: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The valid trades due on a weekday that their currency is closed, and when they can settle."""
+    shown = ("trade_id", "account_id", "currency", "signed_notional", "settlement_date")
+    due = valid(refined).join(next_open_days(holidays), ["currency", "settlement_date"])
+    delay = F.datediff("next_open_day", "settlement_date").alias("days_delayed")
+    return due.select(*shown, "next_open_day", delay)
+
+
+def holiday_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the payments that a currency holiday will delay, as the gateways ignore holidays."""
+    holidays = read_input(spark, data_dir, "settlement_holidays")
+    return find_holiday_settlements(inputs.refined_trades(spark, data_dir), holidays)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from random import Random
 
 from blotter.functions.times import utc
@@ -35,7 +35,7 @@ ODD_LINES = ["", "  \t", "{}", '{"trade_id": "T1", "pri', "not json", "[1, 2]",
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all seven input tables."""
+    """The rows of all eight input tables."""
     random = Random(seed)
     trades = _with_copies(random, [_trade(random, seq) for seq in range(0, 1800, 3)])
     events = _with_copies(random, [_event(random, seq) for seq in range(300)])
@@ -47,6 +47,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "account_lines": _lines(random, ACCOUNT_FEED, [_event(random, 0) for _ in range(100)]),
         "load_log": _log(),
         "audit_history": [_audit_row(random) for _ in range(150)],
+        "settlement_holidays": [_holiday(random, number) for number in range(90)],
     }
 
 
@@ -185,3 +186,12 @@ def _audit_row(random: Random) -> dict:
         "details": "",
         "audit_ts": utc(2026, 1, 1) + timedelta(days=random.randrange(80)),
     }
+
+
+def _holiday(random: Random, number: int) -> dict:
+    day = date(2026, 1, 1) + timedelta(days=random.randrange(90))
+    return {
+        "holiday_id": number,
+        "currency": _mostly(random, ["EUR"], [None, "eur", "JPY"], 0.2),
+        "holiday_date": _mostly(random, [day], [None]),
+    }

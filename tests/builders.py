@@ -21,6 +21,7 @@ TABLES = {
     "trade_lines": _LINES,
     "account_lines": _LINES,
     "load_log": "batch_id bigint, committed_at timestamp, operation string",
+    "settlement_holidays": "holiday_id bigint, currency string, holiday_date date",
     "audit_history": (
         "check_name string, source_table string, target_table string, status string, "
         "metric_value string, details string, audit_ts timestamp"
