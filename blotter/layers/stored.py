@@ -26,7 +26,7 @@ from blotter.sources.progress import Progress
 from blotter.sources.tables import IncompleteTableError, Warehouse
 
 KEEPER = "full runs and updates"
-# The column of the raw tables that holds the version which delivered a row.
+# The column of the raw tables that numbers their deliveries; see `Commit.delivery`.
 DELIVERY = "delivery_no"
 
 RAW_TABLES = (tables.BRONZE_TRADES, tables.BRONZE_ACCOUNT_EVENTS)
@@ -79,7 +79,8 @@ class StoredLayers:
 
     def delivered(self, name: str, commit: Commit) -> DataFrame:
         """The deliveries of a table that count in a commit, withdrawn loads included."""
-        shown = reduce(or_, (F.col(DELIVERY).between(*span) for span in commit.spans))
+        version = F.col(DELIVERY) + commit.base
+        shown = reduce(or_, (version.between(*span) for span in commit.spans))
         return self.deliveries(name, commit).read().where(shown)
 
     def deliveries(self, name: str, commit: Commit) -> LoadTable:

@@ -125,7 +125,7 @@ class IncrementalRun:
         raw = [self.stored.read_at(feed.raw_table, latest) for feed in FEEDS]
         names = (r.select(F.lit(f.label).alias("feed"), "source_file") for f, r in zip(FEEDS, raw))
         ledger = self.stored.deliveries(self.stored.private(_LOADED_FILES, latest), latest)
-        ledger.append_load(latest.base, reduce(DataFrame.union, names).distinct())
+        ledger.append_load(0, reduce(DataFrame.union, names).distinct())
         layers.store_account_events(raw[1], (latest.base,))
 
     def _new_files(self, landing: Landing) -> DataFrame:
@@ -153,8 +153,8 @@ class IncrementalRun:
 
         def append(name: str, rows: DataFrame) -> DataFrame:
             table = self.stored.deliveries(name, draft)
-            table.append_load(draft.version, rows)
-            return table.read().where(F.col(DELIVERY) == draft.version)
+            table.append_load(draft.delivery, rows)
+            return table.read().where(F.col(DELIVERY) == draft.delivery)
 
         listed = F.from_json(F.lit(json.dumps(files)), "array<array<string>>")
         names = self.spark.tvf.explode(listed).selectExpr("col[0]", "col[1]").toDF(*_FILE_KEYS)
@@ -198,7 +198,7 @@ class IncrementalRun:
         if draft.operation == WITHDRAW:
             return -raw.where(F.col("batch_id") == draft.withdrawn[-1]).count()
         is_tallied = ROWS in draft.tally
-        return (raw.where(F.col(DELIVERY) == draft.version) if is_tallied else raw).count()
+        return (raw.where(F.col(DELIVERY) == draft.delivery) if is_tallied else raw).count()
 
 
 def _all_files(new: DataFrame) -> tuple[Files, bool]:

@@ -73,7 +73,7 @@ class FullRun:
 
     def _ingest(self, feed: Feed) -> None:
         raw = to_raw(read_lines(self.spark, self.landing, feed), feed, self.run_ts)
-        self._stored.deliveries(feed.raw_table, self._draft).append_load(self._draft.version, raw)
+        self._stored.deliveries(feed.raw_table, self._draft).append_load(self._draft.delivery, raw)
 
     def _raw(self, feed: Feed) -> DataFrame:
         return self._stored.deliveries(feed.raw_table, self._draft).read()

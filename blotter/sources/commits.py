@@ -46,6 +46,11 @@ class Commit:
         """The last version whose writes count: this one, unless it is a rollback."""
         return self.spans[-1][1]
 
+    @property
+    def delivery(self) -> int:
+        """The number of the last delivery that counts, from 0 for the one that built the tables."""
+        return self.last_write - self.base
+
     def shows(self, version: int) -> bool:
         """Whether what `version` wrote counts in this one."""
         return any(first <= version <= last for first, last in self.spans)
