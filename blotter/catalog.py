@@ -36,12 +36,12 @@ STREAMS = {
 
 def all_jobs() -> dict[str, Job]:
     """The jobs by name, in order of package, module and definition."""
-    return {
-        name: member
-        for module in _job_modules()
-        for name, member in vars(module).items()
-        if _is_job(member, module)
-    }
+    return {name: job for module in _job_modules() for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    return {name: member for name, member in vars(module).items() if _is_job(member, module)}
 
 
 def purpose(job: Job) -> str:

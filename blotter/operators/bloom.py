@@ -6,12 +6,15 @@ Building is an aggregation by block and probing is a join on it.
 
 from __future__ import annotations
 
+import logging
 import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # At 14 bits a key, about 0.2% of other keys seem present.
 BITS_PER_KEY = 14
 # The largest filter that is broadcast: 128 MB of bits, which is room for 76 million keys.
@@ -41,7 +44,10 @@ def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     It goes before an exact join of a huge table with keys too many to broadcast. The filter has a
     fixed greatest size; with more keys than fit, it only lets more rows through to that join.
     """
-    blocks = min(_blocks_needed(wanted), MAX_BROADCAST_BLOCKS)
+    needed = _blocks_needed(wanted)
+    blocks = min(needed, MAX_BROADCAST_BLOCKS)
+    if blocks < needed:
+        logger.warning("the screen holds %.1f times the keys that it has room for", needed / blocks)
     bloom = F.broadcast(_fill(wanted, blocks).alias("_filter"))
     return rows.join(bloom, _seems_present(wanted.columns, blocks, "_filter."), "left_semi")
 

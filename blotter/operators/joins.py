@@ -58,8 +58,11 @@ def among(column: Column, wanted: DataFrame) -> Column:
 
     With too many values to spell out it holds everywhere, so an exact test has to follow it.
     """
-    values = [value for (value,) in wanted.distinct().take(_MAX_LITERALS + 1)]
+    # Values travel as text, since Spark has dates that Python lacks.
+    ((_, kind),) = wanted.dtypes
+    as_text = wanted.distinct().toDF("value").select(F.col("value").cast("string"))
+    values = [value for (value,) in as_text.take(_MAX_LITERALS + 1)]
     if len(values) > _MAX_LITERALS:
         return F.lit(True)
-    listed = column.isin([value for value in values if value is not None])
+    listed = column.isin([F.lit(value).cast(kind) for value in values if value is not None])
     return listed | column.isNull() if None in values else listed

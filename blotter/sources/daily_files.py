@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,16 +63,16 @@ class DailyFiles:
         size = F.sum("_file.size").alias("bytes")
         return files.groupBy(_DAY).agg(F.count("*").alias("files"), size)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[date | None]:
-        """Rewrite the days that have more files than their size calls for, and return them."""
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Rewrite the days that have more files than their size calls for; returns how many."""
         needed = F.ceil(F.col("bytes") / target_bytes)
         crowded = self.files_by_day().where(F.col("files") > needed)
         # One row per calendar day, however large the table is.
-        plan = crowded.select(_DAY, _day_name().alias("name"), needed.alias("files")).collect()
+        plan = dict(crowded.select(_day_name(), needed).collect())
         if not plan:
-            return []
+            return 0
 
-        files = _of_day({day.name: day.files for day in plan}, "bigint")
+        files = _of_day(plan, "bigint")
         old = self.read().where(files.isNotNull())
         run = len(self._records()) + 1
         folder = join_path(self.path, _MERGED, f"{_RUN}={run}")
@@ -85,7 +84,7 @@ class DailyFiles:
         merged = {name: {"run": run, "through": load} for name, (load, *_) in after.items()}
         record = join_path(self.path, _LOG, f"{run:06d}.json")
         write_text(self.spark, record, json.dumps({**self._merged_days(), **merged}))
-        return [day[_DAY] for day in plan]
+        return len(plan)
 
     def unneeded_folders(self) -> list[str]:
         """The folders that checked and recorded compactions replaced, relative to the table's path.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -44,15 +43,16 @@ def test_compaction_rewrites_only_crowded_days_and_survives_stops(spark, tmp_pat
     assert_same_rows(table.read(), before)
     assert table.unneeded_folders() == []
 
-    assert set(table.compact()) == {date(2026, 1, 5), None}
-    assert table.compact() == []
+    assert table.compact() == 2
+    assert table.compact() == 0
     assert_same_rows(table.read(), before)
     assert values(table.files_by_day(), "files") == [1, 1, 1]
+    assert not list(tmp_path.glob("merged/*/trade_day=2026-02-01"))
 
     with pytest.raises(ValueError, match="compacted"):
         table.append(load(trade(6, batch_id=2)))
     table.append(load(trade(6, batch_id=6)))
-    assert table.compact() == [date(2026, 1, 5)]
+    assert table.compact() == 1
     assert table.read().count() == 6
     assert "merged/compaction=1/trade_day=2026-01-05" in table.unneeded_folders()
 
