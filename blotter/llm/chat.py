@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.corpus import or_empty
 from blotter.llm.expressions import running
+from blotter.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,7 @@ def expand(
     template: Template = Template(),
     target_role: str = "assistant",
     keep_unanswered: bool = False,
+    turns_per_task: int = 128,
 ) -> DataFrame:
     """One example per reply: all earlier turns as context, and only that reply under the loss.
 
@@ -84,8 +86,9 @@ def expand(
     conversation that does not end on a reply also gives a whole example with nothing under the
     loss, so that every turn is in the output.
 
-    There is one shuffle. A conversation's last example holds all of it, so a task needs memory for
-    one conversation; its examples are cut from that one by one.
+    A conversation's last example holds all of it, so a conversation has to fit one row. Its
+    examples are cut from that row one by one. Their total size is quadratic, so those of a long
+    conversation are cut in several tasks, `turns_per_task` turns in each.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and then
     text, and repeated rows are separate turns. Null ids form one conversation. No rows give none.
@@ -102,26 +105,30 @@ def expand(
             F.when(turn["role"] == target_role, F.length(text)).alias("reply_chars"),
         )
 
-    parts = F.col("parts")
+    def stop(end: Column, at: Column) -> Column:
+        reply_chars = parts[at]["reply_chars"].alias("reply_chars")
+        return F.struct((at + 1).alias("n_turns"), end.alias("end"), reply_chars)
+
+    parts, length = F.col("parts"), F.col("length")
     ends = running(F.transform(parts, lambda part: F.length(part["rendered"])))
-    stops = F.arrays_zip(ends.alias("end"), parts["reply_chars"].alias("reply_chars"))
-    at_each_turn = (
-        conversations.select("conv_id", F.transform("all", formatted).alias("parts"))
-        .select(
-            "conv_id",
-            F.array_join(parts["rendered"], "").alias("whole"),
-            F.size(parts).alias("length"),
-            stops.alias("stops"),
-        )
-        .select("conv_id", "whole", "length", F.posexplode_outer("stops").alias("at", "stop"))
+    rendered = conversations.select(
+        "conv_id", F.size("all").alias("length"), F.transform("all", formatted).alias("parts")
+    ).select(
+        "conv_id",
+        length,
+        F.array_join(parts["rendered"], "").alias("whole"),
+        F.transform(ends, stop).alias("stops"),
+    )
+    at_each_turn = _spread(rendered, turns_per_task).select(
+        "conv_id", "whole", length, F.inline_outer("stops")
     )
-    is_whole, reply_chars = F.col("at") + 1 == F.col("length"), F.col("stop.reply_chars")
-    loss_end = F.col("stop.end") - len(template.closing)
+    is_whole, reply_chars = F.col("n_turns") == length, F.col("reply_chars")
+    loss_end = F.col("end") - len(template.closing)
     return at_each_turn.where(reply_chars.isNotNull() | is_whole & F.lit(keep_unanswered)).select(
         "conv_id",
-        (F.col("at") + 1).alias("n_turns"),
+        "n_turns",
         is_whole.alias("is_whole"),
-        F.left("whole", F.col("stop.end")).alias("text"),
+        F.left("whole", "end").alias("text"),
         (loss_end - F.coalesce(reply_chars, F.lit(0))).alias("loss_start"),
         loss_end.alias("loss_end"),
     )
@@ -159,5 +166,18 @@ def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame
     )
 
 
+def _spread(conversations: DataFrame, turns_per_task: int) -> DataFrame:
+    """Deal the `stops` of long conversations out in portions; short ones stay where they are."""
+    is_long = F.col("length") > turns_per_task
+    firsts = F.explode(F.sequence(F.lit(1), F.col("length"), F.lit(turns_per_task)))
+    portions = (
+        conversations.where(is_long)
+        .withColumn("first", firsts)
+        .withColumn("stops", F.slice("stops", "first", turns_per_task))
+        .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
+    )
+    return conversations.where(~is_long).unionByName(portions.drop("first"))
+
+
 def _reference(character: str) -> str:
     return f"&#{ord(character)};"

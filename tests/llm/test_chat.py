@@ -8,6 +8,7 @@ from itertools import cycle, groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm.chat import Template, expand, read_back
 from tests.builders import frame
@@ -56,11 +57,17 @@ def test_any_conversation_reads_back_exactly(spark, template):
     rows = [(*map(random.choice, drawn), text) for text in [None, "", prose(1, 30_000), *tricky]]
     rows += [*rows[:20], *((99, at, roles[at % 2], f"turn {at}") for at in range(700))]
     result = read_back(expand(turns(spark, rows), template, keep_unanswered=True), template)
-    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
-    assert steps.count("Exchange") == 1 and not re.search("Python|Arrow", " ".join(steps))
+    assert not re.search("Python|Arrow", plan_of(result))
     assert_same_rows(result.drop("formatted_chars"), plain_read_back(rows))
 
 
+def test_a_long_conversation_is_expanded_in_several_tasks(spark):
+    rows = turns(spark, [(1, number, "assistant", "ok") for number in range(200)])
+    examples = expand(rows, turns_per_task=10).withColumn("task", F.spark_partition_id())
+    sizes, tasks = zip(*tuples(examples, ["n_turns", "task"]))
+    assert sorted(sizes) == list(range(1, 201)) and len(set(tasks)) > 4
+
+
 def test_no_turns_give_no_examples(spark):
     assert tuples(read_back(expand(turns(spark, [])))) == []
 
