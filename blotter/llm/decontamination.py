@@ -20,6 +20,7 @@ from blotter.llm.expressions import covered_length, indices, let
 from blotter.llm.strings import GOLDEN_GAMMA, hash_strings, mix, nest, split_words
 from blotter.llm.tasks import map_texts
 from blotter.operators.joins import lookup, salted_lookup
+from blotter.operators.ranking import first_per_key
 from blotter.sources.scratch import materialize
 
 _SEEDED = "words array<string>, seeds array<struct<seed: long, position: int>>"
@@ -109,8 +110,9 @@ def contamination_report(
     corpus is read once, and only documents with a seed of the benchmark go on to the join. The
     benchmark is broadcast up to `max_broadcast_bytes`, and joined by a salted shuffle beyond.
 
-    Null and empty texts, on either side, overlap nothing. Null ids and repeated rows each get
-    their row. With an empty benchmark every document is clean, and no documents give no rows.
+    Null and empty texts, on either side, overlap nothing. Items with the same words count as one,
+    under the smallest id. Documents with null ids and repeated ones each get their row. With an
+    empty benchmark every document is clean, and no documents give no rows.
     """
     screened, overlaps = _search(docs, benchmark, seeds, max_broadcast_bytes)
     found = overlaps.groupBy("row").agg(
@@ -178,7 +180,7 @@ def _search(
     n_seeds, word_bytes = items.agg(
         F.sum(F.size("seeds")), F.sum(F.octet_length(F.array_join("words", "")))
     ).first()
-    is_small = 32 * (n_seeds or 0) + (word_bytes or 0) <= max_broadcast_bytes
+    is_small = 64 * (n_seeds or 0) + (word_bytes or 0) <= max_broadcast_bytes
 
     def with_benchmark(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         if is_small:
@@ -206,9 +208,10 @@ def _seeded_items(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         words = split_words(texts)
         return [words, seeds.of(words)]
 
-    rows = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
-    seeded = map_texts(rows.distinct(), columns, _SEEDED)
-    return materialize(seeded.where(F.size("words") >= seeds.min_words))
+    seeded = map_texts(benchmark.select("item_id", "text"), columns, _SEEDED)
+    usable = seeded.where(F.size("words") >= seeds.min_words)
+    named = usable.withColumn("item", F.unhex(F.md5(F.array_join("words", " "))))
+    return materialize(first_per_key(named, ["item"], [F.asc_nulls_last("item_id")]))
 
 
 def _screened(docs: DataFrame, seeds: SpacedSeeds, known: _SeedFilter) -> DataFrame:

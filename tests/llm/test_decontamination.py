@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows, tuples, values
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashes
 
 ITEM, SHORT_ITEM, TINY_ITEM = prose(100, words=30), prose(101, words=9), prose(102, words=7)
-ITEMS = [(0, ITEM), *enumerate([ITEM, SHORT_ITEM, TINY_ITEM, None, "", ITEM.upper()])]
+DISTINCT = list(enumerate([ITEM, SHORT_ITEM, TINY_ITEM, None, "", f"Question: {ITEM}"]))
+ITEMS = [*DISTINCT, (0, ITEM), (9, ITEM.upper())]
 
 
 def words(text: str | None) -> list[str]:
@@ -40,7 +41,7 @@ def overlap_by_brute_force(doc: list[str], item: list[str]) -> int:
 
 
 def report_by_brute_force(doc_id: int, text: str) -> tuple:
-    sizes = {key: overlap_by_brute_force(words(text), words(item)) for key, item in ITEMS}
+    sizes = {key: overlap_by_brute_force(words(text), words(item)) for key, item in DISTINCT}
     found = sorted(key for key, size in sizes.items() if size)
     return doc_id, bool(found), len(found), found, max(sizes.values())
 
