@@ -6,7 +6,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,6 +41,10 @@ class Gap(NamedTuple):
     reason: str
 
 
+# What was read at an offset, and the offset after it.
+_Unit = tuple[list[Record | Gap], int]
+
+
 class _Damaged(Exception):
     """What lies at an offset is not a sound record or gzip member."""
 
@@ -76,25 +81,12 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
     """Every sound record of a plain or per-record gzipped archive, and the gaps between them.
 
     After a failed check the search goes on from the next byte for a gzip header or a version line,
-    until one starts something sound. Records and gaps together cover the file exactly. A record or
-    member beyond `max_record_bytes` is a gap, since a damaged length may claim any size. A sound
-    record that was only the payload of a damaged plain one cannot be told from a real one.
+    until one starts something sound. Records and gaps together cover the file; those inside one
+    gzip member all have its offsets. A record or member beyond `max_record_bytes` is a gap, since
+    a damaged length may claim any size. A sound record that was only the payload of a damaged plain
+    one cannot be told from a real one.
     """
-    window, position, gap = _Window(file), 0, None
-    while position < window.size:
-        try:
-            found = _read_unit(window, position, max_record_bytes)
-        except _Damaged as damage:
-            following = window.search(position + 1)
-            gap = gap._replace(end=following) if gap else Gap(position, following, str(damage))
-            position = following
-            continue
-        if gap:
-            yield gap
-        yield from found
-        position, gap = found[-1].end, None
-    if gap:
-        yield gap
+    return _salvage(_Window(file), partial(_read_member_or_record, max_bytes=max_record_bytes))
 
 
 class _Window:
@@ -120,16 +112,32 @@ class _Window:
         return self.size
 
 
-def _read_unit(window: _Window, start: int, max_bytes: int) -> list[Record]:
-    """The plain record at `start`, or all records of the gzip member there."""
+def _salvage(window: _Window, read: Callable[[_Window, int], _Unit]) -> Iterator[Record | Gap]:
+    position, gap = 0, None
+    while position < window.size:
+        try:
+            found, position = read(window, position)
+        except _Damaged as damage:
+            following = window.search(position + 1)
+            gap = gap._replace(end=following) if gap else Gap(position, following, str(damage))
+            position = following
+            continue
+        yield from [gap, *found] if gap else found
+        gap = None
+    if gap:
+        yield gap
+
+
+def _read_member_or_record(window: _Window, start: int, max_bytes: int) -> _Unit:
+    def read_plain(source: _Window, offset: int) -> _Unit:
+        record = _read_record(source, offset, max_bytes)
+        return [record], record.end
+
     if window.read(start, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-        return [_read_record(window, start, max_bytes)]
+        return read_plain(window, start)
     contents, end = _inflate(window, start, max_bytes)
-    inside = _Window(pa.BufferReader(contents))
-    records = [_read_record(inside, 0, max_bytes)]
-    while records[-1].end < inside.size:
-        records.append(_read_record(inside, records[-1].end, max_bytes))
-    return [Record(start, end, record.headers, record.block) for record in records]
+    inside = _salvage(_Window(pa.BufferReader(contents)), read_plain)
+    return [entry._replace(start=start, end=end) for entry in inside], end
 
 
 def _inflate(window: _Window, start: int, max_bytes: int) -> tuple[bytes, int]:

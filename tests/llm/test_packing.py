@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm import packing
+from blotter.llm.__main__ import main
 from blotter.sources.tables import IncompleteTableError
 from tests.comparing import assert_same_rows, records, tuples, values
 from tests.llm.texts import ODD_ROWS, documents, prose
@@ -75,3 +76,12 @@ def test_no_documents_give_no_files_and_no_manifest_is_an_error(spark, no_docs,
         packing.read_packed(spark, str(tmp_path))
     packing.write_packed(no_docs, ranks, str(tmp_path))
     assert values(packing.read_packed(spark, str(tmp_path)), "sequence") == []
+
+
+def test_the_command_line_packs_into_a_chosen_folder(spark, tmp_path):
+    documents(spark, [(1, prose(1))]).write.parquet(str(tmp_path / "documents.parquet"))
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path / "index")]
+    main(["packed_sequences", *folders, "--set", f"output_dir={tmp_path}/packed"])
+    (matrix,) = (tmp_path / "packed").glob("*.ids.npy")
+    assert np.load(matrix).shape == (1, 2048)
+    assert values(spark.read.parquet(str(tmp_path / "index")), "doc_ids") == [[1]]

@@ -50,6 +50,14 @@ def test_a_start_is_found_across_the_edges_of_buffers(monkeypatch):
         assert (gap, record.block) == (Gap(0, junk, "no version line"), b"x")
 
 
+def test_damage_from_before_compression_is_salvaged_inside_the_member():
+    first, second, third = (serialize(HEADERS, block, compressed=False) for block in BLOCKS[:3])
+    archive = gzip.compress(first + second[:-20] + third)
+    kept, gap, recovered = salvaged(archive)
+    assert (kept.block, recovered.block) == (BLOCKS[0], BLOCKS[2])
+    assert gap == Gap(0, len(archive), "wrong length")
+
+
 def test_each_failed_check_is_named():
     plain = serialize(HEADERS, b"0123456789", compressed=False)
     reasons = {
