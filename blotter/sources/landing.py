@@ -38,9 +38,13 @@ def max_delivery_bytes(spark: SparkSession) -> int:
 
 
 def read_lines(spark: SparkSession, landing: Landing, feed: Feed) -> DataFrame:
-    """Every line that the feed has delivered, as `source_file` and `payload`."""
+    """Every line that the feed has delivered, as `source_file` and `payload`.
+
+    A wildcard that matches nothing gives no lines. A file or folder that is missing is an error.
+    """
     pattern = file_pattern(landing, feed)
-    if not has_match(spark, pattern) and has_match(spark, pattern.rpartition("/")[0] or "."):
+    folder, _, name = pattern.rpartition("/")
+    if "*" in name and not has_match(spark, pattern) and has_match(spark, folder or "."):
         return no_lines(spark)
     text = spark.read.options(**_TEXT_OPTIONS).text(pattern)
     return text.select(_file_name(), F.col("value").alias("payload"))

@@ -18,10 +18,11 @@ from blotter.operators.totals import SIGN, added
 from blotter.session import run_together
 from blotter.sources.archive import TradeArchive
 from blotter.sources.entries import Entries
+from blotter.sources.files import locate
 from blotter.sources.journal import Journal
 from blotter.sources.loads import LoadTable
 from blotter.sources.scratch import ScratchFolder, materialize, temporary_steps
-from blotter.sources.tables import IncompleteTableError
+from blotter.sources.tables import IncompleteTableError, Warehouse
 from tests.builders import data_files, frame, trade
 from tests.comparing import assert_same_rows, tuples, values
 
@@ -209,6 +210,15 @@ def test_steps_lie_in_shared_storage_and_are_freed_with_their_block(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_only_the_librarys_own_output_folders_go_at_exit(spark, tmp_path):
+    def was_doomed(folder: str) -> bool:
+        file_system, location = locate(spark, folder)
+        return file_system.cancelDeleteOnExit(location)
+
+    assert was_doomed(Warehouse(spark).folder)
+    assert not was_doomed(Warehouse(spark, str(tmp_path)).folder)
+
+
 @pytest.mark.parametrize("inner", ["", "..", "/elsewhere", "rows/../.."])
 def test_nothing_outside_a_scratch_folder_can_be_removed(spark, inner):
     with pytest.raises(ValueError, match="inside"):

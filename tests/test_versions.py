@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.functions.times import utc
+from blotter.operators import versions
 from blotter.operators.versions import UnknownVersionError
 from blotter.plans import time_travel
 from blotter.sources.scratch import ScratchFolder
@@ -59,6 +60,27 @@ def test_a_restore_is_a_new_version_and_keeps_all_earlier_ones(spark, table):
     ]
 
 
+def test_restores_of_restores_are_followed_through_the_log(spark, table):
+    table.restore(2)
+    appended = table.commit(frame(spark, "n bigint", [(80,)]))
+    table.restore(appended)
+    table.retain(1)
+    assert values(table.log().history(table.loads.read()), "total_rows")[:4] == [3, 3, 2, 2]
+    assert table.unneeded_folders() == [f"rows/batch_id={load}" for load in (3, 4, 5, 6)]
+
+
+def test_a_log_too_long_to_broadcast_shows_the_same(table, monkeypatch):
+    monkeypatch.setattr(versions, "_MAX_BROADCAST_LOADS", 0)
+    assert shown(table, 4) == SHOWN[4]
+
+
+def test_a_rollback_takes_a_table_and_a_target(spark, awkward_data, tmp_path):
+    totals = time_travel.rollback_to_version(spark, awkward_data, str(tmp_path), target=3)
+    table = VersionedTable(spark, str(tmp_path))
+    assert set(values(totals, "restored_version")) == {3}
+    assert_same_rows(table.read(), table.read(3))
+
+
 def test_a_load_that_stops_before_its_commit_never_shows(spark, table):
     table.loads.append(frame(spark, "n bigint, batch_id bigint", [(70, 7)]))
     assert shown(table) == SHOWN[6]
