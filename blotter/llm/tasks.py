@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -40,7 +41,7 @@ def ship_library(spark: SparkSession) -> None:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         folder = ScratchFolder(spark, "code")
-        path = join_path(folder.path, "blotter-executor-code.zip")
+        path = join_path(folder.path, f"blotter-{uuid.uuid4().hex}.zip")
         write_bytes(spark, path, contents.getvalue())
         folder.remove_at_exit()
         spark.sparkContext.addPyFile(path)
