@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.decimals import or_zero
 from blotter.operators.bloom import screen
-from blotter.operators.joins import among, lookup, restrict
+from blotter.operators.joins import among, lookup, restrict, salted_lookup
 from blotter.operators.ranking import Terms, first_per_key, top_per_key
 from blotter.operators.totals import SIGN, Totals, added, taken_back
 from blotter.sources.entries import BALANCE, ENTRY, Entries, Position
@@ -94,7 +94,7 @@ class Journal:
             reversals = self._scan(folders[1:], on_dates).where(F.col(SIGN) < 0)
             posted = self._standing(posted, reversals.select(*self.keys, _POSTED), matching)
         elif matching is not None:
-            posted = restrict(posted, matching)
+            posted = self._restricted(posted, matching)
         return posted.drop(SIGN, _POSTED)
 
     def screened(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ class Journal:
         is_reversed = or_zero("_reversed") > F.col(_POSTED)
         if matching is None or set(matching.columns) != set(self.keys):
             reversed_keys = reversals.groupBy(*self.keys).agg(last)
-            candidates = posted if matching is None else restrict(posted, matching)
+            candidates = posted if matching is None else self._restricted(posted, matching)
             return lookup(candidates, reversed_keys, self.keys, "left_anti", is_reversed)
 
         # Both tests share one join, as Spark splits no hot key between two joins on the same keys.
@@ -182,6 +182,13 @@ class Journal:
         )
         return lookup(posted, wanted, self.keys, "left_semi", ~is_reversed)
 
+    def _restricted(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Part of a key, such as an account, may hold a large table's bulk, so it is salted."""
+        if set(wanted.columns) == set(self.keys) or not self._is_large():
+            return restrict(rows, wanted)
+        spread = F.struct(*self.keys)
+        return salted_lookup(rows, wanted.distinct(), wanted.columns, spread, "left_semi")
+
     def _files_with(self, folders: Sequence[str], wanted: DataFrame) -> DataFrame:
         """All rows of the files that hold a wanted key. Spark has listed their names anyway."""
         rows = self._scan(folders, F.lit(True))
