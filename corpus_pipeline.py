@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from blotter.llm import bpe, decontamination, quality_classifier, secrets, simhash
 from blotter.llm.corpus import read_table
 from blotter.llm.jobs import QUALITY_HOLDOUT, SCORE_THRESHOLD
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import ScratchFolder, temporary_steps
+from blotter.sources.tables import Warehouse
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to `documents`.
+
+    Each result is stored as Parquet in the shared folder, and freed once the next one is.
+    """
+    work = ScratchFolder(spark, "corpus").remove_at_exit()
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        with temporary_steps():
+            docs = Warehouse(spark, work.path).write(name, stage(spark, docs, sf_dir))
+        if previous:
+            work.remove(previous)
+        previous = name
     return docs
