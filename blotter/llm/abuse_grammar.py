@@ -44,7 +44,8 @@ _ENGLISH = {
     Kind.END: "but however",
 }
 _MARKS = {**dict.fromkeys(".!?;\n", Kind.END), '"': Kind.QUOTE}
-_SPELLINGS = {"n't": " not", "n’t": " not", "N'T": " not", "“": '"', "”": '"'}
+# Contractions are spelled out, and a closing quotation mark moves into the clause that it closes.
+_RESPELLINGS = {"(?i)n['’]t": " not", "[“”]": '"', '([.!?])"': r'"\1'}
 
 _NEGATION_REACH = 3
 _NEGATED, _REPORTED = 0.05, 0.1
@@ -85,9 +86,9 @@ class ClauseScores(NamedTuple):
 
 def score_clauses(texts: pa.Array, lexicon: Lexicon) -> ClauseScores:
     """Weigh every clause of each text. Only one with an insult or a threat can weigh anything."""
-    for spelling, plain in _SPELLINGS.items():
-        if pc.any(pc.match_substring_regex(texts, spelling)).as_py():
-            texts = pc.replace_substring(texts, spelling, plain)
+    if pc.any(pc.match_substring_regex(texts, "['’\"“”]")).as_py():
+        for pattern, replacement in _RESPELLINGS.items():
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
     tokens = split_words(texts, "".join(_MARKS).encode())
     bounds = tokens.offsets.to_numpy()
     kinds = np.insert(lexicon.classify(tokens.values), bounds[1:], Kind.END)

@@ -115,12 +115,16 @@ def choose_terms(candidates: Mapping[str, Candidate]) -> list[str]:
         gain = say[places[term]] @ (1 + np.log(occurrences)) - cost
         return -gain, term.endswith(_STEM_MARK), -len(term), term
 
+    def adds_nothing(term: str, other: str) -> bool:
+        is_only_wider = _covers(term, other) and len(places[term]) == len(places[other])
+        return _covers(other, term) or is_only_wider
+
     waiting, chosen = [entry(term) for term in candidates], []
     heapify(waiting)
     while waiting and -waiting[0][0] >= _MIN_GAIN:
         stale = heappop(waiting)
         term = stale[-1]
-        if any(_covers(other, term) for other in chosen):
+        if any(adds_nothing(term, other) for other in chosen):
             continue
         if (current := entry(term)) != stale:
             heappush(waiting, current)

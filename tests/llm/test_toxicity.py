@@ -46,6 +46,7 @@ def test_the_clause_decides_what_an_insult_weighs():
         ("Kill the process", 0),
         ("I would never hurt you", 0.075),
         ("The sign read “you idiot”", 0.1),
+        ("“Fine.” You idiot", 1),
         ("Not now. You idiot", 1),
         ("It is not late but you are a moron", 1),
         ("Thank you\nkill the lights", 0),
@@ -73,6 +74,7 @@ def test_an_unknown_insult_is_learned_with_its_inflections_despite_copies(spark)
     known = [(key, int(key % 6 == 0)) for key, _ in rows + copies]
     labels = frame(spark, LABELS, [*known, (None, 1)])
     model = toxicity.train(documents(spark, rows + copies), labels)
+    assert {stem for stem in model.lexicon.stems if stem.startswith("z")} == {"zorbla"}
     unseen = [f"{prose(900, 30)} zorblaxen zorblaxi", prose(901), prose(0, 40)]
     scores = values(toxicity.score(documents(spark, enumerate(unseen)), model), "score")
     assert scores[0] > 0.5 > 0.3 > max(scores[1:])
