@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pyarrow as pa
@@ -70,4 +71,4 @@ def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if path.startswith("file:") or "://" not in path:
         local = os.path.abspath(path.removeprefix("file:"))
         return pyarrow.fs.LocalFileSystem(), local
-    return pyarrow.fs.FileSystem.from_uri(path)
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
