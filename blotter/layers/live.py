@@ -136,20 +136,22 @@ class LiveLayers:
             self.history.post(added(accounts.build_history(changed)), reached)
             return
 
-        touched, since, account = materialize(_earliest(changed)), F.col("_since"), ["account_id"]
-        held = materialize(self.history.read(matching=touched.select(*account)))
+        account, since = ["account_id"], F.col("_since")
+        touched = changed.select(*account)
+        held = self.history.read(matching=touched)
+        held = materialize(salted_lookup(held, _earliest(changed), account, "valid_from", "inner"))
         reaches = F.isnotnull("valid_from") & (F.isnull("valid_to") | (F.col("valid_to") >= since))
-        with_since = salted_lookup(held, touched, account, "valid_from", "inner")
-        anchors = materialize(with_since.where(reaches & (F.col("valid_from") < since)))
-        cuts = anchors.select(*account, since)
+        anchors = held.where(reaches & (F.col("valid_from") < since))
 
-        known = self.events.read(matching=touched.select(*account))
-        later = salted_lookup(known, cuts, account, "event_ts").where(
-            since.isNull() | (F.col("event_ts") >= since)
-        )
+        def from_anchor_on(rows: DataFrame, time: str, is_affected: Column) -> DataFrame:
+            cut = salted_lookup(rows, anchors.select(*account, since), account, time)
+            return cut.where(since.isNull() | is_affected)
+
+        known = self.events.read(matching=touched)
+        later = from_anchor_on(known, "event_ts", F.col("event_ts") >= since)
         openings = anchors.select(*account, *accounts.ATTRIBUTES, F.expr("valid_from AS event_ts"))
         events = materialize(later.unionByName(openings, allowMissingColumns=True))
-        outdated = salted_lookup(held, cuts, account, "valid_from").where(since.isNull() | reaches)
+        outdated = from_anchor_on(held.select(*_VERSION_KEYS), "valid_from", reaches)
         rebuilt = accounts.build_history(events)
         self.history.replace(outdated.select(*_VERSION_KEYS), rebuilt, reached)
 

@@ -90,21 +90,21 @@ class VersionLog:
         loaded = rows.groupBy("batch_id").agg(F.count("*").alias("added_rows"))
         own_rows = or_zero(F.when(F.isnull("restored_version"), F.col("added_rows")))
         sized = self.entries.join(loaded, "batch_id", "left").withColumn("added_rows", own_rows)
-        stretches = self._stretches(sized)
-        totals = (
-            _with_restored(stretches, stretches)
-            .groupBy(F.col("version").alias("batch_id"))
-            .agg(F.sum("stretch_rows").alias("total_rows"))
-        )
         added_rows = F.nvl2("restored_version", "total_rows", "added_rows")
         sizes = added_rows.alias("added_rows"), "total_rows"
         return (
-            stretches.join(totals, "batch_id")
+            self._with_totals(self._stretches(sized))
             .withColumnRenamed("batch_id", "snapshot_id")
             .select("committed_at", "snapshot_id", "parent_id", "operation", *sizes)
             .orderBy(F.desc("committed_at"), F.desc("snapshot_id"))
         )
 
+    def _with_totals(self, stretches: DataFrame) -> DataFrame:
+        if self.entries.where(F.isnotnull("restored_version")).isEmpty():
+            return stretches.withColumn("total_rows", F.col("stretch_rows"))
+        by_version = _with_restored(stretches, stretches).groupBy(F.expr("version AS batch_id"))
+        return stretches.join(by_version.agg(F.sum("stretch_rows").alias("total_rows")), "batch_id")
+
     @cached_property
     def _size(self) -> int:
         return self.entries.count()

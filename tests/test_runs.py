@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import shutil
 from decimal import Decimal
 from pathlib import Path
@@ -125,9 +126,11 @@ def test_reports_need_only_the_curated_and_audit_tables(spark, finished, warehou
 
 
 def test_a_run_takes_any_file_pattern_and_keeps_promoting_fields(warehouse, tmp_path):
-    patterns = ["--trades", f"{tmp_path}/t-*.log", "--accounts", f"{tmp_path}/a-*.log"]
-    (tmp_path / "t-1.log").write_text('{"trade_id": "T1", "urgent": true}')
+    patterns = ["--trades", f"{tmp_path}/t-*", "--accounts", f"{tmp_path}/a-*"]
+    (tmp_path / "t-1.gz").write_bytes(gzip.compress(b'{"trade_id": "T1", "urgent": true}'))
     cli.main(["run", *patterns, "--warehouse", warehouse.folder, "--promote", "urgent boolean"])
+    # The loaded file is deliberately corrupted, so opening it again would fail the update.
+    (tmp_path / "t-1.gz").write_text("not gzip")
     (tmp_path / "t-2.log").write_text('{"trade_id": "T2", "urgent": false}')
     cli.main(["update", *patterns, "--warehouse", warehouse.folder])
     refined = StoredLayers(warehouse).read(tables.SILVER_TRADES)
