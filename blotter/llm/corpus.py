@@ -22,7 +22,9 @@ def or_empty(column: Column | str) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """What a verdict is joined back on. It tells texts apart even where ids are null or repeat."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    # With the very type that a stored key has, a join needs no cast and its shuffle can be reused.
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 @dataclass(frozen=True)

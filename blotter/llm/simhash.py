@@ -69,13 +69,15 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """One row, unchanged, of each component of `near_duplicate_groups`: that of the smallest id.
 
-    Null ids come last. Rows that tie on the id are told apart by a hash of their contents.
+    Null ids come last. Rows that tie on the id are told apart by their contents. The texts are
+    shuffled once.
     """
     _, groups = _grouped(docs, simhash)
     keepers = groups.select(F.col("first").alias("row")).distinct()
     packed = docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc"))
-    copy = F.row_number().over(Window.partitionBy("row").orderBy(F.xxhash64(F.to_json("doc"))))
-    kept = packed.join(keepers, "row", "left_semi").withColumn("copy", copy)
+    other_columns = F.to_json(F.col("doc").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy("row").orderBy(other_columns))
+    kept = packed.join(keepers, "row").withColumn("copy", copy)
     return kept.where(F.col("copy") == 1).select("doc.*")
 
 

@@ -18,7 +18,7 @@ from blotter.llm.simhash import (
     lane_masks,
     near_duplicate_groups,
 )
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.llm.texts import ODD_ROWS, documents, prose
 
 
@@ -93,5 +93,10 @@ def test_one_row_of_each_group_stays_unchanged(spark, odd_docs):
     assert_same_rows(result, documents(spark, kept))
 
 
+def test_dropping_shuffles_the_texts_once(strained):
+    plan = plan_of(drop_near_duplicates(documents(strained, [(1, "a"), (2, "a")])))
+    assert len(re.findall(r"\) Exchange\nInput.*\bdoc#", plan)) == 1
+
+
 def test_no_documents_give_no_groups(no_docs):
     assert tuples(near_duplicate_groups(no_docs)) == []
