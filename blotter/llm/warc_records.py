@@ -19,6 +19,8 @@ _ANY_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION.pattern)
 _LONGEST_START = len(b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_ALGORITHMS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512")
+# Keeps false starts cheap. The header that opens a file or a gzip member may be longer.
 _MAX_HEADER_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
 _WINDOW_BYTES = 4 << 20
@@ -55,11 +57,12 @@ def labelled_digest(contents: bytes) -> str:
 
 
 def hex_digest(labelled: str) -> str | None:
-    """The value of a digest header in lower-case hex, whether it was hex or base 32."""
-    algorithm, _, value = labelled.partition(":")
+    """The value of a digest header in lower-case hex, from hex or base 32; None if unreadable."""
+    algorithm, value = _algorithm(labelled), labelled.partition(":")[2]
+    if not algorithm:
+        return None
     try:
-        size = hashlib.new(algorithm.lower().replace("-", "")).digest_size
-        if len(value) == 2 * size and not value.endswith("="):
+        if len(value) == 2 * hashlib.new(algorithm).digest_size and not value.endswith("="):
             return bytes.fromhex(value).hex()
         return base64.b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
     except ValueError:
@@ -161,7 +164,7 @@ def _read_record(window: _Window, start: int, max_bytes: int) -> Record:
     if not _VERSION.match(head):
         raise _Damaged("no version line")
     if _BLANK_LINE not in head:
-        head = window.read(start, _MAX_HEADER_BYTES)
+        head = window.read(start, _MAX_HEADER_BYTES if start else max_bytes)
     head, ended, _ = head.partition(_BLANK_LINE)
     if not ended:
         raise _Damaged("unterminated header")
@@ -174,13 +177,18 @@ def _read_record(window: _Window, start: int, max_bytes: int) -> Record:
     block = window.read(block_start, length)
     if window.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("wrong length")
-    algorithm = headers.get("warc-block-digest", "").partition(":")[0].lower().replace("-", "")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm := _algorithm(headers.get("warc-block-digest", "")):
         if hashlib.new(algorithm, block).hexdigest() != hex_digest(headers["warc-block-digest"]):
             raise _Damaged("wrong block digest")
     return Record(start, block_start + length + len(_BLANK_LINE), headers, block)
 
 
+def _algorithm(labelled: str) -> str | None:
+    """The algorithm that a digest header names, if it is a known one."""
+    name = labelled.partition(":")[0].lower().replace("-", "")
+    return name if name in _ALGORITHMS else None
+
+
 def _parse_headers(head: bytes) -> dict[str, str]:
     headers, name = {}, None
     for line in head.decode(errors="replace").split("\r\n")[1:]:

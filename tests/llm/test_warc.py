@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from blotter.llm import jobs, warc, warc_records
 from blotter.llm.warc_records import Gap, Record, salvage, serialize
 from tests.builders import frame
-from tests.comparing import assert_same_rows, records, tuples
+from tests.comparing import assert_same_rows, records, tuples, values
 from tests.llm.texts import prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -118,6 +118,22 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path):
     assert saved == {key: prose(key) for key in range(1, 30)}
 
 
+def test_an_unreadable_payload_digest_does_not_stop_the_reader(spark, tmp_path):
+    digests = ["sh\x00a1:00", "sha1:ü", "unknown:00", f"SHA-1:{'AB' * 20}"]
+    revisits = ({**HEADERS, "WARC-Type": "revisit", "WARC-Payload-Digest": d} for d in digests)
+    archive = tmp_path / "revisits.warc"
+    archive.write_bytes(b"".join(serialize(fields, b"", compressed=False) for fields in revisits))
+    found = warc.read_archives(frame(spark, "path string", [(str(archive),)]))
+    assert values(found, "payload_digest") == [None, None, None, "ab" * 20]
+
+
+def test_a_page_with_a_very_long_url_is_read_back(spark, tmp_path):
+    url = "data:text/html," + "x" * (2 << 20)
+    warc.write_archives(frame(spark, PAGES, [(1, url, "a"), (2, url, "b")]), str(tmp_path))
+    found = warc.read_archives(warc.written_archives(spark, str(tmp_path)))
+    assert_same_rows(found.select("page_id", "url"), [(1, url), (2, url)])
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, []), str(tmp_path))
     assert tuples(warc.read_archives(warc.written_archives(spark, str(tmp_path)))) == []
