@@ -5,25 +5,28 @@ Words are lower-cased runs of letters and digits, so case, punctuation and spaci
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import row_key
-from blotter.llm.expressions import covered_length, indices, let
 from blotter.llm.strings import GOLDEN_GAMMA, hash_strings, mix, nest, split_words
-from blotter.llm.tasks import map_texts
+from blotter.llm.tasks import map_batches, map_texts
 from blotter.operators.joins import lookup, salted_lookup
 from blotter.operators.ranking import first_per_key
 from blotter.sources.scratch import materialize
 
-_SEEDED = "words array<string>, seeds array<struct<seed: long, position: int>>"
+_SEEDED = "words array<string>, seeds array<struct<seed: long, before: long, places: array<int>>>"
+_BYTES_PER_SEED = 96
+# So many pairs of words are compared at once.
+_STRIPE_WORDS = 1 << 18
 _PROBES = 4
 _FILTER_BITS_PER_SEED = 128
 _MAX_FILTER_BITS = 1 << 29
@@ -59,9 +62,13 @@ class SpacedSeeds:
     def of(
         self, words: pa.ListArray, wanted: Callable[[np.ndarray], np.ndarray] | None = None
     ) -> pa.ListArray:
-        """The `seed` of every mask at every word `position`; `wanted` picks seeds by index."""
+        """Each text's seeds under every mask; `wanted` picks seeds by index.
+
+        An entry lists the `places` that have one `seed`, and one seed `before` it: that of the same
+        mask a word earlier, or null at the first word.
+        """
         hashes, bounds = hash_strings(words.values), words.offsets.to_numpy()
-        all_seeds, all_starts = [], []
+        keys, found = ["text", "seed", "before"], []
         for number, mask in enumerate(self.masks):
             seeds = np.full(max(len(hashes) - len(mask) + 1, 0), number, np.uint64)
             for place in (place for place, bit in enumerate(mask) if bit == "1"):
@@ -70,32 +77,33 @@ class SpacedSeeds:
             seeds = mix(seeds)
             starts = wanted(seeds) if wanted else np.arange(len(seeds))
             starts = starts[starts + len(mask) <= bounds[np.searchsorted(bounds, starts, "right")]]
-            all_seeds.append(seeds[starts])
-            all_starts.append(starts)
-        order = np.argsort(starts := np.concatenate(all_starts), kind="stable")
-        first_seeds = np.searchsorted(starts[order], bounds)
-        positions = starts[order] - np.repeat(bounds[:-1], np.diff(first_seeds))
-        fields = [np.concatenate(all_seeds)[order].view(np.int64), positions.astype(np.int32)]
-        return nest(pa.StructArray.from_arrays(fields, ["seed", "position"]), first_seeds)
-
-    def overlap(self, doc_words: Column, item_words: Column, shift: Column) -> Column:
-        """How many words of an item lie in tolerated windows, when it is laid at `shift`."""
-        size = F.size(item_words)
-        width = F.least(size, F.lit(self.window))
-        allowed = F.when(size >= self.window, self.substitutions).otherwise(0)
-        # Beyond the document's ends this is null, and so is every window that reaches there.
-        differs = F.transform(
-            item_words, lambda word, at: (word != F.get(doc_words, shift + at)).cast("int")
-        )
-
-        def tolerated(replaced: Column) -> Column:
-            def in_window(start: Column) -> Column:
-                places = F.sequence(start, start + width - 1)
-                return F.aggregate(places, F.lit(0), lambda total, at: total + replaced[at])
-
-            return F.filter(indices(size - width + 1), lambda start: in_window(start) <= allowed)
-
-        return covered_length(let(differs, tolerated), width)
+            texts, signed = np.searchsorted(bounds, starts, "right") - 1, seeds.view(np.int64)
+            places = (starts - bounds[texts]).astype(np.int32)
+            before = pa.array(signed[starts - 1], mask=places == 0)
+            found.append(pa.table([texts, signed[starts], before, places], [*keys, "place"]))
+        groups = pa.concat_tables(found).group_by(keys, use_threads=False)
+        listed = groups.aggregate([("place", "list")]).sort_by("text")
+        fields = [listed[name].combine_chunks() for name in ("seed", "before", "place_list")]
+        first_entries = np.searchsorted(listed["text"].to_numpy(), np.arange(len(bounds)))
+        return nest(pa.StructArray.from_arrays(fields, ["seed", "before", "places"]), first_entries)
+
+    def overlap(self, passage: np.ndarray, item: np.ndarray, shifts: np.ndarray) -> int:
+        """The most words of an item that lie in tolerated windows, laid at any one of `shifts`.
+
+        Words are given as codes that are not negative.
+        """
+        width = min(len(item), self.window)
+        allowed = self.substitutions if width == self.window else 0
+        outside = np.full(len(item), -1, passage.dtype)
+        laid = sliding_window_view(np.concatenate([outside, passage, outside]), len(item))
+        most, height = 0, max(_STRIPE_WORDS // len(item), 1)
+        for top in range(0, len(shifts), height):
+            beneath = laid[shifts[top : top + height] + len(item)]
+            # One word beyond the passage's ends is enough to rule a window out.
+            replaced = np.where(beneath < 0, allowed + 1, beneath != item)
+            tolerated = np.pad(_window_sums(replaced, width) <= allowed, [(0,), (width - 1,)])
+            most = max(most, np.count_nonzero(_window_sums(tolerated, width), axis=1).max())
+        return most
 
 
 def contamination_report(
@@ -108,7 +116,8 @@ def contamination_report(
 
     `benchmark` has `item_id` and `text`. `overlap_words` is the size of the largest overlap. The
     corpus is read once, and only documents with a seed of the benchmark go on to the join. The
-    benchmark is broadcast up to `max_broadcast_bytes`, and joined by a salted shuffle beyond.
+    benchmark is broadcast up to `max_broadcast_bytes`, and joined by a salted shuffle beyond. Of a
+    run of hits only the first is followed up, so repetitive texts do not pair all their places.
 
     Null and empty texts, on either side, overlap nothing. Items with the same words count as one,
     under the smallest id. Documents with null ids and repeated ones each get their row. With an
@@ -176,31 +185,64 @@ def _search(
 ) -> tuple[DataFrame, DataFrame]:
     """Every document's `row` key, and `row`, `item_id` and `overlap_words` of every overlap."""
     items = _seeded_items(benchmark, seeds)
-    item_seeds = items.select("item", F.inline("seeds").alias("seed", "item_position"))
-    n_seeds, word_bytes = items.agg(
-        F.sum(F.size("seeds")), F.sum(F.octet_length(F.array_join("words", "")))
+    item_seeds = items.select("item", F.inline("seeds").alias("seed", "item_before", "item_places"))
+    n_words, word_bytes = items.agg(
+        F.sum(F.size("words")), F.sum(F.octet_length(F.array_join("words", "")))
     ).first()
-    is_small = 64 * (n_seeds or 0) + (word_bytes or 0) <= max_broadcast_bytes
+    n_seeds = len(seeds.masks) * (n_words or 0)
+    is_small = _BYTES_PER_SEED * n_seeds + (word_bytes or 0) <= max_broadcast_bytes
 
     def with_benchmark(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         if is_small:
             return rows.join(F.broadcast(table), key)
         return salted_lookup(rows, table, [key], "row", "inner")
 
-    screened = _screened(docs, seeds, _SeedFilter(item_seeds, n_seeds or 0))
-    hits = with_benchmark(screened.select("row", F.inline("seeds")), item_seeds, "seed")
-    shift = F.col("position") - F.col("item_position")
-    alignments = hits.select("row", "item", shift.alias("shift")).distinct()
+    screened = _screened(docs, seeds, _SeedFilter(item_seeds, n_seeds))
+    alignments = (
+        with_benchmark(screened.select("row", F.inline("seeds")), item_seeds, "seed")
+        # If the seeds before agree as well, they are a hit too, and one with the same shift.
+        .where(F.coalesce(F.col("before") != F.col("item_before"), F.lit(True)))
+        .select("row", "item", F.explode("places").alias("place"), "item_places")
+        .select("row", "item", "place", F.explode("item_places").alias("item_place"))
+        .groupBy("row", "item")
+        .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
+    )
     item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
     suspects = screened.where(F.isnotnull("words")).select("row", "words").dropDuplicates(["row"])
-    overlap = seeds.overlap(F.col("words"), F.col("item_words"), F.col("shift"))
-    verified = (
-        with_benchmark(alignments, item_words, "item")
-        .join(suspects, "row")
-        .groupBy("row", "item_id")
-        .agg(F.max(overlap).alias("overlap_words"))
-    )
-    return screened, verified.where(F.col("overlap_words") > 0)
+    pairs = with_benchmark(alignments, item_words, "item").join(suspects, "row")
+    return screened, _verified(pairs, seeds).where(F.col("overlap_words") > 0)
+
+
+def _verified(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Compare each item, at the `shifts` of its hits, with the document's words around them."""
+    start = F.greatest(F.array_min("shifts"), F.lit(0))
+    length = F.array_max("shifts") + F.size("item_words") - start
+    passages = pairs.withColumns({"start": start, "words": F.slice("words", start + 1, length)})
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [batch["words"], batch["item_words"]]
+            codes = pa.concat_arrays([side.flatten() for side in sides]).dictionary_encode().indices
+            ends = np.cumsum([side.value_lengths().to_numpy() for side in sides])
+            coded = np.split(codes.to_numpy(), ends)
+            sizes = [
+                seeds.overlap(passage, item, shifts.values.to_numpy() - first.as_py())
+                for passage, item, shifts, first in zip(
+                    coded, coded[len(batch) :], batch["shifts"], batch["start"]
+                )
+            ]
+            keys = batch.select(["row", "item_id"])
+            yield keys.append_column("overlap_words", pa.array(sizes, pa.int32()))
+
+    schema = pairs.select("row", "item_id").schema.add("overlap_words", "integer")
+    return map_batches(passages, verify, schema)
+
+
+def _window_sums(rows: np.ndarray, width: int) -> np.ndarray:
+    """The sum of every `width` neighbours in each row."""
+    totals = np.zeros((len(rows), rows.shape[1] + 1), np.int32)
+    np.cumsum(rows, axis=1, out=totals[:, 1:])
+    return totals[:, width:] - totals[:, :-width]
 
 
 def _seeded_items(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -40,8 +41,8 @@ def overlap_by_brute_force(doc: list[str], item: list[str]) -> int:
     return max(map(len, covered.values()), default=0)
 
 
-def report_by_brute_force(doc_id: int, text: str) -> tuple:
-    sizes = {key: overlap_by_brute_force(words(text), words(item)) for key, item in DISTINCT}
+def report_by_brute_force(doc_id: int, text: str, items: list[tuple] = DISTINCT) -> tuple:
+    sizes = {key: overlap_by_brute_force(words(text), words(item)) for key, item in items}
     found = sorted(key for key, size in sizes.items() if size)
     return doc_id, bool(found), len(found), found, max(sizes.values())
 
@@ -70,6 +71,24 @@ def test_every_tolerated_overlap_is_found_and_no_other(spark, strained, monkeypa
     assert_same_rows(report, [report_by_brute_force(*row) for row in rows])
 
 
+def test_texts_of_few_distinct_words_match_brute_force(spark):
+    random = Random(0)
+
+    def stutter() -> str:
+        phrases = (random.choices("abc", k=random.randint(1, 4)) for _ in range(4))
+        return " ".join(word for phrase in phrases for word in phrase * random.randint(1, 8))
+
+    items = list(enumerate(dict.fromkeys(stutter() for _ in range(8))))
+    rows = [(key, stutter()) for key in range(80)]
+    report = contamination_report(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(report, [report_by_brute_force(*row, items) for row in rows])
+
+
+def test_one_word_repeated_on_both_sides_is_not_paired_place_by_place(spark):
+    docs, items = documents(spark, [(1, "0 " * 50_000)]), benchmark(spark, [(7, "0 " * 1000)])
+    assert tuples(contamination_report(docs, items)) == [(1, True, 1, [7], 1000)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SpacedSeeds(masks=("111111",))
