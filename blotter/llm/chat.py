@@ -11,6 +11,8 @@ from blotter.llm.corpus import or_empty
 from blotter.llm.expressions import running
 from blotter.session import shuffle_partitions
 
+_TURNS_PER_TASK = 128
+
 
 @dataclass(frozen=True)
 class Template:
@@ -76,7 +78,7 @@ def expand(
     template: Template = Template(),
     target_role: str = "assistant",
     keep_unanswered: bool = False,
-    turns_per_task: int = 128,
+    turns_per_task: int = _TURNS_PER_TASK,
 ) -> DataFrame:
     """One example per reply: all earlier turns as context, and only that reply under the loss.
 
@@ -93,45 +95,8 @@ def expand(
     Null roles and texts are empty. Turns without a number come last, ties go by role and then
     text, and repeated rows are separate turns. Null ids form one conversation. No rows give none.
     """
-    ordered = F.struct(
-        F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(ordered)).alias("all"))
-
-    def formatted(turn: Column) -> Column:
-        text = template.escape(turn["text"])
-        return F.struct(
-            template.render(template.escape(turn["role"]), text).alias("rendered"),
-            F.when(turn["role"] == target_role, F.length(text)).alias("reply_chars"),
-        )
-
-    def stop(end: Column, at: Column) -> Column:
-        reply_chars = parts[at]["reply_chars"].alias("reply_chars")
-        return F.struct((at + 1).alias("n_turns"), end.alias("end"), reply_chars)
-
-    parts, length = F.col("parts"), F.col("length")
-    ends = running(F.transform(parts, lambda part: F.length(part["rendered"])))
-    rendered = conversations.select(
-        "conv_id", F.size("all").alias("length"), F.transform("all", formatted).alias("parts")
-    ).select(
-        "conv_id",
-        length,
-        F.array_join(parts["rendered"], "").alias("whole"),
-        F.transform(ends, stop).alias("stops"),
-    )
-    at_each_turn = _spread(rendered, turns_per_task).select(
-        "conv_id", "whole", length, F.inline_outer("stops")
-    )
-    is_whole, reply_chars = F.col("n_turns") == length, F.col("reply_chars")
-    loss_end = F.col("end") - len(template.closing)
-    return at_each_turn.where(reply_chars.isNotNull() | is_whole & F.lit(keep_unanswered)).select(
-        "conv_id",
-        "n_turns",
-        is_whole.alias("is_whole"),
-        F.left("whole", "end").alias("text"),
-        (loss_end - F.coalesce(reply_chars, F.lit(0))).alias("loss_start"),
-        loss_end.alias("loss_end"),
-    )
+    short, long = _examples(turns, template, target_role, keep_unanswered, turns_per_task)
+    return short.unionByName(long)
 
 
 def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame:
@@ -166,17 +131,87 @@ def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame
     )
 
 
-def _spread(conversations: DataFrame, turns_per_task: int) -> DataFrame:
-    """Deal the `stops` of long conversations out in portions; short ones stay where they are."""
+def round_trip(
+    turns: DataFrame, template: Template = Template(), target_role: str = "assistant"
+) -> DataFrame:
+    """`read_back` of all that `expand` makes of the turns, unanswered ones included.
+
+    The examples of a short conversation already lie together. Reading them apart from those of
+    the long ones spares them a second shuffle.
+    """
+    short, long = _examples(turns, template, target_role, True, _TURNS_PER_TASK)
+    return read_back(short, template).unionByName(read_back(long, template))
+
+
+def _examples(
+    turns: DataFrame,
+    template: Template,
+    target_role: str,
+    keep_unanswered: bool,
+    turns_per_task: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of short conversations, cut in place, and of long ones, cut in portions."""
+    conversations = _rendered(turns, template, target_role)
     is_long = F.col("length") > turns_per_task
+    short, long = conversations.where(~is_long), conversations.where(is_long)
+    portions = _spread(long, turns_per_task)
+    return _cut(short, template, keep_unanswered), _cut(portions, template, keep_unanswered)
+
+
+def _rendered(turns: DataFrame, template: Template, target_role: str) -> DataFrame:
+    """Each conversation's `length` in turns, its `whole` text, and the `stops` where turns end."""
+    ordered = F.struct(
+        F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
+    )
+    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(ordered)).alias("all"))
+
+    def formatted(turn: Column) -> Column:
+        text = template.escape(turn["text"])
+        return F.struct(
+            template.render(template.escape(turn["role"]), text).alias("rendered"),
+            F.when(turn["role"] == target_role, F.length(text)).alias("reply_chars"),
+        )
+
+    def stop(end: Column, at: Column) -> Column:
+        reply_chars = parts[at]["reply_chars"].alias("reply_chars")
+        return F.struct((at + 1).alias("n_turns"), end.alias("end"), reply_chars)
+
+    parts = F.col("parts")
+    ends = running(F.transform(parts, lambda part: F.length(part["rendered"])))
+    return conversations.select(
+        "conv_id", F.size("all").alias("length"), F.transform("all", formatted).alias("parts")
+    ).select(
+        "conv_id",
+        "length",
+        F.array_join(parts["rendered"], "").alias("whole"),
+        F.transform(ends, stop).alias("stops"),
+    )
+
+
+def _spread(conversations: DataFrame, turns_per_task: int) -> DataFrame:
+    """Deal the `stops` out in portions, each with the text up to its last stop."""
     firsts = F.explode(F.sequence(F.lit(1), F.col("length"), F.lit(turns_per_task)))
-    portions = (
-        conversations.where(is_long)
-        .withColumn("first", firsts)
+    return (
+        conversations.withColumn("first", firsts)
         .withColumn("stops", F.slice("stops", "first", turns_per_task))
+        .withColumn("whole", F.left("whole", F.element_at("stops", -1)["end"]))
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
     )
-    return conversations.where(~is_long).unionByName(portions.drop("first"))
+
+
+def _cut(conversations: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
+    """The example that ends at each of the `stops` that closes a reply."""
+    at_each_turn = conversations.select("conv_id", "whole", "length", F.inline_outer("stops"))
+    is_whole, reply_chars = F.col("n_turns") == F.col("length"), F.col("reply_chars")
+    loss_end = F.col("end") - len(template.closing)
+    return at_each_turn.where(reply_chars.isNotNull() | is_whole & F.lit(keep_unanswered)).select(
+        "conv_id",
+        "n_turns",
+        is_whole.alias("is_whole"),
+        F.left("whole", "end").alias("text"),
+        (loss_end - F.coalesce(reply_chars, F.lit(0))).alias("loss_start"),
+        loss_end.alias("loss_end"),
+    )
 
 
 def _reference(character: str) -> str:

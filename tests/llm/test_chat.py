@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.chat import Template, expand, read_back
+from blotter.llm.chat import Template, expand, read_back, round_trip
 from tests.builders import frame
 from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.llm.texts import prose, with_clashes
@@ -59,6 +59,14 @@ def test_any_conversation_reads_back_exactly(spark, template):
     result = read_back(expand(turns(spark, rows), template, keep_unanswered=True), template)
     assert not re.search("Python|Arrow", plan_of(result))
     assert_same_rows(result.drop("formatted_chars"), plain_read_back(rows))
+    assert_same_rows(round_trip(turns(spark, rows), template), result)
+
+
+def test_only_the_examples_of_long_conversations_are_shuffled_to_be_read_back(spark):
+    plan = plan_of(round_trip(turns(spark, [(1, 0, "assistant", "ok")])))
+    short_side = [line for line in plan.splitlines() if line.startswith("   :")]
+    assert sum("Exchange" in line for line in short_side) == 1
+    assert not re.search("Python|Arrow", plan)
 
 
 def test_a_long_conversation_is_expanded_in_several_tasks(spark):
@@ -70,6 +78,7 @@ def test_a_long_conversation_is_expanded_in_several_tasks(spark):
 
 def test_no_turns_give_no_examples(spark):
     assert tuples(read_back(expand(turns(spark, [])))) == []
+    assert tuples(round_trip(turns(spark, []))) == []
 
 
 @pytest.mark.parametrize("markers", [("", "|", "$"), ("## ", "|", "$"), ("<a", "<ab", "$")])
