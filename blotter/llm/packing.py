@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import file_sets
-from blotter.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from blotter.llm.bpe import BytePairCodec
 from blotter.llm.strings import cut, flat_bytes, nest
 from blotter.llm.tasks import map_batches, map_texts
 from blotter.sources.files import join_path
@@ -145,8 +145,9 @@ class _CompiledMerge:
     """Merges a pre-token in tiktoken's compiled code, as tokenizing is most of packing's cost."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
+        # Pre-tokens are cut already, and the split pattern overflows on a long run of blanks.
         self._encoding = tiktoken.Encoding(
-            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "packing", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
         )
 
     def __call__(self, piece: bytes) -> list[int]:

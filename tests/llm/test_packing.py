@@ -5,11 +5,12 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm import packing
+from blotter.llm import bpe, packing
 from blotter.llm.__main__ import main
 from blotter.sources.tables import IncompleteTableError
 from tests.comparing import assert_same_rows, records, tuples, values
@@ -61,6 +62,15 @@ def test_no_token_of_any_row_is_lost(spark, odd_docs, ranks, library_encoding, t
         assert ((np.diff(positions) == 1) | (positions[:, 1:] == 0)).all()
 
 
+def test_millions_of_blanks_in_a_row_are_packed(spark, ranks, tmp_path):
+    text = " " * 3_000_000 + "x"
+    packing.write_packed(documents(spark, [(1, text)]), ranks, str(tmp_path))
+    rows = tuples(packing.read_packed(spark, str(tmp_path)), ["doc_offsets", "input_ids"])
+    ids = np.frombuffer(b"".join(row for _, row in sorted(rows)), "<u2")
+    (decoded,) = bpe.BytePairCodec(ranks).decode(pa.array([ids[ids < len(ranks)]]))
+    assert decoded.as_py() == text.encode()
+
+
 def test_packing_is_tight_and_independent_of_partitioning(spark, ranks, tmp_path):
     docs = documents(spark, [(seed, prose(seed, words=seed % 90)) for seed in range(400)])
     first, again = (
