@@ -208,7 +208,8 @@ def _spans(text: Column, model: RandomnessModel, measure: Callable[[Column], Col
 
     def unpacked(spans: Column, kind: Column) -> Column:
         def fields(span: Column) -> Column:
-            start, end = F.shiftright(span, 32), span.bitwiseAND((1 << 32) - 1)
+            start = F.shiftright(span, 32)
+            end = start + span.bitwiseAND((1 << 32) - 1)
             return F.struct(start, kind, end).cast("struct<start: int, kind: int, end: int>")
 
         return F.transform(spans, fields)
@@ -228,10 +229,11 @@ def _located(
     measure: Callable[[Column], Column],
     accepts: Callable[[Column], Column] | None = None,
 ) -> Column:
-    """The accepted secrets of one shape, each as start * 2**32 + end.
+    """The accepted secrets of one shape, each as start * 2**32 + length.
 
     Spark reports no offsets of matches. They are summed from the lengths of the matches and of the
-    gaps between them, which is done only for the few texts that hold a secret.
+    gaps between them, which is done only for the few texts that hold a secret. Its set functions
+    hash a long by the exclusive-or of the halves, in which a start and an end would cancel.
     """
 
     def accepted_length(secret: Column) -> Column:
@@ -242,7 +244,7 @@ def _located(
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(lengths))
         steps = F.zip_with(gaps, matches(text, shape.pattern), lambda g, m: measure(g) + measure(m))
         spans = F.zip_with(
-            running(steps), lengths, lambda end, n: F.shiftleft((end - n).cast("long"), 32) + end
+            running(steps), lengths, lambda end, n: F.shiftleft((end - n).cast("long"), 32) + n
         )
         found = F.exists(lengths, lambda length: length.isNotNull())
         return F.when(found, F.array_compact(spans)).otherwise(F.array().cast("array<long>"))

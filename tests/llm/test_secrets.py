@@ -91,6 +91,13 @@ def test_redaction_hides_overlapping_secrets_and_changes_nothing_else(spark, no_
     assert lengths == [None] * len(ODD_ROWS) + list(map(len, redacted.values()))
 
 
+def test_a_text_of_nothing_but_secrets_is_scanned_whole(spark, model):
+    line, count = "é token=madeup123 ", 150_000
+    (spans,) = values(secrets.find_secrets(documents(spark, [(1, line * count)]), model), "spans")
+    starts = range(line.index("madeup"), len(line) * count, len(line))
+    assert spans == [{"kind": "assign", "start": start, "end": start + 9} for start in starts]
+
+
 def test_a_model_without_samples_finds_nothing(spark):
     samples = frame(spark, "sample string, is_random boolean", [(None, True), ("unlabelled", None)])
     assert not any(secrets.train(samples).ratios)
