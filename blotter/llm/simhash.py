@@ -144,19 +144,27 @@ def lane_masks(count: int, simhash: SimHash) -> list[int]:
 
 
 def compare_tiles(one: np.ndarray, other: np.ndarray, radius: int) -> np.ndarray:
-    """A spanning forest of the links between two tiles, as two rows of fingerprints."""
-    nodes, places = np.unique(np.concatenate([one, other]), return_inverse=True)
-    roots = np.arange(len(nodes))
+    """A spanning forest of the links between two tiles, as two rows of fingerprints.
+
+    The tiles are either one and the same or have no fingerprint in common.
+    """
+    offset = 0 if one[0] == other[0] else len(one)
+    roots, has_links = np.arange(offset + len(other)), False
     rows, columns = one.view(np.uint64)[:, None], other.view(np.uint64)
     height = max(_STRIPE_WORDS // len(other), 1)
     differences = np.empty((min(height, len(one)), len(other)), np.uint64)
     for top in range(0, len(one), height):
         stripe = rows[top : top + height]
         distances = np.bitwise_count(np.bitwise_xor(stripe, columns, differences[: len(stripe)]))
-        if distances.min() <= radius:
-            row, column = np.divmod(np.flatnonzero(distances <= radius), len(other))
-            _unite(roots, places[top + row], places[len(one) + column])
-    linked = roots != np.arange(len(nodes))
+        is_close = distances <= radius
+        # Within one tile, each fingerprint is also close to itself.
+        if np.count_nonzero(is_close) > (0 if offset else len(stripe)):
+            row, column = np.divmod(np.flatnonzero(is_close), len(other))
+            _unite(roots, top + row, offset + column)
+            has_links = True
+    if not has_links:
+        return np.empty((2, 0), one.dtype)
+    nodes, linked = np.concatenate([one[:offset], other]), roots != np.arange(len(roots))
     return np.stack([nodes[linked], nodes[roots[linked]]])
 
 

@@ -83,6 +83,8 @@ def test_linked_fingerprints_always_share_a_lane(count):
 def test_a_crowd_of_near_copies_gives_one_link_each():
     crowd = np.array([1 << a | 1 << b for a in range(63) for b in range(a)])
     assert compare_tiles(crowd, crowd, radius=4).shape == (2, len(crowd) - 1)
+    assert compare_tiles(crowd[:900], crowd[900:], radius=4).shape == (2, len(crowd) - 1)
+    assert compare_tiles(crowd, crowd, radius=1).shape == (2, 0)
 
 
 def test_one_row_of_each_group_stays_unchanged(spark, odd_docs):
