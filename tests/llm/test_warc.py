@@ -7,12 +7,15 @@ import gzip
 import hashlib
 from itertools import accumulate
 
+import duckdb
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm import jobs, warc, warc_records
+from blotter.llm.corpus import read_table
 from blotter.llm.warc_records import Gap, Record, salvage, serialize
+from blotter.statements import statement
 from tests.builders import frame
 from tests.comparing import assert_same_rows, records, tuples, values
 from tests.llm.texts import prose, with_clashes
@@ -28,6 +31,12 @@ def salvaged(archive: bytes, max_bytes: int = 1 << 20) -> list[Record | Gap]:
     return list(salvage(pa.BufferReader(archive), max_bytes))
 
 
+def stated_records(pages: pa.Table) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.register("pages", pages)
+        return connection.sql(statement("archived_pages")).fetchall()
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.booleans(), st.integers(0, 4), st.floats(0, 0.99), st.sampled_from(HARMS))
 def test_damage_costs_only_the_record_that_it_hits(compressed, victim, where, harm):
@@ -101,6 +110,13 @@ def test_large_equal_payloads_revisit_the_last_page(strained, tmp_path):
         return key, len(payload), hashlib.sha1(payload).hexdigest(), *kind, None
 
     assert_same_rows(jobs.archived_pages(strained, str(tmp_path)), [expected(*row) for row in rows])
+    stated = stated_records(frame(strained, PAGES, rows).toArrow())
+    assert_same_rows(stated, [expected(*row) for row in rows])
+
+
+def test_the_sample_pages_match_the_statement(spark, medium_data):
+    pages = read_table(spark, medium_data, "pages").toArrow()
+    assert_same_rows(jobs.archived_pages(spark, medium_data), stated_records(pages))
 
 
 def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path):
