@@ -18,11 +18,11 @@ from blotter.statements import statement
 from tests.builders import TABLES
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
