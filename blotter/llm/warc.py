@@ -90,21 +90,27 @@ def written_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(
-    archives: DataFrame, with_payload: bool = True, max_record_bytes: int = 256 << 20
+    archives: DataFrame,
+    with_payload: bool = True,
+    max_record_bytes: int = 256 << 20,
+    part_bytes: int = 2 << 30,
 ) -> DataFrame:
     """A row per sound record, and per quarantined gap, of the files in the column `path`.
 
-    Files are streamed, each by one task. Every row has the `start` and `end` of its bytes. A gap
-    has the `record_type` 'gap' and a `problem`, and is logged as well. A revisit has no `payload`,
-    but the size and digest of the one that it stands for. `page_id` and `refers_to` are null in
-    archives of other writers. Null paths and empty files give no rows.
+    Every row has the `start` and `end` of its bytes. A gap has the `record_type` 'gap' and a
+    `problem`, and is logged as well. A revisit has no `payload`, but the size and digest of the one
+    that it stands for. `page_id` and `refers_to` are null in archives of other writers. Null paths
+    and empty files give no rows.
+
+    Files are streamed in parts of `part_bytes`, so a huge one is shared by many tasks. That changes
+    no row, but each part also reads about `max_record_bytes` of the one before it.
     """
     schema = StructType.fromDDL(_ENTRIES + (", payload binary" if with_payload else ""))
     arrow_schema = to_arrow_schema(schema)
 
-    def entries(path: str) -> Iterator[tuple[dict, int]]:
+    def entries(path: str, start: int) -> Iterator[tuple[dict, int]]:
         with file_sets.open_file(path) as file:
-            for found in salvage(file, max_record_bytes):
+            for found in salvage(file, max_record_bytes, range(start, start + part_bytes)):
                 place = {"path": path, "start": found.start, "end": found.end}
                 if isinstance(found, Gap):
                     logger.warning("%s: quarantined bytes %d to %d: %s", path, *found)
@@ -113,11 +119,25 @@ def read_archives(
                     yield {**place, **_described(found)}, len(path) + len(found.block)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in _rows(batches):
-            for rows in _in_portions(entries(archive["path"]), _BATCH_BYTES):
+        for part in _rows(batches):
+            for rows in _in_portions(entries(**part), _BATCH_BYTES):
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return map_batches(file_sets.deal_out(archives.select("path").dropna()), read, schema)
+    return map_batches(file_sets.deal_out(_parts(archives, part_bytes)), read, schema)
+
+
+def _parts(archives: DataFrame, part_bytes: int) -> DataFrame:
+    """The `path` and `start` of each part. The executors look up the sizes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in _rows(batches):
+            with file_sets.open_file(archive["path"]) as file:
+                starts = pa.array(range(0, file.size(), part_bytes), pa.int64())
+            repeated = pa.repeat(archive["path"], len(starts))
+            yield pa.record_batch({"path": repeated, "start": starts})
+
+    paths = file_sets.deal_out(archives.select("path").dropna())
+    return map_batches(paths, cut, "path string, start long")
 
 
 def _revisits(pages: DataFrame) -> DataFrame:

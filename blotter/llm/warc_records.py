@@ -80,7 +80,9 @@ def serialize(headers: Mapping[str, object], block: bytes, compressed: bool = Tr
     return deflater.compress(record) + deflater.flush()
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, max_record_bytes: int, part: range | None = None
+) -> Iterator[Record | Gap]:
     """Every sound record of a plain or per-record gzipped archive, and the gaps between them.
 
     After a failed check the search goes on from the next byte for a gzip header or a version line,
@@ -88,8 +90,17 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
     gzip member all have its offsets. A record or member beyond `max_record_bytes` is a gap, since
     a damaged length may claim any size. A sound record that was only the payload of a damaged plain
     one cannot be told from a real one.
+
+    With `part`, only what starts at those offsets is given, and the parts of a file together give
+    what the whole does. Reading then begins the longest possible record earlier. By the part's
+    first byte it is in step again, so an archive inside a payload is not taken for records.
     """
-    return _salvage(_Window(file), partial(_read_member_or_record, max_bytes=max_record_bytes))
+    window, reach = _Window(file), _longest_unit(max_record_bytes)
+    part = range(window.size) if part is None else part
+    # With its longer header, the record that opens a file may be twice the size of any other.
+    run_up = part.start - reach if part.start > 2 * reach else 0
+    read = partial(_read_member_or_record, max_bytes=max_record_bytes)
+    return _salvage(window, read, part, run_up)
 
 
 class _Window:
@@ -115,9 +126,17 @@ class _Window:
         return self.size
 
 
-def _salvage(window: _Window, read: Callable[[_Window, int], _Unit]) -> Iterator[Record | Gap]:
-    position, gap = 0, None
-    while position < window.size:
+def _longest_unit(max_bytes: int) -> int:
+    """More than the stored size of any sound member, and of any record but a file's first."""
+    return max_bytes + 2 * (_MAX_HEADER_BYTES + _STEP_BYTES)
+
+
+def _salvage(
+    window: _Window, read: Callable[[_Window, int], _Unit], part: range, position: int = 0
+) -> Iterator[Record | Gap]:
+    """What starts in `part`, reading from `position`. Such a gap is followed to its end."""
+    gap = None
+    while position < window.size and (position < part.stop or gap and gap.start in part):
         try:
             found, position = read(window, position)
         except _Damaged as damage:
@@ -125,9 +144,9 @@ def _salvage(window: _Window, read: Callable[[_Window, int], _Unit]) -> Iterator
             gap = gap._replace(end=following) if gap else Gap(position, following, str(damage))
             position = following
             continue
-        yield from [gap, *found] if gap else found
+        yield from (entry for entry in (gap, *found) if entry and entry.start in part)
         gap = None
-    if gap:
+    if gap and gap.start in part:
         yield gap
 
 
@@ -139,7 +158,7 @@ def _read_member_or_record(window: _Window, start: int, max_bytes: int) -> _Unit
     if window.read(start, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
         return read_plain(window, start)
     contents, end = _inflate(window, start, max_bytes)
-    inside = _salvage(_Window(pa.BufferReader(contents)), read_plain)
+    inside = _salvage(_Window(pa.BufferReader(contents)), read_plain, range(len(contents)))
     return [entry._replace(start=start, end=end) for entry in inside], end
 
 
@@ -154,7 +173,7 @@ def _inflate(window: _Window, start: int, max_bytes: int) -> tuple[bytes, int]:
         except zlib.error as error:
             raise _Damaged("corrupt gzip member") from error
         position, room = position + len(chunk), room - len(parts[-1])
-        if not room:
+        if not room or position - start >= _longest_unit(max_bytes):
             raise _Damaged("oversized gzip member")
     return b"".join(parts), position - len(inflater.unused_data)
 

@@ -6,11 +6,13 @@ import base64
 import gzip
 import hashlib
 from itertools import accumulate
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from blotter.llm import jobs, warc, warc_records
 from blotter.llm.corpus import read_table
@@ -51,6 +53,39 @@ def test_damage_costs_only_the_record_that_it_hits(compressed, victim, where, ha
     assert [record.block for record in found] == BLOCKS[:victim] + BLOCKS[victim + 1 :]
 
 
+def mixed_units() -> list[bytes]:
+    """Sound records, archives as payloads, members of several records, and kinds of damage."""
+    plain, zipped = (serialize(HEADERS, BLOCKS[0], compressed) for compressed in (False, True))
+    nesting = serialize(HEADERS, (plain + zipped) * 3, compressed=False)
+    long_header = serialize({**HEADERS, "Note": "n" * 1500}, plain * 7, compressed=False)
+    sound = [plain, zipped, nesting, long_header, gzip.compress(nesting, 0, mtime=0)]
+    spoiled = gzip.compress(plain + plain[:-9] + plain, mtime=0)
+    return [*sound, spoiled, plain[:-9], zipped[:-9], nesting[:-9], b"?" * 7000]
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(mixed_units()), min_size=8, max_size=30), st.integers(100, 5000))
+def test_the_parts_of_a_file_give_what_the_whole_does(units, part_bytes):
+    archive, max_bytes = b"".join(units), 2200
+    parts = (range(start, start + part_bytes) for start in range(0, len(archive), part_bytes))
+    with patch.multiple(warc_records, _MAX_HEADER_BYTES=256, _STEP_BYTES=64):
+        found = [entry for p in parts for entry in salvage(pa.BufferReader(archive), max_bytes, p)]
+        assert found == salvaged(archive, max_bytes)
+
+
+def test_a_large_archive_is_shared_by_several_tasks(spark, tmp_path):
+    archive, empty = tmp_path / "large.warc", tmp_path / "empty.warc"
+    archive.write_bytes(b"".join(mixed_units()) * 500)
+    empty.touch()
+    paths = frame(spark, "path string", [(str(archive),), (str(empty),), (None,)])
+    whole, parted = (
+        warc.read_archives(paths, max_record_bytes=4000, part_bytes=size)
+        for size in (1 << 30, 500_000)
+    )
+    assert_same_rows(parted, whole)
+    assert parted.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_a_start_is_found_across_the_edges_of_buffers(monkeypatch):
     monkeypatch.setattr(warc_records, "_STEP_BYTES", 16)
     monkeypatch.setattr(warc_records, "_WINDOW_BYTES", 24)
