@@ -8,7 +8,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -16,6 +16,7 @@ from blotter.llm.corpus import row_key
 from blotter.llm.tasks import map_batches, map_texts
 from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup, salted_lookup
+from blotter.operators.ranking import first_per_key
 from blotter.session import shuffle_partitions
 from blotter.sources.scratch import materialize
 
@@ -70,15 +71,13 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """One row, unchanged, of each component of `near_duplicate_groups`: that of the smallest id.
 
     Null ids come last. Rows that tie on the id are told apart by their contents. The texts are
-    shuffled once.
+    shuffled once, and a repeated row goes into that shuffle only once per input partition.
     """
     _, groups = _grouped(docs, simhash)
     keepers = groups.select(F.col("first").alias("row")).distinct()
     packed = docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc"))
-    other_columns = F.to_json(F.col("doc").dropFields("text"))
-    copy = F.row_number().over(Window.partitionBy("row").orderBy(other_columns))
-    kept = packed.join(keepers, "row").withColumn("copy", copy)
-    return kept.where(F.col("copy") == 1).select("doc.*")
+    unrepeated = first_per_key(packed, ["row"], [F.to_json(F.col("doc").dropFields("text"))])
+    return unrepeated.join(keepers, "row").select("doc.*")
 
 
 def close_pairs(fingerprints: DataFrame, count: int, simhash: SimHash) -> DataFrame:

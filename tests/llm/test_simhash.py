@@ -100,5 +100,12 @@ def test_dropping_shuffles_the_texts_once(strained):
     assert len(re.findall(r"\) Exchange\nInput.*\bdoc#", plan)) == 1
 
 
+def test_a_flood_of_one_row_is_thinned_out_before_the_shuffle(strained):
+    result = drop_near_duplicates(documents(strained, [(1, prose(1)), *[(None, prose(2))] * 300]))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert_same_rows(result.select("doc_id", "text"), [(1, prose(1)), (None, prose(2))])
+
+
 def test_no_documents_give_no_groups(no_docs):
     assert tuples(near_duplicate_groups(no_docs)) == []
