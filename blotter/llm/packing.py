@@ -10,25 +10,30 @@ import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import file_sets
 from blotter.llm.bpe import BytePairCodec
 from blotter.llm.strings import cut, flat_bytes, nest
-from blotter.llm.tasks import map_batches, map_texts
+from blotter.llm.tasks import map_batches, text_slices, with_valid_text
 from blotter.sources.files import join_path
+from blotter.sources.scratch import materialize, temporary_steps
 
 _MATRICES = "ids_file string, segments_file string, n_sequences long, n_tokens long"
 _SEQUENCES = (
     "ids_file string, sequence long, n_tokens int, input_ids binary, cu_seqlens array<int>, "
     "position_resets array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
+# So many repeated rows are spread. The copies of any other are a smaller share of the corpus.
+_MAX_FLOODS = 100_000
 
 
 @dataclass(frozen=True)
@@ -98,12 +103,14 @@ def write_packed(
 ) -> DataFrame:
     """Tokenize and pack all documents into `folder`; returns its manifest, a row per matrix.
 
-    Pieces are dealt by hash into shards of about `shard_bytes` of text, in the only shuffle, and
-    each shard is packed on its own. A matrix is an `.ids.npy` file that can be memory-mapped. Its
-    `.segments.npz` holds `position_ids` of the same shape, which restart at every segment and are
-    0 in padding, and per segment its `cu_seqlens` (where it ends in its row), `doc_ids`,
-    `has_doc_id` and `doc_offsets` (its first token's place in the document). Row r owns the
-    segments from `row_splits[r]` to `row_splits[r + 1]`.
+    Tokens are shuffled once: pieces are dealt by hash into shards of about `shard_bytes` of text,
+    and each shard is packed on its own. Copies of a row that would swell their shard are salted.
+
+    A matrix is an `.ids.npy` file that can be memory-mapped. Its `.segments.npz` holds
+    `position_ids` of the same shape, which restart at every segment and are 0 in padding, and per
+    segment its `cu_seqlens` (where it ends in its row), `doc_ids`, `has_doc_id` and `doc_offsets`
+    (its first token's place in the document). Row r owns the segments from `row_splits[r]` to
+    `row_splits[r + 1]`.
 
     Every document ends with the first id beyond the vocabulary, so a null or empty text is that
     one token. Null ids and repeated rows are packed like any others. No rows give no files.
@@ -111,8 +118,9 @@ def write_packed(
     codec = BytePairCodec(ranks, _CompiledMerge(ranks))
     layout = Layout(sequence_length, end_id=codec.size)
     folder = file_sets.shared_folder(docs.sparkSession, folder)
-    text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-    shards = -(-(text_bytes or 1) // shard_bytes)
+    rows = with_valid_text(docs.select(F.col("doc_id").cast("long"), "text"))
+    rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    shards, floods = _plan_shards(rows, shard_bytes)
 
     def write_shard(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -120,9 +128,9 @@ def write_packed(
         for part, pieces in enumerate(_bounded_tables(batches, 4 * shard_bytes)):
             yield _write_matrix(pieces, layout, folder, f"shard-{key[0].as_py():07d}-{part}")
 
-    shard = F.pmod(F.xxhash64("doc_id", "doc_offset", "ids"), F.lit(shards))
-    by_shard = _pieces(docs, codec, layout).withColumn("shard", shard).groupBy("shard")
-    return file_sets.commit(folder, by_shard.applyInArrow(write_shard, _MATRICES))
+    shard = F.pmod(F.xxhash64("doc_id", "doc_offset", "ids", "salt"), F.lit(shards))
+    dealt = _pieces(rows, codec, layout, floods).withColumn("shard", shard).drop("salt")
+    return file_sets.commit(folder, dealt.groupBy("shard").applyInArrow(write_shard, _MATRICES))
 
 
 def read_packed(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,11 +162,27 @@ class _CompiledMerge:
         return self._encoding.encode_ordinary(piece.decode())
 
 
-def _pieces(docs: DataFrame, codec: BytePairCodec, layout: Layout) -> DataFrame:
-    """`doc_id`, `doc_offset` and `ids` (raw bytes) of each piece of at most one row's length."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+def _plan_shards(rows: DataFrame, shard_bytes: int) -> tuple[int, list[int]]:
+    """How many shards the texts fill, and the hashes of the rows whose copies alone fill one."""
+    size = F.max(F.octet_length("text") + 1).alias("size")
+    surplus = (F.col("copies") - 1) * F.col("size")
+    with temporary_steps():
+        sizes = materialize(rows.groupBy("row_hash").agg(size, F.count("*").alias("copies")))
+        text_bytes = sizes.agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+        floods = sizes.where(surplus >= shard_bytes).orderBy(surplus.desc(), "row_hash")
+        hashes = [flood.row_hash for flood in floods.take(_MAX_FLOODS)]
+    return -(-(text_bytes or 1) // shard_bytes), hashes
+
+
+def _pieces(rows: DataFrame, codec: BytePairCodec, layout: Layout, floods: list[int]) -> DataFrame:
+    """`doc_id`, `salt`, `doc_offset` and `ids` (raw bytes) of each piece of at most one sequence.
 
-    def split(texts: pa.Array) -> list[pa.Array]:
+    The salt numbers the copies of each of the `floods` within their partition, and is null for all
+    other rows. As copies are alike, a repeated task gives the same rows in any order of input.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(codec)
+
+    def split(texts: pa.Array) -> pa.ListArray:
         token_ids = shared.value.encode(texts)
         bounds = token_ids.offsets.to_numpy().astype(np.int64)
         ids = token_ids.values.to_numpy().astype(layout.id_type)
@@ -169,15 +193,22 @@ def _pieces(docs: DataFrame, codec: BytePairCodec, layout: Layout) -> DataFrame:
         cuts = np.append(np.repeat(bounds[:-1], counts) + doc_offsets, len(ids))
         contents = cut(ids.view(np.uint8), cuts * ids.itemsize).cast(pa.binary())
         pieces = pa.StructArray.from_arrays([doc_offsets, contents], ["doc_offset", "ids"])
-        return [nest(pieces, np.append(0, np.cumsum(counts)))]
+        return nest(pieces, np.append(0, np.cumsum(counts)))
+
+    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {flood: count(TaskContext.get().partitionId() << 32) for flood in floods}
+        for part in text_slices(batches):
+            hashes = part["row_hash"].to_pylist()
+            salts = pa.array([next(numbers[h]) if h in numbers else None for h in hashes], "int64")
+            columns = {"doc_id": part["doc_id"], "salt": salts, "pieces": split(part["text"])}
+            yield pa.record_batch(columns)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    split_up = map_texts(rows, split, "pieces array<struct<doc_offset: long, ids: binary>>")
-    return split_up.select("doc_id", F.inline("pieces"))
+    schema = "doc_id long, salt long, pieces array<struct<doc_offset: long, ids: binary>>"
+    return map_batches(rows, split_all, schema).select("doc_id", "salt", F.inline("pieces"))
 
 
 def _bounded_tables(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """A shard as one table; as several only if a flood of identical rows has swollen it."""
+    """A shard as one table; as several only if unsalted copies have swollen it."""
     held, size = [], 0
     for batch in batches:
         if size > max_bytes:
@@ -234,11 +265,11 @@ def _read_matrix(folder: str, ids_file: str, segments_file: str) -> pa.RecordBat
     with file_sets.open_file(join_path(folder, segments_file)) as stream:
         stored = dict(np.load(stream))
     row_splits, ends = stored["row_splits"], stored["cu_seqlens"]
-    (count, length), rows = matrix.shape, np.arange(len(matrix) + 1)
+    length, rows = matrix.shape[1], np.arange(len(matrix) + 1)
     n_tokens = ends[row_splits[1:] - 1]
     resets = np.flatnonzero((stored["position_ids"] == 0) & (np.arange(length) < n_tokens[:, None]))
     columns = {
-        "ids_file": pa.repeat(ids_file, count),
+        "ids_file": pa.repeat(ids_file, len(matrix)),
         "sequence": rows[:-1],
         "n_tokens": n_tokens,
         "input_ids": cut(matrix.ravel().view(np.uint8), rows * matrix[0].nbytes).cast(pa.binary()),

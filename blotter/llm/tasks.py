@@ -70,15 +70,21 @@ def map_texts(
     result = StructType([*others, *StructType.fromDDL(schema)])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                columns = [*part.drop_columns("text").columns, *function(part["text"])]
-                yield pa.record_batch(columns, names=result.names)
+        for part in text_slices(batches):
+            columns = [*part.drop_columns("text").columns, *function(part["text"])]
+            yield pa.record_batch(columns, names=result.names)
 
-    return map_batches(rows.withColumn("text", F.make_valid_utf8(or_empty("text"))), apply, result)
+    return map_batches(with_valid_text(rows), apply, result)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-    _, starts, lengths = np.unique(ends // _SLICE_BYTES, return_index=True, return_counts=True)
-    return map(batch.slice, starts, lengths)
+def with_valid_text(rows: DataFrame) -> DataFrame:
+    """The rows with `text` as valid UTF-8, and empty where it was null."""
+    return rows.withColumn("text", F.make_valid_utf8(or_empty("text")))
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about two megabytes of `text`."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        _, starts, lengths = np.unique(ends // _SLICE_BYTES, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from blotter.llm import bpe, packing
 from blotter.llm.__main__ import main
@@ -81,6 +82,19 @@ def test_packing_is_tight_and_independent_of_partitioning(spark, ranks, tmp_path
     assert first == again and tokens / (256 * sequences) > 0.98
 
 
+def test_a_flood_of_one_row_is_spread_in_any_order(spark, ranks, library_encoding, tmp_path):
+    rows = [(key, prose(key, 30)) if key % 3 else (None, prose(0, 30)) for key in range(1800)]
+    docs = documents(spark, rows)
+    first, again = (
+        packing.write_packed(ordered, ranks, str(tmp_path / name), shard_bytes=20_000)
+        for name, ordered in (("first", docs), ("again", docs.sortWithinPartitions(F.desc("text"))))
+    )
+    tokens = values(first, "n_tokens")
+    assert sum(tokens) == sum(len(library_encoding.encode_ordinary(text)) + 1 for _, text in rows)
+    assert max(tokens) < sum(tokens) / 10
+    assert_same_rows(first, again)
+
+
 def test_no_documents_give_no_files_and_no_manifest_is_an_error(spark, no_docs, ranks, tmp_path):
     with pytest.raises(IncompleteTableError):
         packing.read_packed(spark, str(tmp_path))
