@@ -32,10 +32,12 @@ _STEM_MARK = "*"
 # A term must be this many times as common among toxic documents as among clean ones.
 _MIN_LIFT = 3.5
 # What a clean document counts against a term, if both classes were equally large.
-_CLEAN_COST = 10.0
+_CLEAN_COST = 8.0
+# Each use in a toxic document counts for a term, but no one document counts more than this.
+_MAX_USES = 4
 # A toxic document's say in choosing further terms shrinks by this with each term found in it.
 _EXPLAINED = 0.7
-_MIN_GAIN = 2.5
+_MIN_GAIN = 4.0
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def choose_terms(candidates: Mapping[str, Candidate]) -> list[str]:
     """Greedily pick the terms that best explain toxic documents not yet well explained.
 
     Harmless words that a few toxic documents share by chance lose to the real insults, which occur
-    in more of them, and then have nothing left to explain.
+    in more of them and more often in each, and then have nothing left to explain.
     """
     everyone = np.unique(np.concatenate([[0], *(ids for ids, _, _ in candidates.values())]))
     places = {term: np.searchsorted(everyone, ids) for term, (ids, _, _) in candidates.items()}
@@ -112,7 +114,7 @@ def choose_terms(candidates: Mapping[str, Candidate]) -> list[str]:
 
     def entry(term: str) -> tuple[float, bool, int, str]:
         _, occurrences, cost = candidates[term]
-        gain = say[places[term]] @ (1 + np.log(occurrences)) - cost
+        gain = say[places[term]] @ np.minimum(occurrences, _MAX_USES) - cost
         return -gain, term.endswith(_STEM_MARK), -len(term), term
 
     def adds_nothing(term: str, other: str) -> bool:

@@ -62,7 +62,21 @@ def test_held_out_toxicity_is_predicted(spark, medium_data):
     scores = jobs.toxicity_scores(spark, medium_data)
     rows = tuples(scores.where("held_out").join(labels, "doc_id"), ["toxic", "predicted"])
     caught, spared = (np.mean([said == k for truth, said in rows if truth == k]) for k in (1, 0))
-    assert caught >= 0.7 and spared >= 0.95
+    assert caught >= 0.9 and spared >= 0.95
+
+
+def test_repeated_use_marks_an_insult_and_chance_sharing_does_not():
+    uses = {
+        "repeated": {1: 3, 2: 3},
+        "shared": {3: 1, 4: 1, 5: 1},
+        "spammed": {6: 5000, 7: 1},
+    }
+    costs = {"repeated": 1.9, "shared": 0.0, "spammed": 1.9}
+    candidates = {
+        term: toxicity.Candidate(*np.array(list(counts.items())).T, costs[term])
+        for term, counts in uses.items()
+    }
+    assert toxicity.choose_terms(candidates) == ["repeated"]
 
 
 def test_an_unknown_insult_is_learned_with_its_inflections_despite_copies(spark):
