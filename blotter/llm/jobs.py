@@ -45,7 +45,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each document holds credentials, as kind:start:end, without revealing them."""
     docs = read_table(spark, data_dir, "documents")
-    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs)))
+    model = secrets.train(secrets.labelled_samples(docs))
+    found = secrets.find_secrets(docs, model, whole_matches=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

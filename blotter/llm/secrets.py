@@ -145,19 +145,20 @@ def train(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel([round(ratio * _UNITS_PER_NAT) for ratio in ratios])
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """`doc_id` and the `spans` (`kind`, `start`, `end`) of each whole text, without a shuffle.
 
     Offsets count code points from 0, ends excluded. Spans are ordered by start, then as in `KINDS`.
     Spans of different kinds may overlap, but the model does not repeat what a pattern found. A null
     or empty text has none. Null ids and repeated rows pass through, and no rows give no rows.
+    The span of an assignment is its value; with `whole_matches` it starts at the name instead.
     """
 
     def named(span: Column) -> Column:
         kind = F.array(*map(F.lit, KINDS))[span["kind"]].alias("kind")
         return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-    spans = _spans(or_empty("text"), model, F.length)
+    spans = _spans(or_empty("text"), model, F.length, whole_matches)
     return docs.select("doc_id", F.transform(spans, named).alias("spans"))
 
 
@@ -203,7 +204,12 @@ def _redacted(text: Column, model: RandomnessModel, placeholder: str) -> Column:
     return let(_spans(or_empty(text), model, F.octet_length), rewritten)
 
 
-def _spans(text: Column, model: RandomnessModel, measure: Callable[[Column], Column]) -> Column:
+def _spans(
+    text: Column,
+    model: RandomnessModel,
+    measure: Callable[[Column], Column],
+    whole_matches: bool = False,
+) -> Column:
     """Sorted (`start`, `kind` as a number, `end`) in the unit of `measure`."""
 
     def unpacked(spans: Column, kind: Column) -> Column:
@@ -214,9 +220,16 @@ def _spans(text: Column, model: RandomnessModel, measure: Callable[[Column], Col
 
         return F.transform(spans, fields)
 
+    def reported(found: Column, shape: Shape) -> Column:
+        if not (whole_matches and shape.group):
+            return found
+        whole = _located(text, shape, measure, whole_matches=True)
+        return F.when(F.size(found) > 0, whole).otherwise(found)
+
     def with_random(base: Column) -> Column:
         random = _located(text, _CANDIDATE, measure, model.is_random)
-        by_kind = F.array_append(base, F.array_except(random, F.flatten(base)))
+        known = (reported(base[at], shape) for at, shape in enumerate(BASE_SHAPES.values()))
+        by_kind = F.array_append(F.array(*known), F.array_except(random, F.flatten(base)))
         return F.sort_array(F.flatten(F.transform(by_kind, unpacked)))
 
     base = [_located(text, shape, measure) for shape in BASE_SHAPES.values()]
@@ -228,8 +241,9 @@ def _located(
     shape: Shape,
     measure: Callable[[Column], Column],
     accepts: Callable[[Column], Column] | None = None,
+    whole_matches: bool = False,
 ) -> Column:
-    """The accepted secrets of one shape, each as start * 2**32 + length.
+    """The accepted secrets of one shape, or their whole matches, each as start * 2**32 + length.
 
     Spark reports no offsets of matches. They are summed from the lengths of the matches and of the
     gaps between them, which is done only for the few texts that hold a secret. Its set functions
@@ -240,11 +254,17 @@ def _located(
         is_long = F.length(secret) >= shape.min_chars
         return F.when(is_long & accepts(secret) if accepts else is_long, F.length(secret))
 
+    def match_length(accepted: Column, match: Column) -> Column:
+        return F.when(accepted.isNotNull(), F.length(match))
+
     def placed(lengths: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(lengths))
         steps = F.zip_with(gaps, matches(text, shape.pattern), lambda g, m: measure(g) + measure(m))
+        sizes = lengths
+        if whole_matches:
+            sizes = F.zip_with(lengths, matches(text, shape.pattern), match_length)
         spans = F.zip_with(
-            running(steps), lengths, lambda end, n: F.shiftleft((end - n).cast("long"), 32) + n
+            running(steps), sizes, lambda end, n: F.shiftleft((end - n).cast("long"), 32) + n
         )
         found = F.exists(lengths, lambda length: length.isNotNull())
         return F.when(found, F.array_compact(spans)).otherwise(F.array().cast("array<long>"))

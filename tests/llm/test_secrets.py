@@ -22,7 +22,7 @@ PARTS = ["Token", "api_key", "secret", "=", " : ", "'", " ", "😀", "AKIA", "ZZ
 
 def plain_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,14 @@ def test_base_spans_match_plain_python(spark, tmp_path):
     assert all(any(row[f"n_{kind}"] for row in rows) for kind, *_ in PLAIN)
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    # Made-up credentials: a hex value, and a random one after a value that is too short.
+    texts = [f'😀 token = "{"0f" * 20}"', "secret=short API_KEY:q8Zk2LxP0vWm7RtY4bNc9HsJ1dGf"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = dict(tuples(jobs.secret_spans(spark, str(tmp_path)), ["doc_id", "spans"]))
+    assert listed == {0: "assign:2:51,hex:11:51", 1: "assign:13:49"}
+
+
 def test_the_model_tells_unseen_random_tokens_from_identifiers(spark, model):
     random = Random(1)
     alphabet = string.ascii_letters + string.digits
