@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -38,18 +39,38 @@ def probe_filter(rows: DataFrame, bloom: DataFrame, key: str, result: str) -> Da
     return probed.select(*rows.columns, F.isnotnull("block").alias(result))
 
 
+class Sieve:
+    """Parts rows, without shuffling them, by whether they may agree with a row of `wanted`.
+
+    The filter has a fixed greatest size; with more keys than fit, more rows count as `likely`.
+    `wanted` is read more than once, so pass a stored table or a projection of one.
+    """
+
+    def __init__(self, wanted: DataFrame) -> None:
+        needed = _blocks_needed(wanted)
+        blocks = min(needed, MAX_BROADCAST_BLOCKS)
+        if blocks < needed:
+            logger.warning("the screen holds %.1f times the keys it has room for", needed / blocks)
+        self._filter = F.broadcast(_fill(wanted, blocks).alias("_filter"))
+        # Equal values hash alike only if they have the same type.
+        key = [F.col(field.name).try_cast(field.dataType) for field in wanted.schema]
+        self._is_hit = _seems_present(key, blocks, "_filter.")
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """All rows of the wanted keys and of a few others."""
+        return rows.join(self._filter, self._is_hit, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `likely`. None has a wanted key."""
+        return rows.join(self._filter, self._is_hit, "left_anti")
+
+
 def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep every row that agrees with a row of `wanted`, and few others, without shuffling `rows`.
 
-    It goes before an exact join of a huge table with keys too many to broadcast. The filter has a
-    fixed greatest size; with more keys than fit, it only lets more rows through to that join.
+    It goes before an exact join of a huge table with keys too many to broadcast; see `Sieve`.
     """
-    needed = _blocks_needed(wanted)
-    blocks = min(needed, MAX_BROADCAST_BLOCKS)
-    if blocks < needed:
-        logger.warning("the screen holds %.1f times the keys that it has room for", needed / blocks)
-    bloom = F.broadcast(_fill(wanted, blocks).alias("_filter"))
-    return rows.join(bloom, _seems_present(wanted.columns, blocks, "_filter."), "left_semi")
+    return Sieve(wanted).likely(rows)
 
 
 def _blocks_needed(keys: DataFrame) -> int:
@@ -62,16 +83,16 @@ def _fill(keys: DataFrame, blocks: int) -> DataFrame:
     return keys.groupBy(_block(keys.columns, blocks).alias("block")).agg(*words)
 
 
-def _seems_present(key: list[str], blocks: int, table: str = "") -> Column:
+def _seems_present(key: Sequence[Column | str], blocks: int, table: str = "") -> Column:
     hits = (F.col(table + word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
     return reduce(operator.and_, hits, _block(key, blocks) == F.col(f"{table}block"))
 
 
-def _block(key: list[str], blocks: int) -> Column:
+def _block(key: Sequence[Column | str], blocks: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(blocks))
 
 
-def _bits(key: list[str]) -> dict[str, Column]:
+def _bits(key: Sequence[Column | str]) -> dict[str, Column]:
     """The key's bit in each word, chosen by six bits of a second hash."""
     second = F.xxhash64(*key, F.lit("bits"))
     one = F.lit(1).cast("bigint")

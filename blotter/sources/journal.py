@@ -24,6 +24,7 @@ from blotter.operators.totals import SIGN, Totals, added, taken_back
 from blotter.sources.entries import BALANCE, ENTRY, Entries, Position
 from blotter.sources.files import size_of
 from blotter.sources.schemas import SchemaFolder
+from blotter.sources.scratch import materialize, temporary_steps
 from blotter.sources.tables import IncompleteTableError, Warehouse, replace_folder
 
 # Journals hold reversals, so they lie apart from the tables that may be read as plain Parquet.
@@ -32,6 +33,8 @@ JOURNALS = "_journals"
 # From this size on, a search for some keys first finds the files that hold them.
 SCREEN_BYTES_SETTING = "spark.blotter.screenAboveBytes"
 DEFAULT_SCREEN_BYTES = 2**30
+# Up to this size, shuffling a table costs less than the jobs that build a Bloom filter.
+_SMALL_BYTES = 2**22
 
 # A balance rewrites the table, so it waits until the entries have added this share to its size.
 _BALANCE_GROWTH = 0.1
@@ -86,9 +89,10 @@ class Journal:
             dates = matching.select(self._dated_by)
         on_dates = F.lit(True) if dates is None else among(F.col(_DATE), dates)
         rows = self._scan(folders, on_dates)
-        if matching is not None and self._is_large():
-            found = self._files_with(folders, matching) if self._dated_by is None else rows
-            rows = screen(found, matching)
+        if matching is not None:
+            if self._dated_by is None and self._is_large():
+                rows = self._files_with(folders, matching)
+            rows = self.screened(rows, matching)
         posted = rows.where(F.col(SIGN) > 0)
         if len(folders) > 1:
             reversals = self._scan(folders[1:], on_dates).where(F.col(SIGN) < 0)
@@ -98,8 +102,12 @@ class Journal:
         return posted.drop(SIGN, _POSTED)
 
     def screened(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """`rows` of this table; if it is large, without most of those that `wanted` lacks."""
-        return screen(rows, wanted) if self._is_large() else rows
+        """`rows` of this table; unless it is small, without most of those that `wanted` lacks."""
+        return rows if self.is_small() else screen(rows, wanted)
+
+    def is_small(self) -> bool:
+        """Whether the table is too small to be worth screening."""
+        return self._bytes() <= _SMALL_BYTES and not self._is_large()
 
     def changes(self, after: Position, through: Position) -> DataFrame:
         """The signed rows that were posted between two positions."""
@@ -119,8 +127,12 @@ class Journal:
         if final and self._is_balance_due(final):
             self._write(BALANCE, final, added(self.read(final)))
 
+    @temporary_steps()
     def insert_new(self, rows: DataFrame, position: Position | None = None) -> None:
         """Add one copy of each row that the table does not hold yet."""
+        if not self.is_small():
+            # The search for their keys reads the rows several times.
+            rows = materialize(rows)
         signs = self._beside_held(rows).groupBy(*rows.columns).agg(F.min(SIGN).alias(SIGN))
         self.post(signs.where(F.col(SIGN) > 0), position)
 
@@ -200,7 +212,10 @@ class Journal:
 
     def _is_large(self) -> bool:
         limit = int(self.spark.conf.get(SCREEN_BYTES_SETTING, str(DEFAULT_SCREEN_BYTES)))
-        return sum(map(self._size_of, self.entries.standing())) > limit
+        return self._bytes() > limit
+
+    def _bytes(self) -> int:
+        return sum(map(self._size_of, self.entries.standing()))
 
     def _is_balance_due(self, at: Position) -> bool:
         folders = self.entries.standing(at)

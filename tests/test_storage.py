@@ -133,6 +133,15 @@ def test_a_small_delivery_reads_whole_rows_only_from_the_files_it_affects(strain
     assert journal.read(matching=strained.range(-3, 0)).count() == 0
 
 
+def test_a_table_of_some_megabytes_is_screened_by_default(spark, tmp_path):
+    journal = Journal(Entries(spark, str(tmp_path)), ["id"])
+    rows = spark.range(100_000).withColumn("wide", F.sha2(F.col("id").cast("string"), 256))
+    journal.post(added(rows))
+    wanted = spark.range(5).select(F.col("id").cast("int"))
+    assert 5 <= journal.screened(rows, wanted).count() < 1000
+    assert_same_rows(journal.read(matching=wanted), rows.where("id < 5"))
+
+
 def test_a_daily_refresh_opens_only_the_dates_that_move(spark, warehouse):
     layers = LiveLayers(warehouse)
     others = [trade(2, trade_ts="2026-02-01"), trade(3, trade_ts=None)]
