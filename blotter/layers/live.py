@@ -23,7 +23,7 @@ from blotter.sources import tables
 from blotter.sources.entries import Entries, Position
 from blotter.sources.feeds import ACCOUNT_FEED
 from blotter.sources.journal import Journal, entries_of
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import materialize, temporary_steps
 
 # All typed events are kept: one that changed nothing may open a version after a late arrival.
 SILVER_ACCOUNT_EVENTS = "silver/account_events"
@@ -62,6 +62,7 @@ class LiveLayers:
             partial(self.merge_account_events, raw_events),
         )
 
+    @temporary_steps()
     def merge_trades(self, raw: DataFrame) -> None:
         """Refine a delivery and upsert it. A stored trade gives way only to a later sending."""
         self.trades.post(self.trade_changes(raw))

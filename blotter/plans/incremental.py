@@ -73,7 +73,6 @@ def silver_trades_upsert(
     earlier, rest = split_at(inputs.raw_trades(spark, data_dir), cut)
     delayed, later = split_at(rest, delayed_until)
     layers.merge_trades(earlier)
-    start = layers.trades.read(_START).select("trade_id", F.col("source_seq").alias("_start_seq"))
     layers.merge_trades(later)
     layers.merge_trades(delayed)
 
@@ -81,7 +80,7 @@ def silver_trades_upsert(
         "INSERTED": F.isnull("_start_seq"),
         "UPDATED": F.col("_start_seq") != F.col("source_seq"),
     }
-    compared = lookup(layers.trades.read(), start, ["trade_id"])
+    compared = layers.trades.read_beside(_START, "source_seq", "_start_seq")
     return compared.withColumn("merge_action", first_label(actions, "KEPT")).drop("_start_seq")
 
 

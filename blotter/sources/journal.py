@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.decimals import or_zero
-from blotter.operators.bloom import screen
+from blotter.operators.bloom import Sieve, screen
 from blotter.operators.joins import among, lookup, restrict, salted_lookup
 from blotter.operators.ranking import Terms, first_per_key, top_per_key
 from blotter.operators.totals import SIGN, Totals, added, taken_back
@@ -101,6 +101,22 @@ class Journal:
             posted = self._restricted(posted, matching)
         return posted.drop(SIGN, _POSTED)
 
+    def read_beside(self, earlier: Position, column: str, result: str) -> DataFrame:
+        """The rows now, with the value that `column` had at an `earlier` position as `result`.
+
+        It is null for a key that was absent. The table must have one row per key; a key that was
+        not reversed since then has either its old row or its first one, and needs no join.
+        """
+        before, changes = self.read(earlier), self.changes(earlier, self.position())
+        sieve = Sieve(changes.where(F.col(SIGN) < 0).select(*self.keys))
+        old = before.withColumn(result, F.col(column))
+        new = changes.drop(SIGN)
+        unreversed = sieve.others(old.unionByName(new, allowMissingColumns=True))
+        rows = sieve.likely(self._scan(self.entries.standing(), F.lit(True)))
+        current = self._standing(rows.where(F.col(SIGN) > 0), rows.where(F.col(SIGN) < 0), None)
+        compared = lookup(current, sieve.likely(old).select(*self.keys, result), self.keys)
+        return compared.drop(SIGN, _POSTED).unionByName(unreversed)
+
     def screened(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """`rows` of this table; unless it is small, without most of those that `wanted` lacks."""
         return rows if self.is_small() else screen(rows, wanted)
@@ -133,9 +149,11 @@ class Journal:
         if not self.is_small():
             # The search for their keys reads the rows several times.
             rows = materialize(rows)
-        signs = self._beside_held(rows).groupBy(*rows.columns).agg(F.min(SIGN).alias(SIGN))
+        both = self._beside_held(rows, rows.select(*self.keys))
+        signs = both.groupBy(*rows.columns).agg(F.min(SIGN).alias(SIGN))
         self.post(signs.where(F.col(SIGN) > 0), position)
 
+    @temporary_steps()
     def upsert(self, rows: DataFrame, preference: Terms) -> None:
         """Keep, of each key's stored row and its new `rows`, the first in `preference`."""
         self.post(self.upsert_changes(rows, preference))
@@ -143,15 +161,21 @@ class Journal:
     def upsert_changes(self, rows: DataFrame, preference: Terms) -> DataFrame:
         """The signed rows that `upsert` posts.
 
-        A replaced row is reversed in full, so derived tables can take its effect back. The stored
-        row and the best new one meet in a single shuffle, however often a key was sent.
+        A replaced row is reversed in full, so derived tables can take its effect back. Whole rows
+        are shuffled only for keys that are stored already or sent twice; all others go straight to
+        the writer in the order they came. `rows` is read more than once.
         """
-        if not self.position():
-            return added(first_per_key(rows, self.keys, preference))
-        rivals = top_per_key(self._beside_held(rows), self.keys, [SIGN, *preference], 2, "_rank")
-        wins = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*preference, SIGN)) == 1
-        is_change = F.col("_wins") == (F.col(SIGN) > 0)
-        return rivals.withColumn("_wins", wins).where(is_change).drop("_rank", "_wins")
+        contested = materialize(self._contested(rows))
+        sieve = Sieve(contested)
+        if self.position():
+            both = self._beside_held(sieve.likely(rows), contested)
+            rivals = top_per_key(both, self.keys, [SIGN, *preference], 2, "_rank")
+            place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*preference, SIGN))
+            is_change = F.col("_wins") == (F.col(SIGN) > 0)
+            settled = rivals.withColumn("_wins", place == 1).where(is_change).drop("_rank", "_wins")
+        else:
+            settled = added(first_per_key(sieve.likely(rows), self.keys, preference))
+        return settled.unionByName(added(sieve.others(rows)), allowMissingColumns=True)
 
     def replace(self, keys: DataFrame, rows: DataFrame, position: Position | None = None) -> None:
         """Remove all rows of the given `keys` and add `rows`, in one entry."""
@@ -167,11 +191,21 @@ class Journal:
         held = self.read(matching=within) if self.position() else effect.where(F.lit(False))
         self.post(totals.changes(held, effect), position)
 
-    def _beside_held(self, rows: DataFrame) -> DataFrame:
-        """`rows` as additions, together with the stored rows of their keys as reversals."""
+    def _contested(self, rows: DataFrame) -> DataFrame:
+        """The keys that `rows` hold twice or that were posted before. No other column is read."""
+        sent = rows.select(*self.keys)
+        keys = added(sent)
+        if self.position():
+            posted = self._scan(self.entries.standing(), F.lit(True)).select(*self.keys)
+            keys = keys.union(taken_back(screen(posted, sent) if self._is_large() else posted))
+        is_contested = ((F.count("*") > 1) & (F.max(SIGN) > 0)).alias("_contested")
+        return keys.groupBy(*self.keys).agg(is_contested).where("_contested").select(*self.keys)
+
+    def _beside_held(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """`rows` as additions, together with the stored rows of `keys` as reversals."""
         if not self.position():
             return added(rows)
-        held = self.read(matching=rows.select(*self.keys))
+        held = self.read(matching=keys)
         return taken_back(held).unionByName(added(rows), allowMissingColumns=True)
 
     def _standing(

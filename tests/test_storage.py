@@ -142,6 +142,29 @@ def test_a_table_of_some_megabytes_is_screened_by_default(spark, tmp_path):
     assert_same_rows(journal.read(matching=wanted), rows.where("id < 5"))
 
 
+def test_an_upsert_writes_rows_without_a_rival_from_where_they_lie(spark, tmp_path):
+    journal = Journal(Entries(spark, str(tmp_path)), ["id"])
+    for first in (0, 2000):
+        rows = spark.range(first, first + 2000, numPartitions=4)
+        journal.upsert(rows.withColumn("part", F.expr("id div 500")), ["part"])
+    files = spark.read.parquet(f"{tmp_path}/entry-*").select(F.input_file_name(), "part").distinct()
+    assert len({file for file, _ in tuples(files)}) == files.count() == 8
+    assert sorted(values(journal.read(), "id")) == list(range(4000))
+
+
+def test_current_rows_are_read_beside_their_earlier_values(spark, tmp_path):
+    journal = Journal(Entries(spark, str(tmp_path)), ["key"])
+    deliveries = [
+        [("kept", 5), (None, 1)],
+        [("kept", 4), (None, 2), ("twice", 1)],
+        [(None, 3), ("twice", 2), ("new", 1), ("new", 1)],
+    ]
+    for rows in deliveries:
+        journal.upsert(frame(spark, ENTRIES, rows), [F.desc("revision")])
+    expected = [("kept", 5, 5), (None, 3, 1), ("twice", 2, None), ("new", 1, None)]
+    assert_same_rows(journal.read_beside((1,), "revision", "before"), expected)
+
+
 def test_a_daily_refresh_opens_only_the_dates_that_move(spark, warehouse):
     layers = LiveLayers(warehouse)
     others = [trade(2, trade_ts="2026-02-01"), trade(3, trade_ts=None)]
