@@ -105,7 +105,7 @@ class LiveLayers:
             return
         totals = curated.daily_totals()
         moved = curated.dated_valid(self.trades.changes(done, reached))
-        self.daily.accumulate(totals, totals.of(moved), moved.select(*totals.keys), reached)
+        self.daily.accumulate(totals, totals.of(moved), reached)
 
     def refresh_positions(self) -> None:
         """Move positions by the trades that changed and by those whose account state changed."""
@@ -123,7 +123,7 @@ class LiveLayers:
             history = self.history.read()
             moved = accounts.with_account_state(facts, history, curated.POSITION_ATTRIBUTES)
         totals = curated.position_totals()
-        self.positions.accumulate(totals, totals.of(moved), facts.select("account_id"), reached)
+        self.positions.accumulate(totals, totals.of(moved), reached)
 
     def _follow_events(self) -> None:
         """Rebuild each touched account's history from its earliest changed event on.

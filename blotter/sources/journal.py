@@ -184,11 +184,13 @@ class Journal:
             changes = changes.unionByName(taken_back(keys), allowMissingColumns=True)
         self.post(changes, position)
 
-    def accumulate(
-        self, totals: Totals, effect: DataFrame, within: DataFrame, position: Position
-    ) -> None:
-        """Add an `effect` to stored `totals`. `within` selects at least the groups it moves."""
-        held = self.read(matching=within) if self.position() else effect.where(F.lit(False))
+    @temporary_steps()
+    def accumulate(self, totals: Totals, effect: DataFrame, position: Position) -> None:
+        """Add an `effect` to stored `totals`. It is computed once, and names the groups to read."""
+        held = effect.where(F.lit(False))
+        if self.position():
+            effect = materialize(effect)
+            held = self.read(matching=effect.select(*totals.keys))
         self.post(totals.changes(held, effect), position)
 
     def _contested(self, rows: DataFrame) -> DataFrame:

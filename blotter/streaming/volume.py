@@ -79,7 +79,7 @@ class HourlyVolumeStream(MergingStream):
         }
         totals, reached = Totals(_HOUR_KEYS, sums), self.counted.position()
         moved = self.counted.changes(self.hours.position(), reached)
-        self.hours.accumulate(totals, totals.of(moved), moved.select(*_HOUR_KEYS), reached)
+        self.hours.accumulate(totals, totals.of(moved), reached)
 
 
 def stream_hourly_volume(

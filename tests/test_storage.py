@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StringType
 
 from blotter.layers import trades
 from blotter.layers.live import LiveLayers
-from blotter.operators.totals import SIGN, added
+from blotter.operators.totals import SIGN, Totals, added
 from blotter.session import run_together
 from blotter.sources.archive import TradeArchive
 from blotter.sources.entries import Entries
@@ -165,6 +165,23 @@ def test_current_rows_are_read_beside_their_earlier_values(spark, tmp_path):
     assert_same_rows(journal.read_beside((1,), "revision", "before"), expected)
 
 
+def test_the_rows_that_move_stored_totals_are_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def counted_day(number):
+        reads.add(1)
+        return date(2026, 1, 1 + number % 2)
+
+    journal = Journal(Entries(spark, str(tmp_path)), ["day"], dated_by=F.col("day"))
+    totals = Totals(["day"], {})
+    effect = totals.of(spark.range(10).select(counted_day("id").alias("day")))
+    for position in (1, 2):
+        journal.accumulate(totals, effect, (position,))
+    assert reads.value == 20
+    assert_same_rows(journal.read(), [(date(2026, 1, 1), 10), (date(2026, 1, 2), 10)])
+
+
 def test_a_daily_refresh_opens_only_the_dates_that_move(spark, warehouse):
     layers = LiveLayers(warehouse)
     others = [trade(2, trade_ts="2026-02-01"), trade(3, trade_ts=None)]
