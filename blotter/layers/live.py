@@ -7,16 +7,16 @@ its sources, so after a stop at any point the next refresh makes up exactly what
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.layers import accounts, curated, trades
-from blotter.operators.joins import lookup, restrict, salted_lookup
+from blotter.operators.joins import hot_key_lookup, lookup, restrict
 from blotter.operators.ranking import highest_first
-from blotter.operators.temporal import find_versions
+from blotter.operators.temporal import end_of_time, end_of_version, find_versions, screen_since
 from blotter.operators.totals import SIGN, added, taken_back
 from blotter.session import run_together
 from blotter.sources import tables
@@ -138,52 +138,56 @@ class LiveLayers:
             return
 
         account, since = ["account_id"], F.col("_since")
-        touched = changed.select(*account)
-        held = self.history.read(matching=touched)
-        held = materialize(salted_lookup(held, _earliest(changed), account, "valid_from", "inner"))
-        reaches = F.isnotnull("valid_from") & (F.isnull("valid_to") | (F.col("valid_to") >= since))
-        anchors = held.where(reaches & (F.col("valid_from") < since))
-
-        def from_anchor_on(rows: DataFrame, time: str, is_affected: Column) -> DataFrame:
-            cut = salted_lookup(rows, anchors.select(*account, since), account, time)
-            return cut.where(since.isNull() | is_affected)
-
-        known = self.events.read(matching=touched)
-        later = from_anchor_on(known, "event_ts", F.col("event_ts") >= since)
+        touched = materialize(_earliest(changed))
+        # Undated versions are always fetched, since an account that is rebuilt whole loses them.
+        reach = F.when(F.isnotnull("valid_from"), end_of_version()).otherwise(end_of_time())
+        columns = [*_VERSION_KEYS, *accounts.ATTRIBUTES]
+        held = materialize(_rows_since(self.history, columns, reach, touched, "valid_from"))
+        anchors = held.where(F.col("valid_from") < since)
+
+        unanchored = touched.select(*account)
+        cuts = anchors.select(*account, since).unionByName(unanchored, allowMissingColumns=True)
+        cuts = materialize(cuts.groupBy(*account).agg(F.max(since).alias("_since")))
+        columns = changed.drop(SIGN).columns
+        later = _rows_since(self.events, columns, F.col("event_ts"), cuts, "event_ts")
         openings = anchors.select(*account, *accounts.ATTRIBUTES, F.expr("valid_from AS event_ts"))
-        events = materialize(later.unionByName(openings, allowMissingColumns=True))
-        outdated = from_anchor_on(held.select(*_VERSION_KEYS), "valid_from", reaches)
-        rebuilt = accounts.build_history(events)
-        self.history.replace(outdated.select(*_VERSION_KEYS), rebuilt, reached)
+        events = materialize(later.drop("_since").unionByName(openings, allowMissingColumns=True))
+
+        versions = held.select(*_VERSION_KEYS)
+        undated = versions.where(F.isnull("valid_from")).distinct()
+        outdated = versions.where(F.isnotnull("valid_from")).unionByName(
+            lookup(undated, anchors.select(*account), account, "left_anti")
+        )
+        self.history.replace(outdated, accounts.build_history(events), reached)
 
     def _in_doubt(self, done: Position) -> DataFrame:
         """The trades already counted that took place at or after a new event of their account."""
-        changed = self.events.changes(done[1:], self.history.position())
-        counted = trades.valid(self.trades.read(done[:1]))
-        # As a literal, the earliest of all new events lets the scan skip older row groups.
-        events, first = changed.agg(F.count("*"), F.unix_micros(_first_event())).first()
-        if first is not None or not events:
-            counted = counted.where(F.col("trade_ts") >= F.timestamp_micros(F.lit(first)))
-        candidates = self.trades.screened(counted, changed.select("account_id"))
-        candidates = materialize(candidates.select(*curated.POSITION_INPUTS))
-        return (
-            salted_lookup(candidates, _earliest(changed), ["account_id"], "trade_id", "inner")
-            .where(F.isnull("_since") | (F.col("trade_ts") >= F.col("_since")))
-            .select(*curated.POSITION_INPUTS, F.lit(1).alias(SIGN), F.lit(True).alias("_counted"))
-        )
+        touched = materialize(_earliest(self.events.changes(done[1:], self.history.position())))
+        columns, time = curated.POSITION_INPUTS, F.col("trade_ts")
+        counted = _rows_since(self.trades, columns, time, touched, "trade_id", done[:1])
+        marks = F.lit(1).alias(SIGN), F.lit(True).alias("_counted")
+        return trades.valid(counted).select(*columns, *marks)
 
     def _reattribute(self, facts: DataFrame, old_history: Position) -> DataFrame:
         """Count trades under today's history, taking `_counted` ones back under the old one."""
 
-        def versions(at: Position | None) -> DataFrame:
-            rows = self.history.read(at, matching=facts.select("account_id"))
+        def versions(at: Position | None, needed_by: DataFrame) -> DataFrame:
+            def narrow(rows: DataFrame) -> DataFrame:
+                first = needed_by.groupBy("account_id").agg(F.min("trade_ts").alias("_since"))
+                return screen_since(rows, end_of_version(), materialize(first), "_since")
+
+            rows = self.history.read_through(narrow, at)
             return materialize(rows.select(*curated.POSITION_KEYS, "valid_from", "valid_to"))
 
         def leg(version: str, sign: Column) -> Column:
             state = (F.col(version)[name].alias(name) for name in curated.POSITION_ATTRIBUTES)
             return F.struct(*state, sign.alias(SIGN))
 
-        new, old = run_together(self.spark, partial(versions, None), partial(versions, old_history))
+        new, old = run_together(
+            self.spark,
+            partial(versions, None, facts),
+            partial(versions, old_history, facts.where("_counted")),
+        )
         histories = {"_new": new, "_old": old}
         legs = F.array(leg("_new", F.col(SIGN)), leg("_old", F.when(F.col("_counted"), -1)))
         return (
@@ -205,3 +209,18 @@ def _first_event() -> Column:
 
 def _earliest(events: DataFrame) -> DataFrame:
     return events.groupBy("account_id").agg(_first_event().alias("_since"))
+
+
+def _rows_since(
+    table: Journal,
+    columns: Sequence[str],
+    time: Column,
+    starts: DataFrame,
+    spread: str,
+    at: Position | None = None,
+) -> DataFrame:
+    """The rows whose `time` is not before their account's `_since`; all where that is null."""
+    near = table.read_through(lambda rows: screen_since(rows, time, starts, "_since"), at)
+    near = near.select(*columns) if table.is_small() else materialize(near.select(*columns))
+    found = hot_key_lookup(near, starts, ["account_id"], spread, "inner")
+    return found.where(F.isnull("_since") | (time >= F.col("_since")))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from blotter.session import shuffle_partitions
 
 _MAX_LITERALS = 2000
+# One row in 64 is sampled, so a key counts as hot from about a thousand rows on.
+_SAMPLE_ONE_IN, _HOT_SAMPLES, _MAX_HOT_KEYS = 64, 16, 1000
 
 
 def lookup(
@@ -48,6 +50,28 @@ def salted_lookup(
     return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "left"
+) -> DataFrame:
+    """A `salted_lookup` that salts only the hot keys, so that each side takes one shuffle.
+
+    The call samples `rows` to find those keys, so pass a stored table or a projection of one. The
+    result does not depend on the sample.
+    """
+    salts, key = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    sample = rows.where(F.pmod(F.hash(*keys, spread), F.lit(_SAMPLE_ONE_IN)) == 0)
+    frequent = sample.groupBy(key.alias("key")).count().where(F.col("count") >= _HOT_SAMPLES)
+    hot = [found.key for found in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    if not hot:
+        return lookup(rows, table, keys, how)
+
+    salt = F.when(key.isin(hot), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(0)
+    same_key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    last_salt = F.when(same_key.isin(hot), salts - 1).otherwise(0)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return lookup(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of `wanted` in all of its columns."""
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")

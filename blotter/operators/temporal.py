@@ -13,10 +13,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.bloom import screen
 from blotter.operators.ordered import Next, OrderedGroups, Previous
 from blotter.operators.slices import SLICE, Slicing
 
 _LAST_MICROSECOND = 2**63 - 1
+# The quantiles of the keys' starts at which `screen_since` cuts time into periods.
+_PERIOD_QUANTILES = [1 / 64, 1 / 16, 1 / 4]
 
 
 def keep_changes(events: OrderedGroups, state: Column) -> OrderedGroups:
@@ -44,6 +47,35 @@ def ever_in_force(versions: DataFrame) -> DataFrame:
     return as_of(versions, F.col("valid_from"))
 
 
+def end_of_time() -> Column:
+    """The last instant there is."""
+    return F.timestamp_micros(F.lit(_LAST_MICROSECOND))
+
+
+def end_of_version() -> Column:
+    """`valid_to`, or `end_of_time` for a version that is open."""
+    return F.coalesce("valid_to", end_of_time())
+
+
+def screen_since(rows: DataFrame, time: Column, starts: DataFrame, start: str) -> DataFrame:
+    """Keep all rows whose `time` is not before their key's start, and few others, with no shuffle.
+
+    `starts` is a stored table of keys and their `start`; a null one wants all rows of its key. A
+    screen by key alone drops nothing once most keys have a recent start, and one by time alone
+    nothing once a single start is old. So rows are screened by key and period together.
+    """
+    (cuts,) = starts.agg(F.percentile_approx(F.unix_micros(start), _PERIOD_QUANTILES, 1000)).first()
+    cuts = sorted(set(cuts or ()))
+
+    def period(instant: Column) -> Column:
+        passed = (F.when(F.unix_micros(instant) >= cut, 1).otherwise(0) for cut in cuts)
+        return sum(passed, F.lit(0))
+
+    periods = F.explode(F.sequence(period(F.col(start)), F.lit(len(cuts))))
+    wanted = starts.withColumn("_period", periods).drop(start)
+    return screen(rows.withColumn("_period", period(time)), wanted).drop("_period")
+
+
 def find_versions(
     facts: DataFrame,
     histories: Mapping[str, DataFrame],
@@ -100,7 +132,7 @@ def _starts(versions: DataFrame, name: str, keys: Sequence[str], time: str) -> D
         *keys,
         F.col("valid_from").alias(time),
         F.lit(None).cast("bigint").alias("_fact"),
-        F.coalesce("valid_to", F.timestamp_micros(F.lit(_LAST_MICROSECOND))).alias("_end"),
+        end_of_version().alias("_end"),
         F.struct(*(column for column in versions.columns if column not in keys)).alias(name),
     )
 

@@ -8,7 +8,7 @@ stop at any moment leaves the table as it was. There is one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, partial, reduce
 from urllib.parse import unquote
 
@@ -101,6 +101,20 @@ class Journal:
             posted = self._restricted(posted, matching)
         return posted.drop(SIGN, _POSTED)
 
+    def read_through(
+        self, narrow: Callable[[DataFrame], DataFrame], at: Position | None = None
+    ) -> DataFrame:
+        """The rows that `narrow` keeps, before any is shuffled; of a small table, all rows."""
+        if self.is_small():
+            return self.read(at)
+        folders = self.entries.standing(at)
+        posted = narrow(self._scan(folders, F.lit(True)).where(F.col(SIGN) > 0))
+        if len(folders) > 1:
+            reversals = self._scan(folders[1:], F.lit(True)).where(F.col(SIGN) < 0)
+            if not reversals.isEmpty():
+                posted = self._standing(posted, reversals, None)
+        return posted.drop(SIGN, _POSTED)
+
     def read_beside(self, earlier: Position, column: str, result: str) -> DataFrame:
         """The rows now, with the value that `column` had at an `earlier` position as `result`.
 

@@ -18,7 +18,7 @@ from blotter.operators.ordered import GroupSum, Next, OrderedGroups, Previous, S
 from blotter.operators.quantiles import exact_percentiles, frequencies
 from blotter.operators.sampling import sample_strata
 from blotter.operators.slices import DEFAULT_MIN_SLICE_ROWS, Slicing
-from blotter.operators.temporal import join_as_of
+from blotter.operators.temporal import join_as_of, screen_since
 from tests.builders import frame
 from tests.comparing import assert_same_rows, tuples, values
 
@@ -155,6 +155,20 @@ def test_an_overfull_screen_lets_more_through_but_loses_nothing(spark, monkeypat
     assert len(roomy) < 1200 < len(tight)
 
 
+def test_a_screen_by_time_drops_old_rows_although_some_starts_are_old(spark):
+    number = F.col("id")
+    rows = spark.range(40_000).select(
+        F.nullif(number % 400, F.lit(0)).alias("key"),
+        F.timestamp_seconds(F.nullif(F.floor(number / 400), F.lit(0))).alias("time"),
+    )
+    start = F.timestamp_seconds(F.when(number > 2, 90).when(number < 2, 10))
+    starts = spark.range(400).select(F.nullif(number, F.lit(0)).alias("key"), start.alias("start"))
+    needed = lookup(rows, starts, ["key"]).where("start IS NULL OR time >= start").drop("start")
+    kept = screen_since(rows, F.col("time"), starts, "start")
+    assert needed.exceptAll(kept).isEmpty() and kept.count() < 1.2 * needed.count()
+    assert screen_since(rows, F.col("time"), starts.limit(0), "start").isEmpty()
+
+
 def test_a_sample_has_exact_sizes_and_ignores_row_order(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") >= 3, F.col("id") % 2).alias("kind"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import now
 from blotter.layers import audit, curated, inputs
-from blotter.operators.joins import salted_lookup
+from blotter.operators.joins import hot_key_lookup, salted_lookup
 from blotter.operators.ordered import OrderedGroups, SumBefore
 from blotter.plans.time_travel import read_as_of_version
 from blotter.sources.entries import Entries
@@ -89,3 +89,14 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
     joined = salted_lookup(rows, table, ["key"], "id").where("found")
     sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 9000 and max(sizes) < 9000 / 10
+
+
+def test_a_hot_key_lookup_spreads_the_key_with_one_shuffle_a_side(spark):
+    off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    plain = with_settings(spark, {**off, "spark.sql.shuffle.partitions": "32"})
+    rows = plain.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    table = plain.range(9000).select(F.nullif("id", F.lit(0)).cast("int").alias("key"))
+    joined = hot_key_lookup(rows, table, ["key"], "id", "inner")
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 10
+    assert steps(joined).count("Exchange") == 2
