@@ -28,7 +28,7 @@ from blotter.sources import tables
 from blotter.sources.commits import ROLLBACK, UPDATE, WITHDRAW, Commit
 from blotter.sources.feeds import FEEDS, Feed
 from blotter.sources.landing import Landing, list_files, max_delivery_bytes, no_lines, read_lines
-from blotter.sources.scratch import materialize, temporary_steps
+from blotter.sources.scratch import temporary_steps
 from blotter.sources.tables import Warehouse
 
 _LOADED_FILES = "loaded_files"
@@ -182,7 +182,8 @@ class IncrementalRun:
             changes = layers.trades.changes(before if ROWS in draft.tally else (), reached)
             raw = self._raw_row_changes(draft)
             tally = audit.carry_forward(draft.tally, raw, changes, computed.get)
-            touched = materialize(layers.trades.changes(before, reached).select("trade_id"))
+            # The first entry touches every key, so there is nothing to search for.
+            touched = layers.trades.changes(before, reached).select("trade_id") if before else None
             results = audit.checks_from_tally(tally, layers.trades.read(matching=touched), now())
             name = self.stored.private(f"{tables.AUDIT_RESULTS}/{draft.version}", draft)
             self.stored.warehouse.write(name, results)

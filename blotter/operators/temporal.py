@@ -98,10 +98,11 @@ def find_versions(
 
     slicing = Slicing(_union(moments, starts), keys, order)
     reached = F.sequence(slicing.number(), slicing.number(**{time: F.col("_end")}))
-    timeline = _union(
-        moments.withColumn(SLICE, slicing.number()), starts.withColumn(SLICE, F.explode(reached))
-    )
-    in_slice = Window.partitionBy(*keys, SLICE)
+    # Once a fact has its slice, its hash would only add bytes to the shuffle.
+    placed = moments.withColumn(SLICE, slicing.number()).withColumn("_fact", F.lit(0))
+    timeline = _union(placed, starts.withColumn(SLICE, F.explode(reached)))
+    # Keys often begin alike; a leading hash lets the sort tell them apart without reading them.
+    in_slice = Window.partitionBy(F.hash(*keys, SLICE), *keys, SLICE)
     rows = timeline.withColumns(
         {name: Previous(F.col(name)).over(in_slice, order) for name in histories}
     )

@@ -44,6 +44,11 @@ def test_positions_scan_each_table_once_and_try_no_pairs(strained, awkward_data)
     assert not [step for step in found if re.search("Join|Cartesian|Python", step)]
 
 
+def test_positions_without_hot_accounts_neither_read_nor_shuffle_trade_ids(spark, small_data):
+    plan = plan_of(curated.summarize_positions(*inputs.trades_and_history(spark, small_data)))
+    assert "trade_id" not in plan
+
+
 def test_time_travel_pushes_its_loads_and_account_down_to_the_scan(spark, awkward_data):
     plan = plan_of(read_as_of_version(spark, awkward_data, version=6, account_id="A1"))
     pushed = ["GreaterThanOrEqual(batch_id,2)", "LessThanOrEqual(batch_id,6)", "(account_id,A1)"]
