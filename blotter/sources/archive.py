@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
 from blotter.functions.times import utc_date
+from blotter.operators.joins import lookup
 from blotter.operators.schema import conform
 from blotter.session import shuffle_partitions
-from blotter.sources.files import exists, glob, join_path, make_folder
+from blotter.sources.files import exists, glob, has_match, join_path, make_folder
 from blotter.sources.progress import Progress
 from blotter.sources.schemas import SchemaFolder
-from blotter.sources.tables import is_finished, mark_finished, replace_folder
+from blotter.sources.tables import is_finished, replace_folder
 
 _MONTH = StructField("trade_month", DateType())
 _DAY = StructField("trade_day", DateType())
 _SYMBOL = StructField("symbol_key", StringType())
 _WRITE = StructField("write_name", StringType())
 _WHOLE_TABLE = "all"
+# A partition with more rows than this is written in pieces, by several tasks.
+_PIECE_ROWS = 500_000
 
 # The partition columns of each layout, from the oldest layout to the newest.
 BY_DAY, BY_MONTH = "by_day", "by_month"
@@ -85,10 +88,8 @@ class TradeArchive:
         layout = layout or self._layouts()[-1]
         self._progress.begin()
         for each in self._layouts():
-            rows, levels = self._laid_out(trades.where(F.lit(each == layout)), each)
-            named = rows.withColumn(_WRITE.name, F.lit(_WHOLE_TABLE))
-            replace_folder(join_path(self.path, each), named, [_WRITE.name, *levels])
-        mark_finished(self.spark, self._folder(layout, _WHOLE_TABLE))
+            replace_folder(join_path(self.path, each), *self._laid_out(trades.limit(0), each))
+        replace_folder(self._folder(layout, _WHOLE_TABLE), *self._laid_out(trades, layout))
         self._progress.finish()
 
     def read(
@@ -105,7 +106,7 @@ class TradeArchive:
         parts = []
         for layout in self._layouts():
             with_partitions = StructType([*schema, _WRITE, *_LAYOUTS[layout]])
-            rows = self.spark.read.schema(with_partitions).parquet(join_path(self.path, layout))
+            rows = self._open(layout, with_partitions)
             rows = rows.where(~F.col(_WRITE.name).isin(self._unfinished(layout)))
             if days is not None:
                 rows = rows.where(F.col(_DAY.name).between(*days))
@@ -115,6 +116,14 @@ class TradeArchive:
             parts.append(rows.select(*schema.names, _DAY.name, F.lit(layout).alias("layout")))
         return reduce(DataFrame.unionByName, parts)
 
+    def _open(self, layout: str, schema: StructType) -> DataFrame:
+        """Given the day folders, Spark lists them in one job; from the root it takes one a day."""
+        root, reader = join_path(self.path, layout), self.spark.read.schema(schema)
+        days = join_path(root, *(f"{field.name}=*" for field in [_WRITE, *_LAYOUTS[layout][:-1]]))
+        if not has_match(self.spark, days):
+            return reader.parquet(root)
+        return reader.option("basePath", root).parquet(days)
+
     def _layouts(self) -> list[str]:
         found = [name for name in _LAYOUTS if exists(self.spark, join_path(self.path, name))]
         if not found:
@@ -137,6 +146,10 @@ class TradeArchive:
             _SYMBOL.name: symbol_key(F.col("symbol")),
         }
         levels = [field.name for field in _LAYOUTS[layout]]
-        # By range, a small partition gets one file and a large one is spread over many tasks.
         rows = conform(trades, self._schema.read()).withColumns({n: values[n] for n in levels})
-        return rows.repartitionByRange(shuffle_partitions(self.spark), *levels, "trade_id"), levels
+        # Dealt out by hash, tasks get equally many files to write, however sparse some days are.
+        pieces = rows.groupBy(*levels).agg(F.ceil(F.count("*") / _PIECE_ROWS).alias("_pieces"))
+        sized = lookup(rows, F.broadcast(pieces.where(F.col("_pieces") > 1)), levels)
+        piece = F.pmod(F.xxhash64("trade_id"), F.col("_pieces"))
+        dealt = sized.repartition(shuffle_partitions(self.spark), *levels, piece)
+        return dealt.drop("_pieces"), levels

@@ -25,6 +25,7 @@ from blotter.sources.scratch import ScratchFolder, materialize, temporary_steps
 from blotter.sources.tables import IncompleteTableError, Warehouse
 from tests.builders import data_files, frame, trade
 from tests.comparing import assert_same_rows, tuples, values
+from tests.sessions import with_settings
 
 ENTRIES = "key string, revision int"
 
@@ -94,6 +95,33 @@ def test_a_limited_read_opens_no_other_partition_in_either_layout(spark, tmp_pat
     assert sorted(values(found, "trade_id")) == ["T1", "T4"]
 
 
+def test_the_days_of_an_archive_are_listed_in_one_job(spark, tmp_path):
+    session = with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"})
+    days = ["2026-01-05", "2026-01-06", "2026-02-05", "2026-02-06"]
+    rows = refined(session, *(trade(n, trade_ts=days[n % 4], symbol=f"S{n}") for n in range(12)))
+    archive = TradeArchive(session, str(tmp_path)).create(rows.schema)
+    archive.add_month_level()
+    archive.append(rows, "first")
+
+    def read():
+        spark.sparkContext.setJobGroup(tmp_path.name, "listing")
+        return archive.read()
+
+    (found,) = run_together(session, read)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_path.name)) == 1
+    assert found.count() == 12
+
+
+def test_only_a_large_partition_is_written_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.sources.archive._PIECE_ROWS", 10)
+    rows = refined(spark, *(trade(n, symbol="OAK" if n < 80 else "ELM") for n in range(90)))
+    archive = TradeArchive(spark, str(tmp_path)).create(rows.schema)
+    archive.overwrite(rows)
+    folders = [path.parent.name for path in data_files(tmp_path)]
+    assert folders.count("symbol_key=ELM") == 1 < folders.count("symbol_key=OAK")
+    assert_same_rows(archive.read().select(*rows.columns), rows)
+
+
 def test_overwriting_the_archive_empties_its_older_layout(strained, tmp_path):
     first = refined(strained, trade(1))
     archive = TradeArchive(strained, str(tmp_path)).create(first.schema)
