@@ -42,8 +42,9 @@ def warehouse_history(
     warehouse = Warehouse(spark, warehouse_dir)
     stored, name = StoredLayers(warehouse), F.col("source_file")
     delivery = F.when(name < second_delivery, 1).when(name < third_delivery, 2).otherwise(3)
-    for version in range(stored.log.latest().version + 1, 4):
-        landing = restore_landing(spark, data_dir, files=delivery == version)
+    versions = range(stored.log.latest().version + 1, 4)
+    unpack = (partial(restore_landing, spark, data_dir, files=delivery == v) for v in versions)
+    for version, landing in zip(versions, run_together(spark, *unpack)):
         if version == 1:
             FullRun(landing, warehouse).run()
         else:

@@ -35,6 +35,8 @@ SCREEN_BYTES_SETTING = "spark.blotter.screenAboveBytes"
 DEFAULT_SCREEN_BYTES = 2**30
 # Up to this size, shuffling a table costs less than the jobs that build a Bloom filter.
 _SMALL_BYTES = 2**22
+# Up to this share of reversed rows, a second scan costs less than shuffling all the others.
+_FEW_REVERSALS = 0.2
 
 # A balance rewrites the table, so it waits until the entries have added this share to its size.
 _BALANCE_GROWTH = 0.1
@@ -96,7 +98,10 @@ class Journal:
         posted = rows.where(F.col(SIGN) > 0)
         if len(folders) > 1:
             reversals = self._scan(folders[1:], on_dates).where(F.col(SIGN) < 0)
-            posted = self._standing(posted, reversals.select(*self.keys, _POSTED), matching)
+            if matching is None and not self.is_small():
+                posted = self._all_standing(posted, reversals)
+            else:
+                posted = self._standing(posted, reversals.select(*self.keys, _POSTED), matching)
         elif matching is not None:
             posted = self._restricted(posted, matching)
         return posted.drop(SIGN, _POSTED)
@@ -244,6 +249,16 @@ class Journal:
         )
         return lookup(posted, wanted, self.keys, "left_semi", ~is_reversed)
 
+    def _all_standing(self, posted: DataFrame, reversals: DataFrame) -> DataFrame:
+        """`_standing` for all keys. If few were reversed, the others take no shuffle."""
+        reversed_rows = reversals.count()
+        if not reversed_rows:
+            return posted
+        if reversed_rows > posted.count() * _FEW_REVERSALS:
+            return self._standing(posted, reversals, None)
+        sieve = Sieve(reversals.select(*self.keys))
+        return sieve.others(posted).union(self._standing(sieve.likely(posted), reversals, None))
+
     def _restricted(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """Part of a key, such as an account, may hold a large table's bulk, so it is salted."""
         if set(wanted.columns) == set(self.keys) or not self._is_large():

@@ -10,6 +10,7 @@ from blotter.functions.times import now
 from blotter.layers import audit, curated, inputs
 from blotter.operators.joins import hot_key_lookup, salted_lookup
 from blotter.operators.ordered import OrderedGroups, SumBefore
+from blotter.operators.totals import added
 from blotter.plans.time_travel import read_as_of_version
 from blotter.sources.entries import Entries
 from blotter.sources.journal import Journal
@@ -62,6 +63,17 @@ def test_a_large_journal_is_screened_before_it_is_shuffled(strained, tmp_path):
     assert found.index("BroadcastHashJoin") < found.index("Sort") < found.index("SortMergeJoin")
 
 
+def test_a_journal_is_read_whole_without_shuffling_its_unreversed_rows(strained, tmp_path):
+    journal = Journal(Entries(strained, str(tmp_path)), ["id"])
+    journal.post(added(strained.range(100)))
+    journal.post(added(strained.range(100, 200)))
+    assert "Exchange" not in steps(journal.read())
+    journal.replace(strained.range(5), strained.range(3))
+    found = steps(journal.read())
+    assert "Union" in found and found.index("BroadcastHashJoin") < found.index("Sort")
+    assert sorted(values(journal.read(), "id")) == [0, 1, 2, *range(5, 200)]
+
+
 def test_a_hot_account_leaves_the_plan_of_all_others_alone(strained, awkward_data):
     history = inputs.account_history(strained, awkward_data)
     found = steps(history)
